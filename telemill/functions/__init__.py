@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,12 @@ def is_true(flag: ColumnOrName) -> Column:
     return F.coalesce(flag, F.lit(False))
 
 
+def lookup(table: Mapping[str, str | int], key: ColumnOrName) -> Column:
+    """The value that a small constant table has for the key, or null."""
+    entries = F.create_map(*(F.lit(item) for entry in table.items() for item in entry))
+    return F.try_element_at(entries, key)
+
+
 def exact_sum(number: ColumnOrName) -> Column:
     """Aggregate sum of 64-bit integers that neither overflows nor depends on row order."""
     return F.sum(as_column(number).cast("decimal(28,0)"))

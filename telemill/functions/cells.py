@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from telemill.functions import ColumnOrName, as_column
-from telemill.functions.times import parse_iso_instant
+from telemill.functions import ColumnOrName, lookup
+from telemill.functions.times import ISO_INSTANT_PATTERN
 
 # Field types of the search service and their column types; any other field holds text.
 COLUMN_TYPES = {"integer": "bigint", "float": "double", "boolean": "boolean", "date": "timestamp"}
@@ -21,29 +21,25 @@ VALUE_COLUMNS = {
     "string": "text_value",
 }
 
-_WHOLE_NUMBER = r"\A-?[0-9]+\z"
-_JSON_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+# How a cell of each type must be written. Spark's casts alone would also accept ` 7`, `2.5d`,
+# `TRUE` or a bare date.
+_SPELLINGS = {
+    "bigint": r"\A-?[0-9]+\z",
+    "double": r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z",
+    "boolean": r"\A(true|false)\z",
+    "timestamp": ISO_INSTANT_PATTERN,
+}
 
 
 def column_type(field_type: ColumnOrName) -> Column:
     """Name of the column type for a declared field type."""
-    known = F.map_from_arrays(F.lit(list(COLUMN_TYPES)), F.lit(list(COLUMN_TYPES.values())))
-    return F.coalesce(F.try_element_at(known, field_type), F.lit(TEXT_TYPE))
-
-
-def typed_cell(cell: ColumnOrName, type_name: str) -> Column:
-    """The cell as a value of that column type, or null if it isn't written exactly like one.
-
-    Spark's casts alone would also accept ` 7`, `2.5d`, `TRUE` or a bare date.
-    """
-    cell = as_column(cell)
-    if type_name == "bigint":
-        return F.when(cell.rlike(_WHOLE_NUMBER), cell.try_cast("bigint"))
-    if type_name == "double":
-        number = cell.try_cast("double")
-        return F.when(cell.rlike(_JSON_NUMBER) & (F.abs(number) < float("inf")), number)
-    if type_name == "boolean":
-        return F.when(cell.isin("true", "false"), cell == "true")
-    if type_name == "timestamp":
-        return parse_iso_instant(cell)
-    return cell.try_cast(type_name)
+    return F.coalesce(lookup(COLUMN_TYPES, field_type), F.lit(TEXT_TYPE))
+
+
+def typed_cell_sql(cell: str, type_name: str) -> str:
+    """SQL for the expression `cell` as a value of that type; null if it isn't written like one."""
+    value = f"try_cast({cell} AS {type_name})"
+    if type_name not in _SPELLINGS:
+        return value
+    finite = f" AND abs({value}) < double('Infinity')" if type_name == "double" else ""
+    return f"CASE WHEN {cell} RLIKE r'{_SPELLINGS[type_name]}'{finite} THEN {value} END"

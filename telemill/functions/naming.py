@@ -62,11 +62,6 @@ def csv_folder_name(text: ColumnOrName) -> Column:
     return F.regexp_replace(text, r"[./_\s]+", "_")
 
 
-def csv_header(label: ColumnOrName) -> Column:
-    """The label with commas as `_`, for readers that split the header line naively."""
-    return F.translate(label, ",", "_")
-
-
 def file_name(*parts: ColumnOrName) -> Column:
     """A short, readable ASCII file name; a digest keeps different inputs apart."""
     readable = F.regexp_replace(F.concat_ws("-", *parts), "[^A-Za-z0-9-]", "_")

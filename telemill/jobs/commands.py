@@ -50,7 +50,9 @@ def purge(target: Target, table: str, direction: str, date: str) -> int:
     return purged
 
 
-def purge_tables(target: Target, tables: Sequence[str], direction: str, date: str) -> dict[str, int]:
+def purge_tables(
+    target: Target, tables: Sequence[str], direction: str, date: str
+) -> dict[str, int]:
     """`purge` several tables side by side, and return the number of rows purged from each."""
     if direction.lower() not in PURGE_COMPARISONS:
         raise CommandError(f"the direction must be 'older' or 'newer', not {direction!r}")
@@ -94,7 +96,9 @@ def drop_table(target: Target, table: str) -> None:
     target.drop(target.find(table))
 
 
-def set_last_run(target: Target, date: str, controller: str, application: str, datatype: str) -> int:
+def set_last_run(
+    target: Target, date: str, controller: str, application: str, datatype: str
+) -> int:
     """Move a source's control rows to a date, and return how many matched.
 
     The next export starts there and appends; `rewind_metrics` replaces rows instead.

@@ -8,14 +8,18 @@ are missing for the same windows, and only then advances the control table.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+import time
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timezone
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from telemill.errors import LoadError
 from telemill.functions import ColumnOrName
 from telemill.functions.times import MINUTE_MS, epoch_ms, in_period, instant
 from telemill.jobs.control import read_control, store_control
@@ -32,7 +36,7 @@ from telemill.plans.settings import Schedule, reserved_words
 from telemill.plans.windows import export_sources, plan_windows
 from telemill.runtime.counters import observed
 from telemill.runtime.parallel import run_concurrently
-from telemill.runtime.scratch import materialize
+from telemill.runtime.scratch import materialize, scratch_scope
 from telemill.runtime.sizing import broadcast_if_small
 from telemill.sinks import Load, Target
 from telemill.sources.landing import Landing, empty_frame
@@ -80,6 +84,26 @@ def run_export(
     return Exporter(config, landing, target, schedule).run(now, families)
 
 
+def export_periodically(
+    landing: Landing, target: Target, schedule: Schedule = Schedule()
+) -> Iterator[Mapping[str, LoadReport]]:
+    """Run a cycle every `poll_minutes`, by the settings as they are then, and yield its reports.
+
+    A cycle that fails is logged and resumed by the next one.
+    """
+    while True:
+        report = None
+        try:
+            with scratch_scope():
+                now = datetime.now(timezone.utc)
+                report = run_export(landing.export_config, landing, target, now, schedule)
+            target.vacuum()
+        except (Py4JJavaError, PySparkException, LoadError):
+            log.exception("the export failed; trying again in %s minutes", schedule.poll_minutes)
+        yield report.loads if report else {}
+        time.sleep(schedule.poll_minutes * 60)
+
+
 def unfinished_families(target: Target) -> tuple[str, ...]:
     """The families of the cycle that was started but not finished, if there is one."""
     marks = target.marks()
@@ -197,7 +221,8 @@ class Exporter:
             series = self._routes.series(self._landing.metric_docs)
             return chosen.join(due, APPLICATION).join(series, SERIES)
         if family == EVENT:
-            return self._routes.events(landed).join(due, APPLICATION).where(_in_window("event_time"))
+            wanted = self._routes.events(landed)
+            return wanted.join(due, APPLICATION).where(_in_window("event_time"))
         pages = self._routes.searches(landed, self._target.name_limit)
         of_account = F.col("account") == F.col("application")
         return pages.join(due, of_account).where(_in_window(F.unix_millis("window_start")))
@@ -218,8 +243,8 @@ class Exporter:
         return feed.where(F.col("fetched_at") >= instant(start - skew * MINUTE_MS))
 
 
-def _in_window(time: ColumnOrName) -> Column:
-    return in_period(time, F.col("start_ms"), F.col("end_ms"))
+def _in_window(ms: ColumnOrName) -> Column:
+    return in_period(ms, F.col("start_ms"), F.col("end_ms"))
 
 
 def _staged_cycle(number: int, families: Sequence[str], windows: DataFrame) -> Cycle:
@@ -230,5 +255,5 @@ def _staged_cycle(number: int, families: Sequence[str], windows: DataFrame) -> C
 
     windows, bounds = observed(windows, **{kind: span(kind) for kind in DATATYPES.values()})
     windows = materialize(windows)
-    spans = {kind: (start, end) for kind, (start, end) in bounds.values.items() if start is not None}
+    spans = {kind: tuple(ends) for kind, ends in bounds.values.items() if None not in ends}
     return Cycle(number, tuple(families), windows, spans)

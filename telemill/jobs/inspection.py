@@ -9,17 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telemill.functions.cells import VALUE_COLUMNS
+from telemill.functions.sql import literal, quoted
 from telemill.functions.text import shown_as_null
-from telemill.layouts import (
-    DEFAULT_TABLES,
-    SEARCH,
-    SEARCH_LAYOUT,
-    Field,
-    Layout,
-    family_suffix,
-    quoted,
-)
+from telemill.layouts import DEFAULT_TABLES, SEARCH, SEARCH_LAYOUT, Field, Layout, family_suffix
 from telemill.operators import APPLICATION
+from telemill.operators.catalogue import catalogue_type
 from telemill.operators.relational import union_all, where_equal
 from telemill.operators.search_tables import CELL_SCHEMA, stored_cells
 from telemill.operators.sql_text import query_tables
@@ -27,6 +21,7 @@ from telemill.plans.searches import resolve_searches
 from telemill.plans.settings import accounts
 from telemill.sinks import Target
 from telemill.sources.landing import empty_frame, literal_frame
+from telemill.sources.schemas import TABLE_SCHEMAS
 
 
 def read_family(target: Target, layout: Layout) -> DataFrame:
@@ -39,10 +34,10 @@ def row_times(target: Target, families: Sequence[str]) -> DataFrame:
     """For every stored row of those families: its table, its owner and the time it spans."""
 
     def times(rows: DataFrame, layout: Layout) -> DataFrame:
-        start = layout.time_ms().alias("start_ms")
+        start = f"{layout.time_ms} AS start_ms"
         if layout.family == SEARCH:
-            return rows.select(start, F.unix_millis("endtimestamp").alias("end_ms"))
-        return rows.select(*APPLICATION, start, layout.time_ms().alias("end_ms"))
+            return rows.selectExpr(start, "unix_millis(endtimestamp) AS end_ms")
+        return rows.selectExpr(*APPLICATION, start, f"{layout.time_ms} AS end_ms")
 
     schema = "controller string, application string, start_ms bigint, end_ms bigint"
     return _over_tables(target, families, schema, times)
@@ -96,6 +91,25 @@ def table_statistics(
     return where_equal(statistics, controller=controller, application=application)
 
 
+def column_catalogue(target: Target) -> DataFrame:
+    """The target's columns as a `target_columns` table, for `audit_columns` and `plan_changes`."""
+    key_index = {"name": "primary key", "index_type": "NORMAL", "status": "VALID"}
+    layouts = {table: target.layout(table) for table in target.table_names()}
+    columns = [
+        {
+            "table_name": table,
+            "ordinal": ordinal,
+            "column_name": field.name,
+            "declared_type": catalogue_type(field) + (f"({field.size})" if field.size else ""),
+            "is_nullable": "NO" if field.required else "YES",
+            "column_indexes": [key_index] if field.name in layout.key else [],
+        }
+        for table, layout in layouts.items()
+        for ordinal, field in enumerate(layout.fields, start=1)
+    ]
+    return literal_frame(target.spark, TABLE_SCHEMAS["target_columns"], columns)
+
+
 def count_rows(target: Target, tables: Sequence[str]) -> DataFrame:
     """Each `table_name` with its `row_count`, which is null if the table doesn't exist."""
 
@@ -117,9 +131,15 @@ def select_rows(target: Target, statement: str) -> DataFrame:
     return query_tables(target.spark, text, {table: target.read(table) for table in named})
 
 
-def with_nulls_shown(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """For display: null and its spellings in those text columns all read `null`."""
-    return rows.withColumns({column: shown_as_null(quoted(column)) for column in columns})
+def with_nulls_shown(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """For display: null and its spellings read `null` in those text columns, or else in all."""
+    # Results of people's queries may repeat a name, so columns are handled by position.
+    positional = rows.toDF(*(f"c{at}" for at in range(len(rows.columns))))
+    shown = [
+        shown_as_null(slot) if kind == "string" and (columns is None or name in columns) else slot
+        for slot, (name, kind) in zip(positional.columns, rows.dtypes)
+    ]
+    return positional.select(shown).toDF(*rows.columns)
 
 
 def read_by_label(target: Target, table: str, columns: Sequence[Field]) -> DataFrame:
@@ -152,11 +172,12 @@ def search_cells(target: Target) -> DataFrame:
 def search_column_statistics(target: Target) -> DataFrame:
     """Per labelled column of every search table: the table's rows, and the values it holds."""
     columns = [
-        {"target_table": name, "label": field.label, "ordinal": ordinal}
+        {"target_table": name, "label": field.label, "ordinal": ordinal, "header": field.header}
         for _, name, layout in _family_tables(target, [SEARCH])
         for ordinal, field in enumerate(layout.labelled, start=1)
     ]
-    listed = literal_frame(target.spark, "target_table string, label string, ordinal int", columns)
+    schema = "target_table string, label string, ordinal int, header string"
+    listed = literal_frame(target.spark, schema, columns)
     value = F.when(F.col("filled"), F.struct(*VALUE_COLUMNS.values()))
     counts = (
         search_cells(target)
@@ -186,8 +207,8 @@ def _over_tables(
 ) -> DataFrame:
     """The union of a view of every table of those families; `schema` if there are none."""
     views = [
-        view(target.read(table), layout).withColumns(
-            {"family": F.lit(layout.family), "target_table": F.lit(name)}
+        view(target.read(table), layout).selectExpr(
+            f"{literal(layout.family)} AS family", f"{literal(name)} AS target_table", "*"
         )
         for table, name, layout in _family_tables(target, families)
     ]

@@ -102,7 +102,8 @@ def load_metrics(
     )
     layouts = {**dict.fromkeys(tables, METRIC_LAYOUT), REJECTED_VALUES: REJECTED_VALUES_LAYOUT}
     written = target.commit(Load(routed, layouts), *also, marks=marks)
-    return report_load(METRIC, started, {table: written[table] for table in tables}, **counts.values)
+    loaded = {table: written[table] for table in tables}
+    return report_load(METRIC, started, loaded, **counts.values)
 
 
 def load_baselines(
@@ -123,7 +124,8 @@ def load_baselines(
     usable = rows.where("has_value AND starttimeinmillis IS NOT NULL")
     load = Load(usable, dict.fromkeys(tables, BASELINE_LAYOUT))
     written = target.commit(load, *also, marks=marks)
-    return report_load(BASELINE, started, {table: written[table] for table in tables}, **counts.values)
+    loaded = {table: written[table] for table in tables}
+    return report_load(BASELINE, started, loaded, **counts.values)
 
 
 def load_events(

@@ -49,7 +49,7 @@ def backtest_forecasts(
     _replace(warehouse, FORECASTS, predict(points.where(held_out), warehouse.read(FORECAST_MODELS)))
     errors = forecast_errors(warehouse.read(FORECASTS))
     report = ForecastReport(*errors.agg(F.count("*"), F.avg("error_ratio")).first())
-    log.info("held-out error of %d forecasts: %s of the naive one", report.series, report.error_ratio)
+    log.info("held-out error ratio of %d series: %s", report.series, report.error_ratio)
     return report
 
 

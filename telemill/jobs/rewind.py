@@ -16,56 +16,92 @@ from telemill.jobs.control import read_control, store_control
 from telemill.jobs.loads import LoadReport, report_load
 from telemill.layouts import DEFAULT_TABLES, METRIC, METRIC_LAYOUT
 from telemill.operators import APPLICATION
-from telemill.operators.control import METRIC_DATA, upsert_control
+from telemill.operators.control import METRIC_DATA, is_source, upsert_control
 from telemill.operators.flatten import metric_rows, without_placeholders
+from telemill.operators.relational import where_equal
+from telemill.plans.routes import Routes
 from telemill.plans.settings import Schedule
 from telemill.sinks import Load, Selection, Target
+from telemill.sources.landing import Landing
+
+# A controller and the name of one of its applications.
+Owner = tuple[str, str]
+
+
+def reload_exported(target: Target, landing: Landing, owner: Owner, date: str) -> LoadReport:
+    """Replace what was exported since `date`, by the settings. The last run stays where it is."""
+    start_ms = parse_date(target.spark, date)
+    routes = Routes(landing.export_config, landing.app_listing)
+    rule = _owned_by(routes.applications, owner).first()
+    control = read_control(target).where(is_source(*owner, METRIC_DATA))
+    last_run = control.agg(F.max("lastruntimestamp")).first()[0]
+    if rule is None or last_run is None or last_run <= start_ms:
+        raise CommandError(f"no metrics of {owner} have been exported since {date}")
+    docs = routes.metrics(landing.metric_docs)
+    return _commit(target, _replacement(rule.metric_table, docs, owner, start_ms, last_run))
 
 
 def rewind_metrics(
     target: Target,
     metric_docs: DataFrame,
-    controller: str,
-    application: str,
+    owner: Owner,
     date: str,
     now: datetime,
     table: str = DEFAULT_TABLES[METRIC],
     schedule: Schedule = Schedule(),
 ) -> LoadReport:
-    """Set an application's last run back to `date` and export the window that starts there.
+    """Set an application's last run back to `date` and export the one window that starts there.
 
     The window's stored rows are replaced in one commit, so nothing is doubled, and the last run
     then moves to the window's end. If this is interrupted, run it again.
     """
-    started = time.monotonic()
     start_ms = parse_date(target.spark, date)
     settled_ms = epoch_ms(now) - schedule.default_lag_minutes * MINUTE_MS
     end_ms = min(start_ms + schedule.max_days * DAY_MS, settled_ms)
     if end_ms <= start_ms:
         raise CommandError(f"there is nothing to export after {date}")
     require_no_open_cycle(target)
-    _move_last_run(target, controller, application, start_ms)
-
-    # The table knows applications only by their cut names, so all that share them are reloaded.
-    rows = metric_rows(without_placeholders(metric_docs))
-    stored_names = []
-    for column, name in zip(APPLICATION, (controller, application)):
-        size = METRIC_LAYOUT.field(column).size
-        stored_names.append(name[:size])
-        rows = rows.where(F.col(column).startswith(name[:size]) & (cut(column, size) == name[:size]))
+    replacement = _replacement(table, metric_docs, owner, start_ms, end_ms)
+    _move_last_run(target, owner, start_ms)
+    report = _commit(target, replacement)
+    _move_last_run(target, owner, end_ms)
+    return report
+
+
+def _replacement(table: str, docs: DataFrame, owner: Owner, start_ms: int, end_ms: int) -> Load:
     stale = Selection(
         "controller = ? AND application = ? AND starttimeinmillis >= ? AND starttimeinmillis < ?",
-        (*stored_names, start_ms, end_ms),
+        (*_stored_names(docs, owner), start_ms, end_ms),
         range(start_ms // DAY_MS, end_ms // DAY_MS + 1),
     )
-    fresh = rows.where(in_period("starttimeinmillis", start_ms, end_ms))
-    written = target.commit(Load.into(table, METRIC_LAYOUT, fresh, replaces=stale))
+    values = metric_rows(without_placeholders(_owned_by(docs, owner)))
+    fresh = values.where(in_period("starttimeinmillis", start_ms, end_ms))
+    return Load.into(table, METRIC_LAYOUT, fresh, replaces=stale)
+
+
+def _commit(target: Target, replacement: Load) -> LoadReport:
+    started = time.monotonic()
+    written = target.commit(replacement)
+    return report_load(METRIC, started, written, attempted=sum(written.values()))
+
+
+def _stored_names(docs: DataFrame, owner: Owner) -> Owner:
+    """The owner as the table spells it, which must not also stand for another one."""
+    sizes = {column: METRIC_LAYOUT.field(column).size for column in APPLICATION}
+    stored = tuple(name[:size] for name, size in zip(owner, sizes.values()))
+    if any(len(name) == size for name, size in zip(stored, sizes.values())):
+        owners = docs.select(APPLICATION).distinct()
+        as_stored = owners.withColumns({name: cut(name, size) for name, size in sizes.items()})
+        if _owned_by(as_stored, stored).count() > 1:
+            raise CommandError(f"the stored rows of {owner} can't be told from another's")
+    return stored
+
 
-    _move_last_run(target, controller, application, end_ms)
-    return report_load(METRIC, started, written, attempted=written[table])
+def _owned_by(rows: DataFrame, owner: Owner) -> DataFrame:
+    return where_equal(rows, **dict(zip(APPLICATION, owner)))
 
 
-def _move_last_run(target: Target, controller: str, application: str, ms: int) -> None:
+def _move_last_run(target: Target, owner: Owner, ms: int) -> None:
     control = read_control(target)
-    update = target.spark.sql("VALUES (?, ?, ?, ?)", [controller, application, METRIC_DATA, ms])
+    update = target.spark.sql("VALUES (?, ?, ?, ?)", [*owner, METRIC_DATA, ms])
     store_control(target, upsert_control(control, update.toDF(*control.columns)))

@@ -15,7 +15,7 @@ from telemill.layouts import SEARCH, SEARCH_LAYOUT, SEARCH_TEXT_SIZE, TARGET_TAB
 from telemill.operators.search_pages import error_pages, is_loadable
 from telemill.operators.search_tables import UNFIT_CELLS, new_columns, wide_rows
 from telemill.runtime.counters import observed
-from telemill.runtime.scratch import scratch_scope, split_by
+from telemill.runtime.scratch import Split, scratch_scope
 from telemill.runtime.sizing import collect_bounded
 from telemill.sinks import Load, Marks, Target
 
@@ -49,21 +49,25 @@ def load_searches(
     marks: Marks | None = None,
     also: Sequence[Load] = (),
 ) -> LoadReport:
-    """Append the rows of routed pages to their tables, and error pages to a side table."""
+    """Append the rows of routed pages to their tables, and error pages to a side table.
+
+    Each table has columns of its own and so needs a write of its own. The pages are therefore read
+    once and stored by table first.
+    """
     started = time.monotonic()
-    layouts = infer_layouts(target, pages, rules)
+    failed = F.col("error_text").isNotNull()
+    destination = F.when(failed, SEARCH_ERRORS).otherwise(F.col(TARGET_TABLE))
     loads, counters = [], []
     with scratch_scope():
-        per_table = split_by(pages.where(is_loadable()), TARGET_TABLE, list(layouts))
+        split = Split(pages.where(failed | is_loadable()), destination)
+        layouts = infer_layouts(target, split.all(), rules)
         for table, layout in layouts.items():
-            rows, counted = observed(
-                wide_rows(per_table[table], layout),
-                attempted=F.count("*"),
-                unfit=F.zeroifnull(F.sum(UNFIT_CELLS)),
-            )
+            rows = wide_rows(split[table], layout)
+            unfit = f"coalesce(sum({UNFIT_CELLS}), 0)"
+            rows, counted = observed(rows, attempted="count(*)", unfit=unfit)
             loads.append(Load(rows, {table: layout}))
             counters.append(counted)
-        errors = Load.of(SEARCH_ERRORS, error_pages(pages))
+        errors = Load.of(SEARCH_ERRORS, error_pages(split[SEARCH_ERRORS]))
         written = target.commit(*loads, errors, *also, marks=marks)
         return report_load(
             SEARCH,
@@ -76,7 +80,7 @@ def load_searches(
 
 
 def infer_layouts(target: Target, pages: DataFrame, rules: ColumnRules) -> dict[str, Layout]:
-    """The layout that each table needs for its pages: the stored one plus a column per new label."""
+    """The layout that each table needs: the stored one, plus a column for every new label."""
     existing = {table: target.layout(table) for table in target.table_names()}
     reserved = F.array().cast("array<string>") if rules.reserved is None else rules.reserved
     found = new_columns(pages, existing, reserved, target.name_limit)

@@ -24,7 +24,6 @@ from telemill.operators.sql_text import run_search, search_source
 from telemill.plans.searches import resolve_searches
 from telemill.plans.settings import Schedule, reserved_words
 from telemill.plans.windows import account_sources, plan_windows
-from telemill.runtime.scratch import materialize, scratch_scope
 from telemill.runtime.sizing import collect_bounded
 from telemill.sinks import Target
 from telemill.sources.landing import empty_frame
@@ -79,20 +78,16 @@ def run_searches(
     pages = [pages for (account, _), pages in results.items() if account not in held_back]
     finished = windows.where(~F.col("application").isin(held_back))
     advanced = upsert_control(control, finished.selectExpr(*SOURCE, "end_ms AS lastruntimestamp"))
-    with scratch_scope():
-        report = load_searches(
-            target,
-            materialize(union_all([no_pages, *pages])),
-            ColumnRules(reserved_words(config)),
-            also=[replacing_control(advanced)],
-        )
+    rules, control_update = ColumnRules(reserved_words(config)), replacing_control(advanced)
+    report = load_searches(target, union_all([no_pages, *pages]), rules, also=[control_update])
     return SearchRun(report, skipped, failed)
 
 
 def _result_pages(records: DataFrame, search: Row, number: int) -> DataFrame:
     """A search's result as the service would send it, so that both fill tables the same way."""
     start, end = instant(F.lit(search.start_ms)), instant(F.lit(search.end_ms))
-    own = records.where((F.col("account") == search.account) & in_period("event_timestamp", start, end))
+    own = records.where(F.col("account") == search.account)
+    own = own.where(in_period("event_timestamp", start, end))
     result = run_search(own, search.query_text, search.row_limit)
     positional = result.toDF(*(f"cell_{at}" for at in range(len(result.columns))))
     types, cells = zip(*(_as_cell(F.col(c.name), c.dataType) for c in positional.schema))

@@ -6,8 +6,10 @@ from collections.abc import Iterable
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+from telemill.functions.sql import quoted
+from telemill.functions.times import DAY_MS
 
 METRIC = "metric"
 BASELINE = "baseline"
@@ -22,11 +24,6 @@ def family_suffix(family: str) -> str:
     return f"__{family}"
 
 
-def quoted(name: str) -> str:
-    """The name as a Spark SQL identifier."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 @dataclass(frozen=True)
 class Field:
     """One column.
@@ -42,6 +39,11 @@ class Field:
     required: bool = False
     label: str | None = None
 
+    @property
+    def header(self) -> str:
+        """The column's title in CSV files, free of commas for readers that split naively."""
+        return (self.label or self.name).replace(",", "_")
+
     def widened_for(self, wanted: Field) -> Field:
         """This column, made large enough for `wanted` but otherwise unchanged."""
         unlimited = self.size is None or wanted.size is None
@@ -53,15 +55,13 @@ class Field:
 class Layout:
     """The columns of a table.
 
-    `time` names the column that dates a row, and stored files are grouped by `partition_days`
-    of it. `key` names the columns that identify a row, if any do.
+    `time` names the column that dates a row, and `key` the columns that identify one, if any do.
     """
 
     fields: tuple[Field, ...]
     family: str = OTHER
     time: str | None = None
     key: tuple[str, ...] = ()
-    partition_days: int = 1
 
     @classmethod
     def like(cls, rows: DataFrame, time: str | None = None, key: Iterable[str] = ()) -> Layout:
@@ -105,8 +105,8 @@ class Layout:
         added = [field for field in wanted.fields if self.field(field.name) is None]
         return self.with_fields(kept + added)
 
-    def fit(self, rows: DataFrame, *keep: str) -> DataFrame:
-        """Select the layout's columns, cutting text to size. Keys are never cut."""
+    def fit(self, rows: DataFrame, *extra: str) -> DataFrame:
+        """Select the layout's columns and `extra` ones in SQL. Text is cut, except in keys."""
 
         def expression(field: Field) -> str:
             value = f"CAST({quoted(field.name)} AS {field.type})"
@@ -114,14 +114,20 @@ class Layout:
                 value = f"substring({value}, 1, {field.size})"
             return f"{value} AS {quoted(field.name)}"
 
-        return rows.selectExpr(*map(expression, self.fields), *map(quoted, keep))
+        return rows.selectExpr(*map(expression, self.fields), *extra)
 
-    def time_ms(self) -> Column:
-        """The time of a row in epoch milliseconds; null if the table has no time column."""
+    @property
+    def time_ms(self) -> str:
+        """SQL for the time of a row in epoch milliseconds; null without a time column."""
         if self.time is None:
-            return F.lit(None).cast("bigint")
+            return "CAST(NULL AS bigint)"
         is_timestamp = self.field(self.time).type == "timestamp"
-        return F.unix_millis(self.time) if is_timestamp else F.col(self.time)
+        return f"unix_millis({quoted(self.time)})" if is_timestamp else quoted(self.time)
+
+    @property
+    def epoch_day(self) -> str:
+        """SQL for the UTC day of a row, counted from 1970. Rows without a time are on day 0."""
+        return f"coalesce(({self.time_ms} - pmod({self.time_ms}, {DAY_MS})) div {DAY_MS}, 0)"
 
 
 def _text(name: str, size: int, required: bool = True) -> Field:
@@ -179,12 +185,10 @@ EVENT_LAYOUT = Layout(
 )
 
 # Every search table starts with the window of its rows; its other columns follow the results.
-# There are many such tables and each is thin, so their files span four weeks rather than a day.
 SEARCH_LAYOUT = Layout(
     (_value("starttimestamp", "timestamp"), _value("endtimestamp", "timestamp")),
     family=SEARCH,
     time="starttimestamp",
-    partition_days=28,
 )
 SEARCH_TEXT_SIZE = 120
 

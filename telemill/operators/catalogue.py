@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telemill.functions import ColumnOrName, is_true, list_length
+from telemill.functions import ColumnOrName, is_true, list_length, lookup
 from telemill.layouts import Field, Layout
 from telemill.operators.relational import keep_first
 
@@ -20,8 +20,7 @@ TYPE_SYNONYMS = {
 def declared_base_type(declared: ColumnOrName) -> Column:
     """`CHARACTER VARYING (50)` gives `varchar`."""
     name = F.lower(F.trim(F.substring_index(declared, "(", 1)))
-    synonyms = F.map_from_arrays(F.lit(list(TYPE_SYNONYMS)), F.lit(list(TYPE_SYNONYMS.values())))
-    return F.coalesce(F.try_element_at(synonyms, name), name)
+    return F.coalesce(lookup(TYPE_SYNONYMS, name), name)
 
 
 def declared_size(declared: ColumnOrName) -> Column:

@@ -62,7 +62,7 @@ def truncation_losses(table_name: str, rows: DataFrame, sizes: Mapping[str, int]
 
     def cells(of: DataFrame) -> DataFrame:
         described = [
-            F.struct(F.lit(name).alias("column_name"), F.lit(size).alias("size"), of[name].alias("text"))
+            f"struct({literal(name)} AS column_name, {size} AS size, {quoted(name)} AS text)"
             for name, size in sizes.items()
         ]
         return of.select(F.inline(F.array(*described)))
@@ -72,7 +72,7 @@ def truncation_losses(table_name: str, rows: DataFrame, sizes: Mapping[str, int]
     length = F.length("text")
     return (
         cells(rows.select(*sizes).union(nulls))
-        .groupBy("column_name", "size", F.when(length >= F.col("size"), F.col("text")).alias("full"))
+        .groupBy("column_name", "size", F.expr("if(length(text) >= size, text, NULL) AS full"))
         .agg(F.count("text").alias("values"), F.max(length).alias("length"))
         .groupBy("column_name", "size", F.left("full", "size").alias("kept"))
         .agg(

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from telemill.functions import is_true
 from telemill.operators import APPLICATION
 from telemill.operators.relational import keep_first
-from telemill.sources.payloads import HTTP_OK, SHAPES, json_type, with_documents
+from telemill.sources.payloads import HTTP_OK, SHAPES, json_type, unpack_documents, with_documents
+from telemill.sources.schemas import TABLE_SCHEMAS
 
 ATTEMPT_ORDER = ["attempt", "response_id"]
 QUARANTINE_COLUMNS = ["response_id", "call_id", "kind", *APPLICATION, "fetched_at", "payload"]
@@ -28,6 +30,13 @@ def first_answers(raw_responses: DataFrame, kind: str) -> DataFrame:
     return keep_first(responses, ["call_id"], ATTEMPT_ORDER).where(is_kind)
 
 
+def landed_documents(raw_responses: DataFrame, kind: str) -> DataFrame:
+    """The documents in good metric or event answers, shaped like the landed feed of that kind."""
+    documents = unpack_documents(with_documents(first_answers(raw_responses, kind), kind))
+    feed = StructType.fromDDL(TABLE_SCHEMAS[f"{kind}_docs"])
+    return documents.withColumnRenamed("response_id", "doc_id").select(feed.names)
+
+
 def call_outcomes(raw_responses: DataFrame) -> DataFrame:
     """One row per call: its attempts and an `outcome` of gave_up, rejected, empty or parsed.
 

@@ -31,7 +31,7 @@ def scroll_chains(search_pages: DataFrame) -> DataFrame:
         .groupBy("fetch_id")
         .agg(
             ordered["page_id"].alias("page_ids"),
-            F.sum(F.when(in_chain & ~F.col("failed"), F.col("rows")).otherwise(0)).alias("row_count"),
+            F.sum(counted_rows).alias("row_count"),
             F.coalesce(F.max_by(ending, "place"), F.lit("no_start")).alias("status"),
         )
     )

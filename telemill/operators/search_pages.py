@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemill.functions import list_length
-from telemill.functions.cells import VALUE_COLUMNS, column_type, typed_cell
+from telemill.functions.cells import VALUE_COLUMNS, column_type, typed_cell_sql
 from telemill.functions.text import cut
 from telemill.layouts import SEARCH_TEXT_SIZE
 
@@ -25,7 +25,7 @@ def result_row_count() -> Column:
 
 
 def judge_pages(search_pages: DataFrame) -> DataFrame:
-    """Each page with its `verdict` (`error`, `superseded`, `no_results`, `load`) and rows to load."""
+    """Each page's `verdict` (error, superseded, no_results or load) and its rows to load."""
     verdict = (
         F.when(is_loadable(), "load")
         .when(F.col("error_text").isNotNull(), "error")
@@ -41,7 +41,7 @@ def judge_pages(search_pages: DataFrame) -> DataFrame:
 def error_pages(search_pages: DataFrame) -> DataFrame:
     """What is needed to run failed searches again."""
     return search_pages.where("error_text IS NOT NULL").select(
-        "page_id", "fetch_id", *NAMED_SEARCH, "window_start", "window_end", "fetched_at", "error_text"
+        "page_id", "fetch_id", *NAMED_SEARCH, *times, "error_text"
     )
 
 
@@ -63,8 +63,8 @@ def typed_cells(search_pages: DataFrame, text_size: int = SEARCH_TEXT_SIZE) -> D
         .withColumn("cell", F.get("cells", "field_at"))
     )
     values = {
-        name: F.when(F.col("field.type") == type_name, typed_cell("cell", type_name))
-        for type_name, name in VALUE_COLUMNS.items()
+        name: F.expr(f"if(field.type = '{kind}', {typed_cell_sql('cell', kind)}, NULL)")
+        for kind, name in VALUE_COLUMNS.items()
     }
     values["text_value"] = cut(values["text_value"], text_size)
     nothing_filled = " AND ".join(f"{name} IS NULL" for name in values)

@@ -8,9 +8,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telemill.functions.cells import VALUE_COLUMNS, column_type, typed_cell
+from telemill.functions.cells import VALUE_COLUMNS, column_type, typed_cell_sql
 from telemill.functions.naming import NAME_LIMIT, made_distinct, safe_name
-from telemill.layouts import SEARCH_LAYOUT, TARGET_TABLE, Field, Layout, quoted
+from telemill.functions.sql import literal, quoted
+from telemill.layouts import SEARCH_LAYOUT, TARGET_TABLE, Field, Layout
 from telemill.operators.search_pages import is_loadable
 from telemill.sources.landing import empty_frame
 
@@ -83,37 +84,35 @@ def new_columns(
     return name_columns(labels, [TARGET_TABLE], reserved, limit, F.map_values(columns))
 
 
-def wide_rows(routed_pages: DataFrame, layout: Layout) -> DataFrame:
-    """One row of `layout` per non-null result row of the loadable pages.
+def wide_rows(loadable_pages: DataFrame, layout: Layout) -> DataFrame:
+    """One row of `layout` per non-null result row.
 
     Cells are found by label, which is looked up once per page and not once per cell. Those that
     don't fit their column's type become null and are counted in `UNFIT_CELLS`.
     """
     fields = layout.labelled
-    labels = F.lit([field.label for field in fields]).cast("array<string>")
-    positions = F.transform(
-        labels, lambda label: (F.array_position("result_fields.label", label) - 1).cast("int")
-    )
     page = [TARGET_TABLE, "window_start", "window_end"]
-    rows = (
-        routed_pages.where(is_loadable())
-        .select(*page, "results", positions.alias("positions"))
-        .select(*page, "positions", F.explode("results").alias("cells"))
+    positions = [f"at_{number}" for number in range(len(fields))]
+    lookups = [
+        f"int(array_position(result_fields.label, {literal(field.label)}) - 1) AS {position}"
+        for field, position in zip(fields, positions)
+    ]
+    values, unfit = [], ["false"]
+    for field, position in zip(fields, positions):
+        cell = f"get(cells, {position})"
+        values.append(f"{typed_cell_sql(cell, field.type)} AS {quoted(field.name)}")
+        unfit.append(f"{cell} IS NOT NULL AND {typed_cell_sql(cell, field.type)} IS NULL")
+    return (
+        loadable_pages.selectExpr(*page, "results", *lookups)
+        .selectExpr(*page, *positions, "explode(results) AS cells")
         .where("cells IS NOT NULL")
-    )
-    values, unfit = [], [F.lit(False)]
-    for at, field in enumerate(fields):
-        cell = F.expr(f"get(cells, positions[{at}])")
-        value = typed_cell(cell, field.type)
-        values.append(value.alias(field.name))
-        if field.type != "string":
-            unfit.append(cell.isNotNull() & value.isNull())
-    return rows.select(
-        TARGET_TABLE,
-        F.col("window_start").alias("starttimestamp"),
-        F.col("window_end").alias("endtimestamp"),
-        *values,
-        F.size(F.array_remove(F.array(*unfit), False)).alias(UNFIT_CELLS),
+        .selectExpr(
+            TARGET_TABLE,
+            "window_start AS starttimestamp",
+            "window_end AS endtimestamp",
+            *values,
+            f"size(array_remove(array({', '.join(unfit)}), false)) AS {UNFIT_CELLS}",
+        )
     )
 
 
@@ -129,15 +128,10 @@ def stored_cells(rows: DataFrame, layout: Layout) -> DataFrame:
             f"CAST({column if kind == field.type else 'NULL'} AS {kind}) AS {name}"
             for kind, name in VALUE_COLUMNS.items()
         ]
-        return f"struct({column} IS NOT NULL AS filled, {', '.join(values)})"
+        names = f"{literal(field.name)} AS column_name, {literal(field.label)} AS label"
+        return f"struct({names}, {column} IS NOT NULL AS filled, {', '.join(values)})"
 
-    fields = layout.labelled
-    if not fields:
+    if not layout.labelled:
         return empty_frame(rows.sparkSession, CELL_SCHEMA)
-    cells = f"posexplode(array({', '.join(map(cell, fields))})) AS (position, cell)"
-    return rows.selectExpr(*SEARCH_LAYOUT.names, cells).select(
-        *SEARCH_LAYOUT.names,
-        F.get(F.lit([field.name for field in fields]), "position").alias("column_name"),
-        F.get(F.lit([field.label for field in fields]), "position").alias("label"),
-        "cell.*",
-    )
+    cells = f"inline(array({', '.join(map(cell, layout.labelled))}))"
+    return rows.selectExpr(*SEARCH_LAYOUT.names, cells)

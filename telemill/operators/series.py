@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from telemill.functions import exact_sum, ratio
+from telemill.functions import exact_sum, lookup, ratio
 from telemill.functions.times import DAY_MS, MINUTE_MS, period_number, periods_needed, utc_day
 from telemill.operators import APPLICATION, SERIES
 from telemill.operators.flatten import without_placeholders
@@ -81,16 +81,12 @@ def find_gaps(points: DataFrame) -> DataFrame:
     Points are sorted per series and day, never per whole series. Only the last point of each day
     goes on to learn when the next day that has points begins.
     """
-    steps = F.map_from_arrays(
-        F.lit(list(FREQUENCY_MINUTES)),
-        F.lit([minutes * MINUTE_MS for minutes in FREQUENCY_MINUTES.values()]),
-    )
     within_day = Window.partitionBy(*SERIES, period_number(TIME, DAY_MS)).orderBy(TIME)
     # Rows that already know their successor have a partition each; the days' last rows share one.
     across_days = Window.partitionBy(*SERIES, "next_ms").orderBy(TIME)
     gap_end = F.coalesce("next_ms", F.lead("day_first_ms").over(across_days))
     return (
-        points.withColumn("step", F.try_element_at(steps, "frequency"))
+        points.withColumn("step", lookup(FREQUENCY_MINUTES, "frequency") * MINUTE_MS)
         .withColumns(
             {
                 "gap_start_ms": F.col(TIME) + F.col("step"),

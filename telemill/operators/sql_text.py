@@ -32,7 +32,7 @@ def query_tables(spark: SparkSession, text: str, tables: Mapping[str, DataFrame]
         return sql.replace("{", "{{").replace("}", "}}") if tables else sql
 
     frames = {f"table_{number}": rows for number, rows in enumerate(tables.values())}
-    names = [f"{verbatim(quoted(name))} AS (TABLE {{{slot}}})" for name, slot in zip(tables, frames)]
+    names = [f"{verbatim(quoted(name))} AS (TABLE {{{at}}})" for name, at in zip(tables, frames)]
     prelude = f"WITH {', '.join(names)} " if names else ""
     return spark.sql(f"{prelude}SELECT * FROM (\n{verbatim(_statement(text))}\n)", **frames)
 

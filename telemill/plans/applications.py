@@ -12,6 +12,7 @@ from telemill.operators import APPLICATION
 from telemill.operators.relational import union_all
 from telemill.plans.settings import controllers, event_catalogue
 
+LISTED_APP = ["controller", "app_id"]
 UNLISTED_APP_ID = -1
 DEFAULT_GRANULARITY_MINUTES = 60
 DEFAULT_SEVERITIES = ["INFO", "WARN", "ERROR"]
@@ -85,15 +86,21 @@ def select_baselines(
     That is its default one (of several, the newest) or all, as its rule says; or, given `name`,
     those called exactly so.
     """
-    owner = ["controller", "app_id"]
+    chosen = wants_baseline() if name is None else F.col("baseline_name") == name
+    return applications.join(with_default_marked(baseline_defs), LISTED_APP).where(chosen)
+
+
+def with_default_marked(baseline_defs: DataFrame) -> DataFrame:
+    """The definitions of listed applications; `is_default` is true for at most one of each."""
     default_id = F.max(F.when(F.col("default_baseline"), F.col("baseline_id")))
-    is_default = F.col("baseline_id").eqNullSafe(default_id.over(Window.partitionBy(owner)))
-    by_rule = F.col("is_default") | ~F.col("only_default_baseline")
-    return (
-        applications.where(F.col("app_id") != UNLISTED_APP_ID)
-        .join(baseline_defs.withColumn("is_default", is_default), owner)
-        .where(by_rule if name is None else F.col("baseline_name") == name)
-    )
+    is_default = F.col("baseline_id").eqNullSafe(default_id.over(Window.partitionBy(LISTED_APP)))
+    listed = baseline_defs.where(F.col("app_id") != UNLISTED_APP_ID)
+    return listed.withColumn("is_default", is_default)
+
+
+def wants_baseline() -> Column:
+    """For a marked definition joined to its application: whether the rule asks for it."""
+    return F.col("is_default") | ~F.col("only_default_baseline")
 
 
 def wants_metric() -> Column:

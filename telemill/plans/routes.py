@@ -18,10 +18,12 @@ from telemill.layouts import (
 from telemill.operators import APPLICATION
 from telemill.operators.flatten import series_names, without_placeholders
 from telemill.plans.applications import (
+    LISTED_APP,
     resolve_applications,
-    select_baselines,
+    wants_baseline,
     wants_event,
     wants_metric,
+    with_default_marked,
     with_event_types,
 )
 from telemill.plans.searches import resolve_searches, route_to_search_tables
@@ -61,10 +63,14 @@ class Routes:
 
     def baselines(self, baseline_docs: DataFrame, baseline_defs: DataFrame) -> DataFrame:
         """The documents of the chosen baselines, whose name they get as `baseline`."""
-        chosen = select_baselines(self.applications, baseline_defs)
-        rules = self._rules(chosen, BASELINE, "baseline_id", "baseline_name AS baseline")
-        return baseline_docs.join(
-            broadcast_if_small(materialize(rules)), [*APPLICATION, "baseline_id"]
+        rules = self._rules(self.applications, BASELINE, "app_id", "only_default_baseline")
+        definitions = with_default_marked(baseline_defs).selectExpr(
+            *LISTED_APP, "baseline_id", "is_default", "baseline_name AS baseline"
+        )
+        return (
+            baseline_docs.join(broadcast_if_small(rules), APPLICATION)
+            .join(broadcast_if_small(definitions), [*LISTED_APP, "baseline_id"])
+            .where(wants_baseline())
         )
 
     def events(self, event_docs: DataFrame) -> DataFrame:
@@ -83,7 +89,8 @@ class Routes:
         return without_placeholders(metric_docs).join(broadcast_if_small(rules), APPLICATION)
 
     def _rules(self, applications: DataFrame, family: str, *columns: str) -> DataFrame:
-        routed = applications.withColumn(TARGET_TABLE, self._table(family, F.col(f"{family}_table")))
+        table = self._table(family, F.col(f"{family}_table"))
+        routed = applications.withColumn(TARGET_TABLE, table)
         return routed.selectExpr(*APPLICATION, TARGET_TABLE, *columns)
 
     def _table(self, family: str, name: Column) -> Column:

@@ -29,9 +29,10 @@ def resolve_searches(config: DataFrame, name_limit: int = NAME_LIMIT) -> DataFra
         shared.selectExpr("controller AS linked_controller", "searches"), "linked_controller"
     )
     candidates = (
-        union_all([sections.withColumn("saved", F.lit(False)), saved.withColumn("saved", F.lit(True))])
+        sections.withColumn("saved", F.lit(False))
+        .unionByName(saved.withColumn("saved", F.lit(True)))
         .select("*", F.posexplode("searches").alias("position", "search"))
-        .withColumns({"search_name": F.col("search.name"), "query_text": F.get("search.queries", 0)})
+        .selectExpr("*", "search.name AS search_name", "get(search.queries, 0) AS query_text")
         .where("search_name IS NOT NULL AND query_text != ''")
     )
     own_limit = F.when(~F.col("saved"), F.nullifzero("search.row_limit"))

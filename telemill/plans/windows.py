@@ -14,7 +14,8 @@ from telemill.plans.settings import Schedule, accounts
 def export_sources(applications: DataFrame, config: DataFrame) -> DataFrame:
     """Everything that has a control row of its own, with its configured `lag_minutes`."""
     datatypes = F.explode(F.lit([METRIC_DATA, EVENT_DATA])).alias("datatype")
-    return applications.select(*APPLICATION, datatypes, "lag_minutes").union(account_sources(config))
+    of_applications = applications.select(*APPLICATION, datatypes, "lag_minutes")
+    return of_applications.unionByName(account_sources(config))
 
 
 def account_sources(config: DataFrame) -> DataFrame:

@@ -147,9 +147,8 @@ def rewind_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = warehouse_with_control(landing)
     loaded_so_far, _ = fetched_before_and_since(landing.metric_docs, march(20))
     backfill_metrics(warehouse, loaded_so_far)
-    rewind_metrics(
-        warehouse, landing.metric_docs, CONTROLLER, APPLICATION_NAME, "2025-03-10_00:00:00_UTC", NOW
-    )
+    owner = (CONTROLLER, APPLICATION_NAME)
+    rewind_metrics(warehouse, landing.metric_docs, owner, "2025-03-10_00:00:00_UTC", NOW)
     return (
         warehouse.read(DEFAULT_TABLES[METRIC])
         .groupBy(*APPLICATION, utc_day("starttimeinmillis").alias("day"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from telemill.functions.cells import VALUE_COLUMNS
 from telemill.functions.times import utc_day
+from telemill.jobs.control import store_control
 from telemill.jobs.export import Exporter, run_export
 from telemill.jobs.inspection import read_family, row_times, search_cells, table_extents
 from telemill.jobs.metric_lists import refresh_metric_lists
@@ -21,10 +22,11 @@ from telemill.layouts import (
     SEARCH,
     SEARCH_LAYOUT,
 )
+from telemill.operators.responses import landed_documents
 from telemill.plans.routes import Routes
 from telemill.queries.sample import NOW, warehouse_with_control
 from telemill.runtime.scratch import scratch_folder
-from telemill.sinks import Warehouse
+from telemill.sinks import CsvDirectory, Warehouse
 from telemill.sinks.name_lists import NameLists
 from telemill.sources.landing import Landing
 
@@ -52,7 +54,7 @@ def event_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export new search results into a typed table per search; every filled cell of the tables."""
     cells = search_cells(_exported(spark, data_dir, SEARCH)).where("filled")
-    return cells.select("target_table", *SEARCH_LAYOUT.names, "column_name", *VALUE_COLUMNS.values())
+    return cells.drop("label", "filled")
 
 
 def export_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +65,7 @@ def export_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a cycle once its metrics are in, and finish it from stored state; rows per table and day."""
+    """Stop a cycle after its metrics and finish it from stored state; rows per table and day."""
     landing = Landing(spark, data_dir)
     warehouse = warehouse_with_control(landing)
     stopped = Exporter(landing.export_config, landing, warehouse)
@@ -79,6 +81,28 @@ def export_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def response_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export metrics and events straight from raw JSON answers; the extent of each table."""
+    responses = Landing(spark, data_dir).raw_responses
+    landing = Landing(
+        spark,
+        data_dir,
+        metric_docs=landed_documents(responses, METRIC),
+        event_docs=landed_documents(responses, EVENT),
+    )
+    warehouse = warehouse_with_control(landing)
+    run_export(landing.export_config, landing, warehouse, NOW, families=[METRIC, EVENT])
+    return table_extents(warehouse, FAMILIES)
+
+
+def csv_export_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One export cycle into a CSV directory, control table included; the extent of each table."""
+    landing, directory = Landing(spark, data_dir), CsvDirectory(spark, scratch_folder(spark, "csv"))
+    store_control(directory, landing.run_control)
+    run_export(landing.export_config, landing, directory, NOW)
+    return table_extents(directory, FAMILIES)
+
+
 def metric_list_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild each application's text file of metric names to poll; the names as read back."""
     landing = Landing(spark, data_dir)

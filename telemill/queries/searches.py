@@ -48,7 +48,8 @@ def search_transaction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     records, window_ms = Landing(spark, data_dir).txn_records, Schedule.max_days * DAY_MS
     counts = requests.count_transactions(records, epoch_ms(march(1)), window_ms)
     warehouse, table = new_warehouse(spark), "transaction_counts"
-    warehouse.commit(Load.into(table, SEARCH_LAYOUT.with_fields(Layout.like(counts).fields), counts))
+    layout = SEARCH_LAYOUT.with_fields(Layout.like(counts).fields)
+    warehouse.commit(Load.into(table, layout, counts))
     return warehouse.read(table)
 
 

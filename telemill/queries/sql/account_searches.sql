@@ -9,7 +9,8 @@ WITH offered AS (
     SELECT *, replace(coalesce(table_prefix, 'analytics_') || item.name, '.', '_') AS undotted,
            if(regexp_matches(undotted, '^\pL'), '', 'a') || undotted AS lettered,
            lower(regexp_replace(lettered, '[^\pL\p{Nd}_]', '', 'g')) AS cleaned
-    FROM (SELECT *, unnest(searches) AS item, generate_subscripts(searches, 1) AS place FROM offered)
+    FROM (SELECT *, unnest(searches) AS item, generate_subscripts(searches, 1) AS place
+          FROM offered)
     WHERE item.name IS NOT NULL AND item.queries[1] <> ''
     QUALIFY row_number() OVER (PARTITION BY account, item.name ORDER BY saved, place) = 1
 )

@@ -8,7 +8,8 @@ WITH early_points AS (
     SELECT is_final, controller, application, metric_id,
            epoch_ms(start_time_in_millis)::DATE AS day,
            {'points': count(*), 'value_sum': sum(value)::BIGINT, 'value_max': max(value)} AS figures
-    FROM (SELECT true AS is_final, * FROM current_points UNION ALL SELECT false, * FROM early_points)
+    FROM (SELECT true AS is_final, * FROM current_points
+          UNION ALL SELECT false, * FROM early_points)
     GROUP BY ALL
 )
 SELECT controller, application, metric_id, day, unnest(later.figures),

@@ -8,7 +8,8 @@ WITH RECURSIVE pages AS (
     UNION ALL
     SELECT page.fetch_id, list_append(page_ids, page_id), row_count + page_rows,
            page.error_text, page.more_data, page.scroll_id
-    FROM walks JOIN pages page ON page.fetch_id = walks.fetch_id AND sent_scroll_id = walks.scroll_id
+    FROM walks
+    JOIN pages page ON page.fetch_id = walks.fetch_id AND sent_scroll_id = walks.scroll_id
     WHERE walks.error_text IS NULL AND walks.more_data AND NOT list_contains(page_ids, page_id)
 ), chains AS (
     SELECT DISTINCT ON (fetch_id) * FROM walks ORDER BY len(page_ids) DESC

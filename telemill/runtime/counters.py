@@ -7,6 +7,9 @@ from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+
+from telemill.functions.sql import quoted
 
 
 class Figures:
@@ -33,8 +36,11 @@ class Figures:
         return self.values[name]
 
 
-def observed(rows: DataFrame, **figures: Column) -> tuple[DataFrame, Figures]:
-    """Return `rows` with the aggregates attached, and the handle to read them from."""
+def observed(rows: DataFrame, **figures: Column | str) -> tuple[DataFrame, Figures]:
+    """Return `rows` with the aggregates (columns or SQL) attached, and the handle to read them."""
     observation = Observation()
-    aggregates = [figure.alias(name) for name, figure in figures.items()]
+    aggregates = [
+        F.expr(f"{figure} AS {quoted(name)}") if isinstance(figure, str) else figure.alias(name)
+        for name, figure in figures.items()
+    ]
     return rows.observe(observation, *aggregates), Figures(rows, aggregates, observation)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,15 +12,16 @@ class SharedPath:
     """A file or folder, handled through the session's Hadoop client."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._spark = spark
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._location = str(location).rstrip("/")
+        self._path = self._new_path(self._location)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
-        return self._path.toString()
+        return self._location
 
     def __truediv__(self, name: str) -> SharedPath:
-        return SharedPath(self._spark, f"{self}/{name}")
+        return self._extended(f"/{name}")
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -46,7 +48,7 @@ class SharedPath:
 
     def publish_text(self, text: str) -> None:
         """Create the file so that it appears whole or not at all. It must not exist yet."""
-        draft = SharedPath(self._spark, f"{self}.{uuid.uuid4().hex}.draft")
+        draft = self._extended(f".{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft._path, False)
         try:
             stream.write(text.encode())
@@ -68,3 +70,9 @@ class SharedPath:
     def remove_at_exit(self) -> None:
         """Like `remove`, but when Spark shuts down."""
         self._fs.deleteOnExit(self._path)
+
+    def _extended(self, suffix: str) -> SharedPath:
+        other = copy.copy(self)
+        other._location = self._location + suffix
+        other._path = self._new_path(other._location)
+        return other

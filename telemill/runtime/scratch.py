@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemill.errors import SettingsError
+from telemill.functions import ColumnOrName, as_column
+from telemill.functions.sql import literal
 from telemill.runtime.files import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -67,16 +69,18 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def split_by(rows: DataFrame, column: str, values: Sequence[str]) -> dict[str, DataFrame]:
-    """One frame per value of `column`, for a single pass over `rows` however many there are."""
-    if len(values) < 2:
-        return {value: rows.where(F.col(column) == value) for value in values}
-    numbered = rows.withColumn("split_no", F.array_position(F.lit(list(values)), F.col(column)))
-    stored = materialize(numbered, partition_by=["split_no"])
-    return {
-        value: stored.where(F.col("split_no") == number).drop("split_no")
-        for number, value in enumerate(values, start=1)
-    }
+class Split:
+    """Rows stored once, in a folder per value of a text key, so that each share is read alone."""
+
+    def __init__(self, rows: DataFrame, key: ColumnOrName):
+        folder = F.md5(as_column(key).cast("binary"))
+        self._stored = materialize(rows.withColumn("_split", folder), partition_by=["_split"])
+
+    def __getitem__(self, value: str) -> DataFrame:
+        return self._stored.where(f"_split = md5(binary({literal(value)}))").drop("_split")
+
+    def all(self) -> DataFrame:
+        return self._stored.drop("_split")
 
 
 @contextmanager

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Row
@@ -11,7 +12,7 @@ from telemill.errors import LoadError
 from telemill.runtime.files import SharedPath
 
 BROADCAST_BYTES = 4 * 1024 * 1024
-BROADCAST_FILES = 256
+MAX_MEASURED_FILES = 256
 COLLECT_ROWS = 200_000
 
 
@@ -22,11 +23,15 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Dat
     `materialize` the result of a join first. Beyond the bound the join shuffles, and adaptive
     execution splits its hot keys.
     """
+    return F.broadcast(rows) if input_bytes(rows) <= max_bytes else rows
+
+
+def input_bytes(rows: DataFrame) -> float:
+    """The size of the files that `rows` reads; infinite if there are none, or very many."""
     files = rows.inputFiles()
-    if not 0 < len(files) <= BROADCAST_FILES:
-        return rows
-    stored = sum(SharedPath(rows.sparkSession, unquote(file)).size() for file in files)
-    return F.broadcast(rows) if stored <= max_bytes else rows
+    if not 0 < len(files) <= MAX_MEASURED_FILES:
+        return math.inf
+    return sum(SharedPath(rows.sparkSession, unquote(file)).size() for file in files)
 
 
 def collect_bounded(rows: DataFrame, what: str, max_rows: int = COLLECT_ROWS) -> list[Row]:

@@ -5,9 +5,8 @@ from __future__ import annotations
 import re
 from abc import abstractmethod
 from collections import Counter
-from collections.abc import Collection, Container, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,8 +14,8 @@ from pyspark.sql import functions as F
 
 from telemill.errors import LoadError, UnknownTableError
 from telemill.functions import is_true
-from telemill.functions.times import epoch_ms
-from telemill.layouts import TARGET_TABLE, Layout, quoted
+from telemill.functions.sql import literal, quoted
+from telemill.layouts import TARGET_TABLE, Layout
 from telemill.runtime.files import SharedPath
 from telemill.runtime.parallel import run_concurrently
 from telemill.runtime.sizing import collect_bounded
@@ -44,10 +43,10 @@ class Rewrite(Load):
 
 @dataclass(frozen=True)
 class Written:
-    """What one load put on disk for one table."""
+    """What one load put on disk for one table; each part has its first and last day."""
 
     rows: int = 0
-    parts: list[str] = field(default_factory=list)
+    parts: Mapping[str, tuple[int, int]] = field(default_factory=dict)
 
 
 class FolderTarget(Target):
@@ -70,7 +69,11 @@ class FolderTarget(Target):
 
     @abstractmethod
     def _scan(self, layout: Layout, parts: Sequence[str]) -> DataFrame:
-        """Read some parts of one table, with the `PART` column."""
+        """Read some parts of one table."""
+
+    @abstractmethod
+    def _part_of_row(self, parts: Sequence[str]) -> str:
+        """SQL that tells from a scanned row's file which of those parts it belongs to."""
 
     @abstractmethod
     def _files(self, part: str) -> list[SharedPath]:
@@ -80,10 +83,6 @@ class FolderTarget(Target):
     def _parts_on_disk(self) -> Iterator[str]:
         """Every part under the folder, committed or not."""
 
-    def _parts(self, table: str, days: Container[int] | None) -> Sequence[str]:
-        """The parts that may hold rows of those days."""
-        return self._stored(table).parts
-
     def _as_stored(self, layout: Layout) -> Layout:
         """A layout as this kind of target keeps it."""
         return layout
@@ -98,18 +97,21 @@ class FolderTarget(Target):
         return dict(self._manifests.current().marks)
 
     def read(self, table: str) -> DataFrame:
-        return self.locate(table).drop(PART)
+        return self.read_parts(table, self.parts(table))
 
-    def locate(self, table: str, days: Container[int] | None = None) -> DataFrame:
-        """At least the rows of those epoch days, each with the part that holds it."""
-        return self.read_parts(table, self._parts(table, days))
+    def parts(self, table: str, days: Days | None = None) -> list[str]:
+        """The table's parts, or those that may hold rows of some days."""
+        return self._stored(table).parts_on(days)
 
-    def read_parts(self, table: str, parts: Collection[str]) -> DataFrame:
-        """The rows of some parts, with the `PART` column."""
+    def read_parts(self, table: str, parts: Sequence[str]) -> DataFrame:
         layout = self.layout(table)
-        if not parts:
-            return empty_frame(self.spark, f"{layout.ddl}, {PART} string")
-        return self._scan(layout, sorted(parts))
+        return self._scan(layout, parts) if parts else empty_frame(self.spark, layout.ddl)
+
+    def locate(self, table: str, days: Days | None = None) -> DataFrame:
+        """At least the rows of those days, each with the `PART` that holds it."""
+        parts = self.parts(table, days)
+        part = self._part_of_row(parts) if parts else "''"
+        return self.read_parts(table, parts).selectExpr("*", f"{part} AS {PART}")
 
     def commit(self, *loads: Load, marks: Marks | None = None) -> dict[str, int]:
         rewrites = [self._as_rewrite(load) for load in loads if load.layouts]
@@ -121,7 +123,7 @@ class FolderTarget(Target):
         with self._manifests.next_version() as manifest:
             for rewrite, result in zip(rewrites, results):
                 for table, written in result.items():
-                    _enter(manifest, table, rewrite, written.parts)
+                    _enter(manifest, table, rewrite, written)
                     counts[table] += written.rows
                     new_parts += written.parts
             manifest.marks.update(marks or {})
@@ -198,7 +200,7 @@ class FolderTarget(Target):
         )
         touched = collect_bounded(per_part, f"parts to rewrite in {table!r}")
         mixed = [row[PART] for row in touched if row.selected < row.held]
-        kept = self.read_parts(table, mixed).where(~_condition(selection)).drop(PART)
+        kept = self.read_parts(table, mixed).where(~_condition(selection))
         return sum(row.selected for row in touched), kept, [row[PART] for row in touched]
 
     def _as_rewrite(self, load: Load) -> Rewrite:
@@ -224,26 +226,18 @@ class FolderTarget(Target):
                     raise LoadError(f"{table}.{stored.name} is {stored.type}, not {wanted.type}")
 
 
-def _enter(manifest: Manifest, table: str, rewrite: Rewrite, new_parts: Sequence[str]) -> None:
+def _enter(manifest: Manifest, table: str, rewrite: Rewrite, written: Written) -> None:
     wanted = rewrite.layouts[table]
     before = manifest.tables.get(table, StoredTable(wanted))
     if not rewrite.retires.issubset(before.parts):
         raise LoadError(f"{table!r} was changed by another job during the rewrite")
-    kept = [part for part in before.parts if part not in rewrite.retires]
-    manifest.tables[table] = StoredTable(before.layout.evolved_for(wanted), (*kept, *new_parts))
+    kept = {part: days for part, days in before.parts.items() if part not in rewrite.retires}
+    manifest.tables[table] = StoredTable(before.layout.evolved_for(wanted), kept | written.parts)
 
 
 def _condition(selection: Selection) -> Column:
     text = selection.condition or "true"
     if selection.parameters:
-        literals = map(_literal, selection.parameters)
+        literals = map(literal, selection.parameters)
         text = re.sub(r"\?", lambda _: next(literals), text)
     return is_true(F.expr(text))
-
-
-def _literal(value: str | int | datetime) -> str:
-    if isinstance(value, datetime):
-        return f"timestamp_millis({epoch_ms(value)})"
-    if isinstance(value, str):
-        return f"CAST(X'{value.encode().hex()}' AS string)"
-    return str(int(value))

@@ -7,25 +7,48 @@ counts once a numbered JSON file names it. Readers see the highest number and no
 from __future__ import annotations
 
 import json
+import math
 import re
 import threading
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from telemill.errors import LoadError
 from telemill.layouts import Layout
 from telemill.runtime.files import SharedPath
+from telemill.sinks.target import Days
 
 _FILE_NAME = re.compile(r"\d{10}\.json")
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A layout and the parts (groups of files written together) that hold the rows."""
+    """A layout, and the parts (files written together) with the first and last day of each."""
 
     layout: Layout
-    parts: tuple[str, ...] = ()
+    parts: Mapping[str, Sequence[int]] = field(default_factory=dict)
+
+    def parts_on(self, days: Days | None) -> list[str]:
+        """The parts that may hold rows of those days, or all."""
+
+        def meets(first: int, last: int) -> bool:
+            if isinstance(days, range):
+                return first < days.stop and last >= days.start
+            return days is None or any(first <= day <= last for day in days)
+
+        return [part for part, span in self.parts.items() if meets(*span)]
+
+    def overlapping_parts(self) -> list[str]:
+        """The parts that share a day with another."""
+        groups: list[list[str]] = []
+        reach = -math.inf
+        for part, (first, last) in sorted(self.parts.items(), key=lambda entry: entry[1][0]):
+            if first > reach:
+                groups.append([])
+            groups[-1].append(part)
+            reach = max(reach, last)
+        return [part for group in groups if len(group) > 1 for part in group]
 
 
 @dataclass
@@ -45,7 +68,7 @@ class Manifest:
     def from_json(cls, text: str) -> Manifest:
         stored = json.loads(text)
         tables = {
-            name: StoredTable(Layout.from_dict(table["layout"]), tuple(table["parts"]))
+            name: StoredTable(Layout.from_dict(table["layout"]), table["parts"])
             for name, table in stored["tables"].items()
         }
         return cls(stored["version"], tables, stored["marks"])

@@ -15,7 +15,7 @@ from telemill.runtime.scratch import materialize
 from telemill.runtime.sizing import broadcast_if_small
 from telemill.sinks.folder_target import PART, Rewrite
 from telemill.sinks.target import Load
-from telemill.sinks.warehouse import Warehouse, epoch_day
+from telemill.sinks.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -35,8 +35,8 @@ def lowest(*version: str) -> Precedence:
 
 
 def stage_with_days(rows: DataFrame, layout: Layout) -> tuple[DataFrame, set[int]]:
-    """Materialize `rows` and note, in the same pass, the epoch days they fall on."""
-    rows, seen = observed(rows, days=F.collect_set(epoch_day(layout)))
+    """Materialize `rows` and note, in the same pass, the days they fall on."""
+    rows, seen = observed(rows, days=f"collect_set({layout.epoch_day})")
     return materialize(rows), set(seen["days"])
 
 

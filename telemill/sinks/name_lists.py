@@ -42,7 +42,9 @@ class NameLists:
             "origin",
             _replaced(F.col("metric_name"), ESCAPES).alias("value"),
         )
-        lines, counted = observed(lines.hint("rebalance", "list"), names=F.count("*"))
+        # Ranges keep a short list in one file, and spread a very long one over several tasks.
+        tasks = self._spark.sparkContext.defaultParallelism
+        lines, counted = observed(lines.repartitionByRange(tasks, *lines.columns), names="count(*)")
         refresh = self._refresh(max(self._numbers(), default=0) + 1)
         lines.write.partitionBy("list", "origin").text(str(refresh))
         (refresh / "_COMPLETE").publish_text("")

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Container, Mapping
+from collections.abc import Mapping, Set
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,18 +19,21 @@ from telemill.layouts import OTHER, TARGET_TABLE, Layout
 # its own name, and so knows after a restart what it must not load again.
 Marks = Mapping[str, int]
 
+# UTC days, counted from 1970.
+Days = Set[int] | range
+
 
 @dataclass(frozen=True)
 class Selection:
     """The stored rows for which a SQL condition is true; all rows without a condition.
 
     Each `?` in the condition stands for one of `parameters`. `days` promises that no row outside
-    those epoch days matches, which lets a target leave their files unread.
+    those days matches, which lets a target leave their files unread.
     """
 
     condition: str | None = None
     parameters: tuple[str | int | datetime, ...] = ()
-    days: Container[int] | None = None
+    days: Days | None = None
 
 
 @dataclass(frozen=True)
@@ -48,6 +52,15 @@ class Load:
         if self.replaces is not None and len(self.layouts) != 1:
             raise ValueError("rows can be replaced in only one table per load")
 
+    @property
+    def joint_layout(self) -> Layout:
+        """The first table's layout, extended by the columns that only the others have."""
+        return reduce(Layout.evolved_for, self.layouts.values())
+
+    def fitted(self) -> DataFrame:
+        """The rows reduced to what the tables store, and `TARGET_TABLE`."""
+        return self.joint_layout.fit(self.rows, TARGET_TABLE)
+
     @classmethod
     def into(
         cls, table: str, layout: Layout, rows: DataFrame, replaces: Selection | None = None

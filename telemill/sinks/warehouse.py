@@ -4,84 +4,95 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections import Counter
-from collections.abc import Container, Iterator, Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemill.functions.times import DAY_MS, period_number, period_start
+from telemill.functions.sql import literal
 from telemill.layouts import TARGET_TABLE, Layout
 from telemill.runtime.counters import observed
 from telemill.runtime.files import SharedPath
-from telemill.sinks.folder_target import PART, FolderTarget, Rewrite, Written
-from telemill.sinks.target import Load
+from telemill.runtime.sizing import input_bytes
+from telemill.sinks.folder_target import FolderTarget, Rewrite, Written
+from telemill.sinks.target import Days, Load
 
+SMALL_LOAD_BYTES = 64 * 1024 * 1024
+
+_ONE_TASK_BYTES = 1024 * 1024
+_ANY_DAY = "any"
 _PART_OF_FILE = r"(data/[0-9a-f]{32}/_table=[^/]+/_day=[^/]+)/[^/]+\z"
 
 
 class Warehouse(FolderTarget):
     """Parquet tables under `<folder>/data/<write>/_table=<name>/_day=<epoch day>`.
 
-    One Spark write serves all tables of a load, however many the rows are routed to.
+    One Spark write serves all tables of a load, however many the rows are routed to. A load that
+    reads at most `small_load_bytes` would leave only slivers per day, so it stays in one part per
+    table, and the manifest notes which days that part spans.
     """
 
-    def read_days(self, table: str, days: Container[int] | None, like: DataFrame) -> DataFrame:
-        """At least the rows of those epoch days; a missing table reads as `like` without rows."""
+    def __init__(self, spark: SparkSession, folder: str, small_load_bytes: int = SMALL_LOAD_BYTES):
+        super().__init__(spark, folder)
+        self._small_load_bytes = small_load_bytes
+
+    def read_days(self, table: str, days: Days | None, like: DataFrame) -> DataFrame:
+        """At least the rows of those days; a missing table reads as `like` without rows."""
         if not self.exists(table):
             return like.limit(0)
-        return self.locate(table, days).drop(PART)
+        return self.read_parts(table, self.parts(table, days))
 
-    def replacing_days(
-        self, table: str, layout: Layout, rows: DataFrame, days: Container[int]
-    ) -> Load:
+    def replacing_days(self, table: str, layout: Layout, rows: DataFrame, days: Days) -> Load:
         """The load that puts `rows` in the place of those that `read_days` gives for `days`."""
-        parts = self._parts(table, days) if self.exists(table) else ()
+        parts = self.parts(table, days) if self.exists(table) else ()
         return Rewrite.of_parts(table, layout, rows, parts)
 
-    def compact(self, table: str, days: Container[int] | None = None) -> int:
-        """Merge the parts of each day that has several, and return how many were merged."""
-        parts = self._parts(table, days)
-        per_day = Counter(map(_first_day, parts))
-        scattered = [part for part in parts if per_day[_first_day(part)] > 1]
+    def compact(self, table: str) -> int:
+        """Merge the parts that share a day with another, and return how many there were."""
+        scattered = self._stored(table).overlapping_parts()
         if scattered:
-            rows = self.read_parts(table, scattered)
+            rows = self.read_parts(table, scattered).hint("rebalance")
             self.commit(Rewrite.of_parts(table, self.layout(table), rows, scattered))
         return len(scattered)
 
     def _write(self, load: Load) -> dict[str, Written]:
         folders = {table: _folder_name(number, table) for number, table in enumerate(load.layouts)}
-        layout = reduce(Layout.evolved_for, load.layouts.values())
-        folder_of = F.map_from_arrays(F.lit(list(folders)), F.lit(list(folders.values())))
-        rows = (
-            layout.fit(load.rows, TARGET_TABLE)
-            .withColumns({"_table": folder_of[F.col(TARGET_TABLE)], "_day": _partition(layout)})
-            .drop(TARGET_TABLE)
-        )
-        # Rebalancing gives each partition few, evenly sized files and splits a hot table or day.
-        rows = rows.hint("rebalance", *(("_table", "_day") if layout.time else ()))
-        rows, counts = observed(
-            rows, **{name: F.count_if(F.col("_table") == name) for name in folders.values()}
+        layout = load.joint_layout
+        folder_of = ", ".join(literal(text) for entry in folders.items() for text in entry)
+        rows = layout.fit(load.rows, f"map({folder_of})[{TARGET_TABLE}] AS _table")
+        size = input_bytes(load.rows)
+        by_day = size > self._small_load_bytes
+        rows = rows.selectExpr("*", f"{layout.epoch_day} AS _day")
+        if by_day or size > _ONE_TASK_BYTES:
+            # Rebalancing gives few, evenly sized files and splits a hot table or day.
+            rows = rows.hint("rebalance", *(("_table", "_day") if layout.time else ()))
+        if not by_day:
+            rows = rows.withColumn("_day", F.lit(_ANY_DAY))
+        rows, figures = observed(
+            rows,
+            first_day=f"min({layout.epoch_day})",
+            last_day=f"max({layout.epoch_day})",
+            **{name: f"count_if(_table = '{name}')" for name in folders.values()},
         )
         write = f"data/{uuid.uuid4().hex}"
         rows.write.partitionBy("_table", "_day").parquet(str(self._root / write))
-        return {
-            table: Written(counts[name], self._below(f"{write}/_table={name}", "_day="))
-            for table, name in folders.items()
-        }
+
+        def span(part: str) -> tuple[int, int]:
+            day = part.rpartition("=")[2]
+            return (int(day), int(day)) if by_day else (figures["first_day"], figures["last_day"])
+
+        def written(name: str) -> Written:
+            parts = self._below(f"{write}/_table={name}", "_day=")
+            return Written(figures[name], {part: span(part) for part in parts})
+
+        return {table: written(name) for table, name in folders.items()}
 
     def _scan(self, layout: Layout, parts: Sequence[str]) -> DataFrame:
         root = str(self._root)
-        rows = self.spark.read.schema(layout.ddl).parquet(*(f"{root}/{part}" for part in parts))
-        return rows.withColumn(PART, F.regexp_extract("_metadata.file_path", _PART_OF_FILE, 1))
+        return self.spark.read.schema(layout.ddl).parquet(*(f"{root}/{part}" for part in parts))
 
-    def _parts(self, table: str, days: Container[int] | None) -> Sequence[str]:
-        stored = self._stored(table)
-        if days is None:
-            return stored.parts
-        span = range(stored.layout.partition_days)
-        return [p for p in stored.parts if any(_first_day(p) + offset in days for offset in span)]
+    def _part_of_row(self, parts: Sequence[str]) -> str:
+        return f"regexp_extract(_metadata.file_path, {literal(_PART_OF_FILE)})"
 
     def _files(self, part: str) -> list[SharedPath]:
         return [self._root / part]
@@ -97,18 +108,5 @@ class Warehouse(FolderTarget):
         return [f"{folder}/{name}" for name in names if name.startswith(prefix)]
 
 
-def epoch_day(layout: Layout) -> Column:
-    """The day of a row, as `days` arguments count it. Rows without a time are on day 0."""
-    return F.coalesce(period_number(layout.time_ms(), DAY_MS), F.lit(0))
-
-
-def _partition(layout: Layout) -> Column:
-    return period_start(epoch_day(layout), layout.partition_days)
-
-
-def _first_day(part: str) -> int:
-    return int(part.rpartition("=")[2])
-
-
 def _folder_name(number: int, table: str) -> str:
     return f"{re.sub('[^A-Za-z0-9]', '_', table)[:64]}-{number}"

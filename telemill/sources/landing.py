@@ -47,6 +47,10 @@ class Landing:
             return empty_frame(self.spark, TABLE_SCHEMAS[name])
         return read_table(self.spark, self.folder, name)
 
+    def feed(self, name: str) -> DataFrame:
+        """A table as a stream; see `read_feed`."""
+        return read_feed(self.spark, self.folder, name)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one landed table with the files it has at this moment."""

@@ -17,7 +17,7 @@ from telemill.operators.control import EVENT_DATA, METRIC_DATA, landed_progress,
 from telemill.operators.relational import union_all
 from telemill.plans.routes import Routes
 from telemill.runtime.parallel import run_concurrently
-from telemill.runtime.scratch import materialize, split_by
+from telemill.runtime.scratch import Split, materialize
 from telemill.runtime.sizing import broadcast_if_small
 from telemill.sinks import Load, Marks, Warehouse
 from telemill.sources.landing import Landing
@@ -58,10 +58,8 @@ class _Router:
 
     def apply(self, batch: DataFrame, marks: Marks) -> None:
         """Commit each family that hasn't been, then record every source's progress."""
-        docs = {
-            family: rows.select(f"{family}.*")
-            for family, rows in split_by(batch, "family", list(FEEDS)).items()
-        }
+        split = Split(batch, "family")
+        docs = {family: split[family].select(f"{family}.*") for family in FEEDS}
         loaders = {METRIC: self._metrics, BASELINE: self._baselines, EVENT: self._events}
         steps = [
             partial(load, docs, step_marks(marks, family))

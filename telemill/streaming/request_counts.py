@@ -41,7 +41,9 @@ def start_request_counts(
             broadcast_if_small(ids), "request_id", "left_semi"
         )
         unseen = materialize(requests.join(repeated, "request_id", "left_anti"))
-        added = unseen.selectExpr(*_GROUP, "bigint(NOT is_late) AS on_time", "bigint(is_late) AS late")
+        added = unseen.selectExpr(
+            *_GROUP, "bigint(NOT is_late) AS on_time", "bigint(is_late) AS late"
+        )
         counts = (
             warehouse.read_days(table, days, like=added)
             .unionByName(added)
