@@ -1,0 +1,33 @@
+"""Watermarked views for dashboards, where promptness matters more than completeness.
+
+They keep a bounded state in Spark's state store and suit any sink. In return they ignore what
+comes later than their delay; the jobs in the neighbouring modules never do.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from telemill.operators.events import EVENT
+from telemill.operators.requests import TRANSACTION
+from telemill.plans.settings import Schedule
+
+
+def without_repeats(event_docs: DataFrame, within_minutes: int = 24 * 60) -> DataFrame:
+    """Each event once, provided that its deliveries lie within that time of each other."""
+    timed = event_docs.withWatermark("fetched_at", f"{within_minutes} minutes")
+    return timed.dropDuplicatesWithinWatermark(EVENT)
+
+
+def closed_hour_counts(
+    txn_records: DataFrame, lag_minutes: int = Schedule.default_lag_minutes
+) -> DataFrame:
+    """Requests per transaction and hour, emitted once when the hour has been over for the lag."""
+    return (
+        txn_records.withWatermark("event_timestamp", f"{lag_minutes} minutes")
+        .dropDuplicates(["request_id", "event_timestamp"])
+        .groupBy(F.window("event_timestamp", "1 hour"), *TRANSACTION)
+        .agg(F.count("*").alias("requests"))
+        .selectExpr("window.start AS hour_start", *TRANSACTION, "requests")
+    )
