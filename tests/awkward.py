@@ -19,13 +19,17 @@ from telemill.sources.schemas import TABLE_SCHEMAS
 
 LONG = "🙂" * 49 + "x"
 CONTROLLERS = [CONTROLLER, CONTROLLER, CONTROLLER, "birch"]
-APPLICATIONS = [APPLICATION_NAME] * 6 + ["Storefront-Prod", "Süd", "SÜD", "a_%", LONG + "1", LONG + "2"]
-WORDS = ["Custom Metrics", "A", "A", "B", "*", "a*", "", "Metrics", "Latency (ms)", "é\\x0a\n", "A|B"]
+APPLICATIONS = [APPLICATION_NAME] * 6 + ["Storefront-Prod", "Süd", "SÜD", "a_%"]
+APPLICATIONS += [LONG + "1", LONG + "2"]
+WORDS = ["Custom Metrics", "A", "A", "B", "*", "a*", ""]
+WORDS += ["Metrics", "Latency (ms)", "é\\x0a\n", "A|B"]
 PATHS = ["A|Latency (ms)"] * 4 + ["A|B|Latency (ms)", "A||", "|A", "A", "", "A|*", "A|" + "🙂" * 210]
-TEXTS = ["", " ", "null", "[NULL]", 'a,"b"\\', "l1\r\nl2\rl3\n", "\\\"", "#", "🙂" * 130, "controller"]
+TEXTS = ["", " ", "null", "[NULL]", 'a,"b"\\', "l1\r\nl2\rl3\n", '\\"', "#"]
+TEXTS += ["🙂" * 130, "controller"]
 LABELS = [
     *("basket.id", "basket_id", "eventTimestamp", "quantity", "amount", "order", "giftWrap"),
-    *("coupon code", "Order", "startTimestamp", "", "x" * 31, "x" * 32, "`'{0}", "a,b", "a_b", "größe"),
+    *("coupon code", "Order", "startTimestamp", "", "x" * 31, "x" * 32),
+    *("`'{0}", "a,b", "a_b", "größe"),
 ]
 CELLS = [
     *("1", "-0", "007", "9223372036854775808", "2.5", "1e999", "1E-7", "1.", "+1", "1\n", "true"),
@@ -102,14 +106,15 @@ class _Maker(random.Random):
         return {"label": self.pick(LABELS), "type": self.pick(types)}
 
     def pattern(self):
-        return "|".join(self.choices(["*", "*", "A", "B", "", "Latency (ms)"], k=self.randint(1, 3)))
+        words = ["*", "*", "A", "B", "", "Latency (ms)"]
+        return "|".join(self.choices(words, k=self.randint(1, 3)))
 
     def metric_docs(self):
         def document(doc_id):
             return {
                 **self.delivery(doc_id),
                 "metric_id": self.choice([1, 1, 1, 2, -1, self.randint(3, 30)]),
-                "metric_name": self.pick(["m", "n", "METRIC DATA NOT FOUND", "🙂" * 201, *TEXTS[:5]]),
+                "metric_name": self.pick(["m", "n", PLACEHOLDER_NAME, "🙂" * 201, *TEXTS[:5]]),
                 "metric_path": self.pick(PATHS),
                 "frequency": self.pick(["ONE_MIN", "TEN_MIN", "SIXTY_MIN", "one_min"]),
                 "metric_values": self.some(self.value, 8),
@@ -119,7 +124,8 @@ class _Maker(random.Random):
 
     def baseline_docs(self):
         def timeslice():
-            return {"start_time": self.maybe(self.time_ms()), "metric_value": self.maybe(self.value())}
+            start = self.maybe(self.time_ms())
+            return {"start_time": start, "metric_value": self.maybe(self.value())}
 
         def document(doc_id):
             return {
@@ -243,7 +249,7 @@ class _Maker(random.Random):
             if self.random() < 0.015:
                 return cell()
             if isinstance(item, dict):
-                return {key: corrupted(inner) for key, inner in item.items() if self.random() < 0.95}
+                return {key: corrupted(item[key]) for key in item if self.random() < 0.95}
             return [corrupted(inner) for inner in item] if isinstance(item, list) else item
 
         documents = corrupted([document() for _ in range(self.randint(0, 3))])
@@ -268,7 +274,8 @@ class _Maker(random.Random):
 
     def app_listing(self):
         def member():
-            return {"id": self.pick([1, 2, 3]), "name": self.pick(TEXTS), "tier_id": self.pick([1, 2, 9])}
+            named = {"id": self.pick([1, 2, 3]), "name": self.pick(TEXTS)}
+            return {**named, "tier_id": self.pick([1, 2, 9])}
 
         def listing(listing_id):
             return {
@@ -320,7 +327,9 @@ class _Maker(random.Random):
             return {
                 "name": name,
                 "is_regex": is_regex,
-                **{key: self.flag() for key in ("all_metrics", "all_events", "only_default_baseline")},
+                "all_metrics": self.flag(),
+                "all_events": self.flag(),
+                "only_default_baseline": self.flag(),
                 **{key: table() for key in ("metric_table", "event_table", "baseline_table")},
                 "granularity_minutes": self.pick([1, 7, 60, 0, -1]),
                 "include_events": self.maybe(self.choice([" ,", "request_hung ,X,nothing"]), 0.5),
@@ -357,7 +366,8 @@ class _Maker(random.Random):
                 "searches": [None, *(search() for _ in range(10))],
             }
 
-        catalogue = [f"{self.choice(['hosts', 'latency', ' hosts'])},{self.pattern()}" for _ in range(25)]
+        groups = ["hosts", "latency", " hosts"]
+        catalogue = [f"{self.choice(groups)},{self.pattern()}" for _ in range(25)]
         lists = {
             "event_types": [None, *EVENT_TYPES],
             "reserved_words": ["ORDER", None, "shared "],
@@ -376,7 +386,8 @@ class _Maker(random.Random):
         def index():
             return {"index_type": self.pick(["NORMAL", "normal"]), "status": self.pick(["VALID"])}
 
-        types = ["varchar(20)", " Character Varying (500)", "VARCHAR", "varchar( 5)", "numeric(20,0)"]
+        types = ["varchar(20)", " Character Varying (500)", "VARCHAR", "varchar( 5)"]
+        types += ["numeric(20,0)"]
         types += ["bigint", "timestamp without time zone", "varchar(99999999999)", ""]
         return [
             {
@@ -388,6 +399,6 @@ class _Maker(random.Random):
                 "column_indexes": self.some(index),
             }
             for table in ("default_events", "DEFAULT_EVENTS", "Shared")
-            for ordinal, column in enumerate(["id", "ID", "summary", "Type", "eventtimestamp", "extra"])
+            for ordinal, column in enumerate(columns)
             if self.random() < 0.8
         ]
