@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from telemill.layouts import CONTROL_LAYOUT
-from telemill.operators.control import upsert_control
+from telemill.operators.control import SOURCE, upsert_control
 from telemill.runtime.scratch import materialize
 from telemill.sinks import Load, Marks, Target
 from telemill.sources.landing import empty_frame
@@ -34,4 +34,4 @@ def merge_control(target: Target, updates: DataFrame) -> DataFrame:
     """Upsert `updates` into the control table, and return its rows with their `change`."""
     merged = materialize(upsert_control(read_control(target), updates))
     store_control(target, merged)
-    return merged
+    return read_control(target).join(merged.select(*SOURCE, "change"), SOURCE)

@@ -80,7 +80,11 @@ def run_export(
     schedule: Schedule = Schedule(),
     families: Sequence[str] = FAMILIES,
 ) -> ExportReport | None:
-    """Run one cycle, or finish an interrupted one. Returns None if no source is due."""
+    """Run one cycle, or finish an interrupted one. Returns None if no source is due.
+
+    Metrics and baselines share a control row, so naming only one of them in `families` leaves the
+    other out of these windows for good.
+    """
     return Exporter(config, landing, target, schedule).run(now, families)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemill.functions import list_length
+from telemill.functions.sql import literal, quoted
 from telemill.functions.times import MINUTE_MS, instant
 from telemill.layouts import BASELINE, EVENT, METRIC
 from telemill.operators import APPLICATION
@@ -65,15 +66,14 @@ def truncation_losses(table_name: str, rows: DataFrame, sizes: Mapping[str, int]
             f"struct({literal(name)} AS column_name, {size} AS size, {quoted(name)} AS text)"
             for name, size in sizes.items()
         ]
-        return of.select(F.inline(F.array(*described)))
+        return of.selectExpr(f"inline(array({', '.join(described)}))")
 
     # A row of nulls counts for nothing, but gives every column a line even without data.
     nulls = rows.sparkSession.range(1).select(*(F.lit(None).cast("string").alias(n) for n in sizes))
-    length = F.length("text")
     return (
         cells(rows.select(*sizes).union(nulls))
         .groupBy("column_name", "size", F.expr("if(length(text) >= size, text, NULL) AS full"))
-        .agg(F.count("text").alias("values"), F.max(length).alias("length"))
+        .agg(F.count("text").alias("values"), F.max(F.length("text")).alias("length"))
         .groupBy("column_name", "size", F.left("full", "size").alias("kept"))
         .agg(
             F.sum("values").alias("filled"),

@@ -59,11 +59,16 @@ def count_by_segment_tier(txn_records: DataFrame) -> DataFrame:
 
 
 def slowest_requests(txn_records: DataFrame, limit: int = DEFAULT_ROW_LIMIT) -> DataFrame:
-    """The `limit` slowest requests, numbered, each with the tier where it spent most time."""
+    """The `limit` slowest requests, numbered, each with the tier where it spent most time.
+
+    A pass over two columns first finds the least time that makes the list, so that only the
+    requests that reach it are read in full, shuffled and ranked.
+    """
     columns = ["account", "application", "transaction_name", "event_timestamp", "response_time_ms"]
     order = [F.desc("response_time_ms"), F.asc("request_id")]
+    contenders = txn_records.where(F.col("response_time_ms") >= _time_to_beat(txn_records, limit))
     top = (
-        distinct_requests(_timed(txn_records), *columns, _slowest_tier().alias("slowest_tier"))
+        distinct_requests(contenders, *columns, _slowest_tier().alias("slowest_tier"))
         .orderBy(order)
         .limit(limit)
     )
@@ -96,6 +101,22 @@ def _timed(txn_records: DataFrame) -> DataFrame:
     return txn_records.where("response_time_ms >= 0")
 
 
+def _time_to_beat(txn_records: DataFrame, limit: int) -> Column:
+    slowest_first = F.desc("response_time_ms")
+    slower = F.sum("count").over(Window.orderBy(slowest_first)) - F.col("count")
+    return (
+        distinct_requests(_timed(txn_records), "response_time_ms")
+        .groupBy("response_time_ms")
+        .count()
+        .orderBy(slowest_first)
+        .limit(limit)
+        .withColumn("slower", slower)
+        .where(F.col("slower") < limit)
+        .agg(F.min("response_time_ms"))
+        .scalar()
+    )
+
+
 def _slowest_tier() -> Column:
     """The first segment spans the whole request, so it doesn't compete. Earlier ones win ties."""
 

@@ -25,6 +25,7 @@ def scroll_chains(search_pages: DataFrame) -> DataFrame:
         .otherwise("broken")
     )
     in_chain = F.col("place").isNotNull()
+    counted_rows = F.when(in_chain & ~F.col("failed"), F.col("rows")).otherwise(0)
     ordered = F.sort_array(F.collect_list(F.when(in_chain, F.struct("place", "page_id"))))
     return (
         pages.join(_places(pages), "page_id", "left")

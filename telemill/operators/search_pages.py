@@ -40,9 +40,9 @@ def judge_pages(search_pages: DataFrame) -> DataFrame:
 
 def error_pages(search_pages: DataFrame) -> DataFrame:
     """What is needed to run failed searches again."""
-    return search_pages.where("error_text IS NOT NULL").select(
-        "page_id", "fetch_id", *NAMED_SEARCH, *times, "error_text"
-    )
+    times = ["window_start", "window_end", "fetched_at"]
+    failed = search_pages.where("error_text IS NOT NULL")
+    return failed.select("page_id", "fetch_id", *NAMED_SEARCH, *times, "error_text")
 
 
 def typed_cells(search_pages: DataFrame, text_size: int = SEARCH_TEXT_SIZE) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemill.functions.cells import VALUE_COLUMNS
 from telemill.functions.times import utc_day
 from telemill.jobs.control import store_control
 from telemill.jobs.export import Exporter, run_export
@@ -20,7 +19,6 @@ from telemill.layouts import (
     METRIC,
     METRIC_LAYOUT,
     SEARCH,
-    SEARCH_LAYOUT,
 )
 from telemill.operators.responses import landed_documents
 from telemill.plans.routes import Routes

@@ -18,6 +18,7 @@ from telemill.errors import SettingsError
 from telemill.functions import ColumnOrName, as_column
 from telemill.functions.sql import literal
 from telemill.runtime.files import SharedPath
+from telemill.runtime.sizing import SMALL_INPUT_BYTES, input_bytes
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -70,11 +71,17 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
 
 class Split:
-    """Rows stored once, in a folder per value of a text key, so that each share is read alone."""
+    """Rows stored once, in a folder per value of a text key, so that each share is read alone.
 
-    def __init__(self, rows: DataFrame, key: ColumnOrName):
-        folder = F.md5(as_column(key).cast("binary"))
-        self._stored = materialize(rows.withColumn("_split", folder), partition_by=["_split"])
+    A large input is first regrouped by key, lest every task write a file for every value. Pass
+    `mixed=False` if each task holds few values anyway.
+    """
+
+    def __init__(self, rows: DataFrame, key: ColumnOrName, mixed: bool = True):
+        keyed = rows.withColumn("_split", F.md5(as_column(key).cast("binary")))
+        if mixed and input_bytes(rows) > SMALL_INPUT_BYTES:
+            keyed = keyed.hint("rebalance", "_split")
+        self._stored = materialize(keyed, partition_by=["_split"])
 
     def __getitem__(self, value: str) -> DataFrame:
         return self._stored.where(f"_split = md5(binary({literal(value)}))").drop("_split")

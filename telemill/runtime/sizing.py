@@ -12,6 +12,7 @@ from telemill.errors import LoadError
 from telemill.runtime.files import SharedPath
 
 BROADCAST_BYTES = 4 * 1024 * 1024
+SMALL_INPUT_BYTES = 64 * 1024 * 1024
 MAX_MEASURED_FILES = 256
 COLLECT_ROWS = 200_000
 

@@ -20,7 +20,7 @@ from telemill.runtime.files import SharedPath
 from telemill.runtime.parallel import run_concurrently
 from telemill.runtime.sizing import collect_bounded
 from telemill.sinks.manifest import Manifest, ManifestFolder, StoredTable
-from telemill.sinks.target import Load, Marks, Selection, Target, require_same_family
+from telemill.sinks.target import Days, Load, Marks, Selection, Target, require_same_family
 from telemill.sources.landing import empty_frame
 
 # The column in which `locate` says where a row is stored.

@@ -13,12 +13,10 @@ from telemill.functions.sql import literal
 from telemill.layouts import TARGET_TABLE, Layout
 from telemill.runtime.counters import observed
 from telemill.runtime.files import SharedPath
-from telemill.runtime.sizing import input_bytes
+from telemill.runtime.sizing import SMALL_INPUT_BYTES, input_bytes
 from telemill.sinks.folder_target import FolderTarget, Rewrite, Written
 from telemill.sinks.target import Days, Load
 
-SMALL_LOAD_BYTES = 64 * 1024 * 1024
-
 _ONE_TASK_BYTES = 1024 * 1024
 _ANY_DAY = "any"
 _PART_OF_FILE = r"(data/[0-9a-f]{32}/_table=[^/]+/_day=[^/]+)/[^/]+\z"
@@ -32,7 +30,7 @@ class Warehouse(FolderTarget):
     table, and the manifest notes which days that part spans.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, small_load_bytes: int = SMALL_LOAD_BYTES):
+    def __init__(self, spark: SparkSession, folder: str, small_load_bytes: int = SMALL_INPUT_BYTES):
         super().__init__(spark, folder)
         self._small_load_bytes = small_load_bytes
 
@@ -70,12 +68,15 @@ class Warehouse(FolderTarget):
             rows = rows.withColumn("_day", F.lit(_ANY_DAY))
         rows, figures = observed(
             rows,
+            strays="count(*) - count(_table)",
             first_day=f"min({layout.epoch_day})",
             last_day=f"max({layout.epoch_day})",
             **{name: f"count_if(_table = '{name}')" for name in folders.values()},
         )
         write = f"data/{uuid.uuid4().hex}"
         rows.write.partitionBy("_table", "_day").parquet(str(self._root / write))
+        if figures["strays"]:
+            raise LoadError(f"{figures['strays']} rows are bound for none of {list(folders)}")
 
         def span(part: str) -> tuple[int, int]:
             day = part.rpartition("=")[2]

@@ -58,7 +58,7 @@ class _Router:
 
     def apply(self, batch: DataFrame, marks: Marks) -> None:
         """Commit each family that hasn't been, then record every source's progress."""
-        split = Split(batch, "family")
+        split = Split(batch, "family", mixed=False)
         docs = {family: split[family].select(f"{family}.*") for family in FEEDS}
         loaders = {METRIC: self._metrics, BASELINE: self._baselines, EVENT: self._events}
         steps = [
@@ -93,7 +93,8 @@ class _Router:
         new_series = materialize(reporting.join(old_series, SERIES, "left_anti"))
         all_series = broadcast_if_small(old_series.unionByName(new_series))
 
-        arrived = docs[BASELINE]
+        chosen = self._routes.baselines(docs[BASELINE], self._baseline_defs)
+        arrived = chosen.select(docs[BASELINE].columns)
         kept = self._warehouse.read_days(EARLY_BASELINES, None, like=arrived)
         ready = arrived.join(all_series, SERIES).unionByName(
             kept.join(broadcast_if_small(new_series), SERIES)

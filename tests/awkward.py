@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from telemill.functions.times import HOUR_MS, MINUTE_MS, epoch_ms, utc_datetime
+from telemill.operators.flatten import PLACEHOLDER_NAME
 from telemill.queries.sample import APPLICATION_NAME, CONTROLLER, march
 from telemill.sources.schemas import TABLE_SCHEMAS
 
@@ -387,8 +388,9 @@ class _Maker(random.Random):
             return {"index_type": self.pick(["NORMAL", "normal"]), "status": self.pick(["VALID"])}
 
         types = ["varchar(20)", " Character Varying (500)", "VARCHAR", "varchar( 5)"]
-        types += ["numeric(20,0)"]
-        types += ["bigint", "timestamp without time zone", "varchar(99999999999)", ""]
+        types += ["numeric(20,0)", "bigint", "timestamp without time zone"]
+        types += ["varchar(99999999999)", ""]
+        columns = ["id", "ID", "summary", "Type", "eventtimestamp", "extra"]
         return [
             {
                 "table_name": table,

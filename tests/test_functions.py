@@ -56,6 +56,13 @@ def test_function(apply, function, args, expected):
     assert apply(function, *args) == expected
 
 
+def test_iso_instants_survive_a_round_trip(apply):
+    def round_trip(ms):
+        return F.unix_millis(times.parse_iso_instant(times.iso_instant_text(ms)))
+
+    assert apply(round_trip, at(9, 5.75) + 123) == at(9, 5.75) + 123
+
+
 def test_file_names_keep_lookalikes_apart(apply):
     lookalikes = [("a.b", "c"), ("a_b", "c"), ("a", "b-c")]
     names = {apply(naming.file_name, *parts) for parts in lookalikes}
