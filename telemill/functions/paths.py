@@ -55,7 +55,7 @@ def masked(path: ColumnOrName, positions: ColumnOrName) -> Column:
         segments(path),
         lambda word, at: F.when(F.array_contains(positions, at), WILDCARD).otherwise(word),
     )
-    return F.array_join(words, SEPARATOR)
+    return F.concat_ws(SEPARATOR, words)
 
 
 def masked_at(path: ColumnOrName, position: ColumnOrName) -> Column:

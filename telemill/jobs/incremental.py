@@ -15,7 +15,7 @@ from telemill.runtime.sizing import broadcast_if_small
 from telemill.sinks import Load, Marks, Warehouse
 from telemill.sinks.merge import highest, lowest, merging, stage_with_days
 
-POINT_MEASURES = ["metric_path", "min", "max", "count", "sum", "value", "standard_deviation"]
+POINT_MEASURES = ["min", "max", "count", "sum", "value", "standard_deviation"]
 EVENT_DETAILS = ["application", "event_time", "event_type", "severity", "summary"]
 
 
@@ -26,7 +26,8 @@ def upsert_points(
 
     Rows keep their version columns, so an older poll that is merged later changes nothing.
     """
-    points = metric_points(metric_docs).select(*POINT, *VERSION, *POINT_MEASURES)
+    columns = [*POINT, *VERSION, "metric_path", *POINT_MEASURES]
+    points = metric_points(metric_docs, POINT_MEASURES).select(columns)
     layout = Layout.like(points, time=TIME, key=POINT)
     with scratch_scope():
         warehouse.commit(merging(warehouse, table, layout, points, highest(*VERSION)), marks=marks)

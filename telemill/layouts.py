@@ -111,7 +111,9 @@ class Layout:
         def expression(field: Field) -> str:
             value = f"CAST({quoted(field.name)} AS {field.type})"
             if field.size is not None and field.name not in self.key:
-                value = f"substring({value}, 1, {field.size})"
+                # Most text fits, which its byte length shows without counting or copying it.
+                fits = f"octet_length({value}) <= {field.size}"
+                value = f"if({fits}, {value}, substring({value}, 1, {field.size}))"
             return f"{value} AS {quoted(field.name)}"
 
         return rows.selectExpr(*map(expression, self.fields), *extra)

@@ -3,3 +3,5 @@
 # Ids and names repeat across controllers, so they identify something only with their owners.
 APPLICATION = ["controller", "application"]
 SERIES = [*APPLICATION, "metric_id"]
+# The same key for windows and joins. They sort by it, which is fastest if the first column decides.
+SERIES_BY_ID = ["metric_id", *APPLICATION]

@@ -16,7 +16,7 @@ from telemill.functions.times import (
     period_start,
     utc_day,
 )
-from telemill.operators import APPLICATION, SERIES
+from telemill.operators import APPLICATION, SERIES, SERIES_BY_ID
 from telemill.operators.relational import keep_last
 from telemill.operators.series import POINT, TIME, VERSION
 from telemill.runtime.scratch import materialize
@@ -30,17 +30,19 @@ def default_slices(baseline_docs: DataFrame, baseline_defs: DataFrame) -> DataFr
     """Every delivered slice of a default baseline that has a time and a value."""
     defaults = baseline_defs.where("default_baseline").select("controller", "baseline_id")
     length = F.col("granularity_minutes").cast("bigint") * MINUTE_MS
+    fields = ["start_time", "metric_value.value", "metric_value.standard_deviation"]
+    elements = F.arrays_zip(*(f"data_timeslices.{field}" for field in fields))
     return (
         baseline_docs.join(broadcast_if_small(defaults), ["controller", "baseline_id"], "left_semi")
-        .select("*", F.posexplode("data_timeslices").alias("position", "element"))
+        .select("*", F.posexplode(elements).alias("position", "element"))
         .select(
             *SERIES,
             *VERSION,
             "baseline_id",
             F.col("element.start_time").alias("slice_start"),
             (F.col("element.start_time") + length).alias("slice_end"),
-            F.col("element.metric_value.value").alias("baseline_value"),
-            F.col("element.metric_value.standard_deviation").alias("baseline_deviation"),
+            F.col("element.value").alias("baseline_value"),
+            F.col("element.standard_deviation").alias("baseline_deviation"),
         )
         .where("slice_end > slice_start AND baseline_value IS NOT NULL")
     )
@@ -60,7 +62,7 @@ def join_covering(values: DataFrame, hourly_slices: DataFrame) -> DataFrame:
     """
     return (
         values.withColumn("hour_ms", period_start(TIME, HOUR_MS))
-        .join(hourly_slices, [*SERIES, "hour_ms"])
+        .join(hourly_slices, [*SERIES_BY_ID, "hour_ms"])
         .where(in_period(TIME, F.col("slice_start"), F.col("slice_end")))
     )
 
@@ -73,11 +75,11 @@ def is_breach(deviations: float = BREACH_DEVIATIONS) -> Column:
 
 def score_deviations(points: DataFrame, slices: DataFrame) -> DataFrame:
     """Each point beside the latest slice that covers it, and their distance as `score`."""
-    current_slices = keep_last(slices, [*SERIES, "slice_start", "slice_end"], VERSION)
+    current_slices = keep_last(slices, [*SERIES_BY_ID, "slice_start", "slice_end"], VERSION)
     values = points.where("value IS NOT NULL").select(*POINT, "value")
     pairs = join_covering(values, by_hour(current_slices))
     score = F.when(F.col("baseline_deviation") > 0, _excess() / F.col("baseline_deviation"))
-    return keep_last(pairs, [*POINT, "hour_ms"], VERSION).select(
+    return keep_last(pairs, [*SERIES_BY_ID, "hour_ms", TIME], VERSION).select(
         *POINT, "value", *EXPECTATION, score.alias("score")
     )
 
@@ -91,7 +93,7 @@ def breach_episodes(
     edge of their day, at most two a day, are then sorted together and joined up.
     """
     day = period_number(TIME, max(DAY_MS, max_pause_ms))
-    within_day = Window.partitionBy(*SERIES, "day").orderBy(TIME)
+    within_day = Window.partitionBy(*SERIES_BY_ID, "day").orderBy(TIME)
     pause = F.col(TIME) - F.lag(TIME).over(within_day)
     runs = (
         scored.where("score IS NOT NULL")
@@ -117,7 +119,7 @@ def breach_episodes(
     )
     # An inner run is a lane of its own; the edge runs of a series share the lane null.
     lane = F.when(~F.col("opens_day") & ~F.col("closes_day"), F.col("first_ms"))
-    within_lane = Window.partitionBy(*SERIES, "lane").orderBy("first_ms")
+    within_lane = Window.partitionBy(*SERIES_BY_ID, "lane").orderBy("first_ms")
     adjacent = F.col("opens_day") & F.lag("closes_day").over(within_lane)
     pause = F.col("first_ms") - F.lag("last_ms").over(within_lane)
     return (

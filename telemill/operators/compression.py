@@ -63,11 +63,14 @@ def compress_covering(names: DataFrame) -> DataFrame:
     """
     count = paths.segment_count("metric_path")
     positions = F.when(count > 1, F.sequence(F.lit(1), count - 1))
-    variants = F.transform(positions, lambda position: paths.masked_at("metric_path", position))
-    own_forms = F.coalesce(F.array_distinct(variants), F.array("metric_path"))
-    forms = names.select(*NAME, F.explode(own_forms).alias("form"))
-    form = [*APPLICATION, "form"]
-    shared = summarize_for_join(forms, form, F.count("*").alias("size")).where("size > 1")
+    forms = names.select(*NAME, F.explode_outer(positions).alias("position")).select(
+        *NAME, F.coalesce(paths.masked_at("metric_path", "position"), "metric_path").alias("form")
+    )
+    # A name that has wildcards already is its own form, perhaps several times, but counts once.
+    is_own = F.col("form") == F.col("metric_path")
+    size = F.count_if(~is_own) + F.max(is_own.cast("int"))
+    form = ["form", *APPLICATION]
+    shared = summarize_for_join(forms, form, size.alias("size")).where("size > 1")
     best = F.min(F.when(F.col("size").isNotNull(), F.struct(-F.col("size"), "form")))
     return (
         forms.join(shared, form, "left")

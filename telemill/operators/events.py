@@ -21,7 +21,7 @@ _TOTALS = ("points", "count", "sum")
 
 def first_deliveries(event_docs: DataFrame) -> DataFrame:
     """Each event as it was first delivered; overlapping polls return events again."""
-    return keep_first(event_docs, EVENT, DELIVERY_ORDER)
+    return keep_first(event_docs, ["event_id", "controller"], DELIVERY_ORDER)
 
 
 def count_by_tier(events: DataFrame, entity_tiers: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from telemill.functions import exact_sum, ratio
 from telemill.functions.times import DAY_MS, HOUR_MS, hour_of_day, period_start, utc_day
-from telemill.operators import SERIES
+from telemill.operators import SERIES, SERIES_BY_ID
 from telemill.operators.series import POINT, TIME
 from telemill.runtime.sizing import broadcast_if_small
 
@@ -37,7 +37,7 @@ def train_rhythms(
             F.max(TIME).alias("last_ms"),
         )
     )
-    series = Window.partitionBy(SERIES)
+    series = Window.partitionBy(SERIES_BY_ID)
     span = F.max("last_ms").over(series) - F.min("first_ms").over(series)
     has_history = (F.sum("points").over(series) >= min_points) & (span >= min_span_days * DAY_MS)
     residual = F.col("level") - F.col("usual")
@@ -49,7 +49,7 @@ def train_rhythms(
         hourly.withColumn("has_history", has_history)
         .where("has_history")
         .withColumns({"hour": hour_of_day("hour_ms"), "level": ratio("total", "points")})
-        .withColumn("usual", F.median("level").over(Window.partitionBy(*SERIES, "hour")))
+        .withColumn("usual", F.median("level").over(Window.partitionBy(*SERIES_BY_ID, "hour")))
         .groupBy(SERIES)
         .agg(
             F.map_from_entries(F.collect_set(F.struct("hour", "usual"))).alias("by_hour"),

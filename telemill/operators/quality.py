@@ -14,10 +14,10 @@ from telemill.layouts import BASELINE, EVENT, METRIC
 from telemill.operators import APPLICATION
 from telemill.operators.control import EVENT_DATA, METRIC_DATA, SOURCE, source_key
 from telemill.operators.events import first_deliveries
-from telemill.operators.flatten import is_placeholder
+from telemill.operators.flatten import is_placeholder, without_placeholders
 from telemill.operators.quantiles import exact_percentile
 from telemill.operators.relational import union_all
-from telemill.operators.series import TIME, point_versions
+from telemill.operators.series import TIME
 from telemill.runtime.scratch import materialize
 from telemill.runtime.sizing import broadcast_if_small
 
@@ -128,20 +128,21 @@ def backlog(
 ) -> DataFrame:
     """Per control row, the records still `pending`, and those `missed` by arriving too late."""
 
-    def records(datatype: str, rows: DataFrame, time: str) -> DataFrame:
-        typed = rows.withColumn("datatype", F.lit(datatype))
-        return typed.select(source_key(), "fetched_at", F.col(time).alias("time"))
+    def records(datatype: str, docs: DataFrame, times: Column) -> DataFrame:
+        typed = docs.withColumn("datatype", F.lit(datatype))
+        return typed.select(source_key(), "fetched_at", times.alias("times"))
 
     sources = control.where(F.lower("datatype").isin(METRIC_DATA.lower(), EVENT_DATA.lower()))
     landed = [
-        records(METRIC_DATA, point_versions(metric_docs), TIME),
-        records(EVENT_DATA, event_docs, "event_time"),
+        records(METRIC_DATA, without_placeholders(metric_docs), F.col(f"metric_values.{TIME}")),
+        records(EVENT_DATA, event_docs, F.array("event_time")),
     ]
     pending = F.col("time") >= F.col("lastruntimestamp")
     came_late = F.col("fetched_at") > instant(F.col("lastruntimestamp") + lag_minutes * MINUTE_MS)
     counts = (
         union_all(landed)
         .join(broadcast_if_small(sources.select("*", source_key())), "source_key")
+        .withColumn("time", F.explode("times"))
         .groupBy(SOURCE)
         .agg(
             F.count_if(pending).alias("pending"),

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from telemill.functions import exact_sum, paths, ratio
 from telemill.functions.times import MINUTE_MS, instant, period_start
-from telemill.operators import APPLICATION, SERIES
-from telemill.operators.series import TIME, has_observations
+from telemill.operators import APPLICATION, SERIES, SERIES_BY_ID
+from telemill.operators.series import OBSERVATIONS, TIME, has_observations
+
+ROLLED_UP_MEASURES = ["occurrences", "current", "min", "max", *OBSERVATIONS, "standard_deviation"]
 
 
 def roll_up(points: DataFrame, granularities: Sequence[int] = (60, 1440)) -> DataFrame:
@@ -23,8 +25,8 @@ def roll_up(points: DataFrame, granularities: Sequence[int] = (60, 1440)) -> Dat
     """
     period = period_start(TIME, math.lcm(*granularities) * MINUTE_MS)
     width = F.col("granularity_minutes").cast("bigint") * MINUTE_MS
-    bucket = [*SERIES, "period", "granularity_minutes", "bucket_ms"]
-    whole_bucket = Window.partitionBy(bucket)
+    bucket = ["period", "granularity_minutes", "bucket_ms"]
+    whole_bucket = Window.partitionBy(*SERIES_BY_ID, *bucket)
 
     count = F.when(has_observations(), F.col("count"))
     total = F.when(has_observations(), F.col("sum"))
@@ -37,7 +39,7 @@ def roll_up(points: DataFrame, granularities: Sequence[int] = (60, 1440)) -> Dat
         .withColumn("granularity_minutes", F.explode(F.lit(sorted(set(granularities)))))
         .withColumn("bucket_ms", period_start(TIME, width))
         .withColumn("mean", ratio(F.sum(total).over(whole_bucket), F.sum(count).over(whole_bucket)))
-        .groupBy(bucket)
+        .groupBy(*SERIES, *bucket)
         .agg(
             instant("bucket_ms").alias("bucket_start"),
             F.count("*").alias("points"),

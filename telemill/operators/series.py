@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemill.functions import exact_sum, lookup, ratio
 from telemill.functions.times import DAY_MS, MINUTE_MS, period_number, periods_needed, utc_day
-from telemill.operators import APPLICATION, SERIES
+from telemill.operators import APPLICATION, SERIES, SERIES_BY_ID
 from telemill.operators.flatten import without_placeholders
 from telemill.operators.relational import keep_last
 
@@ -15,17 +17,23 @@ TIME = "start_time_in_millis"
 POINT = [*SERIES, TIME]
 # Of several versions of a point, the greatest in these columns is the current one.
 VERSION = ["fetched_at", "doc_id", "position"]
+# The measures that weighted means are made of.
+OBSERVATIONS = ["count", "sum"]
 
 # The frequencies that controllers report, in minutes between two values.
 FREQUENCY_MINUTES = {"ONE_MIN": 1, "TEN_MIN": 10, "SIXTY_MIN": 60}
 LATENCY_SUFFIX = "|Latency (ms)"
 
 
-def point_versions(metric_docs: DataFrame) -> DataFrame:
-    """Every delivered value that has a time, beside the columns of its document."""
+def point_versions(metric_docs: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Every delivered value that has a time, with some of its fields, beside its document.
+
+    Spark reads all fields of a list that is exploded whole, so only the `measures` are.
+    """
+    elements = F.arrays_zip(*(f"metric_values.{field}" for field in (TIME, *measures)))
     return (
         without_placeholders(metric_docs)
-        .select("*", F.posexplode("metric_values").alias("position", "element"))
+        .select("*", F.posexplode(elements).alias("position", "element"))
         .select("*", "element.*")
         .drop("metric_values", "element")
         .where(F.col(TIME).isNotNull())
@@ -34,12 +42,12 @@ def point_versions(metric_docs: DataFrame) -> DataFrame:
 
 def current_versions(versions: DataFrame) -> DataFrame:
     """Resolve repeated, half-filled and revised values to the last one delivered."""
-    return keep_last(versions, POINT, VERSION)
+    return keep_last(versions, ["metric_id", TIME, *APPLICATION], VERSION)
 
 
-def metric_points(metric_docs: DataFrame) -> DataFrame:
-    """The current value of every series and time."""
-    return current_versions(point_versions(metric_docs))
+def metric_points(metric_docs: DataFrame, measures: Sequence[str] = ("value",)) -> DataFrame:
+    """The current `measures` of every series and time."""
+    return current_versions(point_versions(metric_docs, measures))
 
 
 def has_observations() -> Column:
@@ -53,7 +61,7 @@ def latency_points(metric_docs: DataFrame, suffix: str = LATENCY_SUFFIX) -> Data
     Other documents can still supersede these, so they take part, but without their path text.
     """
     path = F.when(F.col("metric_path").endswith(suffix), F.col("metric_path"))
-    points = metric_points(metric_docs.withColumn("metric_path", path))
+    points = metric_points(metric_docs.withColumn("metric_path", path), OBSERVATIONS)
     return points.where(F.col("metric_path").isNotNull() & has_observations())
 
 
@@ -81,9 +89,9 @@ def find_gaps(points: DataFrame) -> DataFrame:
     Points are sorted per series and day, never per whole series. Only the last point of each day
     goes on to learn when the next day that has points begins.
     """
-    within_day = Window.partitionBy(*SERIES, period_number(TIME, DAY_MS)).orderBy(TIME)
+    within_day = Window.partitionBy(*SERIES_BY_ID, period_number(TIME, DAY_MS)).orderBy(TIME)
     # Rows that already know their successor have a partition each; the days' last rows share one.
-    across_days = Window.partitionBy(*SERIES, "next_ms").orderBy(TIME)
+    across_days = Window.partitionBy(*SERIES_BY_ID, "next_ms").orderBy(TIME)
     gap_end = F.coalesce("next_ms", F.lead("day_first_ms").over(across_days))
     return (
         points.withColumn("step", lookup(FREQUENCY_MINUTES, "frequency") * MINUTE_MS)

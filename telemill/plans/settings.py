@@ -76,7 +76,7 @@ def rule_values(config: DataFrame, option: str) -> DataFrame:
 def configured_patterns(config: DataFrame) -> DataFrame:
     """The distinct metric patterns of all application rules."""
     patterns = rule_values(config, "metrics").select(F.explode("metrics").alias("pattern"))
-    return patterns.dropna().distinct()
+    return patterns.where("pattern IS NOT NULL").distinct()
 
 
 def _section(config: DataFrame, name: str) -> DataFrame:

@@ -39,7 +39,8 @@ EVENT_TEXTS = {
 
 def metric_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metric values rolled up to hours and days, with the measures of the source."""
-    return rollup.roll_up(series.metric_points(Landing(spark, data_dir).metric_docs))
+    docs = Landing(spark, data_dir).metric_docs
+    return rollup.roll_up(series.metric_points(docs, rollup.ROLLED_UP_MEASURES))
 
 
 def metric_rollup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +65,8 @@ def metric_rollup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_folder_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of every measure under every folder of the path hierarchy."""
-    return rollup.roll_up_folders(series.metric_points(Landing(spark, data_dir).metric_docs))
+    docs = Landing(spark, data_dir).metric_docs
+    return rollup.roll_up_folders(series.metric_points(docs, series.OBSERVATIONS))
 
 
 def metric_baseline_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +83,7 @@ def metric_breach_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in the metric series, which show what to fetch again."""
-    return series.find_gaps(series.metric_points(Landing(spark, data_dir).metric_docs))
+    return series.find_gaps(series.metric_points(Landing(spark, data_dir).metric_docs, measures=()))
 
 
 def metric_top_latency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def metric_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, table = new_warehouse(spark), "metric_points"
     for docs in fetched_before_and_since(Landing(spark, data_dir).metric_docs, march(16)):
         upsert_points(warehouse, table, docs)
-    return warehouse.read(table).select(*POINT, "doc_id", *POINT_MEASURES)
+    return warehouse.read(table).select(*POINT, "doc_id", "metric_path", *POINT_MEASURES)
 
 
 def metric_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

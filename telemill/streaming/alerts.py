@@ -42,7 +42,7 @@ def start_baseline_alerts(
     Both sides are remembered, in `<table>_values` and `<table>_slices`. Purge those to bound how
     long one side waits for the other.
     """
-    values = point_versions(metric_docs).where("value IS NOT NULL")
+    values = point_versions(metric_docs, ["value"]).where("value IS NOT NULL")
     slices = default_slices(baseline_docs, baseline_defs).where("baseline_deviation > 0")
     both = union_all(
         [

@@ -322,7 +322,7 @@ class _Maker(random.Random):
 
     def export_config(self):
         def table():
-            return self.maybe(self.choice(["Shared", "shared", "ORDER", "9" * 65, "ü b/."]), 0.5)
+            return self.maybe(self.choice(["Shared", "shared", "ORDER", "9" * 65, "_ü b:*%"]), 0.5)
 
         def rule(name, is_regex):
             return {

@@ -11,7 +11,8 @@ from telemill.operators.baselines import breach_episodes
 from telemill.operators.compression import compress_covering
 from telemill.operators.metric_names import NAME, distinct_names, leaf_entries, walk_tree
 from telemill.operators.quantiles import exact_percentile
-from telemill.operators.rollup import roll_up
+from telemill.operators.requests import slowest_requests
+from telemill.operators.rollup import ROLLED_UP_MEASURES, roll_up
 from telemill.operators.series import metric_points
 from telemill.operators.wildcards import match_patterns
 from telemill.queries.metric_names import approx_name_counts
@@ -83,6 +84,16 @@ def test_forecasts_learn_only_from_the_past_of_long_series(spark, warehouse):
     assert predictions(0) == predictions(999) == [(1, -2.0), (1, 7.0)]
 
 
+@pytest.mark.parametrize("limit", [1, 70, 1000])
+def test_the_slowest_requests_are_exact_despite_ties_and_copies(spark, limit):
+    records = awkward_tables(seed=2)["txn_records"]
+    timed = {row["request_id"]: row["response_time_ms"] for row in records}
+    ranked = sorted((-time, key) for key, time in timed.items() if time is not None and time >= 0)
+    found = slowest_requests(frame(spark, "txn_records", records), limit)
+    expected = [(place, key) for place, (_, key) in enumerate(ranked[:limit], start=1)]
+    assert values_of(found, "place", "request_id") == expected
+
+
 def test_trees_have_no_depth_limit(spark):
     entries = [
         {"entry_id": depth, **OWNER, "parent_path": "|".join("f" * depth), "entry_name": "f"}
@@ -113,7 +124,8 @@ def test_episodes_are_joined_across_days(spark):
 
 def test_the_deviation_of_huge_values_keeps_its_precision(spark):
     doc = metric_doc({at(1, step / 4): 10**15 + step for step in range(3)})
-    rolled = roll_up(metric_points(frame(spark, "metric_docs", [doc])), granularities=[45, 60])
+    points = metric_points(frame(spark, "metric_docs", [doc]), ROLLED_UP_MEASURES)
+    rolled = roll_up(points, granularities=[45, 60])
     assert values_of(rolled, "standarddeviation") == pytest.approx([math.sqrt(2 / 3)] * 2)
 
 

@@ -80,7 +80,8 @@ def test_nothing_is_broadcast_beyond_the_size_bound(spark, sample_dir, plan_of):
 
 def test_versions_are_reduced_before_the_shuffle_and_columns_pruned(spark, sample_dir, plan_of):
     plan = plan_of(metric_points(Landing(spark, sample_dir).metric_docs).select("value"))
-    assert "row_number(), 1, Partial" in plan and "metric_path" not in plan
+    assert "row_number(), 1, Partial" in plan
+    assert "metric_path" not in plan and "standard_deviation" not in plan
 
 
 def test_search_filters_reach_the_scan_through_the_removal_of_copies(spark, sample_dir, plan_of):

@@ -157,6 +157,16 @@ class TestWarehouse:
         with pytest.raises(LoadError, match="changed by another job"):
             by_day.commit(stale)
 
+    def test_a_table_name_is_never_a_path(self, spark, warehouse, tmp_path):
+        warehouse.commit(Load.into("../ü b/.", NOTES, notes(spark, (1, "x"))))
+        assert values_of(warehouse.read("../ü b/.")) == [(1, "x")]
+        assert [path.name for path in tmp_path.iterdir()] == ["warehouse"]
+
+    def test_rows_for_an_undeclared_table_fail_the_load(self, spark, warehouse):
+        rows = notes(spark, (1, "x")).withColumn(TARGET_TABLE, F.lit("elsewhere"))
+        with pytest.raises(LoadError, match="1 rows are bound for none"):
+            warehouse.commit(Load(rows, {"notes": NOTES}))
+
     def test_a_column_is_never_retyped(self, spark, by_day):
         with pytest.raises(LoadError, match="is bigint, not string"):
             by_day.commit(Load.of("notes", frame(spark, "ms string", [{"ms": "x"}])))
