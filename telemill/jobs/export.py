@@ -222,8 +222,11 @@ class Exporter:
             return self._routes.metrics(landed).join(due, APPLICATION)
         if family == BASELINE:
             chosen = self._routes.baselines(landed, self._landing.baseline_defs)
+            # Only documents that reach into their window are worth the shuffle for their name.
+            times = "data_timeslices.start_time"
+            reaching = f"array_max({times}) >= start_ms AND array_min({times}) < end_ms"
             series = self._routes.series(self._landing.metric_docs)
-            return chosen.join(due, APPLICATION).join(series, SERIES)
+            return chosen.join(due, APPLICATION).where(reaching).join(series, SERIES)
         if family == EVENT:
             wanted = self._routes.events(landed)
             return wanted.join(due, APPLICATION).where(_in_window("event_time"))
@@ -252,10 +255,9 @@ def _in_window(ms: ColumnOrName) -> Column:
 
 
 def _staged_cycle(number: int, families: Sequence[str], windows: DataFrame) -> Cycle:
-    def span(datatype: str) -> Column:
-        is_due = F.col("datatype") == datatype
-        first, last = (F.when(is_due, F.col(bound)) for bound in ("start_ms", "end_ms"))
-        return F.array(F.min(first), F.max(last))
+    def span(datatype: str) -> str:
+        due = f"datatype = '{datatype}'"
+        return f"array(min(if({due}, start_ms, NULL)), max(if({due}, end_ms, NULL)))"
 
     windows, bounds = observed(windows, **{kind: span(kind) for kind in DATATYPES.values()})
     windows = materialize(windows)

@@ -59,8 +59,10 @@ def load_searches(
     destination = F.when(failed, SEARCH_ERRORS).otherwise(F.col(TARGET_TABLE))
     loads, counters = [], []
     with scratch_scope():
-        split = Split(pages.where(failed | is_loadable()), destination)
-        layouts = infer_layouts(target, split.all(), rules)
+        useful = pages.where(failed | is_loadable())
+        useful, seen = observed(useful, tables=f"collect_set({TARGET_TABLE})")
+        split = Split(useful, destination)
+        layouts = _infer_layouts(target, seen["tables"], split.all(), rules)
         for table, layout in layouts.items():
             rows = wide_rows(split[table], layout)
             unfit = f"coalesce(sum({UNFIT_CELLS}), 0)"
@@ -79,9 +81,13 @@ def load_searches(
         )
 
 
-def infer_layouts(target: Target, pages: DataFrame, rules: ColumnRules) -> dict[str, Layout]:
+def _infer_layouts(
+    target: Target, tables: Sequence[str], pages: DataFrame, rules: ColumnRules
+) -> dict[str, Layout]:
     """The layout that each table needs: the stored one, plus a column for every new label."""
-    existing = {table: target.layout(table) for table in target.table_names()}
+    if target.keeps_cells_as_text:
+        rules = replace(rules, all_text=True)
+    existing = {table: target.layout(table) for table in tables if target.exists(table)}
     reserved = F.array().cast("array<string>") if rules.reserved is None else rules.reserved
     found = new_columns(pages, existing, reserved, target.name_limit)
     layouts: dict[str, Layout] = {}

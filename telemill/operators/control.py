@@ -22,7 +22,7 @@ SEARCH_DATA = "AnalyticsData"
 
 def source_key() -> Column:
     """The value that is equal for all spellings of a source."""
-    return F.struct(*(F.lower(column).alias(column) for column in SOURCE)).alias("source_key")
+    return F.expr("struct(lower(controller), lower(application), lower(datatype)) AS source_key")
 
 
 def is_source(controller: str, application: str, datatype: str) -> Column:

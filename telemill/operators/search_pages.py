@@ -15,8 +15,7 @@ NAMED_SEARCH = ["account", "search_name"]
 
 def is_loadable() -> Column:
     """An unpaged answer that announces more is not: the search is run again page by page."""
-    complete = F.col("scroll_mode") | ~F.col("more_data")
-    return F.col("error_text").isNull() & F.col("results").isNotNull() & complete
+    return F.expr("error_text IS NULL AND results IS NOT NULL AND (scroll_mode OR NOT more_data)")
 
 
 def result_row_count() -> Column:

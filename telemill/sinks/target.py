@@ -88,6 +88,9 @@ def require_same_family(table: str, stored: Layout, wanted: Layout) -> None:
 class Target(ABC):
     """A set of self-creating tables. Every change happens entirely or not at all."""
 
+    # Whether search cells are stored as they came, because the target has no column types.
+    keeps_cells_as_text = False
+
     def __init__(self, spark: SparkSession, name_limit: int = NAME_LIMIT):
         self.spark = spark
         self.name_limit = name_limit

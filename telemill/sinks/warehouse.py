@@ -20,7 +20,6 @@ from telemill.sinks.target import Days, Load
 
 _ONE_TASK_BYTES = 1024 * 1024
 _ANY_DAY = "any"
-_PART_OF_FILE = r"(data/[0-9a-f]{32}/_table=[^/]+/_day=[^/]+)/[^/]+\z"
 
 
 class Warehouse(FolderTarget):
@@ -94,7 +93,7 @@ class Warehouse(FolderTarget):
         return self.spark.read.schema(layout.ddl).parquet(*(f"{root}/{part}" for part in parts))
 
     def _part_of_row(self, parts: Sequence[str]) -> str:
-        return f"regexp_extract(_metadata.file_path, {literal(_PART_OF_FILE)})"
+        return "substring_index(substring_index(_metadata.file_path, '/', -5), '/', 4)"
 
     def _files(self, part: str) -> list[SharedPath]:
         return [self._root / part]

@@ -9,6 +9,9 @@ from telemill.queries.targets import embedded_database_url
 from telemill.runtime.session import build_session
 from telemill.sinks import CsvDirectory, Database, Warehouse
 
+# The optimizing compiler never pays off on thousands of tiny jobs.
+SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,7 +20,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
+            "spark.driver.extraJavaOptions": f"{SHORT_RUN_JVM} -Dderby.system.home={folder}",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             # A zone with an odd offset and a clock change in March exposes any reliance on UTC.

@@ -38,13 +38,13 @@ def test_purging_keeps_rows_at_the_bound_and_can_be_repeated(spark, target):
 
 def test_purging_a_search_table_removes_windows_that_straddle_the_bound(spark, target):
     pages = [
-        page({"day": "integer"}, [[str(day)]], window_start=march(day), window_end=march(day + 1))
+        page({"day": "string"}, [[str(day)]], window_start=march(day), window_end=march(day + 1))
         for day in (1, 2, 3)
     ]
     routed = frame(spark, "search_pages", pages).withColumn(TARGET_TABLE, F.lit("sales"))
     load_searches(target, routed)
     assert commands.purge(target, "sales", "newer", NOON) == 2
-    assert values_of(target.read("sales"), "day") == [1]
+    assert values_of(target.read("sales"), "day") == ["1"]
 
 
 @pytest.mark.parametrize(

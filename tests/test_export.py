@@ -81,7 +81,8 @@ def test_a_cycle_loads_its_windows_and_then_moves_their_control_rows(spark, targ
         "search": (2, 2),
     }
     assert loads["baseline"].details == {"without_value": 1}
-    assert loads["search"].details == {"unfit_cells": 1, "error_pages": 1}
+    unfit = 0 if target.keeps_cells_as_text else 1
+    assert loads["search"].details == {"unfit_cells": unfit, "error_pages": 1}
 
 
 def test_a_failed_cycle_moves_nothing_and_is_finished_with_its_own_windows(spark, reopen):

@@ -91,9 +91,12 @@ def test_labels_keep_their_columns_and_types_across_runs(spark, reopen):
 
     load({"a.b": "integer", "a_b": "boolean"}, ["1", "true"])
     report = load({"A_B": "float", "a_b": "string", "a.b": "float"}, ["0.5", "false", "2.5"])
-    assert report.details["unfit_cells"] == 1
     stored = values_of(reopen().read("sales"), "a_b", "a_b_2", "a_b_3")
-    assert stored == [(None, False, 0.5), (1, True, None)]
+    outcome = (stored, report.details["unfit_cells"])
+    if reopen().keeps_cells_as_text:
+        assert outcome == ([("1", "true", None), ("2.5", "false", "0.5")], 0)
+    else:
+        assert outcome == ([(None, False, 0.5), (1, True, None)], 1)
 
 
 @pytest.mark.parametrize(("last_cursor", "status"), [("c70", "loop"), ("lost", "broken")])
