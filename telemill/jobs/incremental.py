@@ -8,8 +8,9 @@ from telemill.functions.times import period_start
 from telemill.layouts import Layout
 from telemill.operators import SERIES
 from telemill.operators.events import DELIVERY_ORDER, EVENT, first_deliveries
+from telemill.operators.relational import keep_last
 from telemill.operators.rollup import summarize_values
-from telemill.operators.series import POINT, TIME, VERSION, current_versions, metric_points
+from telemill.operators.series import POINT, TIME, VERSION, metric_points
 from telemill.runtime.scratch import scratch_scope
 from telemill.runtime.sizing import broadcast_if_small
 from telemill.sinks import Load, Marks, Warehouse
@@ -66,9 +67,11 @@ def refresh_rollup(
     with scratch_scope():
         arrived, days = stage_with_days(arrived, history_layout)
         earlier = warehouse.read_days(history_table, days, like=arrived).join(
-            broadcast_if_small(arrived.select(bucket).distinct()), bucket, "left_semi"
+            broadcast_if_small(arrived.select(bucket)), bucket, "left_semi"
         )
-        buckets = summarize_values(current_versions(earlier.unionByName(arrived)), width_ms)
+        # Each load brings a point once, so one shuffle can serve both versions and totals.
+        versions = earlier.unionByName(arrived).repartition(*bucket)
+        buckets = summarize_values(keep_last(versions, [TIME, *bucket], VERSION))
         layout = Layout.like(buckets, time="bucket_ms", key=bucket)
         warehouse.commit(
             Load.into(history_table, history_layout, arrived),

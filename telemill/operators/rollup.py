@@ -56,9 +56,9 @@ def roll_up(points: DataFrame, granularities: Sequence[int] = (60, 1440)) -> Dat
     )
 
 
-def summarize_values(points: DataFrame, width_ms: int) -> DataFrame:
-    """Count, least, greatest and sum of `value` per series and bucket (`bucket_ms`)."""
-    return points.groupBy(*SERIES, period_start(TIME, width_ms).alias("bucket_ms")).agg(
+def summarize_values(points: DataFrame) -> DataFrame:
+    """Count, least, greatest and sum of `value` per series and `bucket_ms`."""
+    return points.groupBy(*SERIES, "bucket_ms").agg(
         F.count("*").alias("points"),
         F.min("value").alias("value_min"),
         F.max("value").alias("value_max"),

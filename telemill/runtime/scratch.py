@@ -18,9 +18,10 @@ from telemill.errors import SettingsError
 from telemill.functions import ColumnOrName, as_column
 from telemill.functions.sql import literal
 from telemill.runtime.files import SharedPath
-from telemill.runtime.sizing import SMALL_INPUT_BYTES, input_bytes
+from telemill.runtime.sizing import input_bytes
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+REGROUP_BYTES = 64 * 1024 * 1024
 
 _scope: ContextVar[list[SharedPath] | None] = ContextVar("scratch_scope", default=None)
 
@@ -79,7 +80,7 @@ class Split:
 
     def __init__(self, rows: DataFrame, key: ColumnOrName, mixed: bool = True):
         keyed = rows.withColumn("_split", F.md5(as_column(key).cast("binary")))
-        if mixed and input_bytes(rows) > SMALL_INPUT_BYTES:
+        if mixed and input_bytes(rows) > REGROUP_BYTES:
             keyed = keyed.hint("rebalance", "_split")
         self._stored = materialize(keyed, partition_by=["_split"])
 

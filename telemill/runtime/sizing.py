@@ -1,42 +1,38 @@
-"""The only places where data is broadcast or collected, each behind a size check."""
+"""Broadcasting and collecting, each behind a size check."""
 
 from __future__ import annotations
 
-import math
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from telemill.errors import LoadError
-from telemill.runtime.files import SharedPath
 
 BROADCAST_BYTES = 4 * 1024 * 1024
-SMALL_INPUT_BYTES = 64 * 1024 * 1024
-MAX_MEASURED_FILES = 256
 COLLECT_ROWS = 200_000
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Mark `rows` for broadcast if the files behind it are small; else leave the join to Spark.
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of all that `rows` reads. A source of unknown size counts as enormous.
 
-    File size bounds only frames that filter, project, unnest or aggregate their files, so
-    `materialize` the result of a join first. Beyond the bound the join shuffles, and adaptive
-    execution splits its hot keys.
+    Spark knows these sizes from listing the files, so this runs no job and touches no file.
     """
-    return F.broadcast(rows) if input_bytes(rows) <= max_bytes else rows
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (sources.apply(at).computeStats().sizeInBytes() for at in range(sources.size()))
+    return sum(int(str(size)) for size in sizes)
 
 
-def input_bytes(rows: DataFrame) -> float:
-    """The size of the files that `rows` reads; infinite if there are none, or very many."""
-    files = rows.inputFiles()
-    if not 0 < len(files) <= MAX_MEASURED_FILES:
-        return math.inf
-    return sum(SharedPath(rows.sparkSession, unquote(file)).size() for file in files)
+def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark `rows` for broadcast if what it reads is small; else leave the join to Spark.
+
+    That bounds only frames that filter, project, unnest or aggregate their input, so `materialize`
+    the result of a join first. Beyond the bound the join shuffles, and adaptive execution splits
+    its hot keys.
+    """
+    return F.broadcast(rows) if input_bytes(rows) <= max_bytes else rows
 
 
 def collect_bounded(rows: DataFrame, what: str, max_rows: int = COLLECT_ROWS) -> list[Row]:
-    """Fetch metadata that a plan is built from, such as table names or days.
+    """Fetch metadata that a plan is built from, such as column names.
 
     More than `max_rows` is an error; the list is never cut short.
     """

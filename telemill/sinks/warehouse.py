@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,23 +14,25 @@ from telemill.functions.sql import literal
 from telemill.layouts import TARGET_TABLE, Layout
 from telemill.runtime.counters import observed
 from telemill.runtime.files import SharedPath
-from telemill.runtime.sizing import SMALL_INPUT_BYTES, input_bytes
+from telemill.runtime.sizing import input_bytes
 from telemill.sinks.folder_target import FolderTarget, Rewrite, Written
 from telemill.sinks.target import Days, Load
 
+SMALL_LOAD_BYTES = 2 * 1024 * 1024
+
 _ONE_TASK_BYTES = 1024 * 1024
-_ANY_DAY = "any"
+_BUCKETS = 1024
 
 
 class Warehouse(FolderTarget):
     """Parquet tables under `<folder>/data/<write>/_table=<name>/_day=<epoch day>`.
 
     One Spark write serves all tables of a load, however many the rows are routed to. A load that
-    reads at most `small_load_bytes` would leave only slivers per day, so it stays in one part per
-    table, and the manifest notes which days that part spans.
+    reads at most `small_load_bytes` per table would leave only slivers per day, so it stays in one
+    part per table, and the manifest notes which days that part spans.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, small_load_bytes: int = SMALL_INPUT_BYTES):
+    def __init__(self, spark: SparkSession, folder: str, small_load_bytes: int = SMALL_LOAD_BYTES):
         super().__init__(spark, folder)
         self._small_load_bytes = small_load_bytes
 
@@ -55,36 +57,25 @@ class Warehouse(FolderTarget):
 
     def _write(self, load: Load) -> dict[str, Written]:
         folders = {table: _folder_name(number, table) for number, table in enumerate(load.layouts)}
-        layout = load.joint_layout
-        folder_of = ", ".join(literal(text) for entry in folders.items() for text in entry)
-        rows = layout.fit(load.rows, f"map({folder_of})[{TARGET_TABLE}] AS _table")
         size = input_bytes(load.rows)
-        by_day = size > self._small_load_bytes
-        rows = rows.selectExpr("*", f"{layout.epoch_day} AS _day")
-        if by_day or size > _ONE_TASK_BYTES:
-            # Rebalancing gives few, evenly sized files and splits a hot table or day.
-            rows = rows.hint("rebalance", *(("_table", "_day") if layout.time else ()))
+        dated_tables = sum(layout.time is not None for layout in load.layouts.values())
+        by_day = size > self._small_load_bytes * dated_tables
+        wanted = {name: f"count_if(_table = '{name}')" for name in folders.values()}
+        if not by_day:
+            wanted["span"] = "array(min(_day), max(_day))"
+        rows, figures = observed(_placed(load, folders, size), rows_in="count(*)", **wanted)
         if not by_day:
-            rows = rows.withColumn("_day", F.lit(_ANY_DAY))
-        rows, figures = observed(
-            rows,
-            strays="count(*) - count(_table)",
-            first_day=f"min({layout.epoch_day})",
-            last_day=f"max({layout.epoch_day})",
-            **{name: f"count_if(_table = '{name}')" for name in folders.values()},
-        )
+            rows = rows.withColumn("_day", F.lit("any"))
+
         write = f"data/{uuid.uuid4().hex}"
         rows.write.partitionBy("_table", "_day").parquet(str(self._root / write))
-        if figures["strays"]:
-            raise LoadError(f"{figures['strays']} rows are bound for none of {list(folders)}")
-
-        def span(part: str) -> tuple[int, int]:
-            day = part.rpartition("=")[2]
-            return (int(day), int(day)) if by_day else (figures["first_day"], figures["last_day"])
+        if strays := figures["rows_in"] - sum(figures[name] for name in folders.values()):
+            raise LoadError(f"{strays} rows are bound for none of {list(folders)}")
 
         def written(name: str) -> Written:
             parts = self._below(f"{write}/_table={name}", "_day=")
-            return Written(figures[name], {part: span(part) for part in parts})
+            spans = [(_day_of(part),) * 2 if by_day else figures["span"] for part in parts]
+            return Written(figures[name], dict(zip(parts, spans)))
 
         return {table: written(name) for table, name in folders.items()}
 
@@ -109,5 +100,24 @@ class Warehouse(FolderTarget):
         return [f"{folder}/{name}" for name in names if name.startswith(prefix)]
 
 
+def _placed(load: Load, folders: Mapping[str, str], size: float) -> DataFrame:
+    """The rows as they are stored, with the `_table` and `_day` that they belong to."""
+    layout = load.joint_layout
+    folder_of = ", ".join(literal(text) for entry in folders.items() for text in entry)
+    rows = layout.fit(
+        load.rows, f"map({folder_of})[{TARGET_TABLE}] AS _table", f"{layout.epoch_day} AS _day"
+    )
+    if size <= _ONE_TASK_BYTES:
+        return rows
+    if layout.time is None:
+        return rows.hint("rebalance")
+    # Spark merges the small buckets and splits those of a hot table or day into even tasks.
+    return rows.hint("rebalance", _BUCKETS, "_table", "_day")
+
+
+def _day_of(part: str) -> int:
+    return int(part.rpartition("=")[2])
+
+
 def _folder_name(number: int, table: str) -> str:
     return f"{re.sub('[^A-Za-z0-9]', '_', table)[:64]}-{number}"

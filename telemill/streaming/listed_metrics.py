@@ -16,7 +16,7 @@ from telemill.plans.metric_lists import build_metric_lists
 from telemill.plans.routes import Routes
 from telemill.plans.settings import Schedule
 from telemill.runtime.counters import observed
-from telemill.runtime.scratch import cached, materialize
+from telemill.runtime.scratch import materialize
 from telemill.runtime.sizing import broadcast_if_small
 from telemill.sinks import Load, Marks, Target
 from telemill.sources.landing import Landing
@@ -41,14 +41,14 @@ def start_listed_export(
     """
 
     def apply(batch: DataFrame, marks: Marks) -> None:
-        with cached(batch):
-            now_ms = batch.agg(F.unix_millis(F.max("fetched_at"))).first()[0]
-            if now_ms is None:
-                return
-            built_at = target.marks().get(_BUILT_AT)
-            if built_at is None or now_ms - built_at >= refresh_hours * HOUR_MS:
-                _rebuild_lists(landing, target, now_ms)
-            _load_listed(batch, target, marks)
+        docs, latest = observed(batch, fetched="unix_millis(max(fetched_at))")
+        docs = materialize(docs)
+        now_ms, built_at = latest["fetched"], target.marks().get(_BUILT_AT)
+        if now_ms is None:
+            return
+        if built_at is None or now_ms - built_at >= refresh_hours * HOUR_MS:
+            _rebuild_lists(landing, target, now_ms)
+        _load_listed(docs, target, marks)
 
     return start_stream(metric_docs, target, options, apply)
 

@@ -1,6 +1,7 @@
 """Small hand-made inputs. Every name and value here is made up for the tests."""
 
 import itertools
+import uuid
 
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -27,6 +28,10 @@ def frame(spark, schema, rows):
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(struct)), struct)
 
 
+def memory_database_url():
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
 def landing_of(spark, **tables):
     return Landing(spark, **{name: frame(spark, name, rows) for name, rows in tables.items()})
 

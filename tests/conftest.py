@@ -5,9 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from telemill.queries.targets import embedded_database_url
 from telemill.runtime.session import build_session
 from telemill.sinks import CsvDirectory, Database, Warehouse
+from tests.builders import memory_database_url
 
 # The optimizing compiler never pays off on thousands of tiny jobs.
 SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -17,7 +17,8 @@ SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        # Two attempts per task, so that tests can make the first one fail.
+        "local[*,2]",
         {
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": f"{SHORT_RUN_JVM} -Dderby.system.home={folder}",
@@ -50,7 +51,7 @@ def warehouse(spark, tmp_path):
 @pytest.fixture(params=["parquet", "csv", "database"])
 def reopen(request, spark, tmp_path):
     """Opens the same, initially empty target again and again, once for each kind of target."""
-    url = embedded_database_url()
+    url = memory_database_url()
     return {
         "parquet": lambda: Warehouse(spark, tmp_path / "target"),
         "csv": lambda: CsvDirectory(spark, tmp_path / "target"),

@@ -72,10 +72,11 @@ def test_documents_are_routed_without_a_shuffle(spark, sample_dir, plan_of):
 
 
 def test_nothing_is_broadcast_beyond_the_size_bound(spark, sample_dir, plan_of):
-    tree, ids = Landing(spark, sample_dir).metric_tree, spark.range(9).toDF("entry_id")
+    tree = Landing(spark, sample_dir).metric_tree
+    of_unknown_size = spark.sparkContext.emptyRDD().toDF("entry_id bigint")
     with configured(spark, NO_AUTOMATIC_BROADCAST):
-        assert "Broadcast" not in plan_of(ids.join(broadcast_if_small(tree, 1000), "entry_id"))
-        assert "Broadcast" not in plan_of(tree.join(broadcast_if_small(ids), "entry_id"))
+        for side in (broadcast_if_small(tree, max_bytes=1000), broadcast_if_small(of_unknown_size)):
+            assert "Broadcast" not in plan_of(tree.join(side, "entry_id", "left_semi"))
 
 
 def test_versions_are_reduced_before_the_shuffle_and_columns_pruned(spark, sample_dir, plan_of):

@@ -4,6 +4,7 @@ import csv
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from telemill.errors import LoadError, SettingsError, UnknownTableError
@@ -12,13 +13,21 @@ from telemill.jobs.backfill import backfill_events, backfill_metrics
 from telemill.jobs.inspection import column_catalogue
 from telemill.layouts import EVENT_LAYOUT, TARGET_TABLE, Field, Layout
 from telemill.operators.catalogue import plan_changes
-from telemill.queries.targets import OLD_EVENT_LAYOUT, embedded_database_url
-from telemill.sinks import CsvDirectory, Database, Load, Selection, Warehouse, open_target
+from telemill.queries.targets import OLD_EVENT_LAYOUT
+from telemill.sinks import (
+    CsvDirectory,
+    Database,
+    Load,
+    Selection,
+    Warehouse,
+    csv_directory,
+    open_target,
+)
 from telemill.sinks.dialects import DIALECTS, dialect_of
 from telemill.sinks.jdbc import Connection
 from telemill.sinks.merge import highest, merging
 from telemill.sinks.name_lists import NameLists
-from tests.builders import OWNER, at, event_doc, frame, metric_doc, values_of
+from tests.builders import OWNER, at, event_doc, frame, memory_database_url, metric_doc, values_of
 
 NOTES = Layout((Field("ms", "bigint"), Field("note", "string", 20)), time="ms", key=())
 TEXTS = [None, "", " ", "null", 'a,"b"\\', "l1\r\nl2\rl3\n", "🙂" * 20, "note"]
@@ -54,6 +63,18 @@ def test_a_failed_commit_changes_nothing(spark, reopen):
     assert reopen().has_reached({"job": 1}) and not reopen().has_reached({"job": 2})
 
 
+def test_tasks_that_fail_halfway_and_run_again_leave_each_row_once(spark, target):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost")
+
+    rows = spark.range(0, 100, 1, 2).selectExpr("id AS ms", "'x' AS note")
+    flaky = rows.mapInArrow(fail_first_attempt, rows.schema)
+    assert target.commit(Load.into("notes", NOTES, flaky)) == {"notes": 100}
+    assert values_of(target.read("notes"), "ms") == list(range(100))
+
+
 def test_columns_are_added_and_widened_but_never_narrowed(spark, reopen):
     old = frame(spark, OLD_EVENT_LAYOUT.ddl, [{"eventtime": 1, "summary": "old", "doc_id": 7}])
     reopen().commit(Load.into("events", OLD_EVENT_LAYOUT, old))
@@ -173,10 +194,11 @@ class TestWarehouse:
 
 
 class TestCsvDirectory:
-    def test_files_are_plain_csv_with_one_header_each(self, spark, tmp_path):
+    def test_files_are_plain_csv_with_one_header_each(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(csv_directory, "ROWS_PER_FILE", 4)
         directory = CsvDirectory(spark, tmp_path)
         for rows in ([(1, None), (2, "")], [], list(enumerate(TEXTS[2:], start=3))):
-            directory.commit(Load.into("notes", NOTES, notes(spark, *rows)))
+            directory.commit(Load.into("notes", NOTES, notes(spark, *rows).coalesce(1)))
         records = []
         for file in Path(tmp_path, "notes").glob("*.csv"):
             with file.open(newline="", encoding="utf-8") as lines:
@@ -211,10 +233,10 @@ class TestDatabase:
     @pytest.mark.parametrize("name", ["ORDER", "2025_metrics", "x" * 129, "telemill_marks"])
     def test_unusable_table_names_are_refused(self, spark, name):
         with pytest.raises(SettingsError):
-            Database(spark, embedded_database_url()).commit(Load.into(name, NOTES, notes(spark)))
+            Database(spark, memory_database_url()).commit(Load.into(name, NOTES, notes(spark)))
 
     def test_rows_of_a_repeated_task_are_not_doubled(self, spark, monkeypatch):
-        database = Database(spark, embedded_database_url())
+        database = Database(spark, memory_database_url())
         insert, repeats = database._insert, iter([2, 1])
         monkeypatch.setattr(
             database, "_insert", lambda *args: [insert(*args) for _ in range(next(repeats))]
@@ -223,7 +245,7 @@ class TestDatabase:
         assert values_of(database.read("notes")) == [(1, "a"), (1, "a")]
 
     def test_a_table_made_by_another_tool_is_taken_over(self, spark):
-        url = embedded_database_url()
+        url = memory_database_url()
         connection = Connection(spark, url, {})
         connection.execute("CREATE TABLE Events (eventTime DECIMAL(22), summary VARCHAR(3))")
         connection.execute("INSERT INTO Events VALUES (1, 'old')")
