@@ -27,7 +27,6 @@ from telemill.jobs.search_text import run_searches
 from telemill.layouts import FAMILIES
 from telemill.operators.catalogue import audit_columns
 from telemill.operators.control import SOURCE, control_status
-from telemill.operators.requests import without_copies
 from telemill.plans.routes import Routes
 from telemill.plans.settings import Schedule
 from telemill.plans.validation import find_problems
@@ -104,7 +103,7 @@ class Invocation:
         query.awaitTermination()
 
     def search(self) -> None:
-        records = {"txn_records": without_copies(self.landing.txn_records)}
+        records = {"txn_records": self.landing.txn_records}
         run_searches(self.landing.export_config, records, self.target, self.now, self.schedule)
 
     def ingest(self) -> None:

@@ -17,7 +17,7 @@ from telemill.operators.responses import (
     first_answers,
     json_cells,
 )
-from telemill.runtime.scratch import cached
+from telemill.runtime.scratch import materialize, scratch_scope
 from telemill.sinks import Load, Target
 from telemill.sources.payloads import unpack_documents, with_documents
 
@@ -54,7 +54,8 @@ def ingest_responses(target: Target, raw_responses: DataFrame, kind: str) -> Loa
     """
     started = time.monotonic()
     table = PARSED_TABLES[kind]
-    with cached(parse_responses(first_answers(raw_responses, kind), kind)) as parsed:
+    with scratch_scope():
+        parsed = materialize(parse_responses(first_answers(raw_responses, kind), kind))
         written = target.commit(*_loads(kind, unpack_documents(parsed)), quarantining(parsed))
     rows = written.pop(table)
     return report_load(kind, started, {table: rows}, attempted=rows, **written)
@@ -62,7 +63,8 @@ def ingest_responses(target: Target, raw_responses: DataFrame, kind: str) -> Loa
 
 def account_for_calls(target: Target, raw_responses: DataFrame) -> dict[str, int]:
     """Record every call's outcome, the rejected answers, and the calls to make again."""
-    with cached(call_outcomes(raw_responses)) as calls:
+    with scratch_scope():
+        calls = materialize(call_outcomes(raw_responses))
         outcomes = calls.select(
             "call_id", "attempts", "failures", "response_id", "outcome", "documents"
         )

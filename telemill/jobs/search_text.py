@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -24,21 +24,27 @@ from telemill.operators.sql_text import run_search, search_source
 from telemill.plans.searches import resolve_searches
 from telemill.plans.settings import Schedule, reserved_words
 from telemill.plans.windows import account_sources, plan_windows
-from telemill.runtime.sizing import collect_bounded
+from telemill.runtime.scratch import Split, materialize, scratch_scope
+from telemill.runtime.sizing import broadcast_if_small, collect_bounded
 from telemill.sinks import Target
 from telemill.sources.landing import empty_frame
 from telemill.sources.schemas import TABLE_SCHEMAS
 
 log = logging.getLogger(__name__)
 
+# An account and the name of one of its searches.
+SearchName = tuple[str, str]
+
+_ROUTED_PAGES = f"{TABLE_SCHEMAS['search_pages']}, {TARGET_TABLE} string"
+
 
 @dataclass(frozen=True)
 class SearchRun:
-    """The outcome of running all searches. `failed` maps account and name to Spark's message."""
+    """The outcome of running all searches. `failed` has Spark's message for each invalid one."""
 
     load: LoadReport
-    skipped: list[tuple[str, str]]
-    failed: dict[tuple[str, str], str]
+    skipped: list[SearchName]
+    failed: dict[SearchName, str]
 
 
 def run_searches(
@@ -50,45 +56,69 @@ def run_searches(
 ) -> SearchRun:
     """Run each account's searches over its next window and append the results to their tables.
 
-    `records` names what searches can read: frames with one row per record, an `account` and an
-    `event_timestamp`. Searches of other names are skipped. An account's searches share one control
-    row, so if one of them is invalid, none is loaded and the window is tried again next time.
+    `records` names what searches can read: frames with an `account` and an `event_timestamp`, in
+    which identical rows count once. Searches of other names are skipped. An account's searches
+    share one control row, so if one is invalid, none is loaded and the window stays due.
     """
     require_no_open_cycle(target)
     control = read_control(target)
-    windows = plan_windows(account_sources(config), control, epoch_ms(now), schedule)
-    due = resolve_searches(config, target.name_limit).join(
-        windows.withColumn("account", F.col("application")), "account"
+    with scratch_scope():
+        windows = plan_windows(account_sources(config), control, epoch_ms(now), schedule)
+        windows = materialize(windows.withColumn("account", F.col("application")))
+        due = resolve_searches(config, target.name_limit).join(windows, "account")
+        in_window = {name: _by_account(rows, windows) for name, rows in records.items()}
+        results, skipped, failed = _try_searches(collect_bounded(due, "searches"), in_window)
+
+        held_back = sorted({account for account, _ in failed})
+        pages = [empty_frame(target.spark, _ROUTED_PAGES)]
+        pages += [result for (account, _), result in results.items() if account not in held_back]
+        finished = windows.where(~F.col("account").isin(held_back))
+        ends = finished.selectExpr(*SOURCE, "end_ms AS lastruntimestamp")
+        report = load_searches(
+            target,
+            union_all(pages),
+            ColumnRules(reserved_words(config)),
+            also=[replacing_control(upsert_control(control, ends))],
+        )
+    return SearchRun(report, skipped, failed)
+
+
+def _by_account(records: DataFrame, windows: DataFrame) -> Split:
+    """Each account's distinct records in its window, found in one pass for all searches."""
+    bounds = broadcast_if_small(windows.select("account", "start_ms", "end_ms"))
+    earliest = windows.select(instant(F.min("start_ms"))).scalar()
+    due = (
+        records.where(F.col("event_timestamp") >= earliest)
+        .join(bounds, "account")
+        .where(in_period("event_timestamp", instant("start_ms"), instant("end_ms")))
     )
+    return Split(due.select(records.columns).distinct(), "account", mixed=False)
+
+
+def _try_searches(
+    searches: Sequence[Row], records: Mapping[str, Split]
+) -> tuple[dict[SearchName, DataFrame], list[SearchName], dict[SearchName, str]]:
+    """The result of each valid search, the searches of unknown records, and the invalid ones."""
     results, skipped, failed = {}, [], {}
-    for number, search in enumerate(sorted(collect_bounded(due, "searches"))):
+    for number, search in enumerate(sorted(searches)):
         name = (search.account, search.search_name)
         source = records.get(search_source(search.query_text))
         if source is None:
             skipped.append(name)
             continue
         try:
-            results[name] = _result_pages(source, search, number)
+            results[name] = _result_pages(source[search.account], search, number)
         except AnalysisException as error:
             failed[name] = str(error)
             log.warning("search %r of %s is invalid: %s", search.search_name, search.account, error)
-
-    held_back = sorted({account for account, _ in failed})
-    no_pages = empty_frame(target.spark, f"{TABLE_SCHEMAS['search_pages']}, {TARGET_TABLE} string")
-    pages = [pages for (account, _), pages in results.items() if account not in held_back]
-    finished = windows.where(~F.col("application").isin(held_back))
-    advanced = upsert_control(control, finished.selectExpr(*SOURCE, "end_ms AS lastruntimestamp"))
-    rules, control_update = ColumnRules(reserved_words(config)), replacing_control(advanced)
-    report = load_searches(target, union_all([no_pages, *pages]), rules, also=[control_update])
-    return SearchRun(report, skipped, failed)
+    if skipped:
+        log.warning("skipped searches whose records have not landed: %s", skipped)
+    return results, skipped, failed
 
 
 def _result_pages(records: DataFrame, search: Row, number: int) -> DataFrame:
     """A search's result as the service would send it, so that both fill tables the same way."""
-    start, end = instant(F.lit(search.start_ms)), instant(F.lit(search.end_ms))
-    own = records.where(F.col("account") == search.account)
-    own = own.where(in_period("event_timestamp", start, end))
-    result = run_search(own, search.query_text, search.row_limit)
+    result = run_search(records, search.query_text, search.row_limit)
     positional = result.toDF(*(f"cell_{at}" for at in range(len(result.columns))))
     types, cells = zip(*(_as_cell(F.col(c.name), c.dataType) for c in positional.schema))
     fields = [
@@ -98,8 +128,8 @@ def _result_pages(records: DataFrame, search: Row, number: int) -> DataFrame:
     return positional.select(
         F.lit(number).alias("page_id"),
         F.lit(search.search_table).alias(TARGET_TABLE),
-        start.alias("window_start"),
-        end.alias("window_end"),
+        F.timestamp_millis(F.lit(search.start_ms)).alias("window_start"),
+        F.timestamp_millis(F.lit(search.end_ms)).alias("window_end"),
         F.lit(False).alias("scroll_mode"),
         F.lit(False).alias("more_data"),
         F.array(*fields).alias("result_fields"),

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemill.functions.times import HOUR_MS, MINUTE_MS, instant, period_start
-from telemill.operators.relational import keep_first
 
 # Rows that a search returns unless its settings say otherwise.
 DEFAULT_ROW_LIMIT = 20_000
@@ -24,14 +23,6 @@ def distinct_requests(txn_records: DataFrame, *columns: Column | str) -> DataFra
     return txn_records.select("request_id", *columns).distinct()
 
 
-def without_copies(txn_records: DataFrame) -> DataFrame:
-    """One whole row per request, for queries that aren't known in advance.
-
-    Copies agree in account and time anyway; naming them lets filters on them reach the scan.
-    """
-    return keep_first(txn_records, ["request_id", "account", "event_timestamp"], ["received_at"])
-
-
 def count_transactions(txn_records: DataFrame, origin_ms: int, window_ms: int) -> DataFrame:
     """Requests per transaction in adjacent windows, one of which starts at `origin_ms`."""
     start = origin_ms + period_start(F.unix_millis("event_timestamp") - origin_ms, window_ms)
@@ -72,6 +63,7 @@ def slowest_requests(txn_records: DataFrame, limit: int = DEFAULT_ROW_LIMIT) ->
         .orderBy(order)
         .limit(limit)
     )
+    # One task numbers the rows, but only the `limit` that are left.
     return top.select(F.row_number().over(Window.orderBy(order)).alias("place"), "*")
 
 
@@ -102,6 +94,7 @@ def _timed(txn_records: DataFrame) -> DataFrame:
 
 
 def _time_to_beat(txn_records: DataFrame, limit: int) -> Column:
+    """It is among the `limit` greatest distinct times, so only those are added up in order."""
     slowest_first = F.desc("response_time_ms")
     slower = F.sum("count").over(Window.orderBy(slowest_first)) - F.col("count")
     return (

@@ -8,7 +8,8 @@ from pyspark.sql.types import StructType
 
 from telemill.functions import is_true
 from telemill.operators import APPLICATION
-from telemill.operators.relational import keep_first
+from telemill.runtime.scratch import materialize
+from telemill.runtime.sizing import broadcast_if_small
 from telemill.sources.payloads import HTTP_OK, SHAPES, json_type, unpack_documents, with_documents
 from telemill.sources.schemas import TABLE_SCHEMAS
 
@@ -23,11 +24,22 @@ def successful(raw_responses: DataFrame) -> DataFrame:
 def first_answers(raw_responses: DataFrame, kind: str) -> DataFrame:
     """The first successful response of each call, if it is of that kind.
 
-    Responses of other kinds compete too, but their payloads stay out of the shuffle.
+    Few calls are answered twice. They are found by their ids alone, so that payloads need no
+    shuffle as long as that list is small enough to broadcast.
     """
-    is_kind = F.col("kind") == kind
-    responses = successful(raw_responses).withColumn("payload", F.when(is_kind, F.col("payload")))
-    return keep_first(responses, ["call_id"], ATTEMPT_ORDER).where(is_kind)
+    answers = successful(raw_responses)
+    first = F.min_by("response_id", F.struct(*ATTEMPT_ORDER))
+    contested = (
+        answers.groupBy("call_id")
+        .agg(first.alias("first_answer"), F.count("*").alias("answers"))
+        .where("answers > 1")
+    )
+    return (
+        answers.where(F.col("kind") == kind)
+        .join(broadcast_if_small(materialize(contested)), "call_id", "left")
+        .where("first_answer IS NULL OR first_answer = response_id")
+        .select(raw_responses.columns)
+    )
 
 
 def landed_documents(raw_responses: DataFrame, kind: str) -> DataFrame:
@@ -40,40 +52,39 @@ def landed_documents(raw_responses: DataFrame, kind: str) -> DataFrame:
 def call_outcomes(raw_responses: DataFrame) -> DataFrame:
     """One row per call: its attempts and an `outcome` of gave_up, rejected, empty or parsed.
 
-    The row describes the call's answer or, without one, its first attempt. Only a rejected answer
-    keeps its payload.
+    The row describes the call's answer or, without one, its first attempt. Payloads are parsed
+    where they are read, and only rejected ones are kept and shuffled.
     """
     failed = ~F.col("http_status").eqNullSafe(HTTP_OK)
-    payload = F.when(~failed, F.col("payload")).alias("payload")
-    response = F.struct("response_id", "kind", *APPLICATION, "fetched_at", payload)
-    calls = (
-        raw_responses.groupBy("call_id")
-        .agg(
-            F.count("*").alias("attempts"),
-            F.count_if(failed).alias("failures"),
-            F.min_by(response, F.struct(failed, *ATTEMPT_ORDER)).alias("response"),
-        )
-        .select("call_id", "attempts", "failures", "response.*")
-    )
-    parsed = calls
+    parsed = raw_responses.withColumn("payload", F.when(~failed, F.col("payload")))
     for kind in SHAPES:
         parsed = with_documents(parsed, kind, column=kind).withColumn(kind, F.array_size(kind))
     documents = F.coalesce(*SHAPES)
-    answered = F.col("failures") < F.col("attempts")
+    response = F.struct(
+        F.when(~failed, F.col("response_id")).alias("response_id"),
+        "kind",
+        *APPLICATION,
+        "fetched_at",
+        documents.alias("documents"),
+        F.when(documents.isNull(), F.col("payload")).alias("payload"),
+    )
     outcome = (
-        F.when(~answered, "gave_up")
-        .when(documents.isNull(), "rejected")
-        .when(documents == 0, "empty")
+        F.when(F.col("response_id").isNull(), "gave_up")
+        .when(F.col("documents").isNull(), "rejected")
+        .when(F.col("documents") == 0, "empty")
         .otherwise("parsed")
     )
-    return parsed.withColumns(
-        {
-            "response_id": F.when(answered, F.col("response_id")),
-            "payload": F.when(documents.isNull(), F.col("payload")),
-            "outcome": outcome,
-            "documents": documents,
-        }
-    ).drop(*SHAPES)
+    return (
+        parsed.select("call_id", *ATTEMPT_ORDER, failed.alias("failed"), response.alias("response"))
+        .groupBy("call_id")
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count_if("failed").alias("failures"),
+            F.min_by("response", F.struct("failed", *ATTEMPT_ORDER)).alias("response"),
+        )
+        .select("call_id", "attempts", "failures", "response.*")
+        .withColumn("outcome", outcome)
+    )
 
 
 def json_cells(search_docs: DataFrame) -> DataFrame:

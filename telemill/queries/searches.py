@@ -72,6 +72,5 @@ def search_text_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the configured search texts over the request records; every stored row, as JSON."""
     landing = Landing(spark, data_dir)
     warehouse = warehouse_with_control(landing)
-    records = requests.without_copies(landing.txn_records)
-    run_searches(landing.export_config, {"txn_records": records}, warehouse, NOW)
+    run_searches(landing.export_config, {"txn_records": landing.txn_records}, warehouse, NOW)
     return search_rows_as_json(warehouse)

@@ -89,13 +89,3 @@ class Split:
 
     def all(self) -> DataFrame:
         return self._stored.drop("_split")
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Share `rows` among the actions of the block; lost blocks are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

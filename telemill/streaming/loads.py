@@ -14,7 +14,7 @@ from telemill.jobs.search_load import ColumnRules, load_searches
 from telemill.layouts import METRIC, TARGET_TABLE
 from telemill.operators.responses import successful
 from telemill.plans.searches import route_by_account_and_name
-from telemill.runtime.scratch import cached
+from telemill.runtime.scratch import materialize
 from telemill.sinks import Marks, Target, Warehouse
 from telemill.sources.payloads import unpack_documents
 from telemill.streaming.runner import StreamOptions, start_stream
@@ -26,11 +26,11 @@ def start_metric_load(
     """Parse every successful metric response into `table`, and quarantine the bad ones."""
 
     def apply(batch: DataFrame, marks: Marks) -> None:
-        with cached(batch):
-            docs = unpack_documents(batch).withColumns(
-                {"doc_id": F.col("response_id"), TARGET_TABLE: F.lit(table)}
-            )
-            load_metrics(target, docs, [table], marks=marks, also=[quarantining(batch)])
+        parsed = materialize(batch)
+        docs = unpack_documents(parsed).withColumns(
+            {"doc_id": F.col("response_id"), TARGET_TABLE: F.lit(table)}
+        )
+        load_metrics(target, docs, [table], marks=marks, also=[quarantining(parsed)])
 
     answers = successful(raw_responses).where(F.col("kind") == METRIC)
     return start_stream(parse_responses(answers, METRIC), target, options, apply)

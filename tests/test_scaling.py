@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from telemill.errors import LoadError
 from telemill.operators.relational import summarize_for_join
-from telemill.operators.requests import without_copies
+from telemill.operators.responses import first_answers
 from telemill.operators.series import metric_points
 from telemill.plans.routes import Routes
 from telemill.queries import analysis, metric_names, planning, searches
@@ -85,9 +85,10 @@ def test_versions_are_reduced_before_the_shuffle_and_columns_pruned(spark, sampl
     assert "metric_path" not in plan and "standard_deviation" not in plan
 
 
-def test_search_filters_reach_the_scan_through_the_removal_of_copies(spark, sample_dir, plan_of):
-    records = without_copies(Landing(spark, sample_dir).txn_records)
-    assert "EqualTo(account,a)" in plan_of(records.where("account = 'a'"))
+def test_first_answers_are_found_without_shuffling_payloads(spark, sample_dir, plan_of):
+    with configured(spark, NO_AUTOMATIC_BROADCAST):
+        plan = plan_of(first_answers(Landing(spark, sample_dir).raw_responses, "event"))
+    assert "EqualTo(kind,event)" in plan and "hashpartitioning" not in plan
 
 
 def test_a_payload_is_parsed_once(spark, sample_dir, plan_of):

@@ -7,7 +7,6 @@ from telemill.jobs.control import read_control, store_control
 from telemill.jobs.search_load import load_searches
 from telemill.jobs.search_text import run_searches
 from telemill.layouts import TARGET_TABLE
-from telemill.operators.requests import without_copies
 from telemill.operators.scroll_chains import scroll_chains
 from telemill.operators.sql_text import run_search
 from telemill.queries.sample import NOW, march
@@ -32,7 +31,7 @@ def records(spark):
     rows = [record(1, "a", ["web", "db", "web"]), record(2, "a", ["web"])]
     rows.append(record(3, "order by", []))
     outside = [record(4, "a", [], day=16), record(5, "a", [], account="other")]
-    return without_copies(frame(spark, "txn_records", [*rows, rows[0], *outside]))
+    return frame(spark, "txn_records", [*rows, *outside])
 
 
 @pytest.mark.parametrize(
@@ -58,7 +57,7 @@ def test_searches_run_over_their_account_and_window_into_typed_tables(spark, rec
     texts = ["SELECT segments.tier, count(*) FROM txn_records", "SELECT * FROM elsewhere"]
     config = landing_of(spark, **settings([*texts, "SELECT * FROM txn_records"])).export_config
     store_control(warehouse, frame(spark, "run_control", control_rows(at(2))))
-    outcome = run_searches(config, {"txn_records": records}, warehouse, NOW)
+    outcome = run_searches(config, {"txn_records": records.union(records)}, warehouse, NOW)
 
     assert (outcome.skipped, outcome.failed) == ([("acme", "Search 2")], {})
     counts = warehouse.read("analytics_sales")
