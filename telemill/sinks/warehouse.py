@@ -100,7 +100,7 @@ class Warehouse(FolderTarget):
         return [f"{folder}/{name}" for name in names if name.startswith(prefix)]
 
 
-def _placed(load: Load, folders: Mapping[str, str], size: float) -> DataFrame:
+def _placed(load: Load, folders: Mapping[str, str], size: int) -> DataFrame:
     """The rows as they are stored, with the `_table` and `_day` that they belong to."""
     layout = load.joint_layout
     folder_of = ", ".join(literal(text) for entry in folders.items() for text in entry)

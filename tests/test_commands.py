@@ -17,6 +17,7 @@ from telemill.jobs.search_load import load_searches
 from telemill.layouts import TARGET_TABLE
 from telemill.queries.sample import march
 from telemill.sinks import Warehouse
+from telemill.sources.schemas import TABLE_SCHEMAS
 from tests.awkward import write_landing
 from tests.builders import at, control_rows, event_doc, frame, metric_doc, page, settings, values_of
 
@@ -131,6 +132,29 @@ def test_a_session_on_the_command_line(spark, tmp_path, capsys):
     assert not Warehouse(spark, tmp_path / "out").exists("default_events")
 
 
+def test_the_other_jobs_on_the_command_line(spark, tmp_path):
+    request = {"request_id": 1, "account": "acme", "event_timestamp": march(24)}
+    answer = {"response_id": 1, "call_id": 1, "kind": "event", "http_status": 200}
+    tables = {
+        **settings(["SELECT count(*) FROM txn_records"], all_metrics=False, metrics=["A|*"]),
+        "metric_docs": [metric_doc({at(3): 1})],
+        "txn_records": [request],
+        "raw_responses": [{**answer, "payload": '[{"id": 1}]'}],
+    }
+    for name in TABLE_SCHEMAS:
+        frame(spark, name, tables.get(name, [])).write.parquet(f"{tmp_path}/{name}.parquet")
+    options = f"--landing {tmp_path} --target parquet:{tmp_path}/out --now 2025-03-25_00:00:00_UTC"
+    jobs = [f"stream {tmp_path}/progress --once", f"refresh-lists {tmp_path}/lists"]
+    for command in (*jobs, "search", "ingest event"):
+        assert main(shlex.split(f"{options} {command}"), spark) == 0
+
+    warehouse = Warehouse(spark, tmp_path / "out")
+    assert values_of(warehouse.read("default_metrics"), "value") == [1]
+    assert values_of(warehouse.read("analytics_sales"), "count") == [1]
+    assert values_of(warehouse.read("parsed_events"), "id") == [1]
+    assert [file.read_text() for file in tmp_path.glob("lists/**/*.txt")] == ["A|*\n"]
+
+
 def test_settings_can_be_written_by_hand_as_json(spark, tmp_path, capsys):
     sections = [{"source_name": "c.example", "kind": "controller", "lag_minutes": -1}]
     (tmp_path / "export_config.json").write_text(json.dumps(sections, indent=2))
