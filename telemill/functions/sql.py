@@ -6,6 +6,7 @@ JVM, where a `Column` takes several for every operator.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from telemill.functions.times import epoch_ms
@@ -25,3 +26,8 @@ def literal(value: str | int | datetime) -> str:
     if set(value).isdisjoint("'\\$"):
         return f"'{value}'"
     return f"CAST(X'{value.encode().hex()}' AS string)"
+
+
+def looked_up(table: Mapping[str, str], key: str) -> str:
+    """The value that a constant table has for the expression `key`, or null."""
+    return f"map({', '.join(literal(text) for entry in table.items() for text in entry)})[{key}]"

@@ -26,9 +26,9 @@ from telemill.jobs.control import read_control, store_control
 from telemill.jobs.loads import LoadReport, load_baselines, load_events, load_metrics
 from telemill.jobs.search_load import ColumnRules, load_searches
 from telemill.layouts import BASELINE, CONTROL_LAYOUT, EVENT, FAMILIES, METRIC, SEARCH, Field
-from telemill.operators import APPLICATION, SERIES
+from telemill.operators import APPLICATION
 from telemill.operators.control import EVENT_DATA, METRIC_DATA, SEARCH_DATA, SOURCE, upsert_control
-from telemill.operators.flatten import baseline_rows, metric_rows
+from telemill.operators.flatten import baseline_rows, metric_rows, with_metric_names
 from telemill.operators.relational import union_all
 from telemill.operators.search_pages import is_loadable, result_row_count
 from telemill.plans.routes import Routes
@@ -226,7 +226,7 @@ class Exporter:
             times = "data_timeslices.start_time"
             reaching = f"array_max({times}) >= start_ms AND array_min({times}) < end_ms"
             series = self._routes.series(self._landing.metric_docs)
-            return chosen.join(due, APPLICATION).where(reaching).join(series, SERIES)
+            return with_metric_names(chosen.join(due, APPLICATION).where(reaching), series)
         if family == EVENT:
             wanted = self._routes.events(landed)
             return wanted.join(due, APPLICATION).where(_in_window("event_time"))

@@ -3,15 +3,24 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telemill.functions.cells import VALUE_COLUMNS
-from telemill.functions.sql import literal, quoted
+from telemill.functions.sql import looked_up, quoted
 from telemill.functions.text import shown_as_null
-from telemill.layouts import DEFAULT_TABLES, SEARCH, SEARCH_LAYOUT, Field, Layout, family_suffix
+from telemill.layouts import (
+    DEFAULT_TABLES,
+    FAMILY_LAYOUTS,
+    SEARCH,
+    SEARCH_LAYOUT,
+    TARGET_TABLE,
+    Field,
+    Layout,
+    family_suffix,
+)
 from telemill.operators import APPLICATION
 from telemill.operators.catalogue import catalogue_type
 from telemill.operators.relational import union_all, where_equal
@@ -24,23 +33,26 @@ from telemill.sources.landing import empty_frame, literal_frame
 from telemill.sources.schemas import TABLE_SCHEMAS
 
 
-def read_family(target: Target, layout: Layout) -> DataFrame:
-    """The rows of all tables of the layout's family, each with its `target_table`."""
-    rows = _over_tables(target, [layout.family], layout.ddl, lambda rows, _: rows)
-    return rows.select("target_table", *layout.names)
+def read_family(target: Target, family: str) -> DataFrame:
+    """The standard columns of all tables of a family, after each row's `target_table`."""
+    layout = FAMILY_LAYOUTS[family]
+    names = _configured_names(target, family)
+    rows = target.read_together(list(names), layout)
+    name = looked_up(names, TARGET_TABLE) if names else TARGET_TABLE
+    return rows.selectExpr(f"{name} AS target_table", *layout.names)
 
 
 def row_times(target: Target, families: Sequence[str]) -> DataFrame:
     """For every stored row of those families: its table, its owner and the time it spans."""
 
-    def times(rows: DataFrame, layout: Layout) -> DataFrame:
-        start = f"{layout.time_ms} AS start_ms"
-        if layout.family == SEARCH:
-            return rows.selectExpr(start, "unix_millis(endtimestamp) AS end_ms")
-        return rows.selectExpr(*APPLICATION, start, f"{layout.time_ms} AS end_ms")
+    def times(family: str) -> DataFrame:
+        start = FAMILY_LAYOUTS[family].time_ms
+        end, owner = ("unix_millis(endtimestamp)", []) if family == SEARCH else (start, APPLICATION)
+        return read_family(target, family).selectExpr(
+            f"'{family}' AS family", "target_table", *owner, f"{start} start_ms", f"{end} end_ms"
+        )
 
-    schema = "controller string, application string, start_ms bigint, end_ms bigint"
-    return _over_tables(target, families, schema, times)
+    return union_all(map(times, families))
 
 
 def table_extents(target: Target, families: Sequence[str], *by: str) -> DataFrame:
@@ -94,7 +106,6 @@ def table_statistics(
 def column_catalogue(target: Target) -> DataFrame:
     """The target's columns as a `target_columns` table, for `audit_columns` and `plan_changes`."""
     key_index = {"name": "primary key", "index_type": "NORMAL", "status": "VALID"}
-    layouts = {table: target.layout(table) for table in target.table_names()}
     columns = [
         {
             "table_name": table,
@@ -104,7 +115,7 @@ def column_catalogue(target: Target) -> DataFrame:
             "is_nullable": "NO" if field.required else "YES",
             "column_indexes": [key_index] if field.name in layout.key else [],
         }
-        for table, layout in layouts.items()
+        for table, layout in target.layouts().items()
         for ordinal, field in enumerate(layout.fields, start=1)
     ]
     return literal_frame(target.spark, TABLE_SCHEMAS["target_columns"], columns)
@@ -161,20 +172,20 @@ def search_rows_as_json(target: Target) -> DataFrame:
         return rows.select(*SEARCH_LAYOUT.names, result.alias("result"))
 
     schema = f"{SEARCH_LAYOUT.ddl}, result string"
-    return _over_tables(target, [SEARCH], schema, as_json).drop("family")
+    return _over_search_tables(target, schema, as_json)
 
 
 def search_cells(target: Target) -> DataFrame:
     """The cells of all search tables (see `stored_cells`), each with its `target_table`."""
-    return _over_tables(target, [SEARCH], CELL_SCHEMA, stored_cells).drop("family")
+    return _over_search_tables(target, CELL_SCHEMA, stored_cells)
 
 
 def search_column_statistics(target: Target) -> DataFrame:
     """Per labelled column of every search table: the table's rows, and the values it holds."""
     columns = [
         {"target_table": name, "label": field.label, "ordinal": ordinal, "header": field.header}
-        for _, name, layout in _family_tables(target, [SEARCH])
-        for ordinal, field in enumerate(layout.labelled, start=1)
+        for table, name in _configured_names(target, SEARCH).items()
+        for ordinal, field in enumerate(target.layout(table).labelled, start=1)
     ]
     schema = "target_table string, label string, ordinal int, header string"
     listed = literal_frame(target.spark, schema, columns)
@@ -191,26 +202,18 @@ def search_column_statistics(target: Target) -> DataFrame:
     return listed.join(counts, ["target_table", "label"], "left").fillna(0)
 
 
-def _family_tables(target: Target, families: Sequence[str]) -> Iterator[tuple[str, str, Layout]]:
-    """The stored tables of those families, each with its name in the settings and its layout."""
-    for table in target.table_names():
-        layout = target.layout(table)
-        if layout.family in families:
-            yield table, table.removesuffix(family_suffix(layout.family)), layout
+def _configured_names(target: Target, family: str) -> dict[str, str]:
+    """The stored tables of a family, each with the name that it has in the settings."""
+    tables = (table for table, layout in target.layouts().items() if layout.family == family)
+    return {table: table.removesuffix(family_suffix(family)) for table in tables}
 
 
-def _over_tables(
-    target: Target,
-    families: Sequence[str],
-    schema: str,
-    view: Callable[[DataFrame, Layout], DataFrame],
+def _over_search_tables(
+    target: Target, schema: str, view: Callable[[DataFrame, Layout], DataFrame]
 ) -> DataFrame:
-    """The union of a view of every table of those families; `schema` if there are none."""
+    """The union of a view of every search table, which has `schema` whatever the layout."""
     views = [
-        view(target.read(table), layout).selectExpr(
-            f"{literal(layout.family)} AS family", f"{literal(name)} AS target_table", "*"
-        )
-        for table, name, layout in _family_tables(target, families)
+        view(target.read(table), target.layout(table)).withColumn("target_table", F.lit(name))
+        for table, name in _configured_names(target, SEARCH).items()
     ]
-    nothing = empty_frame(target.spark, f"family string, target_table string, {schema}")
-    return union_all([nothing, *views])
+    return union_all([empty_frame(target.spark, f"target_table string, {schema}"), *views])

@@ -204,6 +204,10 @@ CONTROL_LAYOUT = Layout(
     key=("controller", "application", "datatype"),
 )
 
+FAMILY_LAYOUTS = {
+    layout.family: layout
+    for layout in (METRIC_LAYOUT, BASELINE_LAYOUT, EVENT_LAYOUT, SEARCH_LAYOUT)
+}
 DEFAULT_TABLES = {METRIC: "default_metrics", BASELINE: "default_baselines", EVENT: "default_events"}
 
 # The column that says which table a row is bound for. No table column can start with `_`.

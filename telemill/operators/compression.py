@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from telemill.functions import paths
 from telemill.operators import APPLICATION
 from telemill.operators.metric_names import NAME
-from telemill.operators.relational import summarize_for_join, union_all
+from telemill.operators.relational import join_lookup, union_all
 from telemill.operators.wildcards import match_patterns
 from telemill.runtime.scratch import materialize
 
@@ -70,10 +70,10 @@ def compress_covering(names: DataFrame) -> DataFrame:
     is_own = F.col("form") == F.col("metric_path")
     size = F.count_if(~is_own) + F.max(is_own.cast("int"))
     form = ["form", *APPLICATION]
-    shared = summarize_for_join(forms, form, size.alias("size")).where("size > 1")
+    shared = forms.groupBy(form).agg(size.alias("size")).where("size > 1")
     best = F.min(F.when(F.col("size").isNotNull(), F.struct(-F.col("size"), "form")))
     return (
-        forms.join(shared, form, "left")
+        join_lookup(forms, shared, form, "metric_path", "left")
         .groupBy(NAME)
         .agg(F.coalesce(best["form"], "metric_path").alias("pattern"))
         .groupBy(*APPLICATION, "pattern")

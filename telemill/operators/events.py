@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from telemill.functions import exact_sum, ratio
 from telemill.functions.times import HOUR_MS, period_number, utc_day
 from telemill.operators import APPLICATION
-from telemill.operators.relational import keep_first, summarize_for_join, union_all
+from telemill.operators.relational import join_lookup, keep_first, union_all
 from telemill.operators.series import TIME
 from telemill.runtime.scratch import materialize
 from telemill.runtime.sizing import broadcast_if_small
@@ -78,12 +78,11 @@ def latency_around(events: DataFrame, points: DataFrame, span_ms: int = HOUR_MS)
         tail = F.col(f"all_{name}") - head
         return F.sum(F.when(F.col("probe") == probe, tail).when(F.col("probe") == probe + 1, head))
 
-    impact = summarize_for_join(
-        readings,
-        moment,
+    impact = readings.groupBy(moment).agg(
         span_from(-1, "points").alias("points_before"),
         span_from(0, "points").alias("points_after"),
         ratio(span_from(-1, "sum"), span_from(-1, "count")).alias("latency_before"),
         ratio(span_from(0, "sum"), span_from(0, "count")).alias("latency_after"),
     )
-    return events.join(impact, moment).select(*events.columns, *impact.columns[len(moment) :])
+    measured = join_lookup(events, impact, moment, spread_by="event_id")
+    return measured.select(*events.columns, *impact.columns[len(moment) :])

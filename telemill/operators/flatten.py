@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemill.functions.times import instant
-from telemill.operators import SERIES
-from telemill.operators.relational import summarize_for_join
+from telemill.operators import SERIES, SERIES_BY_ID
+from telemill.operators.relational import join_lookup
 from telemill.runtime.sizing import broadcast_if_small
 
 # The name under which a controller answers for a path that has no data.
@@ -74,13 +74,21 @@ def series_names(metric_docs: DataFrame, wanted: Column | None = None) -> DataFr
 
     With `wanted`, only the series that have at least one document for which it is true.
     """
-    names = summarize_for_join(
-        without_placeholders(metric_docs),
-        SERIES,
-        F.max_by("metric_name", F.struct("fetched_at", "doc_id")).alias("metricname"),
-        F.bool_or(F.lit(True) if wanted is None else wanted).alias("wanted"),
+    return (
+        without_placeholders(metric_docs)
+        .groupBy(SERIES_BY_ID)
+        .agg(
+            F.max_by("metric_name", F.struct("fetched_at", "doc_id")).alias("metricname"),
+            F.bool_or(F.lit(True) if wanted is None else wanted).alias("wanted"),
+        )
+        .where("wanted")
+        .select(*SERIES, "metricname")
     )
-    return names.where("wanted").drop("wanted")
+
+
+def with_metric_names(baseline_docs: DataFrame, series: DataFrame) -> DataFrame:
+    """The documents of the `series` (see `series_names`), with their `metricname`."""
+    return join_lookup(baseline_docs, series, SERIES_BY_ID, spread_by="doc_id")
 
 
 def with_baseline_names(baseline_docs: DataFrame, baseline_defs: DataFrame) -> DataFrame:

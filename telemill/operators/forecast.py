@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from telemill.functions import exact_sum, ratio
 from telemill.functions.times import DAY_MS, HOUR_MS, hour_of_day, period_start, utc_day
 from telemill.operators import SERIES, SERIES_BY_ID
+from telemill.operators.relational import join_lookup
 from telemill.operators.series import POINT, TIME
-from telemill.runtime.sizing import broadcast_if_small
 
 MIN_POINTS = 336
 MIN_SPAN_DAYS = 14
@@ -65,15 +65,9 @@ def predict(points: DataFrame, model: DataFrame) -> DataFrame:
     """The `actual` and `predicted` value of every point whose series has a model."""
     usual = F.coalesce(F.try_element_at("by_hour", hour_of_day(TIME)), "any_hour")
     shift = F.when(_is_weekend(TIME), F.col("weekend_shift")).otherwise(F.col("workday_shift"))
-    return (
-        points.where("value IS NOT NULL")
-        .join(broadcast_if_small(model), SERIES)
-        .select(
-            *POINT,
-            F.col("value").alias("actual"),
-            (usual + shift).alias("predicted"),
-            "training_mean",
-        )
+    modelled = join_lookup(points.where("value IS NOT NULL"), model, SERIES_BY_ID, spread_by=TIME)
+    return modelled.select(
+        *POINT, F.col("value").alias("actual"), (usual + shift).alias("predicted"), "training_mean"
     )
 
 

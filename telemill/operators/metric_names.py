@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from telemill.functions import paths
 from telemill.operators import APPLICATION
 from telemill.operators.flatten import without_placeholders
-from telemill.operators.relational import summarize_for_join, union_all
+from telemill.operators.relational import join_lookup, union_all
 
 NAME = [*APPLICATION, "metric_path"]
 
@@ -34,9 +34,9 @@ def walk_tree(metric_tree: DataFrame) -> DataFrame:
     folders = _named_entries(metric_tree).where(_is_folder())
     depths = _folder_depths(folders).withColumnRenamed("folder", "parent_path")
     depth = F.when(F.col("parent_path") == "", 1).otherwise(F.col("folder_depth") + 1)
+    parent = ["parent_path", *APPLICATION]
     return (
-        leaf_entries(metric_tree)
-        .join(depths, [*APPLICATION, "parent_path"], "left")
+        join_lookup(leaf_entries(metric_tree), depths, parent, "entry_id", "left")
         .withColumn("depth", depth)
         .where("depth IS NOT NULL")
         .groupBy(NAME)
@@ -134,16 +134,16 @@ def _folder_depths(folders: DataFrame) -> DataFrame:
     the separator, so a folder can be listed under several of its prefixes.
     """
     parents = F.collect_set(F.length("parent_path")).alias("parents")
-    listed = summarize_for_join(folders, NAME, parents)
+    listed = folders.groupBy(NAME).agg(parents)
     levels = F.explode(F.sequence(F.lit(1), paths.segment_count("metric_path")))
-    ancestors = (
-        listed.select(*APPLICATION, F.col("metric_path").alias("folder"), levels.alias("level"))
-        .withColumn("metric_path", paths.first_segments("folder", "level"))
-        .join(listed, NAME)
-    )
+    prefixes = listed.select(
+        *APPLICATION, F.col("metric_path").alias("folder"), levels.alias("level")
+    ).withColumn("metric_path", paths.first_segments("folder", "level"))
     step = F.struct(F.length("metric_path").alias("length"), "parents")
-    chains = summarize_for_join(
-        ancestors, [*APPLICATION, "folder"], F.sort_array(F.collect_list(step)).alias("steps")
+    chains = (
+        join_lookup(prefixes, listed, NAME, spread_by="folder")
+        .groupBy(*APPLICATION, "folder")
+        .agg(F.sort_array(F.collect_list(step)).alias("steps"))
     )
 
     def descend(depths: Column, step: Column) -> Column:

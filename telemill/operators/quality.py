@@ -60,34 +60,28 @@ def truncation_losses(table_name: str, rows: DataFrame, sizes: Mapping[str, int]
 
     Only values that fill their size can merge, so shorter ones are counted but never shuffled.
     """
-
-    def cells(of: DataFrame) -> DataFrame:
-        described = [
-            f"struct({literal(name)} AS column_name, {size} AS size, {quoted(name)} AS text)"
-            for name, size in sizes.items()
-        ]
-        return of.selectExpr(f"inline(array({', '.join(described)}))")
-
     # A row of nulls counts for nothing, but gives every column a line even without data.
-    nulls = rows.sparkSession.range(1).select(*(F.lit(None).cast("string").alias(n) for n in sizes))
-    return (
-        cells(rows.select(*sizes).union(nulls))
-        .groupBy("column_name", "size", F.expr("if(length(text) >= size, text, NULL) AS full"))
-        .agg(F.count("text").alias("values"), F.max(F.length("text")).alias("length"))
-        .groupBy("column_name", "size", F.left("full", "size").alias("kept"))
-        .agg(
-            F.sum("values").alias("filled"),
-            F.sum(F.expr("if(length > size, values, 0)")).alias("too_long"),
-            F.max("length").alias("longest"),
-            (F.count("*") - 1).alias("merged"),
-        )
-        .groupBy(F.lit(table_name).alias("table_name"), "column_name", "size")
-        .agg(
-            F.sum("filled").alias("filled"),
-            F.sum("too_long").alias("too_long"),
-            F.max("longest").alias("longest"),
-            F.sum("merged").alias("merged"),
-        )
+    nulls = rows.sparkSession.range(1).selectExpr(*(["string(NULL)"] * len(sizes)))
+    described = [
+        f"struct({literal(name)} AS column_name, {size} AS size, {quoted(name)} AS text)"
+        for name, size in sizes.items()
+    ]
+    cells = rows.select(*sizes).union(nulls).selectExpr(f"inline(array({', '.join(described)}))")
+    column = ["column_name", "size"]
+    per_value = cells.groupBy(*column, F.expr("if(length(text) >= size, text, NULL) AS full")).agg(
+        F.count("text").alias("values"), F.max(F.length("text")).alias("length")
+    )
+    per_cut_value = per_value.groupBy(*column, F.left("full", "size")).agg(
+        F.sum("values").alias("filled"),
+        F.sum(F.expr("if(length > size, values, 0)")).alias("too_long"),
+        F.max("length").alias("longest"),
+        (F.count("*") - 1).alias("merged"),
+    )
+    return per_cut_value.groupBy(F.lit(table_name).alias("table_name"), *column).agg(
+        F.sum("filled").alias("filled"),
+        F.sum("too_long").alias("too_long"),
+        F.max("longest").alias("longest"),
+        F.sum("merged").alias("merged"),
     )
 
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from telemill.operators.relational import join_lookup
+
 BAND_BITS = 16
 
 
@@ -31,7 +33,7 @@ def exact_percentile(
         .drop("records")
     )
     return (
-        banded.join(deciding_bands, [*keys, "band"])
+        join_lookup(banded, deciding_bands, [*keys, "band"], spread_by=value)
         .withColumn("so_far", F.sum("records").over(group.orderBy(value)))
         .where("so_far >= rank_in_band")
         .groupBy(*keys)

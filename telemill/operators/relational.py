@@ -9,6 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemill.functions import ColumnOrName
+from telemill.runtime.scratch import materialize
+from telemill.runtime.sizing import BROADCAST_BYTES, broadcast_if_small, input_bytes
+
+ROWS_PER_SALT = 50_000
+# Any further key holds under 1/10,000 of the rows, and is joined without salt.
+MAX_SALTED_KEYS = 10_000
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
@@ -26,14 +32,35 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return keep_first(rows, keys, [F.desc(column) for column in order])
 
 
-def summarize_for_join(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """`groupBy(keys).agg(...)` for a result that a skewed table is then joined to on `keys`.
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join skewed `rows`, inner or left, to a `lookup` that has one or a few rows per key.
 
-    Spark splits a hot join key only if both sides come straight from a shuffle, which isn't so
-    when the join can reuse the grouping's partitions. Grouping by a struct prevents that reuse.
+    A lookup that is small, or turns out so once stored, is broadcast. Otherwise the keys of `rows`
+    are counted and each hot key is salted: its rows are spread by the column `spread_by`, and its
+    lookup rows are repeated to match.
     """
-    summary = rows.groupBy(F.struct(*keys).alias("_keys")).agg(*aggregates)
-    return summary.select("_keys.*", *summary.columns[1:])
+    if input_bytes(lookup) > BROADCAST_BYTES:
+        lookup = materialize(lookup)
+    if input_bytes(lookup) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    hottest = (
+        rows.groupBy(*keys)
+        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+        .where("_salts > 1")
+        .orderBy(F.desc("_salts"))
+        .limit(MAX_SALTED_KEYS)
+    )
+    hottest = broadcast_if_small(materialize(hottest))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hottest, list(keys), "left").withColumn("_salt", salt).drop("_salts")
+
+    spread = salted(rows, F.pmod(F.xxhash64(spread_by), salts))
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

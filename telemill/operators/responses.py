@@ -8,8 +8,7 @@ from pyspark.sql.types import StructType
 
 from telemill.functions import is_true
 from telemill.operators import APPLICATION
-from telemill.runtime.scratch import materialize
-from telemill.runtime.sizing import broadcast_if_small
+from telemill.operators.relational import join_lookup
 from telemill.sources.payloads import HTTP_OK, SHAPES, json_type, unpack_documents, with_documents
 from telemill.sources.schemas import TABLE_SCHEMAS
 
@@ -34,9 +33,9 @@ def first_answers(raw_responses: DataFrame, kind: str) -> DataFrame:
         .agg(first.alias("first_answer"), F.count("*").alias("answers"))
         .where("answers > 1")
     )
+    of_kind = answers.where(F.col("kind") == kind)
     return (
-        answers.where(F.col("kind") == kind)
-        .join(broadcast_if_small(materialize(contested)), "call_id", "left")
+        join_lookup(of_kind, contested, ["call_id"], "response_id", "left")
         .where("first_answer IS NULL OR first_answer = response_id")
         .select(raw_responses.columns)
     )

@@ -11,7 +11,7 @@ from telemill.functions import list_length, paths
 from telemill.operators import APPLICATION
 from telemill.operators.flatten import without_placeholders
 from telemill.operators.metric_names import NAME
-from telemill.runtime.sizing import broadcast_if_small
+from telemill.operators.relational import join_lookup
 
 
 def match_patterns(rows: DataFrame, patterns: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -28,13 +28,12 @@ def match_patterns(rows: DataFrame, patterns: DataFrame, scope: Sequence[str] =
             "_wildcards": paths.wildcard_positions("pattern"),
         }
     )
-    return (
-        rows.withColumn("_length", paths.segment_count("metric_path"))
-        .join(broadcast_if_small(shaped.select(shape).distinct()), [*scope, "_length"])
-        .withColumn("pattern", paths.masked("metric_path", "_wildcards"))
-        .join(broadcast_if_small(shaped), [*shape, "pattern"])
-        .drop("_length", "_wildcards")
-    )
+    measured = rows.withColumn("_length", paths.segment_count("metric_path"))
+    shapes = shaped.select(shape).distinct()
+    probes = join_lookup(measured, shapes, [*scope, "_length"], spread_by="metric_path")
+    probes = probes.withColumn("pattern", paths.masked("metric_path", "_wildcards"))
+    matched = join_lookup(probes, shaped, ["pattern", *shape], spread_by="metric_path")
+    return matched.drop("_length", "_wildcards")
 
 
 def select_metric_data(metric_docs: DataFrame, patterns: DataFrame) -> DataFrame:

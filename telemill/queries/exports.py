@@ -10,16 +10,7 @@ from telemill.jobs.control import store_control
 from telemill.jobs.export import Exporter, run_export
 from telemill.jobs.inspection import read_family, row_times, search_cells, table_extents
 from telemill.jobs.metric_lists import refresh_metric_lists
-from telemill.layouts import (
-    BASELINE,
-    BASELINE_LAYOUT,
-    EVENT,
-    EVENT_LAYOUT,
-    FAMILIES,
-    METRIC,
-    METRIC_LAYOUT,
-    SEARCH,
-)
+from telemill.layouts import BASELINE, EVENT, FAMILIES, METRIC, SEARCH
 from telemill.operators.responses import landed_documents
 from telemill.plans.routes import Routes
 from telemill.queries.sample import NOW, warehouse_with_control
@@ -36,17 +27,17 @@ def export_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each application's metric values since its last run; the rows of all metric tables."""
-    return read_family(_exported(spark, data_dir, METRIC), METRIC_LAYOUT)
+    return read_family(_exported(spark, data_dir, METRIC), METRIC)
 
 
 def baseline_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the chosen baselines of the exported metrics; the rows of all baseline tables."""
-    return read_family(_exported(spark, data_dir, BASELINE), BASELINE_LAYOUT)
+    return read_family(_exported(spark, data_dir, BASELINE), BASELINE)
 
 
 def event_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export new events of the wanted types and severities; the rows of all event tables."""
-    return read_family(_exported(spark, data_dir, EVENT), EVENT_LAYOUT)
+    return read_family(_exported(spark, data_dir, EVENT), EVENT)
 
 
 def search_export(spark: SparkSession, data_dir: str) -> DataFrame:

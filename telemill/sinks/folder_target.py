@@ -72,8 +72,8 @@ class FolderTarget(Target):
         """Read some parts of one table."""
 
     @abstractmethod
-    def _part_of_row(self, parts: Sequence[str]) -> str:
-        """SQL that tells from a scanned row's file which of those parts it belongs to."""
+    def _scan_located(self, layout: Layout, parts: Sequence[str]) -> DataFrame:
+        """Like `_scan`, with the `PART` of each row."""
 
     @abstractmethod
     def _files(self, part: str) -> list[SharedPath]:
@@ -93,6 +93,9 @@ class FolderTarget(Target):
     def layout(self, table: str) -> Layout:
         return self._stored(table).layout
 
+    def layouts(self) -> dict[str, Layout]:
+        return {name: table.layout for name, table in self._manifests.current().tables.items()}
+
     def marks(self) -> Marks:
         return dict(self._manifests.current().marks)
 
@@ -109,9 +112,10 @@ class FolderTarget(Target):
 
     def locate(self, table: str, days: Days | None = None) -> DataFrame:
         """At least the rows of those days, each with the `PART` that holds it."""
-        parts = self.parts(table, days)
-        part = self._part_of_row(parts) if parts else "''"
-        return self.read_parts(table, parts).selectExpr("*", f"{part} AS {PART}")
+        layout, parts = self.layout(table), self.parts(table, days)
+        if not parts:
+            return empty_frame(self.spark, f"{layout.ddl}, {PART} string")
+        return self._scan_located(layout, parts)
 
     def commit(self, *loads: Load, marks: Marks | None = None) -> dict[str, int]:
         rewrites = [self._as_rewrite(load) for load in loads if load.layouts]

@@ -50,32 +50,48 @@ def merging(
     """The load that merges `rows`, one per `layout.key`, into a table. Null keys match.
 
     New keys are appended. Only parts in which a stored row loses are rewritten; without
-    `precedence` the new row always wins. If the time column is part of the key, only the days of
-    the new rows are searched; otherwise the key columns of the whole table are.
+    `precedence` the new row always wins.
     """
     if not warehouse.exists(table):
         return Load.into(table, layout, rows)
-    key = F.struct(*layout.key)
+    incoming, stored = _stage_with_rivals(warehouse, table, layout, rows)
+    key = F.struct(*layout.key).alias("_key")
     version = F.struct(*precedence.version) if precedence else F.lit(None)
     wins = precedence.new_wins(F.col("new"), F.col("old")) if precedence else F.lit(True)
-
-    incoming, days = stage_with_days(layout.fit(rows), layout)
-    stored = warehouse.locate(table, days if layout.time in layout.key else None)
-    challengers = broadcast_if_small(incoming.select(key.alias("_key"), version.alias("new")))
     contests, outcome = observed(
-        stored.select(key.alias("_key"), version.alias("old"), PART)
-        .join(challengers, "_key")
+        stored.select(key, version.alias("old"), PART)
+        .join(broadcast_if_small(incoming.select(key, version.alias("new"))), "_key")
         .select("_key", PART, wins.alias("won")),
-        parts=F.collect_set(F.when(F.col("won"), F.col(PART))),
+        parts=f"collect_set(if(won, {PART}, NULL))",
     )
     contests = materialize(contests)
-    parts = outcome["parts"]
 
     def without(candidates: DataFrame, losers: DataFrame) -> DataFrame:
-        keyed = candidates.withColumn("_key", key)
-        return keyed.join(broadcast_if_small(losers), "_key", "left_anti")
+        return candidates.select("*", key).join(broadcast_if_small(losers), "_key", "left_anti")
 
-    kept = without(warehouse.read_parts(table, parts), contests.where("won"))
+    kept = without(warehouse.read_parts(table, outcome["parts"]), contests.where("won"))
     added = without(incoming, contests.where("NOT won"))
     merged = kept.unionByName(added, allowMissingColumns=True)
-    return Rewrite.of_parts(table, warehouse.layout(table).evolved_for(layout), merged, parts)
+    evolved = warehouse.layout(table).evolved_for(layout)
+    return Rewrite.of_parts(table, evolved, merged, outcome["parts"])
+
+
+def _stage_with_rivals(
+    warehouse: Warehouse, table: str, layout: Layout, rows: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The new rows, stored, and as few of the table's rows as can be known to hold their keys.
+
+    If the time is part of the key, only the days of the new rows are read. In any case Parquet
+    skips the files whose numeric key columns lie outside the range of the new ones.
+    """
+    numbers = [name for name in layout.key if layout.field(name).type == "bigint"]
+    rows, seen = observed(
+        layout.fit(rows),
+        _days=f"collect_set({layout.epoch_day})",
+        **{name: f"array(min({name}), max({name}))" for name in numbers},
+    )
+    incoming = materialize(rows)
+    stored = warehouse.locate(table, set(seen["_days"]) if layout.time in layout.key else None)
+    for name in numbers:
+        stored = stored.where(F.col(name).between(*seen[name]) | F.col(name).isNull())
+    return incoming, stored

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Set
+from collections.abc import Mapping, Sequence, Set
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from telemill.errors import CommandError, LoadError, UnknownTableError
 from telemill.functions.naming import NAME_LIMIT
+from telemill.functions.sql import literal, quoted
 from telemill.layouts import OTHER, TARGET_TABLE, Layout
+from telemill.sources.landing import empty_frame
 
 # Named numbers committed together with rows. A writer stores the number of its last batch under
 # its own name, and so knows after a restart what it must not load again.
@@ -127,6 +129,17 @@ class Target(ABC):
     def drop(self, table: str) -> None:
         """Remove a table."""
 
+    def layouts(self) -> dict[str, Layout]:
+        """The layouts of all tables."""
+        return {table: self.layout(table) for table in self.table_names()}
+
+    def read_together(self, tables: Sequence[str], shared: Layout) -> DataFrame:
+        """The `shared` columns of several tables, and each row's table as `TARGET_TABLE`."""
+        columns = [quoted(name) for name in shared.names]
+        each = [self.read(table).selectExpr(*columns, literal(table)) for table in tables]
+        none = empty_frame(self.spark, f"{shared.ddl}, {TARGET_TABLE} string")
+        return reduce(lambda rows, more: rows.union(more), each, none)
+
     def vacuum(self) -> None:
         """Free the space of deleted and replaced rows, if the target doesn't do so by itself."""
 

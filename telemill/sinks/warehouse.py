@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -10,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemill.errors import LoadError
-from telemill.functions.sql import literal
+from telemill.functions.sql import looked_up, quoted
 from telemill.layouts import TARGET_TABLE, Layout
 from telemill.runtime.counters import observed
 from telemill.runtime.files import SharedPath
 from telemill.runtime.sizing import input_bytes
-from telemill.sinks.folder_target import FolderTarget, Rewrite, Written
+from telemill.sinks.folder_target import PART, FolderTarget, Rewrite, Written
 from telemill.sinks.target import Days, Load
 
 SMALL_LOAD_BYTES = 2 * 1024 * 1024
@@ -25,7 +26,7 @@ _BUCKETS = 1024
 
 
 class Warehouse(FolderTarget):
-    """Parquet tables under `<folder>/data/<write>/_table=<name>/_day=<epoch day>`.
+    """Parquet tables under `<folder>/data/_write=<id>/_table=<name>/_day=<epoch day>`.
 
     One Spark write serves all tables of a load, however many the rows are routed to. A load that
     reads at most `small_load_bytes` per table would leave only slivers per day, so it stays in one
@@ -36,6 +37,14 @@ class Warehouse(FolderTarget):
         super().__init__(spark, folder)
         self._small_load_bytes = small_load_bytes
 
+    def read_together(self, tables: Sequence[str], shared: Layout) -> DataFrame:
+        """One scan instead of a union."""
+        parts = [part for table in tables for part in self.parts(table)]
+        if not parts:
+            return super().read_together([], shared)
+        table = looked_up({_folder_name(table): table for table in tables}, "_table")
+        return self._scan_with_folders(shared, parts, f"{table} AS {TARGET_TABLE}")
+
     def read_days(self, table: str, days: Days | None, like: DataFrame) -> DataFrame:
         """At least the rows of those days; a missing table reads as `like` without rows."""
         if not self.exists(table):
@@ -56,7 +65,7 @@ class Warehouse(FolderTarget):
         return len(scattered)
 
     def _write(self, load: Load) -> dict[str, Written]:
-        folders = {table: _folder_name(number, table) for number, table in enumerate(load.layouts)}
+        folders = {table: _folder_name(table) for table in load.layouts}
         size = input_bytes(load.rows)
         dated_tables = sum(layout.time is not None for layout in load.layouts.values())
         by_day = size > self._small_load_bytes * dated_tables
@@ -67,7 +76,7 @@ class Warehouse(FolderTarget):
         if not by_day:
             rows = rows.withColumn("_day", F.lit("any"))
 
-        write = f"data/{uuid.uuid4().hex}"
+        write = f"data/_write={uuid.uuid4().hex}"
         rows.write.partitionBy("_table", "_day").parquet(str(self._root / write))
         if strays := figures["rows_in"] - sum(figures[name] for name in folders.values()):
             raise LoadError(f"{strays} rows are bound for none of {list(folders)}")
@@ -80,17 +89,24 @@ class Warehouse(FolderTarget):
         return {table: written(name) for table, name in folders.items()}
 
     def _scan(self, layout: Layout, parts: Sequence[str]) -> DataFrame:
-        root = str(self._root)
-        return self.spark.read.schema(layout.ddl).parquet(*(f"{root}/{part}" for part in parts))
+        return self.spark.read.schema(layout.ddl).parquet(*(f"{self._root}/{p}" for p in parts))
+
+    def _scan_located(self, layout: Layout, parts: Sequence[str]) -> DataFrame:
+        part = "concat('data/_write=', _write, '/_table=', _table, '/_day=', _day)"
+        return self._scan_with_folders(layout, parts, f"{part} AS {PART}")
 
-    def _part_of_row(self, parts: Sequence[str]) -> str:
-        return "substring_index(substring_index(_metadata.file_path, '/', -5), '/', 4)"
+    def _scan_with_folders(self, layout: Layout, parts: Sequence[str], extra: str) -> DataFrame:
+        """The layout's columns and an `extra` one, in SQL over the folders that hold the row."""
+        reader = self.spark.read.schema(f"{layout.ddl}, _write string, _table string, _day string")
+        reader = reader.option("basePath", f"{self._root}/data")
+        rows = reader.parquet(*(f"{self._root}/{part}" for part in parts))
+        return rows.selectExpr(*map(quoted, layout.names), extra)
 
     def _files(self, part: str) -> list[SharedPath]:
         return [self._root / part]
 
     def _parts_on_disk(self) -> Iterator[str]:
-        for write in self._below("data", ""):
+        for write in self._below("data", "_write="):
             yield from self._below(write, "_temporary")
             for table in self._below(write, "_table="):
                 yield from self._below(table, "_day=")
@@ -103,10 +119,8 @@ class Warehouse(FolderTarget):
 def _placed(load: Load, folders: Mapping[str, str], size: int) -> DataFrame:
     """The rows as they are stored, with the `_table` and `_day` that they belong to."""
     layout = load.joint_layout
-    folder_of = ", ".join(literal(text) for entry in folders.items() for text in entry)
-    rows = layout.fit(
-        load.rows, f"map({folder_of})[{TARGET_TABLE}] AS _table", f"{layout.epoch_day} AS _day"
-    )
+    folder = looked_up(folders, TARGET_TABLE)
+    rows = layout.fit(load.rows, f"{folder} AS _table", f"{layout.epoch_day} AS _day")
     if size <= _ONE_TASK_BYTES:
         return rows
     if layout.time is None:
@@ -119,5 +133,6 @@ def _day_of(part: str) -> int:
     return int(part.rpartition("=")[2])
 
 
-def _folder_name(number: int, table: str) -> str:
-    return f"{re.sub('[^A-Za-z0-9]', '_', table)[:64]}-{number}"
+def _folder_name(table: str) -> str:
+    digest = hashlib.sha256(table.encode()).hexdigest()
+    return f"{re.sub('[^A-Za-z0-9]', '_', table)[:64]}-{digest[:12]}"

@@ -14,11 +14,10 @@ from telemill.jobs.loads import load_baselines, load_events, load_metrics
 from telemill.layouts import BASELINE, EVENT, METRIC
 from telemill.operators import SERIES
 from telemill.operators.control import EVENT_DATA, METRIC_DATA, landed_progress, upsert_control
-from telemill.operators.relational import union_all
+from telemill.operators.relational import join_lookup, union_all
 from telemill.plans.routes import Routes
 from telemill.runtime.parallel import run_concurrently
 from telemill.runtime.scratch import Split, materialize
-from telemill.runtime.sizing import broadcast_if_small
 from telemill.sinks import Load, Marks, Warehouse
 from telemill.sources.landing import Landing
 from telemill.streaming.runner import StreamOptions, start_stream, step_marks
@@ -91,14 +90,13 @@ class _Router:
         reporting = self._routes.series(docs[METRIC])
         old_series = self._warehouse.read_days(KNOWN_SERIES, None, like=reporting)
         new_series = materialize(reporting.join(old_series, SERIES, "left_anti"))
-        all_series = broadcast_if_small(old_series.unionByName(new_series))
+        all_series = old_series.unionByName(new_series).withColumn("known", F.lit(True))
 
-        chosen = self._routes.baselines(docs[BASELINE], self._baseline_defs)
-        arrived = chosen.select(docs[BASELINE].columns)
-        kept = self._warehouse.read_days(EARLY_BASELINES, None, like=arrived)
-        ready = arrived.join(all_series, SERIES).unionByName(
-            kept.join(broadcast_if_small(new_series), SERIES)
-        )
+        columns = docs[BASELINE].columns
+        chosen = self._routes.baselines(docs[BASELINE], self._baseline_defs).select(columns)
+        arrived = join_lookup(chosen, all_series, SERIES, "doc_id", "left")
+        kept = self._warehouse.read_days(EARLY_BASELINES, None, like=chosen)
+        ready = union_all([arrived.where("known"), join_lookup(kept, new_series, SERIES, "doc_id")])
         load_baselines(
             self._warehouse,
             self._routes.baselines(ready, self._baseline_defs),
@@ -106,6 +104,6 @@ class _Router:
             marks=marks,
             also=[
                 Load.of(KNOWN_SERIES, new_series),
-                Load.of(EARLY_BASELINES, arrived.join(all_series, SERIES, "left_anti")),
+                Load.of(EARLY_BASELINES, arrived.where("known IS NULL").select(columns)),
             ],
         )

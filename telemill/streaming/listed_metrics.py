@@ -11,6 +11,7 @@ from telemill.jobs.loads import load_metrics
 from telemill.layouts import TARGET_TABLE, Layout
 from telemill.operators import APPLICATION
 from telemill.operators.metric_names import NAME
+from telemill.operators.relational import join_lookup
 from telemill.operators.wildcards import match_patterns
 from telemill.plans.metric_lists import build_metric_lists
 from telemill.plans.routes import Routes
@@ -69,5 +70,5 @@ def _load_listed(docs: DataFrame, target: Target, marks: Marks) -> None:
         matched.select(*NAME, F.col("metric_table").alias(TARGET_TABLE)).distinct(),
         tables=F.collect_set(TARGET_TABLE),
     )
-    routed = docs.join(broadcast_if_small(materialize(listed)), NAME)
+    routed = join_lookup(docs, materialize(listed), NAME, spread_by="doc_id")
     load_metrics(target, routed, sorted(routed_to["tables"]), marks=marks)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from telemill.errors import LoadError
-from telemill.operators.relational import summarize_for_join
+from telemill.operators import relational
 from telemill.operators.responses import first_answers
 from telemill.operators.series import metric_points
 from telemill.plans.routes import Routes
@@ -16,6 +16,7 @@ from telemill.runtime.scratch import materialize, scratch_folder, scratch_scope,
 from telemill.runtime.sizing import broadcast_if_small, collect_bounded
 from telemill.sources.landing import Landing
 from telemill.sources.payloads import unpack_documents, with_documents
+from tests.builders import values_of
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -96,18 +97,18 @@ def test_a_payload_is_parsed_once(spark, sample_dir, plan_of):
     assert plan_of(docs.where("metric_id > 0")).count("from_json(") == 1
 
 
-def test_a_hot_key_joined_to_a_summary_is_split(spark, plan_of):
-    skewed = spark.range(0, 90_000, 1, 8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
-    options = {
-        **NO_AUTOMATIC_BROADCAST,
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with configured(spark, options):
-        joined = skewed.join(summarize_for_join(skewed, ["key"], F.count("*").alias("n")), "key")
-        assert len(joined.collect()) == 90_000
-        assert "skew=true" in plan_of(joined)
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_hot_key_is_salted_when_the_lookup_is_too_large_to_broadcast(spark, monkeypatch, how):
+    monkeypatch.setattr(relational, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(relational, "ROWS_PER_SALT", 100)
+    skewed = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    lookup = spark.range(25_000).selectExpr("id AS key", "-id AS found")
+    no_help = {**NO_AUTOMATIC_BROADCAST, "spark.sql.adaptive.enabled": "false"}
+    with configured(spark, no_help):
+        joined = relational.join_lookup(skewed, lookup, ["key"], "id", how)
+        assert values_of(joined) == values_of(skewed.join(lookup, "key", how))
+        per_task = values_of(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(per_task) < 0.2 * sum(per_task)
 
 
 def test_metadata_is_never_cut_short(spark):
