@@ -1,5 +1,6 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
+import re
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -89,7 +90,9 @@ def test_versions_are_reduced_before_the_shuffle_and_columns_pruned(spark, sampl
 def test_first_answers_are_found_without_shuffling_payloads(spark, sample_dir, plan_of):
     with configured(spark, NO_AUTOMATIC_BROADCAST):
         plan = plan_of(first_answers(Landing(spark, sample_dir).raw_responses, "event"))
-    assert "EqualTo(kind,event)" in plan and "hashpartitioning" not in plan
+    shuffled = re.findall(r"Exchange\nInput .*", plan)
+    assert shuffled and not any("payload" in columns for columns in shuffled)
+    assert "EqualTo(kind,event)" in plan
 
 
 def test_a_payload_is_parsed_once(spark, sample_dir, plan_of):

@@ -11,7 +11,7 @@ from telemill.errors import LoadError, SettingsError, UnknownTableError
 from telemill.functions.times import DAY_MS, utc_datetime
 from telemill.jobs.backfill import backfill_events, backfill_metrics
 from telemill.jobs.inspection import column_catalogue
-from telemill.layouts import EVENT_LAYOUT, TARGET_TABLE, Field, Layout
+from telemill.layouts import EVENT_LAYOUT, METRIC_LAYOUT, TARGET_TABLE, Field, Layout
 from telemill.operators.catalogue import plan_changes
 from telemill.queries.targets import OLD_EVENT_LAYOUT
 from telemill.sinks import (
@@ -23,6 +23,7 @@ from telemill.sinks import (
     csv_directory,
     open_target,
 )
+from telemill.sinks.database import StagingTable
 from telemill.sinks.dialects import DIALECTS, dialect_of
 from telemill.sinks.jdbc import Connection
 from telemill.sinks.merge import highest, merging
@@ -226,6 +227,19 @@ class TestDatabase:
     def test_the_vendor_comes_from_the_connection_string(self, url, vendor):
         assert dialect_of(url) is DIALECTS[vendor]
 
+    @pytest.mark.parametrize(
+        ("vendor", "types"),
+        [
+            ("oracle", ["VARCHAR2(50 CHAR)", "NUMBER(10)", "TIMESTAMP"]),
+            ("mysql", ["VARCHAR(50)", "TINYINT(1)", "DATETIME(6)"]),
+            ("postgresql", ["VARCHAR(50)", "BOOLEAN", "TIMESTAMP"]),
+            ("sqlserver", ["NVARCHAR(100)", "BIT", "DATETIME2"]),
+        ],
+    )
+    def test_each_vendor_has_its_types(self, vendor, types):
+        fields = map(METRIC_LAYOUT.field, ["controller", "userange", "starttimestamp"])
+        assert [DIALECTS[vendor].sql_type(field) for field in fields] == types
+
     def test_unknown_vendors_are_refused(self, spark):
         with pytest.raises(SettingsError, match="unknown database vendor 'sqlite'"):
             open_target(spark, "jdbc:sqlite:x")
@@ -237,9 +251,9 @@ class TestDatabase:
 
     def test_rows_of_a_repeated_task_are_not_doubled(self, spark, monkeypatch):
         database = Database(spark, memory_database_url())
-        insert, repeats = database._insert, iter([2, 1])
+        insert, repeats = StagingTable.insert, iter([2, 1])
         monkeypatch.setattr(
-            database, "_insert", lambda *args: [insert(*args) for _ in range(next(repeats))]
+            StagingTable, "insert", lambda *args: [insert(*args) for _ in range(next(repeats))]
         )
         database.commit(Load.into("notes", NOTES, notes(spark, (1, "a"), (1, "a"))))
         assert values_of(database.read("notes")) == [(1, "a"), (1, "a")]
