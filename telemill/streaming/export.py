@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from telemill.jobs.control import read_control, store_control
 from telemill.jobs.loads import load_baselines, load_events, load_metrics
 from telemill.layouts import BASELINE, EVENT, METRIC
-from telemill.operators import SERIES
+from telemill.operators import APPLICATION, SERIES
 from telemill.operators.control import EVENT_DATA, METRIC_DATA, landed_progress, upsert_control
 from telemill.operators.relational import join_lookup, union_all
 from telemill.plans.routes import Routes
@@ -38,7 +38,8 @@ def start_export(
     """Export every document of the streams that `feed(name)` opens, whatever its time.
 
     The three feeds form one query, so that a batch sees its metrics and baselines together.
-    `landing` supplies the application listing and the baseline definitions.
+    `landing` supplies the application listing and the baseline definitions. Applications are
+    resolved at the start, so a change of settings takes a restart.
     """
     streams = {family: feed(name) for family, name in FEEDS.items()}
     combined = union_all(
@@ -70,7 +71,8 @@ class _Router:
         progress = landed_progress(docs[METRIC], METRIC_DATA).union(
             landed_progress(docs[EVENT], EVENT_DATA)
         )
-        control = upsert_control(read_control(self._warehouse), progress, only_forward=True)
+        exported = progress.join(self._routes.applications, APPLICATION, "left_semi")
+        control = upsert_control(read_control(self._warehouse), exported, only_forward=True)
         store_control(self._warehouse, control, marks)
 
     def _metrics(self, docs: Mapping[str, DataFrame], marks: Marks) -> None:

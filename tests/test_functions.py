@@ -1,4 +1,7 @@
-"""Column functions, on the inputs where they are most easily wrong."""
+"""Column functions, on the inputs where they are most easily wrong.
+
+The client ids and addresses are made up for the tests.
+"""
 
 import pytest
 from pyspark.sql import functions as F

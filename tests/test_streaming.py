@@ -87,7 +87,8 @@ def test_baselines_wait_for_their_metric_and_progress_never_goes_back(spark, inb
     early = [baseline_doc({at(1): 1}), baseline_doc({at(1): 9}, metric_id=9)]
     inbox.run(start, baseline_docs=early)
     assert warehouse.read("default_baselines").isEmpty()
-    inbox.run(start, metric_docs=[metric_doc({at(5): 1})])
+    unconfigured = metric_doc({at(5): 9}, application="other")
+    inbox.run(start, metric_docs=[metric_doc({at(5): 1}), unconfigured])
     late = metric_doc({at(1): 2}, fetched_at=march(2))
     inbox.run(start, metric_docs=[late], baseline_docs=[baseline_doc({at(2): 2})])
 
