@@ -25,6 +25,7 @@ from telemill.jobs.metric_lists import refresh_metric_lists
 from telemill.jobs.rewind import reload_exported
 from telemill.jobs.search_text import run_searches
 from telemill.layouts import FAMILIES
+from telemill.operators import APPLICATION
 from telemill.operators.catalogue import audit_columns
 from telemill.operators.control import SOURCE, control_status
 from telemill.plans.routes import Routes
@@ -42,6 +43,7 @@ from telemill.streaming.runner import StreamOptions
 
 # Credentials come from the environment, so that they don't show in process lists.
 CREDENTIAL_VARIABLES = {"user": "TELEMILL_DB_USER", "password": "TELEMILL_DB_PASSWORD"}
+FILTERS = [*APPLICATION, "type"]
 
 Kind = TypeVar("Kind", bound=Target)
 
@@ -52,6 +54,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("telemill").setLevel(logging.INFO)
     try:
+        _refuse_ignored_filters(args)
         args.handler(Invocation(spark or build_session(), args))
     except (TelemillError, AnalysisException) as error:
         print(f"error: {error}", file=sys.stderr)
@@ -200,6 +203,19 @@ class Invocation:
         rows.show(self.args.rows, truncate=False)
 
 
+def _refuse_ignored_filters(args: argparse.Namespace) -> None:
+    """A purge meant for one application must not quietly hit them all."""
+    accepted = {
+        Invocation.show_status: FILTERS,
+        Invocation.set_last_run: FILTERS,
+        Invocation.show_tables: APPLICATION,
+        Invocation.reload: APPLICATION,
+    }
+    for name in FILTERS:
+        if getattr(args, name) is not None and name not in accepted.get(args.handler, ()):
+            raise CommandError(f"this command can't be limited by --{name}")
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="telemill", description=__doc__, epilog=f"Dates are written {COMMAND_DATE_FORMAT}."
@@ -212,9 +228,9 @@ def build_parser() -> argparse.ArgumentParser:
     option("--application", help="only this application")
     option("--type", help="only this datatype: MetricData, EventData or AnalyticsData")
     option("--now", metavar="DATE", help="export up to this date instead of the present")
-    option("--first-run-hours", type=int, default=Schedule.first_run_hours)
+    option("--first-run-hours", type=int, default=Schedule.first_run_hours, help="first backfill")
     option("--max-days", type=int, default=Schedule.max_days, help="longest window")
-    option("--poll-minutes", type=float, default=Schedule.poll_minutes)
+    option("--poll-minutes", type=float, default=Schedule.poll_minutes, help="pause between polls")
     option("--clock-skew-minutes", type=int, help="lets exports skip the files of old documents")
     option("--rows", type=int, default=1000, help="most rows to print")
 
@@ -240,7 +256,7 @@ def build_parser() -> argparse.ArgumentParser:
     _command(show, "unused", Invocation.show_unused, "files that can be deleted")
 
     _command(top, "select ...", Invocation.select, "query the tables in SQL")
-    _command(top, "update TABLE set ...", Invocation.update, "COLUMN=VALUE ... where CONDITION")
+    _command(top, "update TABLE set ...", Invocation.update, "change rows by a condition")
     _command(top, "delete from TABLE where ...", Invocation.delete, "remove rows by a condition")
     _command(top, "drop table NAME", Invocation.drop, "remove a table")
     _command(top, "purge TABLE DIRECTION than DATE", Invocation.purge, "remove older or newer rows")

@@ -134,11 +134,14 @@ class Target(ABC):
         return {table: self.layout(table) for table in self.table_names()}
 
     def read_together(self, tables: Sequence[str], shared: Layout) -> DataFrame:
-        """The `shared` columns of several tables, and each row's table as `TARGET_TABLE`."""
-        columns = [quoted(name) for name in shared.names]
-        each = [self.read(table).selectExpr(*columns, literal(table)) for table in tables]
-        none = empty_frame(self.spark, f"{shared.ddl}, {TARGET_TABLE} string")
-        return reduce(lambda rows, more: rows.union(more), each, none)
+        """The `shared` columns of several tables, null where lacking, and `TARGET_TABLE`."""
+        rows = empty_frame(self.spark, f"{shared.ddl}, {TARGET_TABLE} string")
+        for table in tables:
+            stored = self.read(table)
+            present = [quoted(name) for name in shared.names if name in stored.columns]
+            more = stored.selectExpr(*present, f"{literal(table)} AS {TARGET_TABLE}")
+            rows = rows.unionByName(more, allowMissingColumns=True)
+        return rows
 
     def vacuum(self) -> None:
         """Free the space of deleted and replaced rows, if the target doesn't do so by itself."""

@@ -117,6 +117,7 @@ def test_a_session_on_the_command_line(spark, tmp_path, capsys):
     assert "triggeredentityname" in run("show columns")
 
     run(f"{source} reload since 2025-03-10_00:00:00_UTC")
+    run(f"{source} purge default_metrics newer than {NOON}", status=2)
     run("purge default_metrics older than 2025-03-10_00:00:00_UTC")
     run("delete from default_metrics where value = 3")
     run("""update default_metrics set value=value+40, "frequency='[NULL]'" where value = 2""")

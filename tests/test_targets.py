@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from telemill.errors import LoadError, SettingsError, UnknownTableError
 from telemill.functions.times import DAY_MS, utc_datetime
 from telemill.jobs.backfill import backfill_events, backfill_metrics
-from telemill.jobs.inspection import column_catalogue
-from telemill.layouts import EVENT_LAYOUT, METRIC_LAYOUT, TARGET_TABLE, Field, Layout
+from telemill.jobs.inspection import column_catalogue, read_family
+from telemill.layouts import EVENT, EVENT_LAYOUT, METRIC_LAYOUT, TARGET_TABLE, Field, Layout
 from telemill.operators.catalogue import plan_changes
 from telemill.queries.targets import OLD_EVENT_LAYOUT
 from telemill.sinks import (
@@ -79,6 +79,7 @@ def test_tasks_that_fail_halfway_and_run_again_leave_each_row_once(spark, target
 def test_columns_are_added_and_widened_but_never_narrowed(spark, reopen):
     old = frame(spark, OLD_EVENT_LAYOUT.ddl, [{"eventtime": 1, "summary": "old", "doc_id": 7}])
     reopen().commit(Load.into("events", OLD_EVENT_LAYOUT, old))
+    assert values_of(read_family(reopen(), EVENT), "target_table", "subtype") == [("events", None)]
     docs = frame(spark, "event_docs", [event_doc(2, summary="s" * 100, sub_type="new")])
     backfill_events(reopen(), docs, "events")
     evolved = reopen().layout("events")
