@@ -28,9 +28,10 @@ from telemill.jobs.search_load import ColumnRules, load_searches
 from telemill.layouts import BASELINE, CONTROL_LAYOUT, EVENT, FAMILIES, METRIC, SEARCH, Field
 from telemill.operators import APPLICATION
 from telemill.operators.control import EVENT_DATA, METRIC_DATA, SEARCH_DATA, SOURCE, upsert_control
-from telemill.operators.flatten import baseline_rows, metric_rows, with_metric_names
+from telemill.operators.flatten import baseline_rows, with_metric_names
 from telemill.operators.relational import union_all
 from telemill.operators.search_pages import is_loadable, result_row_count
+from telemill.operators.series import TIME, point_versions
 from telemill.plans.routes import Routes
 from telemill.plans.settings import Schedule, reserved_words
 from telemill.plans.windows import export_sources, plan_windows
@@ -186,11 +187,11 @@ class Exporter:
         windows = union_all([none, *numbered]).select(*SOURCE, "round_no", "start_ms", "end_ms")
         windows = materialize(windows)
         window = [*SOURCE, "start_ms"]
-        values = metric_rows(self._documents(METRIC, windows))
+        values = point_versions(self._documents(METRIC, windows), measures=())
         slices = baseline_rows(self._documents(BASELINE, windows)).where("has_value")
         pages = self._documents(SEARCH, windows).where(is_loadable())
         contributions = [
-            values.where(_in_window("starttimeinmillis")).selectExpr(*window, "1 AS own"),
+            values.where(_in_window(TIME)).selectExpr(*window, "1 AS own"),
             slices.where(_in_window("starttimeinmillis")).selectExpr(*window, "1 AS baselines"),
             self._documents(EVENT, windows).selectExpr(*window, "1 AS own"),
             pages.select(*window, result_row_count().alias("own")),

@@ -24,6 +24,13 @@ def first_deliveries(event_docs: DataFrame) -> DataFrame:
     return keep_first(event_docs, ["event_id", "controller"], DELIVERY_ORDER)
 
 
+def events_of_type(event_docs: DataFrame, event_type: str) -> DataFrame:
+    """The events whose first delivery has that type. Only those that ever had it are shuffled."""
+    has_type = F.col("event_type") == event_type
+    candidates = event_docs.where(has_type).select(EVENT).distinct()
+    return first_deliveries(join_lookup(event_docs, candidates, EVENT, "doc_id")).where(has_type)
+
+
 def count_by_tier(events: DataFrame, entity_tiers: DataFrame) -> DataFrame:
     """Events and errors per tier and UTC day. An event counts once for each tier it names."""
     entities = F.concat(F.array("triggered_entity"), F.coalesce("affected_entities", F.array()))

@@ -120,8 +120,7 @@ def event_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_metric_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """An application's latency in the hour before and the hour after each of its releases."""
     landing = Landing(spark, data_dir)
-    is_release = F.col("event_type") == RELEASE_EVENT
-    releases = events.first_deliveries(landing.event_docs).where(is_release)
+    releases = events.events_of_type(landing.event_docs, RELEASE_EVENT)
     return events.latency_around(releases, series.latency_points(landing.metric_docs))
 
 
