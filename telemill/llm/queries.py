@@ -2,29 +2,122 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemill.llm.chunk_dedup import remove_repeated_chunks
+from telemill.llm.decontamination import find_contamination
+from telemill.llm.insult_lexicon import learn_insults
+from telemill.llm.kneser_ney import train_language_model
+from telemill.llm.license_templates import NAMES, NOTICES
+from telemill.llm.licenses import scan_licenses
+from telemill.llm.mixing import ANY, Mixture, select_mixture
+from telemill.llm.perplexity import classify_by_perplexity
+from telemill.llm.quality_rules import judge_quality
+from telemill.llm.sharding import write_shards
 from telemill.llm.simhash import near_duplicate_groups
 from telemill.llm.suffix_dedup import remove_repeats
+from telemill.llm.toxicity import score_toxicity
+from telemill.runtime.scratch import scratch_folder
+from telemill.runtime.sizing import broadcast_if_small
+
+SHARDS = 64
+
+TRAINING_MIX = Mixture(
+    domains={
+        **dict.fromkeys(["src12", "src13", "src14", "src15", "src16"], "books"),
+        **dict.fromkeys(["src17", "src18", "src19"], "science"),
+    },
+    default_domain="web",
+    weights={
+        ("web",): 55,
+        ("books",): 25,
+        ("science",): 20,
+        (ANY, "en"): 4,
+        ("web", ANY, "src0"): 3,
+    },
+    corpus_share=0.8,
+    max_epochs=2,
+    seed=17,
+)
+
+# What `benchmark_overlap` returns, stated independently in DuckDB's SQL.
+BENCHMARK_OVERLAP_SQL = r"""
+WITH split AS (
+    SELECT doc_id, item_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT doc_id, text FROM documents
+        UNION ALL BY NAME SELECT item_id, text FROM benchmark)),
+sizes AS (
+    SELECT DISTINCT least(len(words), 10) AS size FROM split WHERE doc_id IS NULL AND words <> []),
+stretches AS (
+    SELECT doc_id, item_id, size, unnest(range(len(words) - size + 1)) AS start,
+        unnest(list_transform(range(len(words) - size + 1),
+            lambda s: array_to_string(words[s + 1:s + size], ' '))) AS stretch
+    FROM split JOIN sizes ON doc_id IS NOT NULL OR size = least(len(words), 10)),
+hits AS (
+    SELECT found.doc_id, item.item_id::VARCHAR AS item,
+        unnest(range(found.start, found.start + found.size)) AS word
+    FROM stretches AS found JOIN stretches AS item USING (stretch)
+    WHERE found.doc_id IS NOT NULL AND item.doc_id IS NULL)
+SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT word) AS n_hit,
+    count(DISTINCT item) AS n_items,
+    sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+    count(word) > 0 AS contaminated
+FROM split LEFT JOIN hits USING (doc_id)
+WHERE doc_id IS NOT NULL
+GROUP BY doc_id
+"""
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every use of a document in the training mix, with its epoch and the tokens it gives."""
+    return select_mixture(read_table(spark, data_dir, "documents"), TRAINING_MIX)
+
+
+def perplexity_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a trigram model of all documents labelled as good."""
+    docs = read_table(spark, data_dir, "documents")
+    good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+    trusted = docs.join(broadcast_if_small(good), "doc_id", "left_semi")
+    return classify_by_perplexity(docs, train_language_model(trusted))
+
+
+def sharded_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with their shard, read back from the shard files."""
+    folder = f"{scratch_folder(spark, 'shards')}/data"
+    return write_shards(read_table(spark, data_dir, "documents"), folder, SHARDS)
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in repeated 400-byte strings, and a digest of the rest."""
     return remove_repeats(read_table(spark, data_dir, "documents"), min_bytes=400).select(
         "doc_id",
         "n_bytes",
         "n_removed",
-        F.size("spans").cast("long").alias("n_spans"),
+        _length("spans").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
 
 
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in ten-word windows of benchmark items, and of which."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark, window_words=10).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        _length("item_ids").alias("n_items"),
+        F.sha2(_listed(F.col("item_ids").cast("array<string>")), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint of 4-word shingles, and its group at up to 4 differing bits."""
     docs = read_table(spark, data_dir, "documents")
@@ -32,8 +125,62 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's basic counts, and whether the quality rules' posterior keeps it."""
+    return judge_quality(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "p_good",
+        _listed(F.col("objections")).alias("objections"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. A fifth of the labels is held out, so that it can be measured."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    insults = learn_insults(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, insults).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        _length("clauses").alias("n_clauses"),
+    )
+
+
 def chunk_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the passages that an earlier place already holds."""
     return remove_repeated_chunks(read_table(spark, data_dir, "documents")).select(
-        "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "text"
+        "doc_id", "n_bytes", "n_removed", _length("spans").alias("n_spans"), "text"
     )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document names one of four common licences, and all the licences it matches."""
+    scanned = scan_licenses(read_table(spark, data_dir, "documents"), NAMES + NOTICES)
+    named = F.filter("matches", lambda match: match["template"] < len(NAMES))
+    return scanned.withColumn("named", named).select(
+        "doc_id",
+        "n_words",
+        _length("named").alias("n_base"),
+        F.array_min("named.start").alias("first_word"),
+        F.array_max("named.start").alias("last_word"),
+        _listed(F.col("named.label")).alias("base_labels"),
+        _listed(F.col("labels")).alias("labels"),
+        "score",
+    )
+
+
+def _length(items: str) -> Column:
+    return F.size(items).cast("long")
+
+
+def _listed(names: Column) -> Column:
+    return F.array_join(F.sort_array(F.array_distinct(names)), ",")

@@ -31,6 +31,7 @@ SPLIT_WAYS = 8
 
 # The two halves of a piece's 128-bit hash.
 _DIGEST = ["digest_high", "digest_low"]
+_DIGEST_SCHEMA = "digest_high long, digest_low long"
 _HASH_BASE = 0x9E3779B1
 
 
@@ -64,8 +65,8 @@ def _places_of_shared_anchors(texts: DataFrame, length: int) -> DataFrame:
     def cut_into_pieces(batches: Batches) -> Batches:
         return gathered(part for doc in documents(batches) for part in _pieces(*doc, length))
 
-    schema = "doc_id long, place int, size int, anchor int, key long"
-    places = store(texts.mapInArrow(cut_into_pieces, f"{schema}, digest_high long, digest_low long"))
+    schema = f"doc_id long, place int, size int, anchor int, key long, {_DIGEST_SCHEMA}"
+    places = store(texts.mapInArrow(cut_into_pieces, schema))
     shared = store(places.groupBy("key").count().where("count > 1").select("key"))
     return places.join(broadcast_if_small(shared), "key", "left_semi")
 
@@ -115,7 +116,7 @@ def _distinct_pieces(places: DataFrame, texts: DataFrame) -> DataFrame:
             ).alias("pieces")
         )
     )
-    schema = "digest_high long, digest_low long, key long, anchor int, copies long, content binary"
+    schema = f"{_DIGEST_SCHEMA}, key long, anchor int, copies long, content binary"
     return store(texts.join(wanted, "doc_id").mapInArrow(_fetch_pieces, schema))
 
 
@@ -186,7 +187,7 @@ def _sort_and_compare(pieces: DataFrame, length: int) -> DataFrame:
     return (
         pieces.repartition("key")
         .sortWithinPartitions("key")
-        .mapInArrow(search_suffix_arrays, "digest_high long, digest_low long, start long, end long")
+        .mapInArrow(search_suffix_arrays, f"{_DIGEST_SCHEMA}, start long, end long")
     )
 
 

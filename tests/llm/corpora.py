@@ -1,6 +1,7 @@
 """Small corpora. All of their text is made up for the tests."""
 
 import random
+import re
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 
@@ -20,6 +21,17 @@ def prose(seed, words):
     return " ".join(text)
 
 
+def plain(text):
+    """The words of letters and digits, with A-Z in lower case."""
+    lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
+
+
+def spaced(text):
+    """The words between ASCII white space."""
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
 def corpus(spark, texts, lang="en", source="web"):
     """Documents numbered from zero."""
     return spark.createDataFrame([(*doc, lang, source) for doc in enumerate(texts)], DOCUMENTS)

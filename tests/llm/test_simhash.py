@@ -30,7 +30,8 @@ def smallest_reachable(prints):
         while waiting:
             if (at := waiting.pop()) not in first:
                 first[at] = start
-                waiting += [to for to, bits in enumerate(prints) if (bits ^ prints[at]).bit_count() < 5]
+                distances = ((bits ^ prints[at]).bit_count() for bits in prints)
+                waiting += [other for other, distance in enumerate(distances) if distance <= 4]
     return [first[at] for at in range(len(prints))]
 
 

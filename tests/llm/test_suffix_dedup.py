@@ -47,7 +47,8 @@ def test_suffixes_come_out_sorted(symbols):
 def test_a_repeat_must_reach_the_length_within_one_document(spark):
     passage = "".join(random.Random(1).choices("abcdefgh ", k=400))
     short = passage[::-1][:399]
-    texts = [f"<{passage}>", f"[{passage}]", f"<{short}>", f"[{short}]", passage[:200], passage[200:]]
+    texts = [f"<{passage}>", f"[{passage}]", f"<{short}>", f"[{short}]"]
+    texts += [passage[:200], passage[200:]]
     found = assert_exact(spark, [*texts, "a" * 400, "b" * 401, "", None], 400)
     assert [found[at].n_removed for at in range(10)] == [400, 400, 0, 0, 0, 0, 0, 401, 0, 0]
     assert found[0].text == "<>"
