@@ -28,6 +28,6 @@ def literal(value: str | int | datetime) -> str:
     return f"CAST(X'{value.encode().hex()}' AS string)"
 
 
-def looked_up(table: Mapping[str, str], key: str) -> str:
+def looked_up(table: Mapping[str, str] | Mapping[int, int], key: str) -> str:
     """The value that a constant table has for the expression `key`, or null."""
     return f"map({', '.join(literal(text) for entry in table.items() for text in entry)})[{key}]"

@@ -18,6 +18,9 @@ SEARCH = "search"
 FAMILIES = (METRIC, BASELINE, EVENT, SEARCH)
 OTHER = "other"
 
+IDS_PER_BAND = 2**20
+BANDS = 1024
+
 
 def family_suffix(family: str) -> str:
     """Appended to a table's name if the settings give that name to an earlier family too."""
@@ -56,18 +59,29 @@ class Layout:
     """The columns of a table.
 
     `time` names the column that dates a row, and `key` the columns that identify one, if any do.
+    A table that is looked up by id has a `band` instead: SQL for a number that stands for the day.
     """
 
     fields: tuple[Field, ...]
     family: str = OTHER
     time: str | None = None
     key: tuple[str, ...] = ()
+    band: str | None = None
 
     @classmethod
     def like(cls, rows: DataFrame, time: str | None = None, key: Iterable[str] = ()) -> Layout:
         """A layout that stores `rows` as they are."""
         return cls(tuple(Field(*column) for column in rows.dtypes), time=time, key=tuple(key))
 
+    @classmethod
+    def banded(cls, rows: DataFrame, id_column: str) -> Layout:
+        """A layout that stores `rows` by controller and range of ids.
+
+        Controllers count their ids up, so the rows of one batch fall into few bands.
+        """
+        band = f"pmod(xxhash64(controller, {quoted(id_column)} DIV {IDS_PER_BAND}), {BANDS})"
+        return replace(cls.like(rows), band=band)
+
     @classmethod
     def from_dict(cls, stored: dict[str, Any]) -> Layout:
         fields = tuple(Field(**field) for field in stored["fields"])
@@ -129,7 +143,8 @@ class Layout:
     @property
     def epoch_day(self) -> str:
         """SQL for the UTC day of a row, counted from 1970. Rows without a time are on day 0."""
-        return f"coalesce(({self.time_ms} - pmod({self.time_ms}, {DAY_MS})) div {DAY_MS}, 0)"
+        day = f"coalesce(({self.time_ms} - pmod({self.time_ms}, {DAY_MS})) div {DAY_MS}, 0)"
+        return self.band or day
 
 
 def _text(name: str, size: int, required: bool = True) -> Field:

@@ -12,6 +12,7 @@ class SharedPath:
     """A file or folder, handled through the session's Hadoop client."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._jvm, self._methods = spark._jvm, {}
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._location = str(location).rstrip("/")
         self._path = self._new_path(self._location)
@@ -26,6 +27,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._fs.getFileStatus(self._path).isDirectory()
+
     def size(self) -> int:
         """Length of the file in bytes."""
         return self._fs.getFileStatus(self._path).getLen()
@@ -34,7 +38,17 @@ class SharedPath:
         """Sorted names of the folder's entries; a missing folder has none."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+        paths = self._java("org.apache.hadoop.fs.FileUtil.stat2Paths")(self._entries())
+        # Fetching them as one text, `{a,b}`, spares several calls into the JVM for each entry.
+        listed = self._java("org.apache.commons.lang3.ArrayUtils.toString")(paths)[1:-1]
+        if not listed:
+            return []
+        folder = paths[0].getParent().toString().rstrip("/")
+        return sorted(f",{listed}".split(f",{folder}/")[1:])
+
+    def file_sizes(self) -> list[int]:
+        """The length of each of the folder's files, in bytes."""
+        return [entry.getLen() for entry in self._entries()]
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
@@ -71,6 +85,15 @@ class SharedPath:
         """Like `remove`, but when Spark shuts down."""
         self._fs.deleteOnExit(self._path)
 
+    def _entries(self):
+        return self._fs.listStatus(self._path)
+
+    def _java(self, static_method: str):
+        if static_method not in self._methods:
+            owner, _, name = static_method.rpartition(".")
+            self._methods[static_method] = getattr(getattr(self._jvm, owner), name)
+        return self._methods[static_method]
+
     def _extended(self, suffix: str) -> SharedPath:
         other = copy.copy(self)
         other._location = self._location + suffix

@@ -22,6 +22,7 @@ from telemill.runtime.sizing import collect_bounded
 from telemill.sinks.manifest import Manifest, ManifestFolder, StoredTable
 from telemill.sinks.target import Days, Load, Marks, Selection, Target, require_same_family
 from telemill.sources.landing import empty_frame
+from telemill.table_names import TableNames
 
 # The column in which `locate` says where a row is stored.
 PART = "_part"
@@ -52,16 +53,24 @@ class Written:
 class FolderTarget(Target):
     """Tables kept as files under one folder.
 
-    Files are never changed. A delete or update rewrites just the parts that hold a selected row,
-    and a frame from `read` goes on showing the table as it was until `vacuum` is called.
+    Files are never changed. A delete or update rewrites just the parts that hold a selected row.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark)
+    # The parts that this process committed, by folder. No other part is ever removed.
+    _committed: dict[str, set[str]] = {}
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        names: TableNames = TableNames(),
+        name_limit: int | None = None,
+    ):
+        super().__init__(spark, names, name_limit)
         self.folder = str(folder)
         self._root = SharedPath(spark, self.folder)
-        self._manifests = ManifestFolder(self._root / ".manifests")
-        self._own_parts: set[str] = set()
+        self._manifests = ManifestFolder(self._root / ".manifests", self._settle)
+        self._own_parts = self._committed.setdefault(str(self._root), set())
 
     @abstractmethod
     def _write(self, load: Load) -> dict[str, Written]:
@@ -87,6 +96,9 @@ class FolderTarget(Target):
         """A layout as this kind of target keeps it."""
         return layout
 
+    def _settle(self, manifest: Manifest) -> None:
+        """Bring the files in line with a new manifest, for readers that don't consult it."""
+
     def table_names(self) -> list[str]:
         return sorted(self._manifests.current().tables)
 
@@ -123,15 +135,13 @@ class FolderTarget(Target):
             self._check_types(rewrite)
         results = run_concurrently(self.spark, [partial(self._write, load) for load in rewrites])
         counts: Counter[str] = Counter()
-        new_parts = []
         with self._manifests.next_version() as manifest:
             for rewrite, result in zip(rewrites, results):
                 for table, written in result.items():
                     _enter(manifest, table, rewrite, written)
                     counts[table] += written.rows
-                    new_parts += written.parts
             manifest.marks.update(marks or {})
-        self._own_parts.update(new_parts)
+        self._own_parts.update(manifest.added)
         return dict(counts)
 
     def delete(self, table: str, selection: Selection) -> int:
@@ -162,12 +172,13 @@ class FolderTarget(Target):
         self._remove(self._own_parts.intersection(parts))
 
     def vacuum(self) -> None:
-        """Remove the files that this object wrote and that no table uses any more.
+        """Remove the files that this process wrote and that no table uses any more.
 
         Files from other runs are never removed here; `unused_files` lists them.
         """
         own = set(self._own_parts)
         self._remove(own - self._used_parts())
+        self._manifests.expire()
 
     def unused_files(self) -> list[str]:
         """Paths that no table needs, safe to delete while no job is running."""
@@ -182,7 +193,7 @@ class FolderTarget(Target):
             raise UnknownTableError(f"there is no table {table!r}") from None
 
     def _used_parts(self) -> set[str]:
-        return {part for table in self._manifests.current().tables.values() for part in table.parts}
+        return self._manifests.current().parts()
 
     def _remove(self, own_parts: Collection[str]) -> None:
         for part in own_parts:

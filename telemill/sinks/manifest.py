@@ -7,10 +7,9 @@ counts once a numbered JSON file names it. Readers see the highest number and no
 from __future__ import annotations
 
 import json
-import math
 import re
 import threading
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -39,30 +38,33 @@ class StoredTable:
 
         return [part for part, span in self.parts.items() if meets(*span)]
 
-    def overlapping_parts(self) -> list[str]:
-        """The parts that share a day with another."""
-        groups: list[list[str]] = []
-        reach = -math.inf
-        for part, (first, last) in sorted(self.parts.items(), key=lambda entry: entry[1][0]):
-            if first > reach:
-                groups.append([])
-            groups[-1].append(part)
-            reach = max(reach, last)
-        return [part for group in groups if len(group) > 1 for part in group]
+    def parts_by_day(self) -> dict[int, list[str]]:
+        """The parts that begin on each day."""
+        by_day: dict[int, list[str]] = {}
+        for part, (first, _) in self.parts.items():
+            by_day.setdefault(first, []).append(part)
+        return by_day
 
 
 @dataclass
 class Manifest:
+    """The state of all tables, and the parts that this version `added` and `retired`."""
+
     version: int = 0
     tables: dict[str, StoredTable] = field(default_factory=dict)
     marks: dict[str, int] = field(default_factory=dict)
+    added: Sequence[str] = ()
+    retired: Sequence[str] = ()
+
+    def parts(self) -> set[str]:
+        return {part for table in self.tables.values() for part in table.parts}
 
     def to_json(self) -> str:
         tables = {
             name: {"layout": table.layout.to_dict(), "parts": table.parts}
             for name, table in self.tables.items()
         }
-        return json.dumps({"version": self.version, "tables": tables, "marks": self.marks})
+        return json.dumps({**vars(self), "tables": tables})
 
     @classmethod
     def from_json(cls, text: str) -> Manifest:
@@ -71,26 +73,29 @@ class Manifest:
             name: StoredTable(Layout.from_dict(table["layout"]), table["parts"])
             for name, table in stored["tables"].items()
         }
-        return cls(stored["version"], tables, stored["marks"])
+        return cls(**{**stored, "tables": tables})
 
 
 class ManifestFolder:
-    """All versions of a manifest. Threads take turns; a second writing process is refused."""
+    """All versions of a manifest. Threads take turns; a second writing process is refused.
+
+    `settle` is called with each version before anyone here acts on it, whoever published it.
+    """
 
-    def __init__(self, folder: SharedPath):
+    # The versions that this process published, by location. No other file is ever removed.
+    _published: set[str] = set()
+
+    def __init__(self, folder: SharedPath, settle: Callable[[Manifest], None]):
         self._folder = folder
+        self._settle = settle
         self._lock = threading.RLock()
         self._known = Manifest()
 
     def current(self) -> Manifest:
         with self._lock:
-            version = self._known.version
-            if not self._file(version).exists():
-                version = max(self._versions(), default=0)
-            while self._file(version + 1).exists():
-                version += 1
-            if version != self._known.version:
-                self._known = Manifest.from_json(self._file(version).read_text())
+            version = max(self._versions(), default=0)
+            if version > self._known.version:
+                self._adopt(Manifest.from_json(self._file(version).read_text()))
             return self._known
 
     @contextmanager
@@ -100,14 +105,31 @@ class ManifestFolder:
             current = self.current()
             draft = Manifest(current.version + 1, dict(current.tables), dict(current.marks))
             yield draft
+            before, after = current.parts(), draft.parts()
+            draft.added, draft.retired = sorted(after - before), sorted(before - after)
+            file = self._file(draft.version)
             try:
-                self._file(draft.version).publish_text(draft.to_json())
+                file.publish_text(draft.to_json())
             except FileExistsError as error:
                 raise LoadError(f"another process is writing to {self._folder}") from error
-            self._known = draft
+            self._published.add(str(file))
+            self._adopt(draft)
 
     def outdated_files(self) -> list[SharedPath]:
-        return [self._file(version) for version in self._versions()[:-1]]
+        """All but the latest two versions, either of which a reader may be about to open."""
+        return [self._file(version) for version in self._versions()[:-2]]
+
+    def expire(self) -> None:
+        """Remove the outdated versions that this process published."""
+        with self._lock:
+            for file in self.outdated_files():
+                if str(file) in self._published:
+                    self._published.discard(str(file))
+                    file.remove()
+
+    def _adopt(self, manifest: Manifest) -> None:
+        self._settle(manifest)
+        self._known = manifest
 
     def _versions(self) -> list[int]:
         names = filter(_FILE_NAME.fullmatch, self._folder.names())

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from telemill.layouts import Layout
 from telemill.runtime.counters import observed
 from telemill.runtime.scratch import materialize
-from telemill.runtime.sizing import broadcast_if_small
+from telemill.runtime.sizing import broadcast_if_small, collect_bounded
 from telemill.sinks.folder_target import PART, Rewrite
-from telemill.sinks.target import Load
+from telemill.sinks.target import Days, Load
 from telemill.sinks.warehouse import Warehouse
 
 
@@ -34,6 +34,11 @@ def lowest(*version: str) -> Precedence:
     return Precedence(version, lt)
 
 
+def days_of(rows: DataFrame, layout: Layout) -> set[int]:
+    """The days, or bands, that rows fall on."""
+    return {day for (day,) in collect_bounded(rows.selectExpr(layout.epoch_day).distinct(), "days")}
+
+
 def stage_with_days(rows: DataFrame, layout: Layout) -> tuple[DataFrame, set[int]]:
     """Materialize `rows` and note, in the same pass, the days they fall on."""
     rows, seen = observed(rows, days=f"collect_set({layout.epoch_day})")
@@ -46,15 +51,17 @@ def merging(
     layout: Layout,
     rows: DataFrame,
     precedence: Precedence | None = None,
+    days: Days | None = None,
 ) -> Load:
     """The load that merges `rows`, one per `layout.key`, into a table. Null keys match.
 
     New keys are appended. Only parts in which a stored row loses are rewritten; without
-    `precedence` the new row always wins.
+    `precedence` the new row always wins. `days` are those on which the keys may be stored, for a
+    table whose key doesn't tell.
     """
     if not warehouse.exists(table):
         return Load.into(table, layout, rows)
-    incoming, stored = _stage_with_rivals(warehouse, table, layout, rows)
+    incoming, stored = _stage_with_rivals(warehouse, table, layout, rows, days)
     key = F.struct(*layout.key).alias("_key")
     version = F.struct(*precedence.version) if precedence else F.lit(None)
     wins = precedence.new_wins(F.col("new"), F.col("old")) if precedence else F.lit(True)
@@ -77,7 +84,7 @@ def merging(
 
 
 def _stage_with_rivals(
-    warehouse: Warehouse, table: str, layout: Layout, rows: DataFrame
+    warehouse: Warehouse, table: str, layout: Layout, rows: DataFrame, days: Days | None
 ) -> tuple[DataFrame, DataFrame]:
     """The new rows, stored, and as few of the table's rows as can be known to hold their keys.
 
@@ -91,7 +98,7 @@ def _stage_with_rivals(
         **{name: f"array(min({name}), max({name}))" for name in numbers},
     )
     incoming = materialize(rows)
-    stored = warehouse.locate(table, set(seen["_days"]) if layout.time in layout.key else None)
+    stored = warehouse.locate(table, set(seen["_days"]) if layout.time in layout.key else days)
     for name in numbers:
         stored = stored.where(F.col(name).between(*seen[name]) | F.col(name).isNull())
     return incoming, stored

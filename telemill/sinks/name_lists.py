@@ -40,7 +40,7 @@ class NameLists:
         lines = names.select(
             file_name("controller", "application").alias("list"),
             "origin",
-            _replaced(F.col("metric_name"), ESCAPES).alias("value"),
+            as_line(F.col("metric_name")).alias("value"),
         )
         # Ranges keep a short list in one file, and spread a very long one over several tasks.
         tasks = self._spark.sparkContext.defaultParallelism
@@ -63,11 +63,10 @@ class NameLists:
         owners = applications.select(
             "controller", "application", file_name("controller", "application").alias("list")
         )
-        unescapes = [(escape, character) for character, escape in reversed(ESCAPES)]
         return lines.join(broadcast_if_small(owners), "list").select(
             "controller",
             "application",
-            _replaced(F.col("value"), unescapes).alias("metric_name"),
+            from_line(F.col("value")).alias("metric_name"),
             "origin",
         )
 
@@ -79,5 +78,15 @@ class NameLists:
         return self._folder / f"refresh-{number:06d}"
 
 
+def as_line(text: Column) -> Column:
+    """The text, escaped so that it makes exactly one line."""
+    return _replaced(text, ESCAPES)
+
+
+def from_line(line: Column) -> Column:
+    """The reverse of `as_line`."""
+    return _replaced(line, [(escape, character) for character, escape in reversed(ESCAPES)])
+
+
 def _replaced(text: Column, pairs: Iterable[tuple[str, str]]) -> Column:
     return reduce(lambda done, pair: F.replace(done, *map(F.lit, pair)), pairs, text)

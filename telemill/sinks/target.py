@@ -16,6 +16,7 @@ from telemill.functions.naming import NAME_LIMIT
 from telemill.functions.sql import literal, quoted
 from telemill.layouts import OTHER, TARGET_TABLE, Layout
 from telemill.sources.landing import empty_frame
+from telemill.table_names import TableNames
 
 # Named numbers committed together with rows. A writer stores the number of its last batch under
 # its own name, and so knows after a restart what it must not load again.
@@ -92,10 +93,16 @@ class Target(ABC):
 
     # Whether search cells are stored as they came, because the target has no column types.
     keeps_cells_as_text = False
+    # Whether table names must be valid SQL identifiers.
+    checks_table_names = False
 
-    def __init__(self, spark: SparkSession, name_limit: int = NAME_LIMIT):
+    def __init__(
+        self, spark: SparkSession, names: TableNames = TableNames(), name_limit: int | None = None
+    ):
+        """`name_limit` is the length of the names made for search tables and their columns."""
         self.spark = spark
-        self.name_limit = name_limit
+        self.names = names
+        self.name_limit = name_limit or NAME_LIMIT
 
     @abstractmethod
     def table_names(self) -> list[str]:
@@ -146,6 +153,9 @@ class Target(ABC):
     def vacuum(self) -> None:
         """Free the space of deleted and replaced rows, if the target doesn't do so by itself."""
 
+    def tidy(self) -> None:
+        """Merge what many small loads have scattered, if the target doesn't do so by itself."""
+
     def exists(self, table: str) -> bool:
         return table in self.table_names()
 

@@ -6,37 +6,53 @@ import hashlib
 import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import astuple, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telemill.errors import LoadError
+from telemill.errors import CommandError, LoadError
 from telemill.functions.sql import looked_up, quoted
 from telemill.layouts import TARGET_TABLE, Layout
 from telemill.runtime.counters import observed
 from telemill.runtime.files import SharedPath
-from telemill.runtime.sizing import input_bytes
 from telemill.sinks.folder_target import PART, FolderTarget, Rewrite, Written
 from telemill.sinks.target import Days, Load
 
-SMALL_LOAD_BYTES = 2 * 1024 * 1024
+FILE_BYTES = 128 * 1024 * 1024
+# `tidy` leaves a day alone until its small files are this many.
+TIDY_FILES = 8
 
-_ONE_TASK_BYTES = 1024 * 1024
 _BUCKETS = 1024
 
 
+@dataclass(frozen=True)
+class Compaction:
+    """A table's data files before and after they were merged."""
+
+    files_before: int
+    bytes_before: int
+    files_after: int
+    bytes_after: int
+
+    def __str__(self) -> str:
+        return "{} files of {} bytes became {} files of {} bytes".format(*astuple(self))
+
+
+@dataclass(frozen=True)
+class _Merge(Rewrite):
+    """A rewrite that gives each day at most so many files."""
+
+    files: Mapping[int, int] = field(default_factory=dict)
+
+
 class Warehouse(FolderTarget):
     """Parquet tables under `<folder>/data/_write=<id>/_table=<name>/_day=<epoch day>`.
 
-    One Spark write serves all tables of a load, however many the rows are routed to. A load that
-    reads at most `small_load_bytes` per table would leave only slivers per day, so it stays in one
-    part per table, and the manifest notes which days that part spans.
+    One Spark write serves all tables of a load, however many the rows are routed to. A frame from
+    `read` goes on showing the table as it was until `vacuum` is called.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, small_load_bytes: int = SMALL_LOAD_BYTES):
-        super().__init__(spark, folder)
-        self._small_load_bytes = small_load_bytes
-
     def read_together(self, tables: Sequence[str], shared: Layout) -> DataFrame:
         """One scan instead of a union."""
         parts = [part for table in tables for part in self.parts(table)]
@@ -46,7 +62,7 @@ class Warehouse(FolderTarget):
         return self._scan_with_folders(shared, parts, f"{table} AS {TARGET_TABLE}")
 
     def read_days(self, table: str, days: Days | None, like: DataFrame) -> DataFrame:
-        """At least the rows of those days; a missing table reads as `like` without rows."""
+        """The rows of those days; a missing table reads as `like` without rows."""
         if not self.exists(table):
             return like.limit(0)
         return self.read_parts(table, self.parts(table, days))
@@ -56,26 +72,49 @@ class Warehouse(FolderTarget):
         parts = self.parts(table, days) if self.exists(table) else ()
         return Rewrite.of_parts(table, layout, rows, parts)
 
-    def compact(self, table: str) -> int:
-        """Merge the parts that share a day with another, and return how many there were."""
-        scattered = self._stored(table).overlapping_parts()
+    def file_sizes(self, table: str) -> list[int]:
+        """The length in bytes of each of the table's data files."""
+        return [size for part in self.parts(table) for size in (self._root / part).file_sizes()]
+
+    def compact(self, table: str, file_bytes: int = FILE_BYTES) -> Compaction:
+        """Merge each day's small files into ones of about `file_bytes`; no row changes.
+
+        A part whose files reach half that size on average is left alone.
+        """
+        if file_bytes <= 0:
+            raise CommandError("the file size must be positive")
+        before = self.file_sizes(table)
+        # Merged rows compress better, so the new files can turn out small in their turn.
+        while self._merge_small_files(table, file_bytes, fewest=2):
+            pass
+        after = self.file_sizes(table)
+        return Compaction(len(before), sum(before), len(after), sum(after))
+
+    def tidy(self) -> None:
+        for table, stored in self._manifests.current().tables.items():
+            if any(len(parts) >= TIDY_FILES for parts in stored.parts_by_day().values()):
+                self._merge_small_files(table, FILE_BYTES, fewest=TIDY_FILES)
+
+    def _merge_small_files(self, table: str, file_bytes: int, fewest: int) -> bool:
+        """Merge on the days that have `fewest` small files or more; whether there were any."""
+        scattered, files = [], {}
+        for day, parts in self._stored(table).parts_by_day().items():
+            sizes = {part: (self._root / part).file_sizes() for part in parts}
+            small = [part for part in parts if 2 * sum(sizes[part]) < file_bytes * len(sizes[part])]
+            merged = [size for part in small for size in sizes[part]]
+            if len(merged) >= fewest:
+                scattered += small
+                files[day] = max(1, round(sum(merged) / file_bytes))
         if scattered:
-            rows = self.read_parts(table, scattered).hint("rebalance")
-            self.commit(Rewrite.of_parts(table, self.layout(table), rows, scattered))
-        return len(scattered)
+            rows = self.read_parts(table, scattered).withColumn(TARGET_TABLE, F.lit(table))
+            layouts = {table: self.layout(table)}
+            self.commit(_Merge(rows, layouts, retires=frozenset(scattered), files=files))
+        return bool(scattered)
 
     def _write(self, load: Load) -> dict[str, Written]:
         folders = {table: _folder_name(table) for table in load.layouts}
-        size = input_bytes(load.rows)
-        dated_tables = sum(layout.time is not None for layout in load.layouts.values())
-        by_day = size > self._small_load_bytes * dated_tables
         wanted = {name: f"count_if(_table = '{name}')" for name in folders.values()}
-        if not by_day:
-            wanted["span"] = "array(min(_day), max(_day))"
-        rows, figures = observed(_placed(load, folders, size), rows_in="count(*)", **wanted)
-        if not by_day:
-            rows = rows.withColumn("_day", F.lit("any"))
-
+        rows, figures = observed(_placed(load, folders), rows_in="count(*)", **wanted)
         write = f"data/_write={uuid.uuid4().hex}"
         rows.write.partitionBy("_table", "_day").parquet(str(self._root / write))
         if strays := figures["rows_in"] - sum(figures[name] for name in folders.values()):
@@ -83,8 +122,7 @@ class Warehouse(FolderTarget):
 
         def written(name: str) -> Written:
             parts = self._below(f"{write}/_table={name}", "_day=")
-            spans = [(_day_of(part),) * 2 if by_day else figures["span"] for part in parts]
-            return Written(figures[name], dict(zip(parts, spans)))
+            return Written(figures[name], {part: (_day_of(part),) * 2 for part in parts})
 
         return {table: written(name) for table, name in folders.items()}
 
@@ -116,14 +154,15 @@ class Warehouse(FolderTarget):
         return [f"{folder}/{name}" for name in names if name.startswith(prefix)]
 
 
-def _placed(load: Load, folders: Mapping[str, str], size: int) -> DataFrame:
+def _placed(load: Load, folders: Mapping[str, str]) -> DataFrame:
     """The rows as they are stored, with the `_table` and `_day` that they belong to."""
     layout = load.joint_layout
     folder = looked_up(folders, TARGET_TABLE)
     rows = layout.fit(load.rows, f"{folder} AS _table", f"{layout.epoch_day} AS _day")
-    if size <= _ONE_TASK_BYTES:
-        return rows
-    if layout.time is None:
+    if isinstance(load, _Merge):
+        file = F.pmod(F.xxhash64(*map(quoted, layout.names)), F.expr(looked_up(load.files, "_day")))
+        return rows.repartition(sum(load.files.values()), "_day", file)
+    if layout.time is None and layout.band is None:
         return rows.hint("rebalance")
     # Spark merges the small buckets and splits those of a hot table or day into even tasks.
     return rows.hint("rebalance", _BUCKETS, "_table", "_day")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from telemill.errors import LoadError, SettingsError, UnknownTableError
 from telemill.functions.times import DAY_MS, utc_datetime
+from telemill.jobs import commands
 from telemill.jobs.backfill import backfill_events, backfill_metrics
 from telemill.jobs.inspection import column_catalogue, read_family
 from telemill.layouts import EVENT, EVENT_LAYOUT, METRIC_LAYOUT, TARGET_TABLE, Field, Layout
@@ -25,9 +26,11 @@ from telemill.sinks import (
 )
 from telemill.sinks.database import StagingTable
 from telemill.sinks.dialects import DIALECTS, dialect_of
+from telemill.sinks.folder_target import FolderTarget
 from telemill.sinks.jdbc import Connection
 from telemill.sinks.merge import highest, merging
 from telemill.sinks.name_lists import NameLists
+from telemill.sinks.warehouse import TIDY_FILES
 from tests.builders import OWNER, at, event_doc, frame, memory_database_url, metric_doc, values_of
 
 NOTES = Layout((Field("ms", "bigint"), Field("note", "string", 20)), time="ms", key=())
@@ -130,7 +133,7 @@ def test_connection_strings_name_folders(spark, tmp_path, prefix, kind):
 class TestWarehouse:
     @pytest.fixture
     def by_day(self, spark, tmp_path):
-        warehouse = Warehouse(spark, tmp_path, small_load_bytes=0)
+        warehouse = Warehouse(spark, tmp_path)
         rows = notes(spark, *((at(day, hour), "x") for day in (1, 2, 3) for hour in (0, 12)))
         warehouse.commit(Load.into("notes", NOTES, rows))
         return warehouse
@@ -149,21 +152,32 @@ class TestWarehouse:
         assert first not in by_day.parts("notes") and {second, third} < set(by_day.parts("notes"))
         assert values_of(by_day.read("notes"), "note") == ["new", "x", "x", "x", "x", "x", "z"]
 
-    def test_a_small_load_is_one_part_that_knows_its_days(self, spark, by_day, tmp_path):
-        small = Warehouse(spark, tmp_path / "small")
-        small.commit(Load.into("notes", NOTES, by_day.read("notes")))
-        assert len(small.parts("notes", {at(2) // DAY_MS})) == len(small.parts("notes")) == 1
-        assert small.parts("notes", range(at(4) // DAY_MS, 10**12)) == []
-
-    def test_compaction_merges_only_scattered_days(self, spark, by_day):
+    def test_compaction_merges_only_scattered_days_and_only_once(self, spark, by_day, tmp_path):
+        first, _, third = by_day.parts("notes")
         by_day.commit(Load.into("notes", NOTES, notes(spark, (at(2, 1), "late"))))
         before = values_of(by_day.read("notes"))
-        assert (by_day.compact("notes"), by_day.compact("notes")) == (2, 0)
-        assert len(by_day.parts("notes")) == 3 and values_of(by_day.read("notes")) == before
-
-    def test_only_own_files_are_ever_removed(self, spark, by_day, tmp_path):
+        assert by_day.compact("notes", file_bytes=100).files_after == 4
+        outcome = commands.compact_table(by_day, "NOTES")
+        merged = by_day.parts("notes")
+        assert (outcome.files_before, outcome.files_after) == (4, 3)
+        assert {first, third} < set(merged) and len(list(tmp_path.rglob("*.parquet"))) == 3
+        by_day.compact("notes")
+        assert by_day.parts("notes") == merged and values_of(by_day.read("notes")) == before
+
+    def test_many_loads_leave_few_parts_and_few_manifests(self, spark, warehouse):
+        for number in range(TIDY_FILES + 1):
+            warehouse.commit(Load.into("notes", NOTES, notes(spark, (number, "x"))))
+            warehouse.tidy()
+            warehouse.vacuum()
+        assert len(warehouse.parts("notes")) == 2
+        assert values_of(warehouse.read("notes"), "ms") == list(range(TIDY_FILES + 1))
+        assert len(list(Path(warehouse.folder).glob(".manifests/*.json"))) == 2
+
+    def test_only_files_of_this_run_are_ever_removed(self, spark, by_day, tmp_path, monkeypatch):
         first, *others = (tmp_path / part for part in by_day.parts("notes"))
-        later_run = Warehouse(spark, tmp_path)
+        with monkeypatch.context() as another_process:
+            another_process.setattr(FolderTarget, "_committed", {})
+            later_run = Warehouse(spark, tmp_path)
         later_run.delete("notes", Selection("ms < ?", (at(2),)))
         later_run.vacuum()
         assert first.exists() and str(first) in later_run.unused_files()
@@ -171,8 +185,8 @@ class TestWarehouse:
 
         by_day.vacuum()
         assert not first.exists() and all(part.exists() for part in others)
-        by_day.drop("notes")
-        assert not any(part.exists() for part in others)
+        Warehouse(spark, tmp_path).drop("notes")
+        assert not list(tmp_path.rglob("*.parquet"))
 
     def test_a_rewrite_of_changed_parts_is_refused(self, spark, by_day):
         stale = by_day.replacing_days("notes", NOTES, notes(spark, (at(1), "y")), {at(1) // DAY_MS})
@@ -209,6 +223,33 @@ class TestCsvDirectory:
             records += rest
         assert sorted(records) == [[ms, note] for ms, note in enumerate(TEXTS, start=1)]
 
+    def test_a_tables_folder_holds_exactly_its_committed_rows(self, spark, tmp_path, monkeypatch):
+        def reopen():
+            return CsvDirectory(spark, tmp_path)
+
+        def in_files():
+            files = [file.read_text().splitlines()[1:] for file in tmp_path.glob("notes/*.csv")]
+            return sorted((int(ms), note) for lines in files for ms, note in csv.reader(lines))
+
+        good = Load.into("notes", NOTES, notes(spark, (1, "a"), (2, "b"), (3, "c")))
+        bad = Load.of("other", notes(spark, (4, "x")).withColumn("note", F.expr("string(ms / 0)")))
+        with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+            reopen().commit(good, bad)
+        assert in_files() == []
+        reopen().commit(good)
+        (tmp_path / "notes" / "mine.txt").write_text("not the library's")
+        monkeypatch.setattr(FolderTarget, "_committed", {})
+
+        commands.execute(reopen(), "delete from notes where ms = 1")
+        assert in_files() == values_of(reopen().read("notes")) == [(2, "b"), (3, "c")]
+        stopping = reopen()
+        monkeypatch.setattr(stopping._manifests, "_settle", lambda manifest: None)
+        stopping.update("notes", Selection("ms = 2"), {"note": "'z'"})
+        assert values_of(reopen().read("notes")) == in_files() == [(2, "z"), (3, "c")]
+        reopen().drop("notes")
+        assert [file.name for file in tmp_path.glob("notes/[!.]*")] == ["mine.txt"]
+        assert any(".retired/notes" in path for path in reopen().unused_files())
+
     @pytest.mark.parametrize("name", ["a.b", "a/b", ""])
     def test_names_that_are_paths_are_refused(self, spark, tmp_path, name):
         with pytest.raises(SettingsError):
