@@ -17,10 +17,9 @@ from telemill.functions.times import (
     utc_day,
 )
 from telemill.operators import APPLICATION, SERIES, SERIES_BY_ID
-from telemill.operators.relational import keep_last
+from telemill.operators.relational import join_lookup, keep_last
 from telemill.operators.series import POINT, TIME, VERSION
 from telemill.runtime.scratch import materialize
-from telemill.runtime.sizing import broadcast_if_small
 
 BREACH_DEVIATIONS = 3
 EXPECTATION = ["baseline_id", "baseline_value", "baseline_deviation"]
@@ -33,7 +32,7 @@ def default_slices(baseline_docs: DataFrame, baseline_defs: DataFrame) -> DataFr
     fields = ["start_time", "metric_value.value", "metric_value.standard_deviation"]
     elements = F.arrays_zip(*(f"data_timeslices.{field}" for field in fields))
     return (
-        baseline_docs.join(broadcast_if_small(defaults), ["controller", "baseline_id"], "left_semi")
+        join_lookup(baseline_docs, defaults, defaults.columns, "doc_id", "left_semi")
         .select("*", F.posexplode(elements).alias("position", "element"))
         .select(
             *SERIES,
@@ -60,11 +59,12 @@ def join_covering(values: DataFrame, hourly_slices: DataFrame) -> DataFrame:
     The hour is part of the join key, so a long series is spread over many tasks and a value is
     compared only with the slices around it.
     """
-    return (
-        values.withColumn("hour_ms", period_start(TIME, HOUR_MS))
-        .join(hourly_slices, [*SERIES_BY_ID, "hour_ms"])
-        .where(in_period(TIME, F.col("slice_start"), F.col("slice_end")))
-    )
+    return _covering(values.withColumn("hour_ms", period_start(TIME, HOUR_MS)), hourly_slices)
+
+
+def _covering(hourly_values: DataFrame, hourly_slices: DataFrame) -> DataFrame:
+    pairs = hourly_values.join(hourly_slices, [*SERIES_BY_ID, "hour_ms"])
+    return pairs.where(in_period(TIME, F.col("slice_start"), F.col("slice_end")))
 
 
 def is_breach(deviations: float = BREACH_DEVIATIONS) -> Column:
@@ -73,13 +73,19 @@ def is_breach(deviations: float = BREACH_DEVIATIONS) -> Column:
     return (spread > 0) & (F.abs(_excess()) > deviations * spread)
 
 
-def score_deviations(points: DataFrame, slices: DataFrame) -> DataFrame:
-    """Each point beside the latest slice that covers it, and their distance as `score`."""
-    current_slices = keep_last(slices, [*SERIES_BY_ID, "slice_start", "slice_end"], VERSION)
-    values = points.where("value IS NOT NULL").select(*POINT, "value")
-    pairs = join_covering(values, by_hour(current_slices))
+def score_deviations(versions: DataFrame, slices: DataFrame) -> DataFrame:
+    """Each current point beside the latest slice that covers it, and their distance as `score`.
+
+    Each side is shuffled once, by series and hour, and its versions are resolved there.
+    """
+    hour = [*SERIES_BY_ID, "hour_ms"]
+    versions = versions.withColumn("hour_ms", period_start(TIME, HOUR_MS)).repartition(*hour)
+    points = keep_last(versions, [*hour, TIME], VERSION).select(*hour, TIME, "value")
+    slices = by_hour(slices).repartition(*hour)
+    current_slices = keep_last(slices, [*hour, "slice_start", "slice_end"], VERSION)
+    pairs = _covering(points.where("value IS NOT NULL"), current_slices)
     score = F.when(F.col("baseline_deviation") > 0, _excess() / F.col("baseline_deviation"))
-    return keep_last(pairs, [*SERIES_BY_ID, "hour_ms", TIME], VERSION).select(
+    return keep_last(pairs, [*hour, TIME], VERSION).select(
         *POINT, "value", *EXPECTATION, score.alias("score")
     )
 
@@ -150,9 +156,9 @@ def default_definitions(app_listing: DataFrame, baseline_defs: DataFrame) -> Dat
 def fit_baselines(points: DataFrame, definitions: DataFrame, now_ms: int) -> DataFrame:
     """Mean and population deviation of each series per definition and seasonal slot."""
     history_start = now_ms - F.col("number_of_days").cast("bigint") * DAY_MS
+    past = points.where(F.col("value").isNotNull() & (F.col(TIME) < now_ms))
     return (
-        points.where(F.col("value").isNotNull() & (F.col(TIME) < now_ms))
-        .join(broadcast_if_small(materialize(definitions)), APPLICATION)
+        join_lookup(past, materialize(definitions), APPLICATION, spread_by=TIME)
         .where(F.col("all_data") | (F.col(TIME) >= history_start))
         .groupBy(*SERIES, "baseline_id", _seasonal_slot().alias("slot"))
         .agg(

@@ -11,7 +11,6 @@ from telemill.operators import APPLICATION
 from telemill.operators.relational import join_lookup, keep_first, union_all
 from telemill.operators.series import TIME
 from telemill.runtime.scratch import materialize
-from telemill.runtime.sizing import broadcast_if_small
 
 EVENT = ["controller", "event_id"]
 DELIVERY_ORDER = ["fetched_at", "doc_id"]
@@ -41,10 +40,10 @@ def count_by_tier(events: DataFrame, entity_tiers: DataFrame) -> DataFrame:
         F.col("severity").eqNullSafe("ERROR").alias("is_error"),
         F.inline(entities),
     )
-    tiers = broadcast_if_small(materialize(entity_tiers))
+    entity = [*APPLICATION, "entity_type", "entity_id"]
     group = [*APPLICATION, "tier_id", "day", "tier_name"]
     return (
-        mentions.join(tiers, [*APPLICATION, "entity_type", "entity_id"])
+        join_lookup(mentions, materialize(entity_tiers), entity, spread_by="event_id")
         .select(*group, "event_id", "is_error")
         .distinct()
         .groupBy(group)

@@ -16,10 +16,9 @@ from telemill.operators.control import EVENT_DATA, METRIC_DATA, SOURCE, source_k
 from telemill.operators.events import first_deliveries
 from telemill.operators.flatten import is_placeholder, without_placeholders
 from telemill.operators.quantiles import exact_percentile
-from telemill.operators.relational import union_all
+from telemill.operators.relational import join_lookup, union_all
 from telemill.operators.series import TIME
 from telemill.runtime.scratch import materialize
-from telemill.runtime.sizing import broadcast_if_small
 
 
 def count_loadable(
@@ -134,8 +133,7 @@ def backlog(
     pending = F.col("time") >= F.col("lastruntimestamp")
     came_late = F.col("fetched_at") > instant(F.col("lastruntimestamp") + lag_minutes * MINUTE_MS)
     counts = (
-        union_all(landed)
-        .join(broadcast_if_small(sources.select("*", source_key())), "source_key")
+        join_lookup(union_all(landed), sources.select("*", source_key()), ["source_key"], "times")
         .withColumn("time", F.explode("times"))
         .groupBy(SOURCE)
         .agg(

@@ -35,7 +35,7 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Join skewed `rows`, inner or left, to a `lookup` that has one or a few rows per key.
+    """Join skewed `rows`, inner, left or semi, to a `lookup` with one or a few rows per key.
 
     A lookup that is small, or turns out so once stored, is broadcast. Otherwise the keys of `rows`
     are counted and each hot key is salted: its rows are spread by the column `spread_by`, and its

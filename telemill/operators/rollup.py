@@ -11,17 +11,19 @@ from pyspark.sql import functions as F
 from telemill.functions import exact_sum, paths, ratio
 from telemill.functions.times import MINUTE_MS, instant, period_start
 from telemill.operators import APPLICATION, SERIES, SERIES_BY_ID
-from telemill.operators.series import OBSERVATIONS, TIME, has_observations
+from telemill.operators.relational import keep_last
+from telemill.operators.series import OBSERVATIONS, TIME, VERSION, has_observations
 
 ROLLED_UP_MEASURES = ["occurrences", "current", "min", "max", *OBSERVATIONS, "standard_deviation"]
 
 
-def roll_up(points: DataFrame, granularities: Sequence[int] = (60, 1440)) -> DataFrame:
+def roll_up(versions: DataFrame, granularities: Sequence[int] = (60, 1440)) -> DataFrame:
     """The source's measures per series and bucket, for each granularity in minutes.
 
     The deviation pools each point's own spread with its distance from the bucket's mean. The
-    mean is found first, because the one-pass formula loses all precision on large values. All
-    granularities share one shuffle, by the shortest period that each of them divides.
+    mean is found first, because the one-pass formula loses all precision on large values. One
+    shuffle, by the shortest period that each granularity divides, serves all of them and also
+    finds the current one of each point's `versions`.
     """
     period = period_start(TIME, math.lcm(*granularities) * MINUTE_MS)
     width = F.col("granularity_minutes").cast("bigint") * MINUTE_MS
@@ -33,9 +35,9 @@ def roll_up(points: DataFrame, granularities: Sequence[int] = (60, 1440)) -> Dat
     own_spread = F.coalesce("standard_deviation", F.lit(0.0))
     distance = ratio(total, count) - F.col("mean")
     variance = ratio(F.sum(count * (own_spread * own_spread + distance * distance)), F.sum(count))
+    by_period = versions.withColumn("period", period).repartition(*SERIES, "period")
     return (
-        points.withColumn("period", period)
-        .repartition(*SERIES, "period")
+        keep_last(by_period, [*SERIES_BY_ID, "period", TIME], VERSION)
         .withColumn("granularity_minutes", F.explode(F.lit(sorted(set(granularities)))))
         .withColumn("bucket_ms", period_start(TIME, width))
         .withColumn("mean", ratio(F.sum(total).over(whole_bucket), F.sum(count).over(whole_bucket)))

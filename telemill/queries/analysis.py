@@ -40,7 +40,7 @@ EVENT_TEXTS = {
 def metric_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metric values rolled up to hours and days, with the measures of the source."""
     docs = Landing(spark, data_dir).metric_docs
-    return rollup.roll_up(series.metric_points(docs, rollup.ROLLED_UP_MEASURES))
+    return rollup.roll_up(series.point_versions(docs, rollup.ROLLED_UP_MEASURES))
 
 
 def metric_rollup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def metric_baseline_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each metric value beside its default baseline, and their distance in deviations."""
     landing = Landing(spark, data_dir)
     slices = baselines.default_slices(landing.baseline_docs, landing.baseline_defs)
-    return baselines.score_deviations(series.metric_points(landing.metric_docs), slices)
+    return baselines.score_deviations(series.point_versions(landing.metric_docs, ["value"]), slices)
 
 
 def metric_breach_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

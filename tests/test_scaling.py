@@ -64,6 +64,21 @@ def test_no_pairing_of_all_rows_no_single_task_and_no_python(spark, sample_dir,
         assert operator not in plan
 
 
+@pytest.mark.parametrize(
+    ("query", "shuffles"),
+    [
+        (analysis.metric_rollup, 1),
+        (analysis.metric_baseline_deviation, 2),
+        (analysis.metric_breach_episodes, 4),
+    ],
+)
+def test_versions_are_resolved_without_a_shuffle_of_their_own(
+    spark, sample_dir, plan_of, query, shuffles
+):
+    with configured(spark, NO_AUTOMATIC_BROADCAST):
+        assert plan_of(query(spark, sample_dir)).count("hashpartitioning") == shuffles
+
+
 def test_documents_are_routed_without_a_shuffle(spark, sample_dir, plan_of):
     landing = Landing(spark, sample_dir)
     with configured(spark, NO_AUTOMATIC_BROADCAST):
@@ -100,7 +115,7 @@ def test_a_payload_is_parsed_once(spark, sample_dir, plan_of):
     assert plan_of(docs.where("metric_id > 0")).count("from_json(") == 1
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_hot_key_is_salted_when_the_lookup_is_too_large_to_broadcast(spark, monkeypatch, how):
     monkeypatch.setattr(relational, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(relational, "ROWS_PER_SALT", 100)
