@@ -8,27 +8,37 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from telemill.functions.times import epoch_ms, in_period, instant, iso_instant_text
+from telemill.errors import SettingsError
+from telemill.functions.times import (
+    DAY_MS,
+    epoch_ms,
+    in_period,
+    instant,
+    iso_instant_text,
+    utc_datetime,
+)
 from telemill.jobs.commands import require_no_open_cycle
 from telemill.jobs.control import read_control, replacing_control
 from telemill.jobs.loads import LoadReport
 from telemill.jobs.search_load import ColumnRules, load_searches
-from telemill.layouts import TARGET_TABLE
+from telemill.layouts import TARGET_TABLE, Layout
 from telemill.operators.control import SOURCE, upsert_control
-from telemill.operators.relational import union_all
-from telemill.operators.sql_text import run_search, search_source
+from telemill.operators.relational import join_lookup, union_all
+from telemill.operators.search_pages import NAMED_SEARCH
+from telemill.operators.sql_text import is_ordered, mentions, run_search
 from telemill.plans.searches import resolve_searches
 from telemill.plans.settings import Schedule, reserved_words
-from telemill.plans.windows import account_sources, plan_windows
+from telemill.plans.windows import account_sources, backlog
 from telemill.runtime.scratch import Split, materialize, scratch_scope
-from telemill.runtime.sizing import broadcast_if_small, collect_bounded
-from telemill.sinks import Target
-from telemill.sources.landing import empty_frame
+from telemill.runtime.sizing import collect_bounded
+from telemill.sinks import Load, Target
+from telemill.sources.landing import empty_frame, literal_frame
 from telemill.sources.schemas import TABLE_SCHEMAS
+from telemill.table_names import SEARCH_PROGRESS
 
 log = logging.getLogger(__name__)
 
@@ -36,15 +46,21 @@ log = logging.getLogger(__name__)
 SearchName = tuple[str, str]
 
 _ROUTED_PAGES = f"{TABLE_SCHEMAS['search_pages']}, {TARGET_TABLE} string"
+_NAME = "account string, search_name string"
 
 
 @dataclass(frozen=True)
 class SearchRun:
-    """The outcome of running all searches. `failed` has Spark's message for each invalid one."""
+    """The outcome of running all searches.
+
+    `skipped` ones read records that were not given, `failed` has the reason for each invalid one,
+    and `over_limit` the number of result rows that a configured limit left out.
+    """
 
     load: LoadReport
     skipped: list[SearchName]
     failed: dict[SearchName, str]
+    over_limit: dict[SearchName, int]
 
 
 def run_searches(
@@ -54,71 +70,115 @@ def run_searches(
     now: datetime,
     schedule: Schedule = Schedule(),
 ) -> SearchRun:
-    """Run each account's searches over its next window and append the results to their tables.
+    """Run each search over its next window and append the results to its table.
 
     `records` names what searches can read: frames with an `account` and an `event_timestamp`, in
-    which identical rows count once. Searches of other names are skipped. An account's searches
-    share one control row, so if one is invalid, none is loaded and the window stays due.
+    which identical rows count once. A search that cannot run stays due while the others go ahead:
+    the account's control row waits for the last of them, and a side table has how far each got.
     """
     require_no_open_cycle(target)
-    control = read_control(target)
+    spark = target.spark
     with scratch_scope():
-        windows = plan_windows(account_sources(config), control, epoch_ms(now), schedule)
-        windows = materialize(windows.withColumn("account", F.col("application")))
-        due = resolve_searches(config, target.name_limit).join(windows, "account")
-        in_window = {name: _by_account(rows, windows) for name, rows in records.items()}
-        results, skipped, failed = _try_searches(collect_bounded(due, "searches"), in_window)
-
-        held_back = sorted({account for account, _ in failed})
-        pages = [empty_frame(target.spark, _ROUTED_PAGES)]
-        pages += [result for (account, _), result in results.items() if account not in held_back]
-        finished = windows.where(~F.col("account").isin(held_back))
-        ends = finished.selectExpr(*SOURCE, "end_ms AS lastruntimestamp")
+        plan = materialize(_plan_searches(config, target, epoch_ms(now), schedule))
+        due = sorted(collect_bounded(plan.where("end_ms > start_ms"), "searches"))
+        staged = {
+            name: _by_account(rows, plan)
+            for name, rows in records.items()
+            if any(mentions(search.query_text, name) for search in due)
+        }
+        pages, skipped, failed, over_limit = {}, [], {}, {}
+        for search in due:
+            name = (search.account, search.search_name)
+            try:
+                result = run_search(spark, search.query_text, _in_window(staged, search))
+                result, left_out = _limited(result, search)
+            except (AnalysisException, SettingsError) as error:
+                log.warning("search %r of %s stays due: %s", name[1], name[0], error)
+                if "TABLE_OR_VIEW_NOT_FOUND" in str(error):
+                    skipped.append(name)
+                else:
+                    failed[name] = str(error)
+                continue
+            pages[name] = _result_pages(result, search, number=len(pages))
+            if left_out:
+                over_limit[name] = left_out
+                log.warning("search %r of %s: %d rows exceed its limit", name[1], name[0], left_out)
         report = load_searches(
             target,
-            union_all(pages),
+            union_all([empty_frame(spark, _ROUTED_PAGES), *pages.values()]),
             ColumnRules(reserved_words(config)),
-            also=[replacing_control(upsert_control(control, ends))],
+            also=_recording_progress(target, plan, list(pages)),
         )
-    return SearchRun(report, skipped, failed)
+    return SearchRun(report, skipped, failed, over_limit)
+
+
+def _plan_searches(config: DataFrame, target: Target, now_ms: int, schedule: Schedule) -> DataFrame:
+    """Each search of an account that is behind, with its own window, which may be empty."""
+    ahead = empty_frame(target.spark, f"{_NAME}, from_ms bigint, done_ms bigint")
+    if target.exists(SEARCH_PROGRESS):
+        ahead = target.read(SEARCH_PROGRESS)
+    behind = backlog(account_sources(config), read_control(target), now_ms, schedule)
+    # Progress counts from where the account stood, and so is void once that has been set back.
+    start = F.expr("if(from_ms <= start_ms, greatest(done_ms, start_ms), start_ms)")
+    return (
+        resolve_searches(config, target.name_limit)
+        .join(behind.withColumn("account", F.col("application")), "account")
+        .join(ahead, NAMED_SEARCH, "left")
+        .withColumn("start_ms", start)
+        .withColumn("end_ms", F.least("end_ms", F.col("start_ms") + schedule.max_days * DAY_MS))
+        .drop("from_ms", "done_ms")
+    )
+
+
+def _recording_progress(target: Target, plan: DataFrame, ran: Sequence[SearchName]) -> list[Load]:
+    names = literal_frame(target.spark, _NAME, [dict(zip(NAMED_SEARCH, name)) for name in ran])
+    reached = (
+        plan.join(names.withColumn("ran", F.lit(True)), NAMED_SEARCH, "left")
+        .withColumn("done_ms", F.expr("if(ran, end_ms, start_ms)"))
+        .withColumn("from_ms", F.min("done_ms").over(Window.partitionBy("account")))
+    )
+    last_runs = reached.selectExpr(*SOURCE, "from_ms AS lastruntimestamp").distinct()
+    ahead = reached.where("done_ms > from_ms").select(*NAMED_SEARCH, "from_ms", "done_ms")
+    if target.exists(SEARCH_PROGRESS):
+        ahead = ahead.union(target.read(SEARCH_PROGRESS).join(plan, NAMED_SEARCH, "left_anti"))
+    return [
+        replacing_control(target, upsert_control(read_control(target), last_runs)),
+        Load.overwriting(SEARCH_PROGRESS, Layout.like(ahead), ahead),
+    ]
 
 
-def _by_account(records: DataFrame, windows: DataFrame) -> Split:
-    """Each account's distinct records in its window, found in one pass for all searches."""
-    bounds = broadcast_if_small(windows.select("account", "start_ms", "end_ms"))
-    earliest = windows.select(instant(F.min("start_ms"))).scalar()
-    due = (
-        records.where(F.col("event_timestamp") >= earliest)
-        .join(bounds, "account")
-        .where(in_period("event_timestamp", instant("start_ms"), instant("end_ms")))
+def _by_account(records: DataFrame, plan: DataFrame) -> Split:
+    """Each account's distinct records in its windows, found in one pass for all searches."""
+    bounds = plan.groupBy("account").agg(
+        instant(F.min("start_ms")).alias("_start"), instant(F.max("end_ms")).alias("_end")
+    )
+    recent = records.where(F.col("event_timestamp") >= bounds.agg(F.min("_start")).scalar())
+    due = join_lookup(recent, bounds, ["account"], spread_by="event_timestamp").where(
+        in_period("event_timestamp", F.col("_start"), F.col("_end"))
     )
     return Split(due.select(records.columns).distinct(), "account", mixed=False)
 
 
-def _try_searches(
-    searches: Sequence[Row], records: Mapping[str, Split]
-) -> tuple[dict[SearchName, DataFrame], list[SearchName], dict[SearchName, str]]:
-    """The result of each valid search, the searches of unknown records, and the invalid ones."""
-    results, skipped, failed = {}, [], {}
-    for number, search in enumerate(sorted(searches)):
-        name = (search.account, search.search_name)
-        source = records.get(search_source(search.query_text))
-        if source is None:
-            skipped.append(name)
-            continue
-        try:
-            results[name] = _result_pages(source[search.account], search, number)
-        except AnalysisException as error:
-            failed[name] = str(error)
-            log.warning("search %r of %s is invalid: %s", search.search_name, search.account, error)
-    if skipped:
-        log.warning("skipped searches whose records have not landed: %s", skipped)
-    return results, skipped, failed
-
-
-def _result_pages(records: DataFrame, search: Row, number: int) -> DataFrame:
+def _in_window(staged: Mapping[str, Split], search: Row) -> dict[str, DataFrame]:
+    start, end = (F.lit(utc_datetime(ms)) for ms in (search.start_ms, search.end_ms))
+    within = in_period("event_timestamp", start, end)
+    return {name: split[search.account].where(within) for name, split in staged.items()}
+
+
+def _limited(result: DataFrame, search: Row) -> tuple[DataFrame, int]:
+    """The rows within the search's configured limit, if it has one, and how many lie beyond."""
+    limit = search.configured_limit or 0
+    beyond = result.count() - limit if limit > 0 else 0
+    if beyond <= 0:
+        return result, 0
+    rows = result.toDF(*(f"cell_{at}" for at in range(len(result.columns))))
+    # Sorting makes the cut repeatable.
+    rows = rows if is_ordered(search.query_text) else rows.orderBy(rows.columns)
+    return rows.limit(limit).toDF(*result.columns), beyond
+
+
+def _result_pages(result: DataFrame, search: Row, number: int) -> DataFrame:
     """A search's result as the service would send it, so that both fill tables the same way."""
-    result = run_search(records, search.query_text, search.row_limit)
     positional = result.toDF(*(f"cell_{at}" for at in range(len(result.columns))))
     types, cells = zip(*(_as_cell(F.col(c.name), c.dataType) for c in positional.schema))
     fields = [

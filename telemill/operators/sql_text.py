@@ -1,24 +1,28 @@
-"""Run people's query texts through Spark SQL."""
+"""Run people's query texts through Spark SQL, which does all the parsing and resolving."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
-from telemill.layouts import quoted
+from telemill.errors import SettingsError
+from telemill.functions.sql import quoted
 
-_LITERAL = re.compile(r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\"""")
-_SOURCE = re.compile(r"\bFROM\s+(\w+)", re.IGNORECASE)
-_AGGREGATE = re.compile(
-    r"\b(count\w*|sum|avg|min|max|median|stddev\w*|percentile\w*|approx_\w+)\s*\(", re.IGNORECASE
-)
-_EXPLICIT_GROUPS = re.compile(r"\b(GROUP\s+BY|OVER)\b", re.IGNORECASE)
-_AFTER_GROUPS = re.compile(r"\b(HAVING|ORDER\s+BY|LIMIT)\b|\Z", re.IGNORECASE)
-_ORDERED = re.compile(r"\bORDER\s+BY\b", re.IGNORECASE)
+_LITERAL = re.compile(r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`""")
+_INNERMOST = re.compile(r"\([^()]*\)")
+_CALL = re.compile(r"\b(\w+)\s*(?=\()")
+_AFTER_GROUPS = r"\b(HAVING|ORDER\s+BY|LIMIT)\b|\Z"
+_WHERE = re.compile(rf"(?is)\bWHERE\b(.*?)(?=\bGROUP\s+BY\b|{_AFTER_GROUPS})")
+_ALL_COLUMNS = re.compile(r"(?i)(\bSELECT|\bDISTINCT|,)\s*\*")
+
+# Marks one row of each record in each group, where a record has a row for every list item.
+_ONCE = "_once"
+_ONCE_FILTER = f" FILTER (WHERE {_ONCE})"
 
 
 def query_tables(spark: SparkSession, text: str, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -34,63 +38,128 @@ def query_tables(spark: SparkSession, text: str, tables: Mapping[str, DataFrame]
     frames = {f"table_{number}": rows for number, rows in enumerate(tables.values())}
     names = [f"{verbatim(quoted(name))} AS (TABLE {{{at}}})" for name, at in zip(tables, frames)]
     prelude = f"WITH {', '.join(names)} " if names else ""
-    return spark.sql(f"{prelude}SELECT * FROM (\n{verbatim(_statement(text))}\n)", **frames)
+    return spark.sql(f"{prelude}SELECT * FROM (\n{verbatim(statement(text))}\n)", **frames)
 
 
-def search_source(text: str) -> str | None:
-    """The name of the records that a search reads, in lower case."""
-    found = _SOURCE.findall(_without_literals(text))
-    return found[-1].lower() if found else None
+def run_search(spark: SparkSession, text: str, records: Mapping[str, DataFrame]) -> DataFrame:
+    """All result rows of a search over any of the named `records`; columns are named by label.
 
+    Searches are SQL with two short cuts. Plain columns beside an aggregate are grouped by without
+    saying so. And a dotted name such as `segments.tier` reaches into a list of the record:
 
-def run_search(records: DataFrame, text: str, limit: int) -> DataFrame:
-    """The first `limit` result rows of a search over `records`; columns are named by label.
+    - In the condition, it picks the items that fit, and the record passes if there is one.
+    - In an aggregate, it stands for every picked item, equal values included.
+    - Anywhere else it gives a result row or group for each of its distinct values.
 
-    Searches are SQL with two short cuts. Plain columns beside an aggregate are grouped by without
-    saying so. And a dotted name such as `segments.tier` reaches into a list, a record counting
-    once for each distinct value. Unordered results are sorted, so that the limit is repeatable.
+    Aggregates of the record's own columns count a record once per group.
     """
-    text = _statement(text)
-    code = _without_literals(text)
-    nested = _nested_fields(records, code)
-    for column, fields in nested.items():
-        records = records.withColumn(column, F.explode_outer(_distinct_items(column, fields)))
-    if _AGGREGATE.search(code) and not _EXPLICIT_GROUPS.search(code):
-        at = _AFTER_GROUPS.search(code).start()
-        text = f"{text[:at]}\nGROUP BY ALL {text[at:]}"
-    result = query_tables(records.sparkSession, text, {search_source(text): records})
-    if not _ORDERED.search(code):
-        result = result.orderBy(*range(1, len(result.columns) + 1))
-    labels = {"count(1)": "count(*)"} | {
-        field: f"{column}.{field}"
-        for column, fields in nested.items()
-        for field in fields
-        if field not in records.columns
-    }
-    return result.limit(limit).toDF(*(labels.get(name, name) for name in result.columns))
-
-
-def _statement(text: str) -> str:
-    return text.strip().removesuffix(";")
+    text = statement(text)
+    records = {name: rows for name, rows in records.items() if mentions(text, name)}
+    lists = [(name, items) for name, rows in records.items() for items in _lists_used(rows, text)]
+    if len(lists) > 1:
+        raise SettingsError("a search can reach into only one list")
+    for name, items in lists:
+        records[name], text = _unnested(records[name], items, text)
+    try:
+        result = query_tables(spark, text, records)
+    except AnalysisException as error:
+        if error.getCondition() != "MISSING_GROUP_BY":
+            raise
+        at = re.search(_AFTER_GROUPS, top_level(text), re.IGNORECASE).start()
+        result = query_tables(spark, f"{text[:at]}\nGROUP BY ALL {text[at:]}", records)
+    labels = (name.replace(_ONCE_FILTER, "") for name in result.columns)
+    return result.toDF(*(label.replace("count(1)", "count(*)") for label in labels))
 
 
-def _without_literals(text: str) -> str:
-    """The text with its quoted strings blanked out, positions unchanged."""
-    return _LITERAL.sub(lambda literal: " " * len(literal[0]), text)
+def statement(text: str) -> str:
+    return text.strip().removesuffix(";").rstrip()
+
+
+def without_shell_escapes(text: str) -> str:
+    """The text without the backslashes that kept a shell from expanding characters such as `*`."""
+    return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL)
 
 
-def _nested_fields(records: DataFrame, code: str) -> dict[str, list[str]]:
-    """For each list of structs that the search reaches into, the fields it names."""
-    named = {}
-    for column in records.schema:
-        kind = column.dataType
-        if isinstance(kind, ArrayType) and isinstance(kind.elementType, StructType):
-            mentioned = re.findall(rf"\b{re.escape(column.name.lower())}\.(\w+)", code.lower())
-            if fields := [name for name in kind.elementType.names if name.lower() in mentioned]:
-                named[column.name] = fields
-    return named
+def mentions(text: str, name: str) -> bool:
+    return re.search(rf"\b{re.escape(name)}\b", text, re.IGNORECASE) is not None
 
 
-def _distinct_items(column: str, fields: list[str]) -> Column:
-    narrowed = F.transform(column, lambda item: F.struct(*(item[f].alias(f) for f in fields)))
-    return F.array_distinct(narrowed)
+def is_ordered(text: str) -> bool:
+    return re.search(r"\bORDER\s+BY\b", top_level(text), re.IGNORECASE) is not None
+
+
+def top_level(text: str) -> str:
+    """The text with all that is quoted or in parentheses struck out, positions unchanged."""
+    code = _without_literals(text)
+    while (outer := _INNERMOST.sub(_struck_out, code)) != code:
+        code = outer
+    return code
+
+
+def _without_literals(text: str) -> str:
+    return _LITERAL.sub(_struck_out, text)
+
+
+def _struck_out(match: re.Match) -> str:
+    return "#" * len(match[0])
+
+
+def _dotted_names(items: StructField, text: str) -> list[re.Match]:
+    fields = "|".join(map(re.escape, items.dataType.elementType.names))
+    pattern = rf"(?i)\b{re.escape(items.name)}\.({fields})\b"
+    return list(re.finditer(pattern, _without_literals(text)))
+
+
+def _lists_used(records: DataFrame, text: str) -> list[StructField]:
+    lists = [column for column in records.schema if isinstance(column.dataType, ArrayType)]
+    of_structs = [items for items in lists if isinstance(items.dataType.elementType, StructType)]
+    return [items for items in of_structs if _dotted_names(items, text)]
+
+
+def _aggregate_calls(spark: SparkSession, text: str) -> Iterator[range]:
+    """Where the text calls a function that Spark knows as an aggregate."""
+    for call in _CALL.finditer(_without_literals(text)):
+        name = quoted(call[1])
+        known = spark.catalog.functionExists(name)
+        if known and ".aggregate." in spark.catalog.getFunction(name).className:
+            arguments = re.match("#*", top_level(text[call.end() :]))
+            yield range(call.start(), call.end() + arguments.end())
+
+
+def _unnested(records: DataFrame, items: StructField, text: str) -> tuple[DataFrame, str]:
+    """The records with a row per picked item and a column per dotted name, and their text."""
+    names = _dotted_names(items, text)
+    where = _WHERE.search(top_level(text))
+    condition = range(*where.span(1)) if where else range(0)
+    calls = list(_aggregate_calls(records.sparkSession, text))
+    of_items = [call for call in calls if any(name.start() in call for name in names)]
+    free = [name for name in names if all(name.start() not in at for at in (condition, *of_items))]
+    keys = {name[1].lower() for name in free}
+
+    picked = f"if(array_size({quoted(items.name)}) > 0, {quoted(items.name)}, array(NULL))"
+    if tests := {name.span(): f"_item.{name[1]}" for name in names if name.start() in condition}:
+        fits = _edited(text[: condition.stop], tests)[condition.start :]
+        picked = f"filter({picked}, _item -> ({fits}\n))"
+    key = ", ".join(["0", *(f"_item.{quoted(field)}" for field in sorted(keys))])
+    once = f"array_position(transform(_items, _item -> struct({key})), struct({key})) = _at + 1"
+    added = {name[0].lower(): F.col("_item")[name[1]] for name in names} | {_ONCE: F.expr(once)}
+    rows = (
+        records.selectExpr("*", f"{picked} AS _items")
+        .selectExpr("*", "posexplode(_items) AS (_at, _item)")
+        .withColumns(added)
+        .drop("_items", "_at", "_item")
+    )
+
+    edits = {name.span(): quoted(name[0]) for name in names}
+    for star in _ALL_COLUMNS.finditer(top_level(text)):
+        edits[star.end(), star.end()] = f" EXCEPT ({', '.join(map(quoted, added))})"
+    if not of_items:
+        return rows.where(_ONCE), _edited(text, edits)
+    edits |= {(call.stop, call.stop): _ONCE_FILTER for call in calls if call not in of_items}
+    return rows, _edited(text, edits)
+
+
+def _edited(text: str, replacements: Mapping[tuple[int, int], str]) -> str:
+    for (start, end), new in sorted(replacements.items(), reverse=True):
+        text = text[:start] + new + text[end:]
+    return text

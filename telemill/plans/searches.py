@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from telemill.functions.naming import NAME_LIMIT, csv_folder_name, safe_name
 from telemill.layouts import TARGET_TABLE
-from telemill.operators.relational import keep_first
+from telemill.operators.relational import join_lookup, keep_first
 from telemill.operators.requests import DEFAULT_ROW_LIMIT
 from telemill.operators.search_pages import NAMED_SEARCH
 from telemill.plans.settings import accounts, controllers, reserved_words
 from telemill.runtime.scratch import materialize
-from telemill.runtime.sizing import broadcast_if_small
 
 DEFAULT_TABLE_PREFIX = "analytics_"
 
@@ -21,7 +20,8 @@ def resolve_searches(config: DataFrame, name_limit: int = NAME_LIMIT) -> DataFra
     """One row per account and runnable search, with its `search_table`.
 
     An account has its own searches and, if its linked controller shares them, those saved there.
-    Of equal names the first counts, its own before saved ones.
+    Of equal names the first counts, its own before saved ones. `row_limit` is what a collector asks
+    the service for, and `configured_limit` is that only where the user set it.
     """
     sections = accounts(config).select("account", "table_prefix", "linked_controller", "searches")
     shared = controllers(config).where("all_saved_searches")
@@ -41,6 +41,7 @@ def resolve_searches(config: DataFrame, name_limit: int = NAME_LIMIT) -> DataFra
         *NAMED_SEARCH,
         "query_text",
         F.coalesce(own_limit, F.lit(DEFAULT_ROW_LIMIT)).alias("row_limit"),
+        own_limit.alias("configured_limit"),
         "saved",
         table.alias("search_table"),
     )
@@ -49,13 +50,13 @@ def resolve_searches(config: DataFrame, name_limit: int = NAME_LIMIT) -> DataFra
 def route_to_search_tables(search_pages: DataFrame, searches: DataFrame) -> DataFrame:
     """The pages of the resolved `searches`, each bound for its search's table."""
     routes = searches.select(*NAMED_SEARCH, F.col("search_table").alias(TARGET_TABLE))
-    return search_pages.join(broadcast_if_small(materialize(routes)), NAMED_SEARCH)
+    return join_lookup(search_pages, materialize(routes), NAMED_SEARCH, spread_by="page_id")
 
 
 def route_to_csv_folders(search_pages: DataFrame, config: DataFrame) -> DataFrame:
     """All pages, configured or not, each bound for a folder named after its search."""
-    prefixes = broadcast_if_small(accounts(config).select("account", "table_prefix"))
-    return search_pages.join(prefixes, "account", "left").withColumn(
+    prefixes = accounts(config).select("account", "table_prefix")
+    return join_lookup(search_pages, prefixes, ["account"], "page_id", "left").withColumn(
         TARGET_TABLE, csv_folder_name(_prefixed_name())
     )
 

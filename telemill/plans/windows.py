@@ -30,7 +30,7 @@ def plan_windows(
 ) -> DataFrame:
     """The next window `[start_ms, end_ms)` of every source that isn't up to date."""
     capped_end = F.least("end_ms", F.col("start_ms") + schedule.max_days * DAY_MS)
-    return _backlog(sources, control, now_ms, schedule).withColumn("end_ms", capped_end)
+    return backlog(sources, control, now_ms, schedule).withColumn("end_ms", capped_end)
 
 
 def plan_catch_up(
@@ -40,7 +40,7 @@ def plan_catch_up(
     longest = F.lit(schedule.max_days * DAY_MS).cast("bigint")
     starts = F.sequence("start_ms", F.col("end_ms") - 1, longest)
     return (
-        _backlog(sources, control, now_ms, schedule)
+        backlog(sources, control, now_ms, schedule)
         .select(*SOURCE, "end_ms", F.posexplode(starts).alias("position", "start_ms"))
         .select(
             *SOURCE,
@@ -51,7 +51,8 @@ def plan_catch_up(
     )
 
 
-def _backlog(sources: DataFrame, control: DataFrame, now_ms: int, schedule: Schedule) -> DataFrame:
+def backlog(sources: DataFrame, control: DataFrame, now_ms: int, schedule: Schedule) -> DataFrame:
+    """All the time `[start_ms, end_ms)` by which each source is behind, however long that is."""
     last_runs = control.groupBy(source_key()).agg(F.max("lastruntimestamp").alias("last_run"))
     lag = F.abs(F.coalesce("lag_minutes", F.lit(schedule.default_lag_minutes)).cast("bigint"))
     first_start = now_ms - schedule.first_run_hours * HOUR_MS

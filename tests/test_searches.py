@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from telemill.jobs.control import read_control, store_control
+from telemill.jobs.export import run_export
 from telemill.jobs.search_load import load_searches
 from telemill.jobs.search_text import run_searches
 from telemill.layouts import TARGET_TABLE
@@ -34,6 +35,12 @@ def records(spark):
     return frame(spark, "txn_records", [*rows, *outside])
 
 
+@pytest.fixture
+def one_request(spark):
+    parts = [{"tier": tier, "duration_ms": ms} for tier, ms in (("web", 10), ("db", 10), ("db", 5))]
+    return frame(spark, "txn_records", [{"response_time_ms": 100, "segments": parts}])
+
+
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
@@ -45,34 +52,95 @@ def records(spark):
         ),
         ("SELECT account, avg(response_time_ms) m FROM t HAVING m < 50 ORDER BY m", [("acme", 25)]),
         ("SELECT account, count(*) FROM t GROUP BY account", [("acme", 4), ("other", 1)]),
-        ("SELECT request_id FROM t", [1, 2, 3]),
-        ("SELECT request_id FROM t ORDER BY response_time_ms DESC", [3, 4, 5]),
+        ("SELECT request_id FROM t", [1, 2, 3, 4, 5]),
+        ("SELECT request_id FROM t ORDER BY response_time_ms DESC LIMIT 3", [3, 4, 5]),
+        ("SELECT account, var_pop(request_id) FROM t", [("acme", 1.25), ("other", 0)]),
+        ("SELECT count(*) FROM t WHERE extract(day FROM event_timestamp) < 6", [4]),
+    ],
+)
+def test_search_texts(spark, records, text, expected):
+    assert values_of(run_search(spark, text, {"t": records})) == expected
+
+
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("sum(segments.duration_ms) AS s FROM t", {"s": [25]}),
+        ("sum(segments.duration_ms) FROM t", {"sum(segments.duration_ms)": [25]}),
+        ("sum(segments.duration_ms) s FROM t WHERE segments.tier = 'db'", {"s": [15]}),
+        (
+            "count(*), sum(response_time_ms) s FROM t WHERE segments.tier IN ('web', 'db')",
+            {"count(*)": [1], "s": [100]},
+        ),
+        (
+            "segments.tier, count(*), sum(segments.duration_ms) / sum(response_time_ms) r FROM t",
+            {"segments.tier": ["db", "web"], "count(*)": [1, 1], "r": [0.15, 0.1]},
+        ),
+        ("count(*) n FROM t WHERE segments.tier = 'web' AND segments.duration_ms = 5", {"n": [0]}),
+        ("segments.tier FROM t WHERE segments.duration_ms = 5", {"segments.tier": ["db"]}),
     ],
 )
-def test_search_texts(records, text, expected):
-    assert values_of(run_search(records, text, limit=3)) == expected
+def test_dotted_names_reach_into_a_list(spark, one_request, text, expected):
+    result = run_search(spark, f"SELECT {text}", {"t": one_request})
+    assert dict(zip(result.columns, map(list, zip(*sorted(result.collect()))))) == expected
+
+
+def test_a_condition_on_a_list_leaves_the_record_whole(spark, one_request):
+    result = run_search(spark, "SELECT * FROM t WHERE segments.tier = 'db'", {"t": one_request})
+    assert result.collect() == one_request.collect()
+
+
+@pytest.mark.parametrize(("limit", "loaded"), [(None, 25_000), (0, 25_000), (10, 10)])
+def test_only_a_configured_limit_cuts_and_it_is_reported(spark, warehouse, limit, loaded):
+    config = settings(["SELECT id FROM many ORDER BY id DESC"])
+    config["export_config"][1]["searches"][0]["row_limit"] = limit
+    shared = {"account": F.lit("acme"), "event_timestamp": F.lit(march(30))}
+    records = {"many": spark.range(25_000).withColumns(shared)}
+    outcome = run_searches(landing_of(spark, **config).export_config, records, warehouse, NOW)
+    assert values_of(warehouse.read("analytics_sales"), "id") == list(range(25_000))[-loaded:]
+    assert sum(outcome.over_limit.values()) == 25_000 - loaded
 
 
 def test_searches_run_over_their_account_and_window_into_typed_tables(spark, records, warehouse):
-    texts = ["SELECT segments.tier, count(*) FROM txn_records", "SELECT * FROM elsewhere"]
-    config = landing_of(spark, **settings([*texts, "SELECT * FROM txn_records"])).export_config
+    texts = ["SELECT segments.tier, count(*) FROM txn_records", "SELECT * FROM txn_records"]
+    config = landing_of(spark, **settings(texts)).export_config
     store_control(warehouse, frame(spark, "run_control", control_rows(at(2))))
     outcome = run_searches(config, {"txn_records": records.union(records)}, warehouse, NOW)
 
-    assert (outcome.skipped, outcome.failed) == ([("acme", "Search 2")], {})
+    assert (outcome.skipped, outcome.failed) == ([], {})
     counts = warehouse.read("analytics_sales")
     assert values_of(counts, "segments_tier", "count") == [(None, 1), ("db", 1), ("web", 2)]
     assert set(values_of(counts, "starttimestamp", "endtimestamp")) == {(march(2), march(16))}
-    assert values_of(warehouse.read("analytics_search3"), "event_timestamp") == [march(3)] * 3
+    assert values_of(warehouse.read("analytics_search2"), "event_timestamp") == [march(3)] * 3
     assert at(16) in values_of(read_control(warehouse), "lastruntimestamp")
 
 
-def test_an_invalid_search_holds_its_account_back(spark, records, warehouse):
-    texts = ["SELECT count(*) FROM txn_records", "SELECT colour FROM txn_records"]
+def test_a_search_that_cannot_run_stays_due_while_the_others_load(spark, records, warehouse):
+    texts = [f"SELECT request_id FROM {name}" for name in ("txn_records", "later", "mended")]
     config = landing_of(spark, **settings(texts)).export_config
-    outcome = run_searches(config, {"txn_records": records}, warehouse, NOW)
-    assert list(outcome.failed) == [("acme", "Search 2")]
-    assert outcome.load.loaded == 0 and read_control(warehouse).isEmpty()
+    store_control(warehouse, frame(spark, "run_control", control_rows(at(2))))
+    given = {"txn_records": records, "mended": records.drop("request_id")}
+    outcome = run_searches(config, given, warehouse, NOW)
+    assert outcome.skipped == [("acme", "Search 2")]
+    assert list(outcome.failed) == [("acme", "Search 3")]
+    assert outcome.load.tables == {"analytics_sales": 3}
+    assert set(values_of(read_control(warehouse), "lastruntimestamp")) == {at(2)}
+
+    outcome = run_searches(config, {**given, "later": records, "mended": records}, warehouse, NOW)
+    assert list(outcome.load.tables.values()) == [1, 3, 3]
+    assert values_of(warehouse.read("analytics_sales"), "request_id") == [1, 2, 3, 4]
+    assert at(16) in values_of(read_control(warehouse), "lastruntimestamp")
+
+
+def test_an_export_loads_the_pages_of_just_the_searches_still_due(spark, records, warehouse):
+    pages = [page({"n": "integer"}, [["7"]], search_name=name) for name in ("Sales", "Search 2")]
+    texts = ["SELECT count(*) n FROM txn_records", "SELECT count(*) n FROM elsewhere"]
+    landing = landing_of(spark, **settings(texts), search_pages=pages)
+    store_control(warehouse, frame(spark, "run_control", control_rows(at(2))))
+    run_searches(landing.export_config, {"txn_records": records}, warehouse, NOW)
+    run_export(landing.export_config, landing, warehouse, NOW, families=["search"])
+    stored = [values_of(warehouse.read(f"analytics_{name}"), "n") for name in ("sales", "search2")]
+    assert stored == [[3], [7]]
 
 
 def test_a_configured_search_on_the_sample_matches_plain_sql(spark, sample_dir):
