@@ -10,24 +10,22 @@ from telemill.runtime.scratch import materialize
 from telemill.sinks import Load, Marks, Target
 from telemill.sources.landing import empty_frame
 
-CONTROL_TABLE = "run_control"
-
 
 def read_control(target: Target) -> DataFrame:
     """The stored control rows; none before the first export."""
-    if not target.exists(CONTROL_TABLE):
+    if not target.exists(target.names.control):
         return empty_frame(target.spark, CONTROL_LAYOUT.ddl)
-    return target.read(CONTROL_TABLE).select(CONTROL_LAYOUT.names)
+    return target.read(target.names.control).select(CONTROL_LAYOUT.names)
 
 
-def replacing_control(rows: DataFrame) -> Load:
+def replacing_control(target: Target, rows: DataFrame) -> Load:
     """The load that makes `rows` the control table. It has a row per source, so it is rewritten."""
-    return Load.overwriting(CONTROL_TABLE, CONTROL_LAYOUT, rows)
+    return Load.overwriting(target.names.control, CONTROL_LAYOUT, rows)
 
 
 def store_control(target: Target, rows: DataFrame, marks: Marks | None = None) -> None:
     """Replace the control table; if that fails, the earlier one stays readable."""
-    target.commit(replacing_control(rows), marks=marks)
+    target.commit(replacing_control(target, rows), marks=marks)
 
 
 def merge_control(target: Target, updates: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
@@ -19,38 +19,39 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telemill.errors import LoadError
-from telemill.functions import ColumnOrName
-from telemill.functions.times import MINUTE_MS, epoch_ms, in_period, instant
+from telemill.errors import TelemillError
+from telemill.functions import ColumnOrName, is_true
+from telemill.functions.times import epoch_ms, in_period, instant
 from telemill.jobs.control import read_control, store_control
-from telemill.jobs.loads import LoadReport, load_baselines, load_events, load_metrics
+from telemill.jobs.file_index import FileIndex, Period, reaches_window
+from telemill.jobs.loads import Audit, LoadReport, load_baselines, load_events, load_metrics
+from telemill.jobs.preflight import check_settings
 from telemill.jobs.search_load import ColumnRules, load_searches
 from telemill.layouts import BASELINE, CONTROL_LAYOUT, EVENT, FAMILIES, METRIC, SEARCH, Field
 from telemill.operators import APPLICATION
 from telemill.operators.control import EVENT_DATA, METRIC_DATA, SEARCH_DATA, SOURCE, upsert_control
-from telemill.operators.flatten import baseline_rows, with_metric_names
-from telemill.operators.relational import union_all
-from telemill.operators.search_pages import is_loadable, result_row_count
-from telemill.operators.series import TIME, point_versions
-from telemill.plans.routes import Routes
+from telemill.operators.flatten import with_metric_names
+from telemill.operators.relational import join_lookup, union_all
+from telemill.operators.search_pages import NAMED_SEARCH
 from telemill.plans.settings import Schedule, reserved_words
 from telemill.plans.windows import export_sources, plan_windows
 from telemill.runtime.counters import observed
 from telemill.runtime.parallel import run_concurrently
 from telemill.runtime.scratch import materialize, scratch_scope
-from telemill.runtime.sizing import broadcast_if_small
 from telemill.sinks import Load, Target
 from telemill.sources.landing import Landing, empty_frame
+from telemill.table_names import LOAD_HISTORY, SEARCH_PROGRESS, WINDOWS_TABLE
 
 log = logging.getLogger(__name__)
 
 # Baselines share the windows of their metrics.
 DATATYPES = {METRIC: METRIC_DATA, BASELINE: METRIC_DATA, EVENT: EVENT_DATA, SEARCH: SEARCH_DATA}
 
-WINDOWS_TABLE = "export_windows"
 WINDOWS_LAYOUT = CONTROL_LAYOUT.with_fields(
     [*map(CONTROL_LAYOUT.field, SOURCE), Field("start_ms", "bigint"), Field("end_ms", "bigint")]
 )
+HISTORY_COLUMNS = """controller string, application string, datatype string, round_no int,
+    family string, event_type string, row_count bigint"""
 
 _PLANNED = "export/planned/{}"
 _LOADED = "export/loaded/{}"
@@ -59,12 +60,12 @@ _FINISHED = "export/finished"
 
 @dataclass(frozen=True)
 class Cycle:
-    """One pass over all sources. `spans` has the overall start and end of each datatype due."""
+    """One pass over all sources. `periods` has the stretches in which each datatype is due."""
 
     number: int
     families: tuple[str, ...]
     windows: DataFrame
-    spans: Mapping[str, tuple[int, int]]
+    periods: Mapping[str, Sequence[Period]]
 
 
 @dataclass(frozen=True)
@@ -90,7 +91,7 @@ def run_export(
 
 
 def export_periodically(
-    landing: Landing, target: Target, schedule: Schedule = Schedule()
+    new_exporter: Callable[[], Exporter], poll_minutes: float = Schedule.poll_minutes
 ) -> Iterator[Mapping[str, LoadReport]]:
     """Run a cycle every `poll_minutes`, by the settings as they are then, and yield its reports.
 
@@ -100,13 +101,34 @@ def export_periodically(
         report = None
         try:
             with scratch_scope():
-                now = datetime.now(timezone.utc)
-                report = run_export(landing.export_config, landing, target, now, schedule)
-            target.vacuum()
-        except (Py4JJavaError, PySparkException, LoadError):
-            log.exception("the export failed; trying again in %s minutes", schedule.poll_minutes)
+                exporter = new_exporter()
+                report = exporter.run(datetime.now(timezone.utc))
+                exporter.clean_up()
+        except (Py4JJavaError, PySparkException, TelemillError):
+            log.exception("the export failed; trying again in %s minutes", poll_minutes)
         yield report.loads if report else {}
-        time.sleep(schedule.poll_minutes * 60)
+        time.sleep(poll_minutes * 60)
+
+
+def load_history(target: Target) -> DataFrame:
+    """How many rows audited exports wrote, by source, cycle, family and, for events, type."""
+    if target.exists(LOAD_HISTORY):
+        return target.read(LOAD_HISTORY)
+    return empty_frame(target.spark, HISTORY_COLUMNS)
+
+
+def rows_per_window(target: Target, cycles: Sequence[Cycle]) -> DataFrame:
+    """The windows of some audited cycles, with the `rows_loaded` and `baseline_rows` of each."""
+    window = [*SOURCE, "round_no"]
+    none = empty_frame(target.spark, f"round_no int, {WINDOWS_LAYOUT.ddl}")
+    numbered = [cycle.windows.withColumn("round_no", F.lit(cycle.number)) for cycle in cycles]
+    windows = union_all([none, *numbered]).select(*window, "start_ms", "end_ms")
+    counts = load_history(target).groupBy(window)
+    counts = counts.agg(
+        F.expr(f"sum(row_count) FILTER (WHERE family <> '{BASELINE}') AS rows_loaded"),
+        F.expr(f"sum(row_count) FILTER (WHERE family = '{BASELINE}') AS baseline_rows"),
+    )
+    return windows.join(counts, window, "left").fillna(0)
 
 
 def unfinished_families(target: Target) -> tuple[str, ...]:
@@ -117,16 +139,30 @@ def unfinished_families(target: Target) -> tuple[str, ...]:
 
 
 class Exporter:
-    """Exports what has landed to a target, by settings that are resolved once."""
+    """Exports what has landed to a target, by settings that are checked and resolved once.
+
+    `check_settings` explains `skip_refused`. With `audit`, loads report cut texts table by table
+    and add to the `load_history`, which takes a second, narrow pass over their rows.
+    """
 
     def __init__(
-        self, config: DataFrame, landing: Landing, target: Target, schedule: Schedule = Schedule()
+        self,
+        config: DataFrame,
+        landing: Landing,
+        target: Target,
+        schedule: Schedule = Schedule(),
+        *,
+        skip_refused: bool = False,
+        audit: bool = False,
     ):
         self._config = config
         self._landing = landing
         self._target = target
         self._schedule = schedule
-        self._routes = Routes(config, landing.app_listing)
+        self._audited = audit
+        self._settings = check_settings(config, landing.app_listing, target, skip_refused)
+        self._routes = self._settings.routes
+        self._files = FileIndex(landing, target)
 
     def run(self, now: datetime, families: Sequence[str] = FAMILIES) -> ExportReport | None:
         """See `run_export`."""
@@ -142,18 +178,49 @@ class Exporter:
         """Run cycles until every source is up to date."""
         return list(iter(partial(self.run, now), None))
 
+    def clean_up(self) -> None:
+        """Merge the small files that many cycles have left, and free the space of replaced ones."""
+        self._target.tidy()
+        self._target.vacuum()
+
     def open_cycle(self, now: datetime, families: Sequence[str] = FAMILIES) -> Cycle | None:
         """The interrupted cycle with its stored windows, or else a newly planned one."""
+        families = unfinished_families(self._target) or families
+        if EVENT in families:
+            self._settings.require_event_catalogue()
+        steps = [partial(self._plan, now, families), partial(self._files.refresh, families)]
+        return run_concurrently(self._target.spark, steps)[0]
+
+    def load(self, cycle: Cycle, family: str) -> LoadReport:
+        """Commit one family's rows for the cycle, unless that has been done."""
+        marks = {_LOADED.format(family): cycle.number}
+        if DATATYPES[family] not in cycle.periods or self._target.has_reached(marks):
+            return LoadReport(family)
+        docs = self._documents(family, cycle)
+        options = {"marks": marks, "audit": _audit(cycle, family) if self._audited else None}
+        if family == SEARCH:
+            rules = ColumnRules(reserved_words(self._config))
+            return load_searches(self._target, docs, rules, **options)
+        tables = self._routes.tables(family)
+        if family == EVENT:
+            return load_events(self._target, docs, tables, **options)
+        if family == BASELINE:
+            due = _in_window("starttimeinmillis")
+            return load_baselines(self._target, docs, tables, due=due, **options)
+        due = _in_window(F.coalesce("starttimeinmillis", F.unix_millis("fetched_at")))
+        return load_metrics(self._target, docs, tables, due=due, **options)
+
+    def _plan(self, now: datetime, families: Sequence[str]) -> Cycle | None:
         number = self._target.marks().get(_FINISHED, 0) + 1
-        if unfinished := unfinished_families(self._target):
+        if unfinished_families(self._target):
             log.info("resuming export cycle %d", number)
-            return _staged_cycle(number, unfinished, self._target.read(WINDOWS_TABLE))
+            return _staged_cycle(number, families, self._target.read(WINDOWS_TABLE))
         sources = export_sources(self._routes.applications, self._config).where(
             F.col("datatype").isin([DATATYPES[family] for family in families])
         )
         windows = plan_windows(sources, read_control(self._target), epoch_ms(now), self._schedule)
         cycle = _staged_cycle(number, families, windows)
-        if not cycle.spans:
+        if not cycle.periods:
             return None
         self._target.commit(
             Load.overwriting(WINDOWS_TABLE, WINDOWS_LAYOUT, cycle.windows),
@@ -161,106 +228,67 @@ class Exporter:
         )
         return cycle
 
-    def load(self, cycle: Cycle, family: str) -> LoadReport:
-        """Commit one family's rows for the cycle, unless that has been done."""
-        marks = {_LOADED.format(family): cycle.number}
-        if DATATYPES[family] not in cycle.spans or self._target.has_reached(marks):
-            return LoadReport(family)
-        docs = self._documents(family, cycle.windows, cycle.spans[DATATYPES[family]])
-        if family == SEARCH:
-            rules = ColumnRules(reserved_words(self._config))
-            return load_searches(self._target, docs, rules, marks=marks)
-        tables = self._routes.tables(family)
-        if family == EVENT:
-            return load_events(self._target, docs, tables, marks=marks)
-        load = load_metrics if family == METRIC else load_baselines
-        return load(self._target, docs, tables, due=_in_window("starttimeinmillis"), marks=marks)
-
-    def rows_per_window(self, cycles: Sequence[Cycle]) -> DataFrame:
-        """The windows of some cycles, with the `rows_loaded` and `baseline_rows` of each.
-
-        Stored rows have cut names that can't be traced to their source, so the documents are
-        counted instead, in one narrow pass for all cycles.
-        """
-        none = empty_frame(self._target.spark, f"round_no int, {WINDOWS_LAYOUT.ddl}")
-        numbered = [cycle.windows.withColumn("round_no", F.lit(cycle.number)) for cycle in cycles]
-        windows = union_all([none, *numbered]).select(*SOURCE, "round_no", "start_ms", "end_ms")
-        windows = materialize(windows)
-        window = [*SOURCE, "start_ms"]
-        values = point_versions(self._documents(METRIC, windows), measures=())
-        slices = baseline_rows(self._documents(BASELINE, windows)).where("has_value")
-        pages = self._documents(SEARCH, windows).where(is_loadable())
-        contributions = [
-            values.where(_in_window(TIME)).selectExpr(*window, "1 AS own"),
-            slices.where(_in_window("starttimeinmillis")).selectExpr(*window, "1 AS baselines"),
-            self._documents(EVENT, windows).selectExpr(*window, "1 AS own"),
-            pages.select(*window, result_row_count().alias("own")),
-        ]
-        counts = (
-            union_all(contributions)
-            .groupBy(window)
-            .agg(F.sum("own").alias("rows_loaded"), F.sum("baselines").alias("baseline_rows"))
-        )
-        counted = windows.join(counts, window, "left").fillna(0)
-        return counted.select(*windows.columns, "rows_loaded", "baseline_rows")
-
     def _close(self, cycle: Cycle) -> None:
         ends = cycle.windows.selectExpr(*SOURCE, "end_ms AS lastruntimestamp")
         advanced = upsert_control(read_control(self._target), ends)
         store_control(self._target, advanced, marks={_FINISHED: cycle.number})
 
-    def _documents(
-        self, family: str, windows: DataFrame, span: tuple[int, int] | None = None
-    ) -> DataFrame:
-        """A family's routed documents, each beside the window of its source.
+    def _documents(self, family: str, cycle: Cycle) -> DataFrame:
+        """A family's routed documents that reach into their source's window, each beside it."""
+        periods = cycle.periods[DATATYPES[family]]
+        windows = cycle.windows.where(F.col("datatype") == DATATYPES[family])
+        landed = self._files.documents(family, periods)
+        # Constant bounds let Parquet skip the events and pages that no window needs.
+        start, end = F.lit(periods[0][0]), F.lit(periods[-1][1])
+
+        def due(docs: DataFrame) -> DataFrame:
+            return join_lookup(docs, windows, APPLICATION, "doc_id").where(reaches_window(family))
 
-        Events and pages have one time and are filtered here. Metric and baseline documents hold
-        many times, so their rows are filtered once flat.
-        """
-        due = broadcast_if_small(windows.where(F.col("datatype") == DATATYPES[family]))
-        landed = self._landed(family, span)
         if family == METRIC:
-            return self._routes.metrics(landed).join(due, APPLICATION)
+            return due(self._routes.metrics(landed))
         if family == BASELINE:
-            chosen = self._routes.baselines(landed, self._landing.baseline_defs)
-            # Only documents that reach into their window are worth the shuffle for their name.
-            times = "data_timeslices.start_time"
-            reaching = f"array_max({times}) >= start_ms AND array_min({times}) < end_ms"
-            series = self._routes.series(self._landing.metric_docs)
-            return with_metric_names(chosen.join(due, APPLICATION).where(reaching), series)
+            chosen = due(self._routes.baselines(landed, self._landing.baseline_defs))
+            return with_metric_names(chosen, self._routes.series(self._files.naming_documents()))
         if family == EVENT:
-            wanted = self._routes.events(landed)
-            return wanted.join(due, APPLICATION).where(_in_window("event_time"))
-        pages = self._routes.searches(landed, self._target.name_limit)
-        of_account = F.col("account") == F.col("application")
-        return pages.join(due, of_account).where(_in_window(F.unix_millis("window_start")))
-
-    def _landed(self, family: str, span: tuple[int, int] | None) -> DataFrame:
-        """A family's feed, under constant bounds that let Parquet skip what no window needs."""
-        feed = getattr(self._landing, "search_pages" if family == SEARCH else f"{family}_docs")
-        if span is None:
-            return feed
-        start, end = map(F.lit, span)
-        if family == EVENT:
-            return feed.where(in_period("event_time", start, end))
-        if family == SEARCH:
-            return feed.where(in_period("window_start", instant(start), instant(end)))
-        skew = self._schedule.clock_skew_minutes
-        if skew is None:
-            return feed
-        return feed.where(F.col("fetched_at") >= instant(start - skew * MINUTE_MS))
+            return due(self._routes.events(landed.where(in_period("event_time", start, end))))
+        landed = landed.where(in_period("window_start", instant(start), instant(end)))
+        pages = self._not_searched_yet(self._routes.searches(landed, self._target.name_limit))
+        by_account = windows.withColumn("account", F.col("application"))
+        return join_lookup(pages, by_account, ["account"], "page_id").where(reaches_window(SEARCH))
+
+    def _not_searched_yet(self, pages: DataFrame) -> DataFrame:
+        """Leave out the pages of periods that `run_searches` has loaded ahead of their account."""
+        if not self._target.exists(SEARCH_PROGRESS):
+            return pages
+        ahead = self._target.read(SEARCH_PROGRESS)
+        searched = in_period(F.unix_millis("window_start"), F.col("from_ms"), F.col("done_ms"))
+        return join_lookup(pages, ahead, NAMED_SEARCH, "page_id", "left").where(~is_true(searched))
 
 
 def _in_window(ms: ColumnOrName) -> Column:
     return in_period(ms, F.col("start_ms"), F.col("end_ms"))
 
 
-def _staged_cycle(number: int, families: Sequence[str], windows: DataFrame) -> Cycle:
-    def span(datatype: str) -> str:
-        due = f"datatype = '{datatype}'"
-        return f"array(min(if({due}, start_ms, NULL)), max(if({due}, end_ms, NULL)))"
+def _audit(cycle: Cycle, family: str) -> Audit:
+    event_type = "event_type" if family == EVENT else "string(NULL) AS event_type"
+    keys = [*SOURCE, f"{cycle.number} AS round_no", f"'{family}' AS family", event_type]
+    return Audit(LOAD_HISTORY, keys)
 
-    windows, bounds = observed(windows, **{kind: span(kind) for kind in DATATYPES.values()})
+
+def _staged_cycle(number: int, families: Sequence[str], windows: DataFrame) -> Cycle:
+    bounds = "sort_array(collect_set(if(datatype = '{}', array(start_ms, end_ms), NULL)))"
+    windows, due = observed(windows, **{kind: bounds.format(kind) for kind in DATATYPES.values()})
     windows = materialize(windows)
-    spans = {kind: tuple(ends) for kind, ends in bounds.values.items() if None not in ends}
-    return Cycle(number, tuple(families), windows, spans)
+    periods = {kind: _joined_up(ends) for kind, ends in due.values.items() if ends}
+    return Cycle(number, tuple(families), windows, periods)
+
+
+def _joined_up(windows: Sequence[Period]) -> list[Period]:
+    """Sorted windows, with those that touch or overlap made one."""
+    periods: list[Period] = []
+    for start, end in windows:
+        if periods and start <= periods[-1][1]:
+            periods[-1] = (periods[-1][0], max(end, periods[-1][1]))
+        else:
+            periods.append((start, end))
+    return periods

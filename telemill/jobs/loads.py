@@ -7,31 +7,29 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from telemill.jobs.cuts import Cut, CutWatch
 from telemill.layouts import (
-    BASELINE,
     BASELINE_LAYOUT,
-    EVENT,
     EVENT_LAYOUT,
-    METRIC,
     METRIC_LAYOUT,
     TARGET_TABLE,
     Field,
     Layout,
 )
-from telemill.operators.flatten import baseline_rows, event_rows, is_placeholder, metric_rows
+from telemill.operators.flatten import IS_PLACEHOLDER, baseline_rows, event_rows, metric_rows
 from telemill.runtime.counters import observed
 from telemill.sinks import Load, Marks, Target
+from telemill.table_names import REJECTED_VALUES
 
 log = logging.getLogger(__name__)
 
 # Metric values without a time, with the document and position they came from.
-REJECTED_VALUES = "rejected_metric_values"
 REJECTED_VALUES_LAYOUT = Layout(
     (
         Field("doc_id", "bigint"),
@@ -50,6 +48,7 @@ class LoadReport:
     tables: Mapping[str, int] = field(default_factory=dict)
     details: Mapping[str, int] = field(default_factory=dict)
     seconds: float = 0.0
+    cuts: Sequence[Cut] = ()
 
     @property
     def loaded(self) -> int:
@@ -57,82 +56,118 @@ class LoadReport:
 
     def __str__(self) -> str:
         counts = {"attempted": self.attempted, "loaded": self.loaded, **self.details}
+        counts["cut_texts"] = sum(column.cut for column in self.cuts)
         figures = ", ".join(f"{count} {name.replace('_', ' ')}" for name, count in counts.items())
         return f"{self.family}: {figures} in {self.seconds:.1f} s"
 
 
+@dataclass(frozen=True)
+class Audit:
+    """Asks a load for a closer account of itself.
+
+    It then reports cut texts table by table, and commits with its rows their number for each value
+    of the SQL `keys`, to `table`.
+    """
+
+    table: str
+    keys: Sequence[str]
+
+    def tally(self, stored: DataFrame, rows: Column | None = None) -> Load:
+        """The load of those numbers, where each of `stored` stands for one row or for `rows`."""
+        weight = F.lit(1) if rows is None else rows
+        keyed = stored.select(*map(F.expr, self.keys), weight.alias("weight"))
+        counts = keyed.groupBy(keyed.columns[:-1]).agg(F.sum("weight").alias("row_count"))
+        return Load.of(self.table, counts)
+
+
 def report_load(
-    family: str, started: float, tables: Mapping[str, int], attempted: int, **details: int
+    family: str,
+    started: float,
+    tables: Mapping[str, int],
+    attempted: int,
+    cuts: Sequence[Cut] = (),
+    **details: int,
 ) -> LoadReport:
     """Log and return the report of a load that began at `time.monotonic()` value `started`."""
-    report = LoadReport(family, attempted, tables, details, time.monotonic() - started)
+    report = LoadReport(family, attempted, tables, details, time.monotonic() - started, cuts)
     log.info("%s", report)
     return report
 
 
-def load_metrics(
-    target: Target,
-    docs: DataFrame,
-    tables: Collection[str],
-    *,
-    due: Column | None = None,
-    marks: Marks | None = None,
-    also: Sequence[Load] = (),
-) -> LoadReport:
-    """Append the values of metric documents, or only those rows for which `due` is true.
+@dataclass(frozen=True)
+class FamilyLoader:
+    """Appends one family's documents to their tables.
 
-    Placeholder documents are skipped. Values without a time go to a side table in the same pass.
-    `also` and `marks` are committed together with the rows.
+    Of the rows that `flatten` makes, those for which the SQL `stored` holds are loaded. `details`
+    names the conditions by which the others are counted. Those called `rejected` go to
+    `REJECTED_VALUES` in the same pass.
     """
-    started = time.monotonic()
-    rows = metric_rows(docs) if due is None else metric_rows(docs).where(due)
-    timeless = F.col("starttimeinmillis").isNull()
-    rows, counts = observed(
-        rows,
-        attempted=F.count("*"),
-        skipped=F.count_if(is_placeholder()),
-        rejected=F.count_if(timeless & ~is_placeholder()),
-    )
-    routed = rows.where(~is_placeholder()).withColumns(
-        {
-            TARGET_TABLE: F.when(timeless, REJECTED_VALUES).otherwise(F.col(TARGET_TABLE)),
-            "doc_id": F.when(timeless, F.col("doc_id")),
-            "value_no": F.when(timeless, F.col("value_no")),
-        }
-    )
-    layouts = {**dict.fromkeys(tables, METRIC_LAYOUT), REJECTED_VALUES: REJECTED_VALUES_LAYOUT}
-    written = target.commit(Load(routed, layouts), *also, marks=marks)
-    loaded = {table: written[table] for table in tables}
-    return report_load(METRIC, started, loaded, **counts.values)
-
-
-def load_baselines(
-    target: Target,
-    docs: DataFrame,
-    tables: Collection[str],
-    *,
-    due: Column | None = None,
-    marks: Marks | None = None,
-    also: Sequence[Load] = (),
-) -> LoadReport:
-    """Append the slices of baseline documents that carry their `metricname` and `baseline`."""
-    started = time.monotonic()
-    rows = baseline_rows(docs) if due is None else baseline_rows(docs).where(due)
-    rows, counts = observed(
-        rows, attempted=F.count("*"), without_value=F.count_if(~F.col("has_value"))
-    )
-    usable = rows.where("has_value AND starttimeinmillis IS NOT NULL")
-    load = Load(usable, dict.fromkeys(tables, BASELINE_LAYOUT))
-    written = target.commit(load, *also, marks=marks)
-    loaded = {table: written[table] for table in tables}
-    return report_load(BASELINE, started, loaded, **counts.values)
 
-
-def load_events(
-    target: Target, docs: DataFrame, tables: Collection[str], *, marks: Marks | None = None
-) -> LoadReport:
-    """Append one row per event document."""
-    started = time.monotonic()
-    rows, counts = observed(event_rows(docs), attempted=F.count("*"))
-    written = target.commit(Load(rows, dict.fromkeys(tables, EVENT_LAYOUT)), marks=marks)
-    return report_load(EVENT, started, written, **counts.values)
+    layout: Layout
+    flatten: Callable[[DataFrame], DataFrame]
+    stored: str = "true"
+    details: Mapping[str, str] = field(default_factory=dict)
+
+    def __call__(
+        self,
+        target: Target,
+        docs: DataFrame,
+        tables: Collection[str],
+        *,
+        due: Column | None = None,
+        marks: Marks | None = None,
+        also: Sequence[Load] = (),
+        audit: Audit | None = None,
+    ) -> LoadReport:
+        """Load all rows, or those for which `due` is true, and commit `also` and `marks` too."""
+        started = time.monotonic()
+        rows = self.flatten(docs) if due is None else self.flatten(docs).where(due)
+        tallies = [audit.tally(rows.where(self.stored))] if audit else []
+        watch = CutWatch(target, self.layout, tables if audit else [None], self.stored)
+        counts = {name: f"count_if({condition})" for name, condition in self.details.items()}
+        rows, figures = observed(rows, attempted="count(*)", **counts, **watch.aggregates())
+        load = self._load(rows, tables)
+        written = target.commit(load, *tallies, *also, marks=marks)
+        if not load.layouts:
+            return LoadReport(self.layout.family)
+        return report_load(
+            self.layout.family,
+            started,
+            {table: written[table] for table in tables},
+            figures["attempted"],
+            watch.cuts(figures),
+            **{name: figures[name] for name in counts},
+        )
+
+    def _load(self, rows: DataFrame, tables: Collection[str]) -> Load:
+        layouts = dict.fromkeys(tables, self.layout)
+        if "rejected" not in self.details:
+            return Load(rows.where(self.stored), layouts)
+        rejected = F.expr(self.details["rejected"])
+        routed = rows.where(F.expr(self.stored) | rejected).withColumns(
+            {
+                TARGET_TABLE: F.when(rejected, REJECTED_VALUES).otherwise(F.col(TARGET_TABLE)),
+                "doc_id": F.when(rejected, F.col("doc_id")),
+                "value_no": F.when(rejected, F.col("value_no")),
+            }
+        )
+        return Load(routed, {**layouts, REJECTED_VALUES: REJECTED_VALUES_LAYOUT})
+
+
+load_metrics = FamilyLoader(
+    METRIC_LAYOUT,
+    metric_rows,
+    stored=f"NOT {IS_PLACEHOLDER} AND starttimeinmillis IS NOT NULL",
+    details={
+        "skipped": IS_PLACEHOLDER,
+        "rejected": f"NOT {IS_PLACEHOLDER} AND starttimeinmillis IS NULL",
+    },
+)
+# The documents must carry their `metricname` and `baseline`.
+load_baselines = FamilyLoader(
+    BASELINE_LAYOUT,
+    baseline_rows,
+    stored="has_value AND starttimeinmillis IS NOT NULL",
+    details={"without_value": "NOT has_value"},
+)
+load_events = FamilyLoader(EVENT_LAYOUT, event_rows)

@@ -31,14 +31,14 @@ Owner = tuple[str, str]
 def reload_exported(target: Target, landing: Landing, owner: Owner, date: str) -> LoadReport:
     """Replace what was exported since `date`, by the settings. The last run stays where it is."""
     start_ms = parse_date(target.spark, date)
-    routes = Routes(landing.export_config, landing.app_listing)
+    routes = Routes(landing.export_config, landing.app_listing, target.names)
     rule = _owned_by(routes.applications, owner).first()
     control = read_control(target).where(is_source(*owner, METRIC_DATA))
     last_run = control.agg(F.max("lastruntimestamp")).first()[0]
     if rule is None or last_run is None or last_run <= start_ms:
         raise CommandError(f"no metrics of {owner} have been exported since {date}")
-    docs = routes.metrics(landing.metric_docs)
-    return _commit(target, _replacement(rule.metric_table, docs, owner, start_ms, last_run))
+    docs, table = routes.metrics(landing.metric_docs), routes.stored_name(METRIC, rule.metric_table)
+    return _commit(target, _replacement(table, docs, owner, start_ms, last_run))
 
 
 def rewind_metrics(

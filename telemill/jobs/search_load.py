@@ -10,16 +10,16 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from telemill.functions.cells import TEXT_TYPE
-from telemill.jobs.loads import LoadReport, report_load
+from telemill.jobs.cuts import CutWatch
+from telemill.jobs.loads import Audit, LoadReport, report_load
 from telemill.layouts import SEARCH, SEARCH_LAYOUT, SEARCH_TEXT_SIZE, TARGET_TABLE, Field, Layout
-from telemill.operators.search_pages import error_pages, is_loadable
+from telemill.operators.search_pages import error_pages, is_loadable, result_row_count
 from telemill.operators.search_tables import UNFIT_CELLS, new_columns, wide_rows
 from telemill.runtime.counters import observed
 from telemill.runtime.scratch import Split, scratch_scope
 from telemill.runtime.sizing import collect_bounded
 from telemill.sinks import Load, Marks, Target
-
-SEARCH_ERRORS = "search_errors"
+from telemill.table_names import SEARCH_ERRORS, set_apart
 
 
 @dataclass(frozen=True)
@@ -48,6 +48,7 @@ def load_searches(
     *,
     marks: Marks | None = None,
     also: Sequence[Load] = (),
+    audit: Audit | None = None,
 ) -> LoadReport:
     """Append the rows of routed pages to their tables, and error pages to a side table.
 
@@ -55,9 +56,11 @@ def load_searches(
     once and stored by table first.
     """
     started = time.monotonic()
+    stored_name = set_apart(F.col(TARGET_TABLE), SEARCH, target.names.taken)
+    pages = pages.withColumn(TARGET_TABLE, stored_name)
     failed = F.col("error_text").isNotNull()
     destination = F.when(failed, SEARCH_ERRORS).otherwise(F.col(TARGET_TABLE))
-    loads, counters = [], []
+    loads, counters, watches = [], [], []
     with scratch_scope():
         useful = pages.where(failed | is_loadable())
         useful, seen = observed(useful, tables=f"collect_set({TARGET_TABLE})")
@@ -66,9 +69,13 @@ def load_searches(
         for table, layout in layouts.items():
             rows = wide_rows(split[table], layout)
             unfit = f"coalesce(sum({UNFIT_CELLS}), 0)"
-            rows, counted = observed(rows, attempted="count(*)", unfit=unfit)
+            watch = CutWatch(target, layout, [table])
+            rows, counted = observed(rows, attempted="count(*)", unfit=unfit, **watch.aggregates())
             loads.append(Load(rows, {table: layout}))
             counters.append(counted)
+            watches.append(watch)
+        if audit:
+            loads.append(audit.tally(split.all().where(~failed), result_row_count()))
         errors = Load.of(SEARCH_ERRORS, error_pages(split[SEARCH_ERRORS]))
         written = target.commit(*loads, errors, *also, marks=marks)
         return report_load(
@@ -76,6 +83,7 @@ def load_searches(
             started,
             {table: written[table] for table in layouts},
             attempted=sum(counted["attempted"] for counted in counters),
+            cuts=[cut for watch, counted in zip(watches, counters) for cut in watch.cuts(counted)],
             unfit_cells=sum(counted["unfit"] for counted in counters),
             error_pages=written[SEARCH_ERRORS],
         )

@@ -16,13 +16,14 @@ from telemill.runtime.sizing import broadcast_if_small
 
 # The name under which a controller answers for a path that has no data.
 PLACEHOLDER_NAME = "METRIC DATA NOT FOUND"
+IS_PLACEHOLDER = f"(metric_name <=> '{PLACEHOLDER_NAME}')"
 # The entity id of an event that names no entity.
 NO_ENTITY_ID = -1
 
 
 def is_placeholder() -> Column:
     """Whether a metric document only says that there is no such metric. Null names are real."""
-    return F.col("metric_name").eqNullSafe(PLACEHOLDER_NAME)
+    return F.expr(IS_PLACEHOLDER)
 
 
 def without_placeholders(metric_docs: DataFrame) -> DataFrame:

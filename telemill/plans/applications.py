@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +21,10 @@ DEFAULT_SEVERITIES = ["INFO", "WARN", "ERROR"]
 
 
 def resolve_applications(
-    config: DataFrame, app_listing: DataFrame, include_iot: bool = False
+    config: DataFrame,
+    app_listing: DataFrame,
+    include_iot: bool = False,
+    default_tables: Mapping[str, str] = DEFAULT_TABLES,
 ) -> DataFrame:
     """One row per exported application, with its rule's settings and their defaults filled in.
 
@@ -48,7 +53,7 @@ def resolve_applications(
         .join(rules, "controller")
         .select(*APPLICATION, "app_id", "lag_minutes", F.inline(F.slice(_rules_that_apply(), 1, 1)))
         .drop("name", "is_regex")
-        .withColumns(_settings_with_defaults())
+        .withColumns(_settings_with_defaults(default_tables))
     )
 
 
@@ -129,7 +134,7 @@ def _rules_that_apply() -> Column:
     )
 
 
-def _settings_with_defaults() -> dict[str, Column]:
+def _settings_with_defaults(default_tables: Mapping[str, str]) -> dict[str, Column]:
     granularity = F.when(F.col("granularity_minutes") > 0, F.col("granularity_minutes"))
     severities = F.when(F.size(comma_list("severities")) > 0, comma_list("severities"))
     return {
@@ -140,6 +145,6 @@ def _settings_with_defaults() -> dict[str, Column]:
         "severities": F.coalesce(severities, F.lit(DEFAULT_SEVERITIES)),
         **{
             f"{family}_table": F.lower(F.coalesce(f"{family}_table", F.lit(default)))
-            for family, default in DEFAULT_TABLES.items()
+            for family, default in default_tables.items()
         },
     }

@@ -14,17 +14,20 @@ from telemill.runtime.sizing import broadcast_if_small
 
 
 def build_metric_lists(
-    applications: DataFrame, metric_tree: DataFrame, config: DataFrame
+    applications: DataFrame, metric_tree: DataFrame, config: DataFrame, compressed: bool = True
 ) -> DataFrame:
     """One row per application and `metric_name`, with its `origin`.
 
     An application that wants all metrics gets the custom metrics found in its tree (`discovered`)
     and the compressed path catalogue (`catalogue`). Any other gets its rule's (`configured`).
+    Compression spares collectors requests but can lose paths; without it the catalogue is whole.
     """
     everything = applications.where("all_metrics").select(APPLICATION)
     trees = metric_tree.join(broadcast_if_small(everything), APPLICATION, "left_semi")
-    entries = path_catalogue(config).selectExpr("pattern AS metric_path", "line_no AS entry_id")
-    patterns = compress_strict(entries, scope=()).agg(F.collect_list("pattern")).scalar()
+    whole = path_catalogue(config)
+    entries = whole.selectExpr("pattern AS metric_path", "line_no AS entry_id")
+    chosen = compress_strict(entries, scope=()) if compressed else whole
+    patterns = chosen.agg(F.collect_list("pattern")).scalar()
     origins = {
         "configured": applications.where("NOT all_metrics").withColumn(
             "metric_name", F.explode(F.array_compact("metrics"))

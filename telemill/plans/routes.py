@@ -17,6 +17,7 @@ from telemill.layouts import (
 )
 from telemill.operators import APPLICATION
 from telemill.operators.flatten import series_names, without_placeholders
+from telemill.operators.relational import join_lookup
 from telemill.plans.applications import (
     LISTED_APP,
     resolve_applications,
@@ -29,29 +30,43 @@ from telemill.plans.applications import (
 from telemill.plans.searches import resolve_searches, route_to_search_tables
 from telemill.runtime.counters import observed
 from telemill.runtime.scratch import materialize
-from telemill.runtime.sizing import broadcast_if_small
+from telemill.table_names import TableNames, set_apart
 
 
 class Routes:
     """The resolved applications, stored once.
 
-    Their stored size is known, so documents meet them in a broadcast join and are never shuffled
-    by application, a key of which one value may hold much of the data.
+    One application may hold much of the data, so documents meet them by broadcast or, if they
+    outgrow its bound, in a salted join. Applications whose rule is among `skipped_rules`
+    (`source_name`, `item_no`) are left out.
     """
 
-    def __init__(self, config: DataFrame, app_listing: DataFrame):
+    def __init__(
+        self,
+        config: DataFrame,
+        app_listing: DataFrame,
+        names: TableNames = TableNames(),
+        skipped_rules: DataFrame | None = None,
+    ):
         self._config = config
+        self._taken = names.taken
+        resolved = resolve_applications(config, app_listing, default_tables=names.defaults)
+        if skipped_rules is not None:
+            rules = skipped_rules.selectExpr("source_name AS controller", "item_no AS rule_no")
+            resolved = resolved.join(rules, rules.columns, "left_anti")
         resolved, tables = observed(
-            resolve_applications(config, app_listing),
-            **{family: F.collect_set(f"{family}_table") for family in DEFAULT_TABLES},
+            resolved, **{family: F.collect_set(f"{family}_table") for family in DEFAULT_TABLES}
         )
         self.applications = materialize(resolved)
         self._configured_tables: dict[str, list[str]] = tables.values
 
     def tables(self, family: str) -> list[str]:
         """The tables that the applications have for metrics, baselines or events."""
-        taken, suffix = self._names_before(family), family_suffix(family)
-        return sorted(n + suffix if n in taken else n for n in self._configured_tables[family])
+        return sorted(self.stored_name(family, name) for name in self._configured_tables[family])
+
+    def stored_name(self, family: str, table: str) -> str:
+        """The name in the target of a family's configured table."""
+        return table + family_suffix(family) if table in self._names_before(family) else table
 
     def metrics(self, metric_docs: DataFrame) -> DataFrame:
         """The metric documents to export."""
@@ -67,17 +82,15 @@ class Routes:
         definitions = with_default_marked(baseline_defs).selectExpr(
             *LISTED_APP, "baseline_id", "is_default", "baseline_name AS baseline"
         )
-        return (
-            baseline_docs.join(broadcast_if_small(rules), APPLICATION)
-            .join(broadcast_if_small(definitions), [*LISTED_APP, "baseline_id"])
-            .where(wants_baseline())
-        )
+        ruled = join_lookup(baseline_docs, rules, APPLICATION, spread_by="doc_id")
+        defined = join_lookup(ruled, definitions, [*LISTED_APP, "baseline_id"], spread_by="doc_id")
+        return defined.where(wants_baseline())
 
     def events(self, event_docs: DataFrame) -> DataFrame:
         """The event documents to export."""
         exporting = with_event_types(self.applications, self._config)
         rules = self._rules(exporting, EVENT, "event_types", "severities")
-        return event_docs.join(broadcast_if_small(rules), APPLICATION).where(wants_event())
+        return join_lookup(event_docs, rules, APPLICATION, spread_by="doc_id").where(wants_event())
 
     def searches(self, search_pages: DataFrame, name_limit: int) -> DataFrame:
         """The pages of the configured searches."""
@@ -86,7 +99,7 @@ class Routes:
 
     def _with_metric_rules(self, metric_docs: DataFrame) -> DataFrame:
         rules = self._rules(self.applications, METRIC, "all_metrics", "metrics")
-        return without_placeholders(metric_docs).join(broadcast_if_small(rules), APPLICATION)
+        return join_lookup(without_placeholders(metric_docs), rules, APPLICATION, "doc_id")
 
     def _rules(self, applications: DataFrame, family: str, *columns: str) -> DataFrame:
         table = self._table(family, F.col(f"{family}_table"))
@@ -94,10 +107,9 @@ class Routes:
         return routed.selectExpr(*APPLICATION, TARGET_TABLE, *columns)
 
     def _table(self, family: str, name: Column) -> Column:
-        """Families never share a table, even if the settings name theirs alike."""
-        set_apart = F.concat(name, F.lit(family_suffix(family)))
-        return F.when(name.isin(self._names_before(family)), set_apart).otherwise(name)
+        """A family never shares a table, even if the settings name it like another."""
+        return set_apart(name, family, self._names_before(family))
 
     def _names_before(self, family: str) -> list[str]:
         earlier = FAMILIES[: FAMILIES.index(family)]
-        return [name for other in earlier for name in self._configured_tables[other]]
+        return self._taken + [name for other in earlier for name in self._configured_tables[other]]

@@ -23,9 +23,6 @@ class Schedule:
 
     A source without a control row starts `first_run_hours` back. No window is longer than
     `max_days`, and each ends a lag before now so that stragglers arrive before it is exported.
-
-    `clock_skew_minutes`, if set, promises that no document is fetched more than that long before
-    the times it reports. Exports can then skip the files of old documents unread.
     """
 
     first_run_hours: int = 48
@@ -33,7 +30,6 @@ class Schedule:
     default_lag_minutes: int = 5
     poll_minutes: float = 60
     list_refresh_hours: float = 12
-    clock_skew_minutes: int | None = None
 
     def __post_init__(self) -> None:
         if min(self.max_days, self.poll_minutes, self.list_refresh_hours) <= 0:
@@ -79,6 +75,12 @@ def configured_patterns(config: DataFrame) -> DataFrame:
     return patterns.where("pattern IS NOT NULL").distinct()
 
 
+def with_section(config: DataFrame, name: str, section: DataFrame) -> DataFrame:
+    """The settings, with `section` in the place of any that has that name."""
+    others = config.where(F.col("source_name") != name)
+    return others.unionByName(section, allowMissingColumns=True)
+
+
 def _section(config: DataFrame, name: str) -> DataFrame:
     return config.where(F.col("source_name") == name)
 

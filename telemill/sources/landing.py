@@ -3,20 +3,56 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from telemill.layouts import BASELINE, EVENT, METRIC, SEARCH
 from telemill.runtime.files import SharedPath
 from telemill.sources.schemas import TABLE_SCHEMAS
 
+FEEDS = {
+    METRIC: "metric_docs",
+    BASELINE: "baseline_docs",
+    EVENT: "event_docs",
+    SEARCH: "search_pages",
+}
+
+# The column that names a row's file. A file that is replaced under its old name is another one.
+FILE = "landed_file"
+FILE_IDENTITY = """concat_ws(' ', _metadata.file_path, _metadata.file_size,
+    unix_millis(_metadata.file_modification_time))"""
+
+
+@dataclass(frozen=True)
+class FileFeed:
+    """A feed whose files, those at `location`, can be read selectively.
+
+    `read` gives the documents of some files or folders, each with its `FILE`. `rejected` gives the
+    answers in them that belong in the quarantine.
+    """
+
+    location: str
+    read: Callable[[Sequence[str]], DataFrame]
+    rejected: Callable[[Sequence[str]], DataFrame] | None = None
+
+    def listing(self, spark: SparkSession) -> DataFrame:
+        """Each `FILE`, with the `path` that names it alone. No content is read."""
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        path = F.regexp_replace("path", r"[\\*?{}\[\]]", r"\\$0").alias("path")
+        return files.load(self.location).select(F.expr(FILE_IDENTITY).alias(FILE), path)
+
 
 class Landing:
     """The inputs of the jobs, each opened when it is first used.
 
     A table is read from `<folder>/<name>.parquet`, or else from `<name>.jsonl` (a record per
-    line) or `<name>.json` (an array of records, handy for settings written by hand). Frames
-    passed by keyword take the place of the folder's. Without a folder, the rest are empty.
+    line) or `<name>.json` (an array of records, handy for settings written by hand). Frames and
+    file feeds passed by keyword take the place of the folder's. Without one, the rest are empty.
     """
 
     metric_docs: DataFrame
@@ -25,6 +61,7 @@ class Landing:
     search_pages: DataFrame
     txn_records: DataFrame
     metric_tree: DataFrame
+    metric_tree_times: DataFrame
     raw_responses: DataFrame
     app_listing: DataFrame
     baseline_defs: DataFrame
@@ -32,21 +69,52 @@ class Landing:
     export_config: DataFrame
     target_columns: DataFrame
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, **tables: DataFrame):
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, **tables: DataFrame | FileFeed
+    ):
         unknown = sorted(tables.keys() - TABLE_SCHEMAS.keys())
         if unknown:
             raise TypeError(f"unknown input tables: {unknown}")
         self.spark = spark
         self.folder = folder
-        vars(self).update(tables)
+        self._feeds = {name: feed for name, feed in tables.items() if isinstance(feed, FileFeed)}
+        vars(self).update({name: tables[name] for name in tables.keys() - self._feeds.keys()})
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in TABLE_SCHEMAS:
             raise AttributeError(name)
+        if feed := self._feeds.get(name):
+            return feed.read([feed.location]).drop(FILE)
         if self.folder is None:
             return empty_frame(self.spark, TABLE_SCHEMAS[name])
         return read_table(self.spark, self.folder, name)
 
+    def file_feed(self, name: str) -> FileFeed | None:
+        """A feed by its files, unless Parquet's own statistics serve or it isn't kept in files."""
+        if name in vars(self):
+            return None
+        if name in self._feeds:
+            return self._feeds[name]
+        if name in (FEEDS[METRIC], FEEDS[BASELINE]) and self.has_parquet(name):
+            return self.parquet_files(name)
+        return None
+
+    def parquet_files(self, name: str) -> FileFeed:
+        """One of the folder's Parquet tables as a file feed."""
+        location = f"{self.folder}/{name}.parquet"
+        return FileFeed(location, partial(_read_files, self.spark, name, location))
+
+    def has_parquet(self, name: str) -> bool:
+        location = f"{self.folder}/{name}.parquet"
+        return self.folder is not None and SharedPath(self.spark, location).exists()
+
+    def record_sets(self) -> dict[str, DataFrame]:
+        """What searches can read: `txn_records` and the folder's other `*_records` tables."""
+        files = [] if self.folder is None else SharedPath(self.spark, self.folder).names()
+        found = (re.fullmatch(r"((?!txn_)\w+_records)\.parquet", file) for file in files)
+        others = {m[1]: self.spark.read.parquet(f"{self.folder}/{m[0]}") for m in found if m}
+        return {"txn_records": self.txn_records, **others}
+
     def feed(self, name: str) -> DataFrame:
         """A table as a stream; see `read_feed`."""
         return read_feed(self.spark, self.folder, name)
@@ -64,6 +132,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(parquet)
 
 
+def _read_files(spark: SparkSession, name: str, location: str, paths: Sequence[str]) -> DataFrame:
+    reader = spark.read.schema(TABLE_SCHEMAS[name])
+    if SharedPath(spark, location).is_folder():
+        # The folders above a file may hold some of its columns.
+        reader = reader.option("basePath", location)
+    return reader.parquet(*paths).selectExpr("*", f"{FILE_IDENTITY} AS {FILE}")
+
+
 def read_feed(
     spark: SparkSession, folder: str, name: str, max_bytes_per_batch: int = 256 * 2**30
 ) -> DataFrame:

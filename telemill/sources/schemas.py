@@ -46,6 +46,7 @@ TABLE_SCHEMAS = {
     "metric_tree": """
         entry_id bigint, controller string, application string, parent_path string,
         entry_name string, entry_type string""",
+    "metric_tree_times": "entry_id bigint, listed_at timestamp",
     "raw_responses": """
         response_id bigint, call_id bigint, attempt int, kind string, controller string,
         application string, fetched_at timestamp, http_status int, payload string""",

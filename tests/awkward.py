@@ -188,6 +188,9 @@ class _Maker(random.Random):
 
         return [entry(entry_id) for entry_id in self.sample(range(900), 900)]
 
+    def metric_tree_times(self):
+        return [{"entry_id": at, "listed_at": march(at % 31 + 1)} for at in range(0, 900, 2)]
+
     def search_pages(self):
         def page(page_id):
             return {

@@ -1,26 +1,27 @@
 """The export cycle: its windows, its control rows, and recovery from a stop at any point."""
 
+import os
 from functools import partial
 from itertools import islice
 
 import pytest
 from pyspark.sql import functions as F
 
-from telemill import Exporter, Landing, Schedule, run_export
-from telemill.errors import CommandError
+from telemill import Database, Exporter, Landing, Schedule, TableNames, open_target, run_export
+from telemill.errors import CommandError, SettingsError
 from telemill.jobs.backfill import backfill_metrics
 from telemill.jobs.commands import set_last_run
 from telemill.jobs.control import read_control, store_control
-from telemill.jobs.export import export_periodically
+from telemill.jobs.export import export_periodically, rows_per_window
 from telemill.jobs.inspection import table_extents
-from telemill.jobs.loads import REJECTED_VALUES
+from telemill.jobs.loads import LoadReport
 from telemill.jobs.rewind import reload_exported, rewind_metrics
-from telemill.jobs.search_load import SEARCH_ERRORS
 from telemill.layouts import FAMILIES, METRIC
 from telemill.operators.flatten import PLACEHOLDER_NAME
 from telemill.plans.applications import resolve_applications, select_baselines
 from telemill.plans.windows import export_sources, plan_catch_up
 from telemill.queries.sample import NOW, march
+from telemill.table_names import REJECTED_VALUES, SEARCH_ERRORS
 from tests.builders import (
     OWNER,
     at,
@@ -29,6 +30,7 @@ from tests.builders import (
     event_doc,
     frame,
     landing_of,
+    memory_database_url,
     metric_doc,
     page,
     settings,
@@ -102,8 +104,8 @@ def test_a_failed_cycle_moves_nothing_and_is_finished_with_its_own_windows(spark
 
 def test_catching_up_follows_the_plan_and_loads_every_row_once(spark, warehouse):
     landing = landed(spark)
-    exporter = Exporter(landing.export_config, landing, started(warehouse, landing))
-    windows = exporter.rows_per_window([report.cycle for report in exporter.catch_up(NOW)])
+    exporter = Exporter(landing.export_config, landing, started(warehouse, landing), audit=True)
+    windows = rows_per_window(warehouse, [report.cycle for report in exporter.catch_up(NOW)])
 
     applications = resolve_applications(landing.export_config, landing.app_listing)
     sources = export_sources(applications, landing.export_config)
@@ -133,18 +135,104 @@ def test_families_stay_apart_when_their_tables_are_named_alike(spark, warehouse)
     assert set(values_of(table_extents(warehouse, FAMILIES), "target_table")) == {"analytics_sales"}
 
 
-def test_a_promised_clock_skew_skips_old_documents(spark, warehouse):
+@pytest.mark.parametrize("disabled", FAMILIES)
+def test_windows_count_only_the_rows_that_loads_wrote(spark, warehouse, disabled):
+    class Lazy(Exporter):
+        def load(self, cycle, family):
+            return LoadReport(family) if family == disabled else super().load(cycle, family)
+
     landing = landed(spark)
-    early = [metric_doc({at(2, 1): day}, fetched_at=march(day)) for day in (1, 2)]
-    landing.metric_docs = frame(spark, "metric_docs", early)
-    schedule = Schedule(clock_skew_minutes=60)
-    run_export(landing.export_config, landing, started(warehouse, landing), NOW, schedule, [METRIC])
-    assert values_of(warehouse.read("default_metrics"), "value") == [2]
+    report = Lazy(landing.export_config, landing, started(warehouse, landing), audit=True).run(NOW)
+    counted = values_of(rows_per_window(warehouse, [report.cycle]), "rows_loaded", "baseline_rows")
+    assert sum(map(sum, counted)) == sum(n for family, n in FIRST_WINDOW if family != disabled)
+
+
+def test_a_cycle_reads_only_files_with_times_in_its_windows(spark, warehouse, tmp_path):
+    def land(table, name, doc):
+        folder = tmp_path / f"{table}.parquet" / f"delivery={name}"
+        frame(spark, table, [doc]).write.parquet(str(folder))
+        return folder
+
+    old = [
+        land("metric_docs", "[1]", metric_doc({at(3): 1}, fetched_at=march(3))),
+        land("baseline_docs", "old", baseline_doc({at(3): 1})),
+    ]
+    land("metric_docs", "early", metric_doc({at(20): 2}, metric_id=2, fetched_at=march(1)))
+    land("metric_docs", "late", metric_doc({at(4): 3}, metric_id=2, fetched_at=march(30)))
+    inputs = {**settings(), "run_control": control_rows(at(2))}
+    landing = Landing(spark, tmp_path, **{n: frame(spark, n, rows) for n, rows in inputs.items()})
+    export = partial(run_export, landing.export_config, landing, started(warehouse, landing), NOW)
+    export(families=["metric", "baseline"])
+    assert values_of(warehouse.read("default_metrics"), "value") == [1, 3]
+
+    # Made-up damage that leaves size and time alone: any further read of these files would fail.
+    for file in (file for folder in old for file in folder.glob("*.parquet")):
+        before = file.stat()
+        file.write_bytes(bytes(before.st_size))
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+    land("baseline_docs", "new", baseline_doc({at(17): 4}))
+    export(families=["metric", "baseline"])
+    assert values_of(warehouse.read("default_metrics"), "value") == [1, 2, 3]
+    baselines = values_of(warehouse.read("default_baselines"), "metricname", "value")
+    assert baselines == [("m", 1), ("m", 4)]
+
+
+def test_a_value_without_a_time_is_rejected_once_and_cuts_are_reported(spark, warehouse, caplog):
+    landing = landed(spark)
+    doc = metric_doc({None: 1, at(3): 2, at(20): 3}, fetched_at=march(3), metric_name="é" * 201)
+    landing.metric_docs = frame(spark, "metric_docs", [doc, metric_doc({at(3): 4})])
+    exporter = Exporter(landing.export_config, landing, started(warehouse, landing))
+    first, second = (exporter.run(NOW, [METRIC]).loads[METRIC] for _ in range(2))
+    assert (first.details["rejected"], second.details["rejected"]) == (1, 0)
+    assert values_of(warehouse.read(REJECTED_VALUES), "value") == [1]
+    [cut] = first.cuts
+    assert (cut.column, cut.filled, cut.cut, cut.longest) == ("metricname", 2, 1, 201)
+    assert f"was stored as '{'é' * 200}'" in caplog.text
+
+
+def test_wanting_events_without_a_catalogue_stops_the_run(spark, warehouse):
+    landing = landed(spark)
+    config = landing.export_config.where("kind <> 'list'")
+    with pytest.raises(SettingsError, match="event_types"):
+        run_export(config, landing, started(warehouse, landing), NOW)
+    assert warehouse.table_names() == ["run_control"]
+    assert {time for _, time in last_runs(warehouse)} == {at(2)}
+
+
+def test_settings_may_name_a_table_like_one_of_the_librarys_own(spark, warehouse):
+    landing = landed(spark, metric_table="run_control", event_table="export_windows")
+    renamed = F.expr("transform(searches, s -> struct('Errors' AS name, s.row_limit, s.queries))")
+    clashing = {"table_prefix": F.lit("search_"), "searches": renamed}
+    landing.search_pages = landing.search_pages.withColumn("search_name", F.lit("Errors"))
+    config = landing.export_config.withColumns(clashing)
+    run_export(config, landing, started(warehouse, landing), NOW)
+    assert rows_per_family(warehouse) == FIRST_WINDOW
+    assert values_of(warehouse.read(SEARCH_ERRORS), "error_text") == ["failed"]
+    assert ("shop", at(16)) in last_runs(warehouse)
+
+
+def test_the_target_sets_table_names_and_name_length(spark, tmp_path):
+    names = TableNames(control="state", metric="m", baseline="b", event="e")
+    target = open_target(spark, f"parquet:{tmp_path}", names=names, name_limit=12)
+    landing = landed(spark)
+    run_export(landing.export_config, landing, started(target, landing), NOW)
+    stored = values_of(table_extents(target, FAMILIES), "target_table")
+    assert stored == ["analytics_sa", "b", "e", "m"]
+    assert target.exists("state") and not target.exists("run_control")
+
+
+def test_a_refused_table_name_stops_the_run_unless_its_rule_is_skipped(spark):
+    landing, database = landed(spark, event_table="1st"), Database(spark, memory_database_url())
+    with pytest.raises(SettingsError, match="event_table 1 '1st': bad_start"):
+        run_export(landing.export_config, landing, database, NOW)
+    assert database.table_names() == []
+    Exporter(landing.export_config, landing, database, skip_refused=True).run(NOW)
+    assert last_runs(database) == [("acme", at(31) - LAG_MS)]
 
 
 def test_the_periodic_export_outlives_failures(spark, warehouse, tmp_path, caplog):
-    unreadable = Landing(spark, str(tmp_path / "missing"))
-    cycles = export_periodically(unreadable, warehouse, Schedule(poll_minutes=0.001))
+    missing = Landing(spark, str(tmp_path / "missing"))
+    cycles = export_periodically(lambda: Exporter(missing.export_config, missing, warehouse), 0)
     assert list(islice(cycles, 2)) == [{}, {}]
     assert caplog.text.count("the export failed") == 2
 
