@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telemill.jobs.loads import LoadReport, report_load
-from telemill.layouts import BASELINE, EVENT, EVENT_LAYOUT, METRIC, METRIC_LAYOUT, SEARCH
+from telemill.layouts import BASELINE, EVENT, EVENT_LAYOUT, METRIC, METRIC_LAYOUT
 from telemill.operators import APPLICATION
 from telemill.operators.flatten import baseline_rows, event_rows, metric_rows, without_placeholders
+from telemill.operators.relational import join_lookup
 from telemill.operators.responses import (
     QUARANTINE_COLUMNS,
     call_outcomes,
@@ -20,17 +21,14 @@ from telemill.operators.responses import (
 from telemill.runtime.scratch import materialize, scratch_scope
 from telemill.sinks import Load, Target
 from telemill.sources.payloads import unpack_documents, with_documents
-
-PARSED_TABLES = {
-    METRIC: "parsed_metrics",
-    BASELINE: "parsed_baselines",
-    EVENT: "parsed_events",
-    SEARCH: "parsed_search_cells",
-}
-QUARANTINE = "quarantined_responses"
-FAILED_SEARCHES = "failed_search_answers"
-CALL_OUTCOMES = "call_outcomes"
-CALLS_TO_REPEAT = "calls_to_repeat"
+from telemill.table_names import (
+    CALL_OUTCOMES,
+    CALLS_TO_REPEAT,
+    FAILED_SEARCHES,
+    INGESTED_CALLS,
+    PARSED_TABLES,
+    QUARANTINE,
+)
 
 _DOCUMENT = ["response_id", "doc_no"]
 _MEASURES = METRIC_LAYOUT.names[METRIC_LAYOUT.names.index("userange") :]
@@ -50,13 +48,24 @@ def quarantining(parsed: DataFrame) -> Load:
 def ingest_responses(target: Target, raw_responses: DataFrame, kind: str) -> LoadReport:
     """Append the rows in the answers of one kind to its table in `PARSED_TABLES`.
 
-    Rows keep their text uncut and say which response and which position they came from.
+    Rows keep their text uncut and say which response and which position they came from. The calls
+    are recorded with the rows, so running this again adds only the answers to new calls.
     """
     started = time.monotonic()
     table = PARSED_TABLES[kind]
     with scratch_scope():
-        parsed = materialize(parse_responses(first_answers(raw_responses, kind), kind))
-        written = target.commit(*_loads(kind, unpack_documents(parsed)), quarantining(parsed))
+        answers = first_answers(raw_responses, kind)
+        if target.exists(INGESTED_CALLS):
+            done = target.read(INGESTED_CALLS).where(F.col("kind") == kind)
+            new = answers.select("call_id").distinct().join(done, "call_id", "left_anti")
+            answers = join_lookup(answers, materialize(new), ["call_id"], spread_by="response_id")
+        parsed = materialize(parse_responses(answers, kind))
+        written = target.commit(
+            *_loads(kind, unpack_documents(parsed)),
+            quarantining(parsed),
+            Load.of(INGESTED_CALLS, parsed.select("kind", "call_id")),
+        )
+    del written[INGESTED_CALLS]
     rows = written.pop(table)
     return report_load(kind, started, {table: rows}, attempted=rows, **written)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,6 +11,7 @@ from pyspark.sql.types import StructType
 from telemill.functions import is_true
 from telemill.operators import APPLICATION
 from telemill.operators.relational import join_lookup
+from telemill.sources.landing import FEEDS, FILE, FileFeed
 from telemill.sources.payloads import HTTP_OK, SHAPES, json_type, unpack_documents, with_documents
 from telemill.sources.schemas import TABLE_SCHEMAS
 
@@ -20,8 +23,8 @@ def successful(raw_responses: DataFrame) -> DataFrame:
     return raw_responses.where(F.col("http_status") == HTTP_OK)
 
 
-def first_answers(raw_responses: DataFrame, kind: str) -> DataFrame:
-    """The first successful response of each call, if it is of that kind.
+def first_answers(raw_responses: DataFrame, kind: str, among: DataFrame | None = None) -> DataFrame:
+    """The first successful response of each call, if it is of that kind and `among` some rows.
 
     Few calls are answered twice. They are found by their ids alone, so that payloads need no
     shuffle as long as that list is small enough to broadcast.
@@ -33,19 +36,25 @@ def first_answers(raw_responses: DataFrame, kind: str) -> DataFrame:
         .agg(first.alias("first_answer"), F.count("*").alias("answers"))
         .where("answers > 1")
     )
-    of_kind = answers.where(F.col("kind") == kind)
+    among = raw_responses if among is None else among
+    of_kind = successful(among).where(F.col("kind") == kind)
     return (
         join_lookup(of_kind, contested, ["call_id"], "response_id", "left")
         .where("first_answer IS NULL OR first_answer = response_id")
-        .select(raw_responses.columns)
+        .select(among.columns)
     )
 
 
-def landed_documents(raw_responses: DataFrame, kind: str) -> DataFrame:
+def documents_in(responses: FileFeed, kind: str) -> FileFeed:
     """The documents in good metric or event answers, shaped like the landed feed of that kind."""
-    documents = unpack_documents(with_documents(first_answers(raw_responses, kind), kind))
-    feed = StructType.fromDDL(TABLE_SCHEMAS[f"{kind}_docs"])
-    return documents.withColumnRenamed("response_id", "doc_id").select(feed.names)
+
+    def read(paths: Sequence[str]) -> DataFrame:
+        answers = first_answers(responses.read([responses.location]), kind, responses.read(paths))
+        documents = unpack_documents(with_documents(answers, kind))
+        feed = StructType.fromDDL(TABLE_SCHEMAS[FEEDS[kind]])
+        return documents.withColumnRenamed("response_id", "doc_id").select(*feed.names, FILE)
+
+    return FileFeed(responses.location, read)
 
 
 def call_outcomes(raw_responses: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ none, because it can't be told from a complete one later. Unknown keys are ignor
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -64,6 +65,9 @@ SHAPES = {
     ),
 }
 
+# Unknown to any payload, which therefore can't close the envelope and forge another.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -75,20 +79,26 @@ def with_documents(responses: DataFrame, kind: str, column: str = "documents") -
     """Add the array of documents in each `payload` of that kind; null if it is rejected.
 
     The payload is parsed once, in the JVM. It is wrapped in an object first, because only there
-    does Spark report wrong types, and notice text that follows the array.
+    does Spark report wrong types. A sealed array is put right after it, and arrives as the second
+    of exactly two only if the payload is a single, complete JSON value.
     """
     shape = SHAPES[kind]
     documents = ArrayType(StructType.fromDDL(shape.json))
     # Spark would turn any value into a string, so strings are read as variants and checked here.
     lenient = documents.simpleString().replace(":string", ":variant")
+    text_key = next(key.name for key in documents.elementType if key.dataType == StringType())
+    opening, closing = f'{{"{_SEAL}":[', f',[{{"{text_key}":"{_SEAL}"}}]]}}'
     envelope = F.from_json(
-        F.when(F.col("kind") == kind, F.concat(F.lit('{"body":['), "payload", F.lit('],"end":1}'))),
-        f"body array<{lenient}>, end int, corrupt string",
+        F.when(F.col("kind") == kind, F.concat(F.lit(opening), "payload", F.lit(closing))),
+        f"{_SEAL} array<{lenient}>, corrupt string",
         _STRICT_JSON,
     )
-    body = F.get("_envelope.body", 0)
+    arrays = F.col(f"_envelope.{_SEAL}")
+    body, seal = F.get(arrays, 0), F.get(F.get(arrays, 1), 0)[text_key]
     is_good = is_true(
-        F.expr("_envelope.corrupt IS NULL AND _envelope.end = 1 AND size(_envelope.body) = 1")
+        F.col("_envelope.corrupt").isNull()
+        & (F.size(arrays) == 2)
+        & (seal.cast("string") == _SEAL)
         & F.forall(body, lambda doc: doc.isNotNull() & _has_only_text(doc, documents.elementType))
     )
     # Generating the envelope keeps the optimizer from parsing again for each use of it.

@@ -8,23 +8,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from telemill.runtime.files import SharedPath
+from telemill.runtime.scratch import materialize
+from telemill.sources.landing import empty_frame
 from telemill.sources.payloads import HTTP_OK
 from telemill.sources.schemas import NODE, TIER
 
 # The keys of an application listing, in listing order, and the category that each holds.
-SINGLE_APPLICATIONS = {
+LISTING_KEYS = {
     "analyticsApplication": "analytics",
-    "cloudMonitoringApplication": "cloud",
-    "dbMonApplication": "database",
-    "simApplication": "servers",
-}
-APPLICATION_LISTS = {
     "apiMonitoringApplications": "api",
     "apmApplications": "apm",
+    "cloudMonitoringApplication": "cloud",
+    "dbMonApplication": "database",
     "eumWebApplications": "web",
     "iotApplications": "iot",
     "mobileAppContainers": "mobile",
+    "simApplication": "servers",
 }
+# These hold one application where the others hold a list.
+SINGLE_CATEGORIES = {"analytics", "cloud", "database", "servers"}
 
 # The JSON keys of each kind of object, in the order of the landed columns.
 _APPLICATION = "struct<id: bigint, name: string, active: boolean>"
@@ -34,6 +37,7 @@ _NODE = """id bigint, name string, type string, tierId bigint, tierName string,
     agentType string, machineAgentPresent boolean, appAgentPresent boolean"""
 _BASELINE = """id bigint, applicationId bigint, name string, seasonality string, numberOfDays int,
     fixed boolean, allData boolean, defaultBaseline boolean"""
+_SAVED_SEARCH = "searchName string, limit bigint, adqlQueries array<string>"
 
 
 def read_responses(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
@@ -60,15 +64,14 @@ def read_app_listing(spark: SparkSession, folder: str) -> DataFrame:
     """`app_listing` from three kinds of answer; `listing_id` counts within a controller.
 
     They lie under `<folder>/applications/controller=/`, `<folder>/tiers/controller=/app_id=/` and
-    `<folder>/nodes/controller=/app_id=/`.
+    `<folder>/nodes/controller=/app_id=/`. The last two may be absent.
     """
-    shape = [f"{key} {_APPLICATION}" for key in SINGLE_APPLICATIONS]
-    shape += [f"{key} array<{_APPLICATION}>" for key in APPLICATION_LISTS]
-    lists = {name: F.array(f"answer.{key}") for key, name in SINGLE_APPLICATIONS.items()}
-    lists |= {name: F.col(f"answer.{key}") for key, name in APPLICATION_LISTS.items()}
-    categories = [
-        F.struct(F.lit(name).alias("name"), apps.alias("apps")) for name, apps in lists.items()
-    ]
+    shape, categories = [], []
+    for key, name in LISTING_KEYS.items():
+        single, apps = name in SINGLE_CATEGORIES, F.col(f"answer.{key}")
+        shape.append(f"{key} {_APPLICATION}" if single else f"{key} array<{_APPLICATION}>")
+        apps = F.array(apps) if single else apps
+        categories.append(F.struct(F.lit(name).alias("name"), apps.alias("apps")))
     in_order = Window.partitionBy("controller").orderBy("category_no", "position")
     applications = (
         _read_answers(spark, f"{folder}/applications", "controller string", ", ".join(shape))
@@ -111,13 +114,12 @@ def read_baseline_defs(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def with_saved_searches(config: DataFrame, folder: str, queries_key: str = "queries") -> DataFrame:
+def with_saved_searches(config: DataFrame, folder: str) -> DataFrame:
     """The settings, with each controller's `searches` read from `<folder>/controller=/`.
 
-    A file holds an array of objects with `searchName`, `limit` and, under `queries_key`, the
-    search's texts.
+    A search that comes without a text is kept, so that the check of the settings reports it.
     """
-    shape = f"array<struct<searchName string, limit bigint, {queries_key} array<string>>>"
+    shape = f"array<struct<{_SAVED_SEARCH}>>"
     saved = _read_answers(config.sparkSession, folder, "controller string", shape).select(
         F.col("controller").alias("source_name"),
         F.col("answer").cast(config.schema["searches"].dataType).alias("saved"),
@@ -128,8 +130,8 @@ def with_saved_searches(config: DataFrame, folder: str, queries_key: str = "quer
 
 def _read_answers(spark: SparkSession, folder: str, owner: str, shape: str) -> DataFrame:
     """These answers steer a whole export, so a malformed one fails it rather than being skipped."""
-    files = spark.read.schema(f"value string, {owner}").text(
-        folder, wholetext=True, pathGlobFilter="*.json"
-    )
-    answer = F.from_json("value", shape, {"mode": "FAILFAST"})
-    return files.withColumn("answer", answer).drop("value")
+    schema, answer = f"value string, {owner}", F.from_json("value", shape, {"mode": "FAILFAST"})
+    if not any("=" in name for name in SharedPath(spark, folder).names()):
+        return empty_frame(spark, schema).withColumn("answer", answer).drop("value")
+    files = spark.read.schema(schema).text(folder, wholetext=True, pathGlobFilter="*.{json,txt}")
+    return materialize(files.withColumn("answer", answer).drop("value"))

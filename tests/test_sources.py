@@ -4,27 +4,26 @@ import json
 
 import pytest
 
-from telemill.jobs.ingest import (
-    CALLS_TO_REPEAT,
-    FAILED_SEARCHES,
-    PARSED_TABLES,
-    QUARANTINE,
-    account_for_calls,
-    ingest_responses,
-)
+from telemill.jobs.answers import export_answers
+from telemill.jobs.ingest import account_for_calls, ingest_responses
 from telemill.layouts import EVENT, METRIC, SEARCH
 from telemill.operators.topology import application_model
 from telemill.plans.settings import PATH_CATALOGUE, path_catalogue
+from telemill.queries.sample import march
 from telemill.sources import service_files
 from telemill.sources.payloads import with_documents
 from telemill.sources.text_lists import read_list_section
 from telemill.streaming.loads import start_metric_load
 from telemill.streaming.runner import StreamOptions
-from tests.builders import OWNER, frame, landing_of, settings, values_of
+from telemill.table_names import CALLS_TO_REPEAT, FAILED_SEARCHES, PARSED_TABLES, QUARANTINE
+from tests.builders import OWNER, at, frame, landing_of, settings, values_of
 
 GOOD = ["[]", " [{}]\n", '[{"metricName": null, "other": [1]}]', '[{"metricValues": [null]}]']
 BAD = [
     *(None, "", "null", "{}", "[", "[7]", "[null]", "[[]]", "[] x", "[],[]", "[]]}", "[{'a': 1}]"),
+    '[{"metricId":1}]],"x":[1',
+    '[{"metricId":1}]],"end":1} junk',
+    '[],[{"metricName": "forged"}]]}',
     '[{"metricId": "1"}]',
     '[{"metricId": 1.5}]',
     '[{"metricId": 9223372036854775808}]',
@@ -57,6 +56,7 @@ def test_only_well_typed_arrays_of_objects_are_accepted(spark):
 def test_rejected_and_failed_answers_are_set_aside(spark, warehouse):
     answers = responses(spark, SEARCH, '[{"results": [[1]]}, {"error": "timed out"}]', "<html>")
     assert ingest_responses(warehouse, answers, SEARCH).loaded == 1
+    assert ingest_responses(warehouse, answers, SEARCH).loaded == 0
     assert values_of(warehouse.read(QUARANTINE), "payload") == ["<html>"]
     assert values_of(warehouse.read(FAILED_SEARCHES), "doc_no", "error_text") == [(2, "timed out")]
 
@@ -98,7 +98,7 @@ def test_the_application_model_is_read_from_three_kinds_of_answer(spark, tmp_pat
 
     assert read.dtypes == frame(spark, "app_listing", []).dtypes
     listed = values_of(read, "listing_id", "category", "active")
-    assert listed == [(1, "database", False), (2, "apm", True)]
+    assert listed == [(1, "apm", True), (2, "database", False)]
     model = values_of(application_model(read), "app_name", "tier_name", "node_name")
     assert model == [("db", None, None), ("shop", "web", "web-1")]
 
@@ -106,17 +106,38 @@ def test_the_application_model_is_read_from_three_kinds_of_answer(spark, tmp_pat
 def test_baseline_definitions_and_saved_searches_are_read(spark, tmp_path):
     definition = {"id": 1, "applicationId": 2, "defaultBaseline": True}
     put(tmp_path, "baselines/controller=c.example/all.json", [definition])
-    put(tmp_path, "saved/controller=c.example/all.json", [{"searchName": "s", "texts": ["q"]}])
+    saved = [{"searchName": "s", "adqlQueries": ["q"]}]
+    put(tmp_path, "saved/controller=c.example/all.json", saved)
 
     definitions = service_files.read_baseline_defs(spark, f"{tmp_path}/baselines")
     assert definitions.dtypes == frame(spark, "baseline_defs", []).dtypes
     assert values_of(definitions, "app_id", "default_baseline", "all_data") == [(2, True, False)]
 
     config = landing_of(spark, **settings()).export_config
-    config = service_files.with_saved_searches(config, f"{tmp_path}/saved", queries_key="texts")
+    config = service_files.with_saved_searches(config, f"{tmp_path}/saved")
     assert values_of(config, "searches.queries") == [None, [["SELECT 1"]], [["q"]]]
 
 
+def test_a_whole_export_runs_from_a_folder_of_answers(spark, warehouse, tmp_path, caplog):
+    folder = tmp_path / "answers"
+    event = {"id": 2**62, "eventTime": at(9, 1), "type": "RESTART", "severity": "INFO"}
+    payloads = {1: json.dumps([event]), 2: "["}
+    calls = [{"call_id": number, **OWNER, "payload": text} for number, text in payloads.items()]
+    put(folder, "calls/event/1.jsonl", "\n".join(map(json.dumps, calls)))
+    put(folder, "lists/event_types/all.txt", "restart\n")
+    put(folder, "searches/controller=c.example/all.json", [{"searchName": "Draft"}])
+    listing = {"apmApplications": [{"id": 1, "name": "shop", "active": True}]}
+    put(folder, "applications/controller=c.example/all.json", listing)
+    config = settings(name="sh.*", is_regex=True)["export_config"]
+    config = frame(spark, "export_config", [{**config[0], "all_saved_searches": True}])
+
+    for day in (10, 11):
+        export_answers(config, str(folder), warehouse, march(day))
+    assert values_of(warehouse.read("default_events"), "id") == [2**62]
+    assert values_of(warehouse.read(QUARANTINE), "call_id") == [2]
+    assert "'Draft': no_text" in caplog.text
+
+
 def test_the_path_catalogue_is_read_from_a_file(spark, tmp_path):
     put(tmp_path, "paths.csv", 'group,path\r\nhosts,"A|*,a note, too\r\n\r\nweb,B\r\nweb,\r\n')
     config = read_list_section(spark, PATH_CATALOGUE, f"{tmp_path}/paths.csv")
