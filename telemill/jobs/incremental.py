@@ -10,11 +10,18 @@ from telemill.operators import SERIES
 from telemill.operators.events import DELIVERY_ORDER, EVENT, first_deliveries
 from telemill.operators.relational import keep_last
 from telemill.operators.rollup import summarize_values
-from telemill.operators.series import POINT, TIME, VERSION, metric_points
+from telemill.operators.series import (
+    POINT,
+    TIME,
+    VERSION,
+    current_versions,
+    metric_points,
+    point_versions,
+)
 from telemill.runtime.scratch import scratch_scope
 from telemill.runtime.sizing import broadcast_if_small
 from telemill.sinks import Load, Marks, Warehouse
-from telemill.sinks.merge import highest, lowest, merging, stage_with_days
+from telemill.sinks.merge import days_of, lowest, merging, stage_with_days
 
 POINT_MEASURES = ["min", "max", "count", "sum", "value", "standard_deviation"]
 EVENT_DETAILS = ["application", "event_time", "event_type", "severity", "summary"]
@@ -25,24 +32,37 @@ def upsert_points(
 ) -> None:
     """Merge documents into a table that has the current version of each series and time.
 
-    Rows keep their version columns, so an older poll that is merged later changes nothing.
+    Rows keep their version columns, so an older poll that is merged later changes nothing. Only
+    the days that the documents touch are read and written again.
     """
     columns = [*POINT, *VERSION, "metric_path", *POINT_MEASURES]
-    points = metric_points(metric_docs, POINT_MEASURES).select(columns)
-    layout = Layout.like(points, time=TIME, key=POINT)
-    with scratch_scope():
-        warehouse.commit(merging(warehouse, table, layout, points, highest(*VERSION)), marks=marks)
+    versions = point_versions(metric_docs, POINT_MEASURES).select(columns)
+    layout = Layout.like(versions, time=TIME, key=POINT)
+    days = days_of(point_versions(metric_docs, ()), layout) if warehouse.exists(table) else set()
+    points = current_versions(warehouse.read_days(table, days, like=versions).unionByName(versions))
+    warehouse.commit(warehouse.replacing_days(table, layout, points, days), marks=marks)
 
 
 def upsert_events(
     warehouse: Warehouse, table: str, event_docs: DataFrame, marks: Marks | None = None
 ) -> None:
-    """Merge documents into a table that has the first delivery of each event."""
+    """Merge documents into a table that has the first delivery of each event.
+
+    An amended event can have another time, so its id doesn't tell on which day it is stored. The
+    narrow `<table>_keys` does, and is read only in the ranges of ids that the documents touch.
+    """
     events = first_deliveries(event_docs).select(*EVENT, *DELIVERY_ORDER, *EVENT_DETAILS)
     layout = Layout.like(events, time="event_time", key=EVENT)
+    key_table = f"{table}_keys"
+    key_layout = Layout.banded(events.select(*EVENT, "event_time"), "event_id")
     with scratch_scope():
-        load = merging(warehouse, table, layout, events, lowest(*DELIVERY_ORDER))
-        warehouse.commit(load, marks=marks)
+        events, bands = stage_with_days(events, key_layout)
+        known = warehouse.read_days(key_table, bands, like=events)
+        rivals = known.join(broadcast_if_small(events.select(EVENT)), EVENT, "left_semi")
+        load = merging(
+            warehouse, table, layout, events, lowest(*DELIVERY_ORDER), days_of(rivals, layout)
+        )
+        warehouse.commit(load, Load.into(key_table, key_layout, events), marks=marks)
 
 
 def refresh_rollup(

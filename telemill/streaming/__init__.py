@@ -1,6 +1,6 @@
 """Continuous jobs.
 
 Their results don't depend on batch boundaries, arrival order or restarts. Nothing may be dropped
-for being late, so no watermark could ever expire state; it lives in day-partitioned tables instead
-of the state store, and each batch reads only the days it touches.
+for being late, so no watermark could ever expire state; it lives in tables instead of the state
+store, and each batch reads only the days, or the ranges of ids, that it touches.
 """

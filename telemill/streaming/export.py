@@ -11,21 +11,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from telemill.jobs.control import read_control, store_control
 from telemill.jobs.loads import load_baselines, load_events, load_metrics
-from telemill.layouts import BASELINE, EVENT, METRIC
+from telemill.jobs.preflight import check_settings
+from telemill.layouts import BASELINE, EVENT, METRIC, Layout
 from telemill.operators import APPLICATION, SERIES
 from telemill.operators.control import EVENT_DATA, METRIC_DATA, landed_progress, upsert_control
 from telemill.operators.relational import join_lookup, union_all
 from telemill.plans.routes import Routes
 from telemill.runtime.parallel import run_concurrently
-from telemill.runtime.scratch import Split, materialize
+from telemill.runtime.scratch import Split
 from telemill.sinks import Load, Marks, Warehouse
-from telemill.sources.landing import Landing
+from telemill.sinks.merge import days_of, stage_with_days
+from telemill.sources.landing import FEEDS, Landing
 from telemill.streaming.runner import StreamOptions, start_stream, step_marks
+from telemill.table_names import EARLY_BASELINES, KNOWN_SERIES
 
-FEEDS = {METRIC: "metric_docs", BASELINE: "baseline_docs", EVENT: "event_docs"}
-
-KNOWN_SERIES = "exported_series"
-EARLY_BASELINES = "early_baseline_docs"
+STREAMED = {family: FEEDS[family] for family in (METRIC, BASELINE, EVENT)}
 
 
 def start_export(
@@ -38,15 +38,17 @@ def start_export(
     """Export every document of the streams that `feed(name)` opens, whatever its time.
 
     The three feeds form one query, so that a batch sees its metrics and baselines together.
-    `landing` supplies the application listing and the baseline definitions. Applications are
-    resolved at the start, so a change of settings takes a restart.
+    `landing` supplies the application listing and the baseline definitions. The settings are
+    checked and resolved at the start, so changing them takes a restart.
     """
-    streams = {family: feed(name) for family, name in FEEDS.items()}
+    streams = {family: feed(name) for family, name in STREAMED.items()}
     combined = union_all(
         stream.select(F.lit(family).alias("family"), F.struct("*").alias(family))
         for family, stream in streams.items()
     )
-    router = _Router(Routes(config, landing.app_listing), landing.baseline_defs, warehouse)
+    settings = check_settings(config, landing.app_listing, warehouse)
+    settings.require_event_catalogue()
+    router = _Router(settings.routes, landing.baseline_defs, warehouse)
     return start_stream(combined, warehouse, options, router.apply)
 
 
@@ -59,7 +61,7 @@ class _Router:
     def apply(self, batch: DataFrame, marks: Marks) -> None:
         """Commit each family that hasn't been, then record every source's progress."""
         split = Split(batch, "family", mixed=False)
-        docs = {family: split[family].select(f"{family}.*") for family in FEEDS}
+        docs = {family: split[family].select(f"{family}.*") for family in STREAMED}
         loaders = {METRIC: self._metrics, BASELINE: self._baselines, EVENT: self._events}
         steps = [
             partial(load, docs, step_marks(marks, family))
@@ -86,26 +88,29 @@ class _Router:
     def _baselines(self, docs: Mapping[str, DataFrame], marks: Marks) -> None:
         """Load the baselines of exported series, and keep the others until their series appears.
 
-        A series is new in exactly one batch, which releases what was kept for it. So both side
-        tables are only ever appended to.
+        A series is new in exactly one batch, which releases what was kept for it. Both side tables
+        are read only in the ranges of metric ids that the batch touches.
         """
+        warehouse, columns = self._warehouse, docs[BASELINE].columns
         reporting = self._routes.series(docs[METRIC])
-        old_series = self._warehouse.read_days(KNOWN_SERIES, None, like=reporting)
-        new_series = materialize(reporting.join(old_series, SERIES, "left_anti"))
-        all_series = old_series.unionByName(new_series).withColumn("known", F.lit(True))
-
-        columns = docs[BASELINE].columns
         chosen = self._routes.baselines(docs[BASELINE], self._baseline_defs).select(columns)
-        arrived = join_lookup(chosen, all_series, SERIES, "doc_id", "left")
-        kept = self._warehouse.read_days(EARLY_BASELINES, None, like=chosen)
-        ready = union_all([arrived.where("known"), join_lookup(kept, new_series, SERIES, "doc_id")])
+        of_series, of_docs = (Layout.banded(rows, "metric_id") for rows in (reporting, chosen))
+        ids = docs[METRIC].select(SERIES).union(docs[BASELINE].select(SERIES))
+
+        old_series = warehouse.read_days(KNOWN_SERIES, days_of(ids, of_series), like=reporting)
+        new_series = reporting.join(old_series, SERIES, "left_anti")
+        new_series, new_bands = stage_with_days(new_series, of_series)
+        known = old_series.unionByName(new_series).withColumn("known", F.lit(True))
+        waiting = warehouse.read_days(EARLY_BASELINES, new_bands, like=chosen)
+        judged = join_lookup(chosen.unionByName(waiting), known, SERIES, "doc_id", "left")
+        early = judged.where("known IS NULL")
         load_baselines(
-            self._warehouse,
-            self._routes.baselines(ready, self._baseline_defs),
+            warehouse,
+            self._routes.baselines(judged.where("known"), self._baseline_defs),
             self._routes.tables(BASELINE),
             marks=marks,
             also=[
-                Load.of(KNOWN_SERIES, new_series),
-                Load.of(EARLY_BASELINES, arrived.where("known IS NULL").select(columns)),
+                Load.into(KNOWN_SERIES, of_series, new_series),
+                warehouse.replacing_days(EARLY_BASELINES, of_docs, early, new_bands),
             ],
         )

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from telemill.functions.times import HOUR_MS
 from telemill.jobs.loads import load_metrics
-from telemill.layouts import TARGET_TABLE, Layout
+from telemill.layouts import METRIC, Layout
 from telemill.operators import APPLICATION
 from telemill.operators.metric_names import NAME
 from telemill.operators.relational import join_lookup
@@ -18,57 +20,82 @@ from telemill.plans.routes import Routes
 from telemill.plans.settings import Schedule
 from telemill.runtime.counters import observed
 from telemill.runtime.scratch import materialize
-from telemill.runtime.sizing import broadcast_if_small
-from telemill.sinks import Load, Marks, Target
+from telemill.sinks import Load, Marks, Warehouse
+from telemill.sinks.folder_target import PART, Rewrite
 from telemill.sources.landing import Landing
 from telemill.streaming.runner import StreamOptions, start_stream
+from telemill.table_names import METRIC_LISTS, PARKED_METRICS
+
+log = logging.getLogger(__name__)
 
-METRIC_LISTS = "metric_lists"
 _BUILT_AT = f"{METRIC_LISTS}/built_at"
+_RELEASED_FOR = f"{PARKED_METRICS}/released_for"
 
 
 def start_listed_export(
     metric_docs: DataFrame,
     landing: Landing,
-    target: Target,
+    warehouse: Warehouse,
     options: StreamOptions,
     refresh_hours: float = Schedule.list_refresh_hours,
 ) -> StreamingQuery:
     """Export the documents whose path is on, or matches a pattern on, their application's list.
 
     Lists that are `refresh_hours` old are rebuilt from the settings, listing and tree as they are
-    in `landing` by then, so new metrics and applications need no restart. Age is measured by the
-    documents' fetch times, which makes a replay refresh where the live run did.
+    in `landing` by then, so new metrics and applications need no restart. Wanted documents that
+    are on no list yet are parked, and loaded by the first refresh that lists them.
+
+    Age is measured by the documents' fetch times. If `metric_tree_times` has landed, a refresh sees
+    only the entries listed by then. A replay thus goes exactly as the live run did.
     """
 
     def apply(batch: DataFrame, marks: Marks) -> None:
         docs, latest = observed(batch, fetched="unix_millis(max(fetched_at))")
         docs = materialize(docs)
-        now_ms, built_at = latest["fetched"], target.marks().get(_BUILT_AT)
+        now_ms, built_at = latest["fetched"], warehouse.marks().get(_BUILT_AT)
         if now_ms is None:
             return
+        routes = Routes(landing.export_config, landing.app_listing, warehouse.names)
         if built_at is None or now_ms - built_at >= refresh_hours * HOUR_MS:
-            _rebuild_lists(landing, target, now_ms)
-        _load_listed(docs, target, marks)
+            _rebuild_lists(routes, landing, warehouse, now_ms)
+        _load_listed(routes, routes.metrics(docs).select(docs.columns), warehouse, marks)
 
-    return start_stream(metric_docs, target, options, apply)
+    return start_stream(metric_docs, warehouse, options, apply)
 
 
-def _rebuild_lists(landing: Landing, target: Target, now_ms: int) -> None:
-    config = landing.export_config
-    applications = Routes(config, landing.app_listing).applications
-    tables = broadcast_if_small(applications.select(*APPLICATION, "metric_table"))
-    lists = build_metric_lists(applications, landing.metric_tree, config).join(tables, APPLICATION)
+def _rebuild_lists(routes: Routes, landing: Landing, warehouse: Warehouse, now_ms: int) -> None:
+    tree = landing.metric_tree
+    if landing.has_parquet("metric_tree_times"):
+        later = landing.metric_tree_times.where(F.unix_millis("listed_at") > now_ms)
+        tree = tree.join(later, "entry_id", "left_anti")
+    lists = build_metric_lists(routes.applications, tree, landing.export_config, compressed=False)
     replacement = Load.overwriting(METRIC_LISTS, Layout.like(lists), lists)
-    target.commit(replacement, marks={_BUILT_AT: now_ms})
+    warehouse.commit(replacement, marks={_BUILT_AT: now_ms})
 
 
-def _load_listed(docs: DataFrame, target: Target, marks: Marks) -> None:
-    patterns = target.read(METRIC_LISTS).withColumnRenamed("metric_name", "pattern")
-    matched = match_patterns(docs.select(NAME).distinct(), patterns, APPLICATION)
-    listed, routed_to = observed(
-        matched.select(*NAME, F.col("metric_table").alias(TARGET_TABLE)).distinct(),
-        tables=F.collect_set(TARGET_TABLE),
+def _load_listed(routes: Routes, wanted: DataFrame, warehouse: Warehouse, marks: Marks) -> None:
+    """Load or park a batch, along with the parked documents that new lists have released."""
+    released = {_RELEASED_FOR: warehouse.marks()[_BUILT_AT]}
+    reopened: list[str] = []
+    if warehouse.exists(PARKED_METRICS) and not warehouse.has_reached(released):
+        parked = _with_listed(warehouse.locate(PARKED_METRICS), warehouse)
+        reopened = [part for (part,) in parked.where("listed").select(PART).distinct().collect()]
+        wanted = wanted.unionByName(warehouse.read_parts(PARKED_METRICS, reopened))
+    judged = _with_listed(wanted, warehouse)
+    unlisted, parking = observed(judged.where("listed IS NULL"), documents="count(*)")
+    layout = Layout.like(wanted, time="fetched_at")
+    load_metrics(
+        warehouse,
+        routes.metrics(judged.where("listed")),
+        routes.tables(METRIC),
+        marks={**marks, **released},
+        also=[Rewrite.of_parts(PARKED_METRICS, layout, unlisted, reopened)],
     )
-    routed = join_lookup(docs, materialize(listed), NAME, spread_by="doc_id")
-    load_metrics(target, routed, sorted(routed_to["tables"]), marks=marks)
+    log.info("parked %d metric documents that are on no list", parking["documents"])
+
+
+def _with_listed(docs: DataFrame, warehouse: Warehouse) -> DataFrame:
+    patterns = warehouse.read(METRIC_LISTS).withColumnRenamed("metric_name", "pattern")
+    matched = match_patterns(docs.select(NAME).distinct(), patterns, APPLICATION)
+    listed = materialize(matched.select(NAME).distinct()).withColumn("listed", F.lit(True))
+    return join_lookup(docs, listed, NAME, spread_by="doc_id", how="left")

@@ -44,6 +44,7 @@ def start_stream(
         target.vacuum()
         with scratch_scope():
             apply(batch, marks)
+        target.tidy()
 
     interval = f"{round(options.poll_minutes * MINUTE_MS)} milliseconds"
     trigger = {"availableNow": True} if options.once else {"processingTime": interval}

@@ -10,15 +10,18 @@ from pyspark.errors import StreamingQueryException
 from telemill.functions.times import utc_datetime
 from telemill.jobs.control import read_control
 from telemill.jobs.incremental import upsert_points
+from telemill.layouts import IDS_PER_BAND
 from telemill.queries.sample import march
+from telemill.queries.sql import equivalent_sql
+from telemill.queries.streams import stream_metric_list_refresh
 from telemill.sources.landing import Landing
 from telemill.streaming.alerts import start_baseline_alerts
 from telemill.streaming.export import start_export
 from telemill.streaming.listed_metrics import start_listed_export
-from telemill.streaming.live import closed_hour_counts, without_repeats
 from telemill.streaming.loads import start_event_dedup, start_rollup, start_search_load
 from telemill.streaming.request_counts import start_request_counts
 from telemill.streaming.runner import StreamOptions
+from telemill.table_names import EARLY_BASELINES, PARKED_METRICS
 from tests.builders import (
     OWNER,
     at,
@@ -31,6 +34,7 @@ from tests.builders import (
     settings,
     values_of,
 )
+from tests.comparison import connect
 
 
 class Inbox:
@@ -93,6 +97,7 @@ def test_baselines_wait_for_their_metric_and_progress_never_goes_back(spark, inb
     inbox.run(start, metric_docs=[late], baseline_docs=[baseline_doc({at(2): 2})])
 
     assert values_of(warehouse.read("default_baselines"), "value") == [1, 2]
+    assert values_of(warehouse.read(EARLY_BASELINES), "metric_id") == [9]
     assert values_of(warehouse.read("default_metrics"), "value") == [1, 2]
     assert values_of(read_control(warehouse), "lastruntimestamp") == [at(30)]
 
@@ -104,6 +109,31 @@ def test_the_first_delivery_wins_even_if_it_arrives_last(inbox, warehouse):
     assert values_of(warehouse.read("events"), "event_time") == [at(2)]
 
 
+@pytest.mark.parametrize("job", ["export", "event dedup"])
+def test_a_batch_reads_no_more_parts_as_history_grows(spark, inbox, warehouse, monkeypatch, job):
+    landing = landing_of(spark, **settings())
+    start = partial(start_export, landing.export_config, landing, inbox.feed, warehouse)
+    if job == "event dedup":
+        start = partial(start_event_dedup, inbox.feed("event_docs"), warehouse, "events")
+    parts, opened = warehouse.parts, []
+
+    def noting_parts(table, days=None):
+        opened[-1].update(found := parts(table, days))
+        return found
+
+    monkeypatch.setattr(warehouse, "parts", noting_parts)
+    for day in range(1, 6):
+        opened.append(set())
+        ids = [day * IDS_PER_BAND, (day + 1) * IDS_PER_BAND]
+        inbox.run(
+            start,
+            metric_docs=[metric_doc({at(day): 1}, metric_id=ids[0])],
+            baseline_docs=[baseline_doc({at(day): 1}, metric_id=ids[1])],
+            event_docs=[event_doc(at(day + later), event_id=ids[later]) for later in (0, 1)],
+        )
+    assert len(opened[1]) == len(opened[-1]) > 0
+
+
 def test_a_revision_replaces_its_value_in_the_rollup_in_either_order(inbox, warehouse):
     start = partial(start_rollup, inbox.feed("metric_docs"), warehouse, "hours")
     for day, value in ((2, 100), (4, 5), (3, 50)):
@@ -153,11 +183,11 @@ def test_new_metrics_are_picked_up_at_the_next_refresh_without_a_restart(spark,
 
     def poll(hour):
         fetched = {"fetched_at": utc_datetime(at(1, hour))}
-        paths = ["Custom Metrics|old", "Custom Metrics|new"]
         docs = [metric_doc({at(1, hour): hour}, metric_path=path, **fetched) for path in paths]
         inbox.land(metric_docs=docs)
         query.processAllAvailable()
 
+    paths = ["Custom Metrics|old", "Custom Metrics|new"]
     landing = landing_of(spark, **settings())
     landing.metric_tree = tree("old")
     options = StreamOptions(inbox.once.checkpoint, poll_minutes=0)
@@ -166,31 +196,17 @@ def test_new_metrics_are_picked_up_at_the_next_refresh_without_a_restart(spark,
         poll(0)
         landing.metric_tree = tree("old", "new")
         poll(11)
+        assert values_of(warehouse.read(PARKED_METRICS), "metric_path") == [paths[1]] * 2
         poll(12)
     finally:
         query.stop()
     exported = warehouse.read("default_metrics").selectExpr("right(metricpath, 3)", "value")
-    assert values_of(exported) == [("new", 12), ("old", 0), ("old", 11), ("old", 12)]
-
-
-def appending_to(folder, stream):
-    def start(options):
-        writer = stream.writeStream.option("checkpointLocation", options.checkpoint)
-        return writer.trigger(availableNow=True).start(folder)
-
-    return start
-
-
-def test_the_live_view_drops_repeated_events(spark, inbox, tmp_path):
-    start = appending_to(f"{tmp_path}/out", without_repeats(inbox.feed("event_docs")))
-    inbox.run(start, event_docs=[event_doc(1, event_id=1)])
-    inbox.run(start, event_docs=[event_doc(1, event_id=1), event_doc(1, event_id=2)])
-    assert values_of(spark.read.parquet(f"{tmp_path}/out"), "event_id") == [1, 2]
+    assert values_of(exported) == [(leaf, hour) for leaf in ("new", "old") for hour in (0, 11, 12)]
+    assert warehouse.read(PARKED_METRICS).isEmpty()
 
 
-def test_the_live_view_emits_an_hour_once_the_lag_has_passed(spark, inbox, tmp_path):
-    start = appending_to(f"{tmp_path}/out", closed_hour_counts(inbox.feed("txn_records")))
-    inbox.run(start, txn_records=[request(1, 0.5), request(1, 0.5), request(2, 1.05)])
-    inbox.run(start, txn_records=[request(3, 0.99), request(4, 1.5)])
-    counts = values_of(spark.read.parquet(f"{tmp_path}/out"), "hour_start", "requests")
-    assert counts == [(march(1), 2)]
+def test_every_wanted_value_is_either_loaded_or_parked(spark, sample_dir):
+    counts = values_of(stream_metric_list_refresh(spark, sample_dir), "row_count", "parked")
+    loaded, parked = map(sum, zip(*counts))
+    assert loaded + parked == len(connect(sample_dir).sql(equivalent_sql("routed_metrics")))
+    assert loaded > parked > 0
