@@ -4,8 +4,9 @@ from telemill.jobs.export import Exporter, run_export
 from telemill.plans.settings import Schedule
 from telemill.sinks import CsvDirectory, Database, Target, Warehouse, open_target
 from telemill.sources.landing import Landing
+from telemill.table_names import TableNames
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 __all__ = [
     "CsvDirectory",
@@ -13,6 +14,7 @@ __all__ = [
     "Exporter",
     "Landing",
     "Schedule",
+    "TableNames",
     "Target",
     "Warehouse",
     "open_target",

@@ -3,22 +3,32 @@
 from __future__ import annotations
 
 import argparse
+import csv
 import logging
 import os
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from datetime import datetime, timezone
 from functools import cached_property
 from typing import TypeVar
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from telemill import __version__
 from telemill.errors import CommandError, TelemillError
 from telemill.functions.times import COMMAND_DATE_FORMAT, epoch_ms, utc_datetime
 from telemill.jobs import commands, inspection
+from telemill.jobs.answers import answer_landing
 from telemill.jobs.control import read_control, store_control
+from telemill.jobs.event_catalogue import (
+    compare_with_written,
+    landed_event_types,
+    with_event_catalogue,
+    write_event_catalogue,
+)
 from telemill.jobs.export import Exporter, export_periodically
 from telemill.jobs.ingest import ingest_responses
 from telemill.jobs.metric_lists import refresh_metric_lists
@@ -30,16 +40,19 @@ from telemill.operators.catalogue import audit_columns
 from telemill.operators.control import SOURCE, control_status
 from telemill.plans.routes import Routes
 from telemill.plans.settings import Schedule
-from telemill.plans.validation import find_problems
+from telemill.plans.validation import find_run_problems
 from telemill.plans.windows import export_sources, plan_catch_up
+from telemill.runtime.scratch import materialize
 from telemill.runtime.session import build_session
 from telemill.sinks import Target, Warehouse, open_target
 from telemill.sinks.folder_target import FolderTarget
 from telemill.sinks.name_lists import NameLists
+from telemill.sinks.warehouse import FILE_BYTES
 from telemill.sources.landing import Landing
 from telemill.sources.service_files import read_responses
 from telemill.streaming.export import start_export
 from telemill.streaming.runner import StreamOptions
+from telemill.table_names import TableNames
 
 # Credentials come from the environment, so that they don't show in process lists.
 CREDENTIAL_VARIABLES = {"user": "TELEMILL_DB_USER", "password": "TELEMILL_DB_PASSWORD"}
@@ -73,11 +86,16 @@ class Invocation:
     def target(self) -> Target:
         variables = CREDENTIAL_VARIABLES.items()
         given = {key: os.environ[name] for key, name in variables if name in os.environ}
-        return open_target(self.spark, self._required("target"), given)
+        naming = {"names": self.table_names, "name_limit": self.args.name_length}
+        return open_target(self.spark, self._required("target"), given, **naming)
+
+    @cached_property
+    def table_names(self) -> TableNames:
+        return TableNames(*(getattr(self.args, f"{role}_table") for role in asdict(TableNames())))
 
     @cached_property
     def landing(self) -> Landing:
-        return Landing(self.spark, self._required("landing"))
+        return self._open_landing()
 
     @cached_property
     def now(self) -> datetime:
@@ -87,26 +105,28 @@ class Invocation:
 
     @cached_property
     def schedule(self) -> Schedule:
-        names = ("first_run_hours", "max_days", "poll_minutes", "clock_skew_minutes")
+        names = ("first_run_hours", "max_days", "poll_minutes")
         return Schedule(**{name: getattr(self.args, name) for name in names})
 
     def run(self) -> None:
         if self.args.forever:
-            for _ in export_periodically(self.landing, self.target, self.schedule):
+            for _ in export_periodically(self._new_exporter, self.args.poll_minutes):
                 pass
-        exporter = Exporter(self.landing.export_config, self.landing, self.target, self.schedule)
+        exporter = self._new_exporter()
         if not (exporter.catch_up if self.args.catch_up else exporter.run)(self.now):
             print("every source is up to date")
-        self.target.vacuum()
+        exporter.clean_up()
 
     def stream(self) -> None:
+        if self.args.answers:
+            raise CommandError("a stream reads landed tables, not --answers")
         options = StreamOptions(self.args.checkpoint, self.args.once, self.args.poll_minutes)
         landing, warehouse = self.landing, self._target_of_kind(Warehouse, "parquet:")
         query = start_export(landing.export_config, landing, landing.feed, warehouse, options)
         query.awaitTermination()
 
     def search(self) -> None:
-        records = {"txn_records": self.landing.txn_records}
+        records = self.landing.record_sets()
         run_searches(self.landing.export_config, records, self.target, self.now, self.schedule)
 
     def ingest(self) -> None:
@@ -118,15 +138,20 @@ class Invocation:
         lists, config = NameLists(self.spark, self.args.folder), self.landing.export_config
         refresh_metric_lists(lists, config, self._applications(), self.landing.metric_tree)
 
+    def build_catalogue(self) -> None:
+        types = materialize(landed_event_types(self.landing.event_docs))
+        write_event_catalogue(types, self.args.folder)
+        self._print(compare_with_written(types, self.landing.export_config).orderBy("event_type"))
+
     def validate(self) -> None:
-        problems = find_problems(self.landing.export_config)
+        problems = find_run_problems(self.landing.export_config)
         if not problems.isEmpty():
             self._print(problems.orderBy(problems.columns))
             raise CommandError("the settings have problems")
 
     def import_control(self) -> None:
         commands.require_no_open_cycle(self.target)
-        store_control(self.target, self.landing.run_control)
+        store_control(self.target, Landing(self.spark, self._required("landing")).run_control)
 
     def show_plan(self) -> None:
         sources = export_sources(self._applications(), self.landing.export_config)
@@ -152,30 +177,20 @@ class Invocation:
         for path in self._target_of_kind(FolderTarget, "parquet: or csv:").unused_files():
             print(path)
 
-    def select(self) -> None:
-        rows = inspection.select_rows(self.target, " ".join(["select", *self.args.words]))
-        self._print(inspection.with_nulls_shown(rows))
-
-    def update(self) -> None:
+    def sql(self) -> None:
         words = self.args.words
-        at = next((at for at, word in enumerate(words) if word.lower() == "where"), len(words))
-        if not all("=" in word for word in words[:at]) or not words[at + 1 :]:
-            raise CommandError("write: update TABLE set COLUMN=VALUE ... where CONDITION")
-        assignments = dict(word.removesuffix(",").split("=", 1) for word in words[:at])
-        commands.update_rows(self.target, self.args.table, " ".join(words[at + 1 :]), assignments)
-
-    def delete(self) -> None:
-        commands.delete_rows(self.target, self.args.table, " ".join(self.args.words))
-
-    def drop(self) -> None:
-        commands.drop_table(self.target, self.args.name)
+        text = " ".join(words if self.args.command == "sql" else [self.args.command, *words])
+        if text.lstrip().lower().startswith(("update", "delete", "drop")):
+            print(f"{commands.execute(self.target, text)} rows")
+        else:
+            self._print(inspection.with_nulls_shown(inspection.select_rows(self.target, text)))
 
     def purge(self) -> None:
         commands.purge(self.target, self.args.table, self.args.direction, self.args.date)
 
     def compact(self) -> None:
         warehouse = self._target_of_kind(Warehouse, "parquet:")
-        print(f"merged {warehouse.compact(warehouse.find(self.args.table))} parts")
+        print(commands.compact_table(warehouse, self.args.table, self.args.file_bytes))
 
     def set_last_run(self) -> None:
         source = self.args.controller, self.args.application, self.args.type
@@ -186,8 +201,22 @@ class Invocation:
         owner = self._required("controller"), self._required("application")
         reload_exported(self.target, self.landing, owner, self.args.date)
 
+    def _open_landing(self) -> Landing:
+        landing = Landing(self.spark, self._required("landing"))
+        if self.args.answers:
+            landing = answer_landing(landing.export_config, self.args.answers)
+        if catalogue := self.args.event_catalogue:
+            landing.export_config = with_event_catalogue(landing.export_config, catalogue)
+        return landing
+
+    def _new_exporter(self) -> Exporter:
+        landing, skip = self._open_landing(), self.args.skip_refused
+        config = landing.export_config
+        return Exporter(config, landing, self.target, self.schedule, skip_refused=skip)
+
     def _applications(self) -> DataFrame:
-        return Routes(self.landing.export_config, self.landing.app_listing).applications
+        routes = Routes(self.landing.export_config, self.landing.app_listing, self.table_names)
+        return routes.applications
 
     def _required(self, option: str) -> str:
         if getattr(self.args, option) is None:
@@ -200,7 +229,13 @@ class Invocation:
         return self.target
 
     def _print(self, rows: DataFrame) -> None:
-        rows.show(self.args.rows, truncate=False)
+        """Write tab-separated text, fetching one partition at a time."""
+        cells = rows.toDF(*(f"cell_{at}" for at in range(len(rows.columns))))
+        cells = cells if self.args.rows is None else cells.limit(self.args.rows)
+        shown = [F.coalesce(F.col(name).cast("string"), F.lit("null")) for name in cells.columns]
+        output = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+        output.writerow(rows.columns)
+        output.writerows(cells.select(shown).toLocalIterator())
 
 
 def _refuse_ignored_filters(args: argparse.Namespace) -> None:
@@ -223,6 +258,8 @@ def build_parser() -> argparse.ArgumentParser:
     option = parser.add_argument
     option("--version", action="version", version=__version__)
     option("--landing", help="folder of the landed tables and the settings")
+    option("--answers", help="folder of the services' JSON answers, instead of landed tables")
+    option("--event-catalogue", metavar="PATH", help="event types to export, one per line")
     option("--target", help="parquet:<folder>, csv:<folder> or jdbc:<vendor>:...")
     option("--controller", help="only this controller")
     option("--application", help="only this application")
@@ -231,8 +268,11 @@ def build_parser() -> argparse.ArgumentParser:
     option("--first-run-hours", type=int, default=Schedule.first_run_hours, help="first backfill")
     option("--max-days", type=int, default=Schedule.max_days, help="longest window")
     option("--poll-minutes", type=float, default=Schedule.poll_minutes, help="pause between polls")
-    option("--clock-skew-minutes", type=int, help="lets exports skip the files of old documents")
-    option("--rows", type=int, default=1000, help="most rows to print")
+    option("--rows", type=int, help="print only so many rows")
+    for role, name in asdict(TableNames()).items():
+        option(f"--{role}-table", default=name, metavar="NAME", help=f"instead of {name}")
+    option("--name-length", type=int, help="longest column name to make for search results")
+    option("--skip-refused", action="store_true", help="skip rules whose table names are refused")
 
     top = parser.add_subparsers(required=True, metavar="command")
     mode = _command(top, "run", Invocation.run, "export one cycle").add_mutually_exclusive_group()
@@ -245,6 +285,7 @@ def build_parser() -> argparse.ArgumentParser:
     ingest.add_argument("kind", choices=FAMILIES)
     ingest.add_argument("--files", help="folder of JSON files to read instead of the landed table")
     _command(top, "refresh-lists FOLDER", Invocation.refresh_lists, "rebuild the metric name lists")
+    _command(top, "build-catalogue FOLDER", Invocation.build_catalogue, "list landed event types")
     _command(top, "validate", Invocation.validate, "check the settings")
     _command(top, "import-control", Invocation.import_control, "adopt the landed control table")
 
@@ -255,12 +296,14 @@ def build_parser() -> argparse.ArgumentParser:
     _command(show, "columns", Invocation.show_columns, "every table's columns")
     _command(show, "unused", Invocation.show_unused, "files that can be deleted")
 
-    _command(top, "select ...", Invocation.select, "query the tables in SQL")
-    _command(top, "update TABLE set ...", Invocation.update, "change rows by a condition")
-    _command(top, "delete from TABLE where ...", Invocation.delete, "remove rows by a condition")
-    _command(top, "drop table NAME", Invocation.drop, "remove a table")
+    _command(top, "select ...", Invocation.sql, "query the tables in SQL")
+    _command(top, "update ...", Invocation.sql, "change rows: TABLE set ... [where ...]")
+    _command(top, "delete ...", Invocation.sql, "remove rows: from TABLE [where ...]")
+    _command(top, "drop ...", Invocation.sql, "remove a table: table NAME")
+    _command(top, "sql ...", Invocation.sql, "any of these four, written as one text")
     _command(top, "purge TABLE DIRECTION than DATE", Invocation.purge, "remove older or newer rows")
-    _command(top, "compact TABLE", Invocation.compact, "merge a table's small files")
+    compact = _command(top, "compact TABLE", Invocation.compact, "merge a table's small files")
+    compact.add_argument("--file-bytes", type=int, default=FILE_BYTES, help="size to aim for")
     _command(top, "set last run DATE", Invocation.set_last_run, "move one source's last run")
     _command(top, "reload since DATE", Invocation.reload, "redo one application's metrics")
     return parser
@@ -272,10 +315,10 @@ def _command(
     """Add a command. In `usage`, capitals are arguments and `...` stands for all further words."""
     name, *words = usage.split()
     parser = group.add_parser(name, help=summary, description=f"{usage}: {summary}")
-    parser.set_defaults(handler=handler)
+    parser.set_defaults(handler=handler, command=name)
     for word in words:
         if word == "...":
-            parser.add_argument("words", nargs="+")
+            parser.add_argument("words", nargs=argparse.REMAINDER)
         elif word.isupper():
             parser.add_argument(word.lower(), metavar=word)
         else:

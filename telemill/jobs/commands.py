@@ -6,10 +6,13 @@ Each checks its arguments before it changes anything, and works on every kind of
 from __future__ import annotations
 
 import logging
+import re
 import sys
 from collections.abc import Mapping, Sequence
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -24,13 +27,22 @@ from telemill.jobs.control import read_control, store_control
 from telemill.jobs.export import unfinished_families
 from telemill.layouts import SEARCH, SEARCH_LAYOUT, Layout
 from telemill.operators.control import is_source
+from telemill.operators.sql_text import statement, top_level, without_shell_escapes
 from telemill.runtime.parallel import run_concurrently
-from telemill.sinks import Selection, Target
+from telemill.sinks import Selection, Target, Warehouse
+from telemill.sinks.warehouse import FILE_BYTES, Compaction
 
 log = logging.getLogger(__name__)
 
 PURGE_COMPARISONS = {"older": "<", "newer": ">"}
 
+# The outlines of the statements that change a table. The target reads their values and conditions.
+_CHANGE = re.compile(
+    r"""(?isx) (?P<verb>update|delete(?=\s+from\s)|drop(?=\s+table\s)) (\s+(from|table))?
+    \s+(?P<table>\S+) (\s+set\b(?P<assignments>.+?))? (\s*\bwhere\b(?P<condition>.+))?"""
+)
+_CHANGE_FORMS = "update T set C = V, ... [where ...], delete from T [where ...] or drop table T"
+
 
 def parse_date(spark: SparkSession, text: str) -> int:
     """Epoch milliseconds of a date as written in commands."""
@@ -70,16 +82,44 @@ def purge_tables(
     return purged
 
 
-def delete_rows(target: Target, table: str, condition: str) -> int:
-    """Delete the rows for which a SQL condition is true, and return their number."""
+def execute(target: Target, text: str) -> int:
+    """Run an `update`, `delete` or `drop table` statement; return the rows matched or dropped.
+
+    Backslashes that protected characters from a shell are removed. A statement that fails for any
+    reason changes nothing and raises a `CommandError` that says why.
+    """
+    text = statement(without_shell_escapes(text))
+    outline = _CHANGE.fullmatch(top_level(text))
+    if outline is None:
+        raise CommandError(f"write: {_CHANGE_FORMS}")
+    table, assignments, condition = (
+        text[slice(*outline.span(part))] or None for part in ("table", "assignments", "condition")
+    )
+    verb, table = outline["verb"].lower(), table.strip('`"')
+    try:
+        if verb == "update" and assignments:
+            return update_rows(target, table, condition, _assigned_values(assignments))
+        if verb == "delete" and not assignments:
+            return delete_rows(target, table, condition)
+        if verb == "drop" and not assignments and not condition:
+            return drop_table(target, table)
+    except (PySparkException, Py4JJavaError) as error:
+        raise CommandError(f"{text!r} failed: {error}") from error
+    raise CommandError(f"write: {_CHANGE_FORMS}")
+
+
+def delete_rows(target: Target, table: str, condition: str | None) -> int:
+    """Delete the rows for which a SQL condition is true, or all, and return their number."""
     deleted = target.delete(target.find(table), Selection(condition))
     target.vacuum()
     log.info("deleted %d rows from %s", deleted, table)
     return deleted
 
 
-def update_rows(target: Target, table: str, condition: str, assignments: Mapping[str, str]) -> int:
-    """Set columns to SQL expressions where a condition is true; return the number of rows."""
+def update_rows(
+    target: Target, table: str, condition: str | None, assignments: Mapping[str, str]
+) -> int:
+    """Set columns to SQL expressions where a condition is true, or in all rows; count those."""
     table = target.find(table)
     values = {column.lower(): value for column, value in assignments.items()}
     unknown = sorted(values.keys() - set(target.layout(table).names))
@@ -91,9 +131,21 @@ def update_rows(target: Target, table: str, condition: str, assignments: Mapping
     return updated
 
 
-def drop_table(target: Target, table: str) -> None:
-    """Remove a table and its rows."""
-    target.drop(target.find(table))
+def drop_table(target: Target, table: str) -> int:
+    """Remove a table and its rows, and return their number."""
+    table = target.find(table)
+    rows = target.read(table).count()
+    target.drop(table)
+    log.info("dropped %s with %d rows", table, rows)
+    return rows
+
+
+def compact_table(warehouse: Warehouse, table: str, file_bytes: int = FILE_BYTES) -> Compaction:
+    """Merge a table's small files into ones of about `file_bytes`, and free the replaced ones."""
+    outcome = warehouse.compact(warehouse.find(table), file_bytes)
+    warehouse.vacuum()
+    log.info("compacted %s: %s", table, outcome)
+    return outcome
 
 
 def set_last_run(
@@ -123,6 +175,17 @@ def require_no_open_cycle(target: Target) -> None:
         raise CommandError("an export was interrupted; run it again before moving a last run")
 
 
+def _assigned_values(assignments: str) -> dict[str, str]:
+    values = {}
+    for place in re.finditer("[^,]+", top_level(assignments)):
+        column, _, value = assignments[slice(*place.span())].partition("=")
+        column = column.strip().strip('`"').lower()
+        if not value.strip() or column in values:
+            raise CommandError(f"{column!r} needs exactly one value")
+        values[column] = value.strip()
+    return values
+
+
 def _beyond(layout: Layout, direction: str, bound_ms: int) -> Selection:
     columns = SEARCH_LAYOUT.names if layout.family == SEARCH else [layout.time]
     bound = utc_datetime(bound_ms) if layout.field(layout.time).type == "timestamp" else bound_ms

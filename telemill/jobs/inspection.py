@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -25,7 +24,7 @@ from telemill.operators import APPLICATION
 from telemill.operators.catalogue import catalogue_type
 from telemill.operators.relational import union_all, where_equal
 from telemill.operators.search_tables import CELL_SCHEMA, stored_cells
-from telemill.operators.sql_text import query_tables
+from telemill.operators.sql_text import query_tables, without_shell_escapes
 from telemill.plans.searches import resolve_searches
 from telemill.plans.settings import accounts
 from telemill.sinks import Target
@@ -137,7 +136,7 @@ def select_rows(target: Target, statement: str) -> DataFrame:
 
     Backslashes that kept a shell from expanding characters such as `*` are removed.
     """
-    text = re.sub(r"\\(.)", r"\1", statement, flags=re.DOTALL)
+    text = without_shell_escapes(statement)
     named = [table for table in target.table_names() if table.lower() in text.lower()]
     return query_tables(target.spark, text, {table: target.read(table) for table in named})
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telemill.errors import CommandError
 from telemill.functions.times import utc_day
 from telemill.jobs import commands
 from telemill.jobs.backfill import backfill_baselines, backfill_events, backfill_metrics
@@ -24,6 +26,7 @@ from telemill.layouts import DEFAULT_TABLES, EVENT, METRIC, SEARCH
 from telemill.operators import APPLICATION
 from telemill.operators.control import METRIC_DATA, control_status
 from telemill.operators.relational import union_all
+from telemill.operators.sql_text import mentions
 from telemill.plans.searches import (
     account_and_name,
     resolve_searches,
@@ -45,6 +48,8 @@ from telemill.runtime.scratch import materialize
 from telemill.sinks import Warehouse
 from telemill.sources.landing import Landing, literal_frame
 
+log = logging.getLogger(__name__)
+
 # As typed in a shell, which would otherwise expand the stars.
 SUBTYPE_REPORT = r"""
     SELECT controller, application, subtype, event_rows, error_rows,
@@ -55,6 +60,18 @@ SUBTYPE_REPORT = r"""
     LEFT JOIN (SELECT controller, application, count(\*) AS metric_rows
                FROM default_metrics GROUP BY ALL) USING (controller, application)
 """
+CORRECTIONS = [
+    "update default_events set severity = 'WARN' where severity = 'warn'",
+    "DELETE FROM Default_Events WHERE severity NOT IN ('INFO','WARN','ERROR')",
+    "update default_events set subtype='moved, where unset', summary=subtype",
+    "delete from default_events where summary is null",
+    r"update default_metrics set sum=value\*count where sum is null",
+    "delete from default_metrics where sum is null",
+    "update default_metrics set colour=1",
+    "delete from default_metrics",
+    "drop table default_events",
+    "delete from default_events",
+]
 
 
 def show_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,11 +182,10 @@ def sql_select(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reclassify hung requests as errors in the stored event table; the table."""
     warehouse, table = _loaded(spark, data_dir, EVENT), DEFAULT_TABLES[EVENT]
-    commands.update_rows(
+    commands.execute(
         warehouse,
-        table,
-        "type = 'REQUEST_HUNG' AND severity <> 'ERROR'",
-        {"severity": "'ERROR'", "subtype": "'RECLASSIFIED'"},
+        f"""UPDATE {table} SET severity = 'ERROR', subtype = 'RECLASSIFIED'
+            WHERE type = 'REQUEST_HUNG' AND severity <> 'ERROR'""",
     )
     return warehouse.read(table)
 
@@ -179,14 +195,33 @@ def sql_delete_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _loaded(spark, data_dir, METRIC, EVENT)
     tables = list(DEFAULT_TABLES.values())
     before = materialize(count_rows(warehouse, tables).toDF("table_name", "rows_before"))
-    commands.delete_rows(warehouse, DEFAULT_TABLES[METRIC], "count = 0 OR frequency = 'ONE_MIN'")
-    commands.drop_table(warehouse, DEFAULT_TABLES[EVENT])
+    empty_or_fine = "count = 0 OR frequency = 'ONE_MIN'"
+    for text in (f"DELETE FROM default_metrics WHERE {empty_or_fine}", "DROP TABLE default_events"):
+        commands.execute(Warehouse(spark, warehouse.folder), text)
     after = count_rows(warehouse, tables).selectExpr(
         "table_name", "row_count IS NOT NULL AS table_exists", "row_count AS rows_after"
     )
     return before.join(after, "table_name")
 
 
+def sql_text_commands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a session of corrections, some of them faulty; what each did to the table it names."""
+    folder = _loaded(spark, data_dir, METRIC, EVENT).folder
+    outcomes = []
+    for number, text in enumerate(CORRECTIONS, start=1):
+        warehouse = Warehouse(spark, folder)
+        try:
+            outcome = {"ok": True, "affected": commands.execute(warehouse, text)}
+        except CommandError as error:
+            log.warning("statement %d failed: %s", number, error)
+            outcome = {"ok": False, "affected": 0}
+        for table in filter(partial(mentions, text), warehouse.table_names()):
+            outcome["rows_after"] = warehouse.read(table).count()
+        outcomes.append({"statement_no": number, **outcome})
+    columns = "statement_no int, ok boolean, affected bigint, rows_after bigint"
+    return literal_frame(spark, columns, outcomes)
+
+
 def _loaded(spark: SparkSession, data_dir: str, *families: str) -> Warehouse:
     landing, warehouse = Landing(spark, data_dir), new_warehouse(spark)
     backfills = {

@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemill.functions.times import utc_day
 from telemill.jobs.control import store_control
-from telemill.jobs.export import Exporter, run_export
+from telemill.jobs.event_catalogue import (
+    compare_with_written,
+    landed_event_types,
+    with_event_catalogue,
+    write_event_catalogue,
+)
+from telemill.jobs.export import Exporter, load_history, rows_per_window, run_export
 from telemill.jobs.inspection import read_family, row_times, search_cells, table_extents
 from telemill.jobs.metric_lists import refresh_metric_lists
-from telemill.layouts import BASELINE, EVENT, FAMILIES, METRIC, SEARCH
-from telemill.operators.responses import landed_documents
+from telemill.layouts import BASELINE, EVENT, FAMILIES, METRIC, SEARCH, family_suffix
+from telemill.operators.responses import documents_in
 from telemill.plans.routes import Routes
 from telemill.queries.sample import NOW, warehouse_with_control
-from telemill.runtime.scratch import scratch_folder
+from telemill.runtime.scratch import materialize, scratch_folder
 from telemill.sinks import CsvDirectory, Warehouse
 from telemill.sinks.name_lists import NameLists
-from telemill.sources.landing import Landing
+from telemill.sources.landing import Landing, literal_frame
 
 
 def export_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +57,37 @@ def search_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export until every source is up to date; each window with the rows that it added."""
     landing = Landing(spark, data_dir)
-    exporter = Exporter(landing.export_config, landing, warehouse_with_control(landing))
-    return exporter.rows_per_window([report.cycle for report in exporter.catch_up(NOW)])
+    warehouse = warehouse_with_control(landing)
+    reports = Exporter(landing.export_config, landing, warehouse, audit=True).catch_up(NOW)
+    return rows_per_window(warehouse, [report.cycle for report in reports])
+
+
+def export_cut_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One export cycle; each column in which it cut text to fit, and how often and how much."""
+    landing = Landing(spark, data_dir)
+    warehouse = warehouse_with_control(landing)
+    report = Exporter(landing.export_config, landing, warehouse, audit=True).run(NOW)
+    cuts = [
+        {**asdict(cut), "family": family, "table": cut.table.removesuffix(family_suffix(family))}
+        for family, load in (report.loads if report else {}).items()
+        for cut in load.cuts
+    ]
+    figures = "size int, filled bigint, cut bigint, longest int"
+    found = literal_frame(spark, f"family string, table string, column string, {figures}", cuts)
+    return found.withColumnsRenamed({"table": "target_table", "column": "column_name"})
+
+
+def event_catalogue_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export events by a catalogue built from them; each type against the written catalogue."""
+    landing, folder = Landing(spark, data_dir), f"{scratch_folder(spark, 'catalogue')}/types"
+    types = materialize(landed_event_types(landing.event_docs))
+    write_event_catalogue(types, folder)
+    config = materialize(with_event_catalogue(landing.export_config, folder))
+    warehouse = warehouse_with_control(landing)
+    Exporter(config, landing, warehouse, audit=True).run(NOW, [EVENT])
+    loaded = load_history(warehouse).groupBy("event_type").agg(F.sum("row_count").alias("exported"))
+    compared = compare_with_written(types, landing.export_config)
+    return compared.join(loaded, "event_type", "left").fillna(0, ["exported"])
 
 
 def export_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,12 +109,12 @@ def export_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def response_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export metrics and events straight from raw JSON answers; the extent of each table."""
-    responses = Landing(spark, data_dir).raw_responses
+    responses = Landing(spark, data_dir).parquet_files("raw_responses")
     landing = Landing(
         spark,
         data_dir,
-        metric_docs=landed_documents(responses, METRIC),
-        event_docs=landed_documents(responses, EVENT),
+        metric_docs=documents_in(responses, METRIC),
+        event_docs=documents_in(responses, EVENT),
     )
     warehouse = warehouse_with_control(landing)
     run_export(landing.export_config, landing, warehouse, NOW, families=[METRIC, EVENT])

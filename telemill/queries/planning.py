@@ -58,7 +58,7 @@ def baseline_select(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's own and saved searches, with their target tables."""
     searches = resolve_searches(Landing(spark, data_dir).export_config)
-    return searches.withColumnRenamed("search_table", "target_table")
+    return searches.drop("configured_limit").withColumnRenamed("search_table", "target_table")
 
 
 def window_plan(spark: SparkSession, data_dir: str) -> DataFrame:

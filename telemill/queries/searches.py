@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from telemill.functions.times import DAY_MS, epoch_ms
 from telemill.jobs.inspection import search_rows_as_json
-from telemill.jobs.search_load import SEARCH_ERRORS
 from telemill.jobs.search_text import run_searches
 from telemill.layouts import SEARCH_LAYOUT, Layout
 from telemill.operators import requests, search_pages, search_tables
@@ -15,6 +14,7 @@ from telemill.plans.settings import Schedule, reserved_words
 from telemill.queries.sample import NOW, march, new_warehouse, warehouse_with_control
 from telemill.sinks import Load
 from telemill.sources.landing import Landing
+from telemill.table_names import SEARCH_ERRORS
 
 
 def search_page_select(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +69,8 @@ def approx_response_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def search_text_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the configured search texts over the request records; every stored row, as JSON."""
+    """Run the configured search texts over the landed records; every stored row, as JSON."""
     landing = Landing(spark, data_dir)
     warehouse = warehouse_with_control(landing)
-    run_searches(landing.export_config, {"txn_records": landing.txn_records}, warehouse, NOW)
+    run_searches(landing.export_config, landing.record_sets(), warehouse, NOW)
     return search_rows_as_json(warehouse)

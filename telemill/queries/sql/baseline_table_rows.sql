@@ -15,7 +15,9 @@ SELECT controller, application, metric_id, baseline_id, start_time, {
     'starttimeinmillis': start_time, 'occurrences': v.occurrences, 'currentvalue': v.current,
     'min': v.min, 'max': v.max, 'count': v.count, 'sum': v.sum, 'value': v.value,
     'standarddeviation': v.standard_deviation, 'starttimestamp': epoch_ms(start_time)
-} AS stored
+} AS stored,
+[('controller', controller, 50), ('application', application, 50), ('frequency', frequency, 50),
+ ('metricname', metric_name, 200), ('baseline', baseline_name, 200)] AS texts
 FROM slices
 JOIN baseline_defs USING (controller, baseline_id)
 JOIN latest USING (controller, application, metric_id)

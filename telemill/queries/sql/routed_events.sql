@@ -6,7 +6,7 @@ WITH wishes AS (
     FROM application_resolve app JOIN numbered_rules USING (controller, rule_no)
 )
 SELECT event_table AS target_table, controller, application, 'EventData' AS datatype,
-       event_time AS time_ms, stored
+       event_time AS time_ms, stored, texts
 FROM event_table_rows
 JOIN event_type_select USING (controller, application, event_type)
 JOIN wishes USING (controller, application)

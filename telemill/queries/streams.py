@@ -5,16 +5,19 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from telemill.functions.times import instant
 from telemill.jobs.inspection import search_column_statistics, table_extents
-from telemill.layouts import DEFAULT_TABLES, METRIC
+from telemill.layouts import DEFAULT_TABLES, METRIC, METRIC_LAYOUT, TARGET_TABLE
 from telemill.operators import APPLICATION, SERIES
+from telemill.operators.flatten import metric_rows
+from telemill.plans.routes import Routes
 from telemill.plans.searches import account_and_name
 from telemill.queries.sample import march, new_warehouse
 from telemill.sources.landing import Landing
 from telemill.streaming.alerts import start_baseline_alerts
-from telemill.streaming.export import FEEDS, start_export
+from telemill.streaming.export import STREAMED, start_export
 from telemill.streaming.listed_metrics import start_listed_export
 from telemill.streaming.loads import (
     start_event_dedup,
@@ -24,6 +27,7 @@ from telemill.streaming.loads import (
 )
 from telemill.streaming.replay import Replay
 from telemill.streaming.request_counts import start_request_counts
+from telemill.table_names import PARKED_METRICS
 
 DELIVERY_CUTS = (march(11), march(21))
 
@@ -31,17 +35,26 @@ DELIVERY_CUTS = (march(11), march(21))
 def scheduler_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export metrics, baselines and events continuously; each table's extent per application."""
     landing, warehouse = Landing(spark, data_dir), new_warehouse(spark)
-    replay = _replay(spark, data_dir, *FEEDS.values())
+    replay = _replay(spark, data_dir, *STREAMED.values())
     replay.run(partial(start_export, landing.export_config, landing, replay.feed, warehouse))
-    return table_extents(warehouse, list(FEEDS), *APPLICATION)
+    return table_extents(warehouse, list(STREAMED), *APPLICATION)
 
 
 def stream_metric_list_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export listed metrics while the lists are rebuilt; each table's extent per application."""
+    """Export listed metrics while the lists are rebuilt; values loaded and parked by owner."""
     warehouse, replay = new_warehouse(spark), _replay(spark, data_dir, "metric_docs")
     landing = Landing(spark, data_dir)
     replay.run_nonstop(partial(start_listed_export, replay.feed("metric_docs"), landing, warehouse))
-    return table_extents(warehouse, [METRIC], *APPLICATION).drop("family")
+    loaded = table_extents(warehouse, [METRIC], *APPLICATION).drop("family")
+    waiting = warehouse.read_days(PARKED_METRICS, None, like=landing.metric_docs)
+    values = metric_rows(Routes(landing.export_config, landing.app_listing).metrics(waiting))
+    place = ["target_table", *APPLICATION]
+    parked = (
+        METRIC_LAYOUT.fit(values, f"{TARGET_TABLE} AS target_table")
+        .groupBy(place)
+        .agg(F.count("starttimeinmillis").alias("parked"))
+    )
+    return loaded.join(parked, place, "full").fillna(0, ["row_count", "parked"])
 
 
 def stream_metric_load(spark: SparkSession, data_dir: str) -> DataFrame:

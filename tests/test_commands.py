@@ -73,6 +73,43 @@ def test_a_failed_update_leaves_the_table_as_it_was(spark, warehouse):
     assert values_of(warehouse.read("default_events")) == before
 
 
+def test_statements_are_taken_as_ordinary_text(spark, target):
+    with_events(spark, target)
+    statements = {
+        "update default_events set subtype='a, where (b', summary=severity": 3,
+        f"UPDATE Default_Events SET severity = coalesce(NULLIF(type, type), 'WARN')"
+        f" WHERE eventtime > {at(2, 12)};": 1,
+        rf"delete from default_events where eventtime \< {at(2, 12)}": 1,
+    }
+    assert [commands.execute(target, text) for text in statements] == list(statements.values())
+    assert values_of(target.read("default_events"), "severity", "subtype", "summary") == [
+        ("INFO", "a, where (b", "INFO"),
+        ("WARN", "a, where (b", "INFO"),
+    ]
+    assert commands.execute(target, "drop table default_events") == 2
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "delete default_events",
+        "delete from default_events where",
+        "delete from default_events wher id = 1",
+        "delete from default_events where colour = 1",
+        "drop table default_events where id = 1",
+        "update default_events where id = 1",
+        "update default_events set id",
+        "update default_events set id = 1, ID = 2",
+        "update default_events set id = eventtime * eventtime",
+    ],
+)
+def test_a_faulty_statement_changes_nothing(spark, warehouse, text):
+    before = with_events(spark, warehouse).parts("default_events")
+    with pytest.raises(CommandError):
+        commands.execute(warehouse, text)
+    assert warehouse.parts("default_events") == before
+
+
 def test_setting_the_last_run_needs_all_filters_and_never_inserts(spark, warehouse):
     store_control(warehouse, frame(spark, "run_control", control_rows(0)))
     with pytest.raises(CommandError):
@@ -120,15 +157,20 @@ def test_a_session_on_the_command_line(spark, tmp_path, capsys):
     run(f"{source} purge default_metrics newer than {NOON}", status=2)
     run("purge default_metrics older than 2025-03-10_00:00:00_UTC")
     run("delete from default_metrics where value = 3")
-    run("""update default_metrics set value=value+40, "frequency='[NULL]'" where value = 2""")
+    run("""update default_metrics set value = value + 40, frequency = "'[NULL]'" """)
     printed = run(r"select value, frequency, count(\\*) from default_metrics group by all")
-    assert "|42|null|1|" in printed.replace(" ", "")
+    assert "42\tnull\t1\n" in printed
+    assert run("sql 'select * from range(1500)'").count("\n") == 1501
+    assert run("--rows 2 select * from range(1500)") == "id\n0\n1\n"
     run("compact default_metrics")
-    assert "_table=default_metrics" in run("show unused")
+    assert "_table=default_metrics" not in run("show unused")
 
     assert "needs a controller" in run(f"set last run {NOON}", status=2)
     run(f"{source} --type EventData set last run {NOON}")
     assert NOON in run("show status")
+    assert "DEPLOY\tknown" in run(f"build-catalogue {tmp_path}/types")
+    run(f"--event-catalogue {tmp_path}/types validate")
+    assert "1 rows" in run("delete from default_events")
     run("drop table default_events")
     assert not Warehouse(spark, tmp_path / "out").exists("default_events")
 
