@@ -55,7 +55,15 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_pieces: int = 1_00
 def _repeated_ranges(texts: DataFrame, length: int, max_pieces: int) -> DataFrame:
     places = _places_of_shared_anchors(texts, length)
     found = _search(_distinct_pieces(places, texts), length, _anchor_offsets(length), max_pieces)
-    return join_lookup(places, found, _DIGEST, spread_by="doc_id").select("doc_id", *_moved())
+    # A periodic text has a piece per period. Ranges that start within one length overlap, so they
+    # can be merged before a document's ranges are brought together.
+    return (
+        join_lookup(places, found, _DIGEST, spread_by="doc_id")
+        .select("doc_id", *_moved())
+        .groupBy("doc_id", F.floor(F.col("start") / length))
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .select("doc_id", "start", "end")
+    )
 
 
 @stored_step
