@@ -21,7 +21,7 @@ from telemill.operators.series import (
 from telemill.runtime.scratch import scratch_scope
 from telemill.runtime.sizing import broadcast_if_small
 from telemill.sinks import Load, Marks, Warehouse
-from telemill.sinks.merge import days_of, lowest, merging, stage_with_days
+from telemill.sinks.merge import days_of, merging, stage_with_days
 
 POINT_MEASURES = ["min", "max", "count", "sum", "value", "standard_deviation"]
 EVENT_DETAILS = ["application", "event_time", "event_type", "severity", "summary"]
@@ -59,9 +59,7 @@ def upsert_events(
         events, bands = stage_with_days(events, key_layout)
         known = warehouse.read_days(key_table, bands, like=events)
         rivals = known.join(broadcast_if_small(events.select(EVENT)), EVENT, "left_semi")
-        load = merging(
-            warehouse, table, layout, events, lowest(*DELIVERY_ORDER), days_of(rivals, layout)
-        )
+        load = merging(warehouse, table, layout, events, DELIVERY_ORDER, days_of(rivals, layout))
         warehouse.commit(load, Load.into(key_table, key_layout, events), marks=marks)
 
 

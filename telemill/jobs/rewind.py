@@ -13,6 +13,7 @@ from telemill.functions.text import cut
 from telemill.functions.times import DAY_MS, MINUTE_MS, epoch_ms, in_period
 from telemill.jobs.commands import parse_date, require_no_open_cycle
 from telemill.jobs.control import read_control, store_control
+from telemill.jobs.file_index import FileIndex
 from telemill.jobs.loads import LoadReport, report_load
 from telemill.layouts import DEFAULT_TABLES, METRIC, METRIC_LAYOUT
 from telemill.operators import APPLICATION
@@ -37,7 +38,8 @@ def reload_exported(target: Target, landing: Landing, owner: Owner, date: str) -
     last_run = control.agg(F.max("lastruntimestamp")).first()[0]
     if rule is None or last_run is None or last_run <= start_ms:
         raise CommandError(f"no metrics of {owner} have been exported since {date}")
-    docs, table = routes.metrics(landing.metric_docs), routes.stored_name(METRIC, rule.metric_table)
+    docs = routes.metrics(FileIndex(landing, target).documents(METRIC, [(start_ms, last_run)]))
+    table = routes.stored_name(METRIC, rule.metric_table)
     return _commit(target, _replacement(table, docs, owner, start_ms, last_run))
 
 

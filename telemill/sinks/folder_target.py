@@ -18,7 +18,6 @@ from telemill.functions.sql import literal, quoted
 from telemill.layouts import TARGET_TABLE, Layout
 from telemill.runtime.files import SharedPath
 from telemill.runtime.parallel import run_concurrently
-from telemill.runtime.sizing import collect_bounded
 from telemill.sinks.manifest import Manifest, ManifestFolder, StoredTable
 from telemill.sinks.target import Days, Load, Marks, Selection, Target, require_same_family
 from telemill.sources.landing import empty_frame
@@ -213,7 +212,7 @@ class FolderTarget(Target):
             .agg(F.count("*").alias("held"), F.count_if(_condition(selection)).alias("selected"))
             .where("selected > 0")
         )
-        touched = collect_bounded(per_part, f"parts to rewrite in {table!r}")
+        touched = per_part.collect()
         mixed = [row[PART] for row in touched if row.selected < row.held]
         kept = self.read_parts(table, mixed).where(~_condition(selection))
         return sum(row.selected for row in touched), kept, [row[PART] for row in touched]

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from operator import gt, lt
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telemill.layouts import Layout
@@ -18,22 +16,6 @@ from telemill.sinks.target import Days, Load
 from telemill.sinks.warehouse import Warehouse
 
 
-@dataclass(frozen=True)
-class Precedence:
-    """Decides between a new and a stored row of one key by comparing their `version` columns."""
-
-    version: Sequence[str]
-    new_wins: Callable[[Column, Column], Column]
-
-
-def highest(*version: str) -> Precedence:
-    return Precedence(version, gt)
-
-
-def lowest(*version: str) -> Precedence:
-    return Precedence(version, lt)
-
-
 def days_of(rows: DataFrame, layout: Layout) -> set[int]:
     """The days, or bands, that rows fall on."""
     return {day for (day,) in collect_bounded(rows.selectExpr(layout.epoch_day).distinct(), "days")}
@@ -50,21 +32,21 @@ def merging(
     table: str,
     layout: Layout,
     rows: DataFrame,
-    precedence: Precedence | None = None,
+    first_by: Sequence[str] = (),
     days: Days | None = None,
 ) -> Load:
     """The load that merges `rows`, one per `layout.key`, into a table. Null keys match.
 
-    New keys are appended. Only parts in which a stored row loses are rewritten; without
-    `precedence` the new row always wins. `days` are those on which the keys may be stored, for a
-    table whose key doesn't tell.
+    New keys are appended. Only parts in which a stored row loses are rewritten. The row that comes
+    first in the columns `first_by` wins, or without any the new one. `days` are those on which the
+    keys may be stored, for a table whose key doesn't tell.
     """
     if not warehouse.exists(table):
         return Load.into(table, layout, rows)
     incoming, stored = _stage_with_rivals(warehouse, table, layout, rows, days)
     key = F.struct(*layout.key).alias("_key")
-    version = F.struct(*precedence.version) if precedence else F.lit(None)
-    wins = precedence.new_wins(F.col("new"), F.col("old")) if precedence else F.lit(True)
+    version = F.struct(*first_by) if first_by else F.lit(None)
+    wins = F.col("new") < F.col("old") if first_by else F.lit(True)
     contests, outcome = observed(
         stored.select(key, version.alias("old"), PART)
         .join(broadcast_if_small(incoming.select(key, version.alias("new"))), "_key")

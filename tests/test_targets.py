@@ -14,7 +14,8 @@ from telemill.jobs.backfill import backfill_events, backfill_metrics
 from telemill.jobs.inspection import column_catalogue, read_family
 from telemill.layouts import EVENT, EVENT_LAYOUT, METRIC_LAYOUT, TARGET_TABLE, Field, Layout
 from telemill.operators.catalogue import plan_changes
-from telemill.queries.targets import OLD_EVENT_LAYOUT
+from telemill.queries.sql import equivalent_sql
+from telemill.queries.targets import OLD_EVENT_LAYOUT, table_compact
 from telemill.sinks import (
     CsvDirectory,
     Database,
@@ -28,10 +29,11 @@ from telemill.sinks.database import StagingTable
 from telemill.sinks.dialects import DIALECTS, dialect_of
 from telemill.sinks.folder_target import FolderTarget
 from telemill.sinks.jdbc import Connection
-from telemill.sinks.merge import highest, merging
+from telemill.sinks.merge import merging
 from telemill.sinks.name_lists import NameLists
 from telemill.sinks.warehouse import TIDY_FILES
 from tests.builders import OWNER, at, event_doc, frame, memory_database_url, metric_doc, values_of
+from tests.comparison import assert_same_result, connect
 
 NOTES = Layout((Field("ms", "bigint"), Field("note", "string", 20)), time="ms", key=())
 TEXTS = [None, "", " ", "null", 'a,"b"\\', "l1\r\nl2\rl3\n", "🙂" * 20, "note"]
@@ -147,10 +149,10 @@ class TestWarehouse:
     def test_a_merge_rewrites_only_where_a_stored_row_loses(self, spark, by_day):
         first, second, third = by_day.parts("notes")
         keyed = Layout(NOTES.fields, time="ms", key=("ms",))
-        rows = notes(spark, (at(1), "z"), (at(2), "a"), (at(3, 1), "new"))
-        by_day.commit(merging(by_day, "notes", keyed, rows, highest("note")))
+        rows = notes(spark, (at(1), "a"), (at(2), "z"), (at(3, 1), "new"))
+        by_day.commit(merging(by_day, "notes", keyed, rows, first_by=["note"]))
         assert first not in by_day.parts("notes") and {second, third} < set(by_day.parts("notes"))
-        assert values_of(by_day.read("notes"), "note") == ["new", "x", "x", "x", "x", "x", "z"]
+        assert values_of(by_day.read("notes"), "note") == ["a", "new", "x", "x", "x", "x", "x"]
 
     def test_compaction_merges_only_scattered_days_and_only_once(self, spark, by_day, tmp_path):
         first, _, third = by_day.parts("notes")
@@ -164,6 +166,13 @@ class TestWarehouse:
         by_day.compact("notes")
         assert by_day.parts("notes") == merged and values_of(by_day.read("notes")) == before
 
+    def test_compacting_daily_loads_keeps_all_rows_in_a_file_per_day(self, spark, sample_dir):
+        rows = table_compact(spark, sample_dir)
+        loaded = connect(sample_dir).sql(equivalent_sql("metric_load"))
+        assert_same_result(rows.drop("files_before", "files_after"), loaded)
+        days = rows.selectExpr(METRIC_LAYOUT.epoch_day).distinct().count()
+        assert rows.first().files_before > rows.first().files_after == days
+
     def test_many_loads_leave_few_parts_and_few_manifests(self, spark, warehouse):
         for number in range(TIDY_FILES + 1):
             warehouse.commit(Load.into("notes", NOTES, notes(spark, (number, "x"))))
