@@ -16,7 +16,6 @@ from telemill.llm.corpus import utf8_texts
 from telemill.llm.rolling import BYTE_CODES, STRETCH_BYTES, window_extremes, window_hashes
 from telemill.llm.spans import cut_out
 from telemill.llm.storing import store, stored_step
-from telemill.runtime.sizing import broadcast_if_small
 
 GEAR = BYTE_CODES.astype(np.uint16)
 # Each step shifts the hash by one bit, so it forgets a byte after as many steps as it has bits.
@@ -109,6 +108,6 @@ def _later_copies(texts: DataFrame, reach: int) -> DataFrame:
         .drop("holders")
     )
     # Both sides are plain scans, so adaptive execution splits the digests that very many hold.
-    borrowed = firsts.join(broadcast_if_small(owners), "digest").where("doc_id <> owner")
+    borrowed = firsts.join(owners, "digest").where("doc_id <> owner")
     span = ["doc_id", "start", "start + size AS end"]
     return borrowed.selectExpr(*span).unionByName(chunks.where("seen_in_text").selectExpr(*span))
