@@ -43,9 +43,12 @@ def _written(rows: DataFrame, folder: str) -> DataFrame:
 
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(SHUFFLE_CLEANUP)
+    """Switch the session's shuffle cleanup on, unless the user or another thread already has."""
+    if spark.conf.get(SHUFFLE_CLEANUP) == "true":
+        yield
+        return
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        spark.conf.set(SHUFFLE_CLEANUP, "false")

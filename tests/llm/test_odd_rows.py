@@ -1,5 +1,8 @@
 """Every operator and pipeline stage on nulls, repeats, long texts, clashing columns and no rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,6 +74,14 @@ def empty_dir(spark, tmp_path_factory):
     return write_tables(spark, tmp_path_factory.mktemp("empty"), [], [], [])
 
 
+@pytest.fixture(scope="module")
+def results(spark, odd_dir, empty_dir):
+    """The queries' results by folder, computed side by side, as each is too small for Spark."""
+    cases = [*product(EXPECTED, [odd_dir]), *product(ALL_QUERIES, [empty_dir])]
+    with ThreadPoolExecutor(4) as pool:
+        return {(query, folder): pool.submit(query, spark, folder) for query, folder in cases}
+
+
 def test_of_rows_with_one_id_the_greatest_text_stands(spark, odd_dir):
     docs = queries.read_table(spark, odd_dir, "documents")
     chosen = one_row_per_id(docs)
@@ -79,15 +90,15 @@ def test_of_rows_with_one_id_the_greatest_text_stands(spark, odd_dir):
 
 
 @pytest.mark.parametrize("query", EXPECTED)
-def test_each_document_gets_one_defined_result(spark, odd_dir, query):
+def test_each_document_gets_one_defined_result(results, odd_dir, query):
     column, values = EXPECTED[query]
-    found = {doc_id: row[column] for doc_id, row in by_id(query(spark, odd_dir)).items()}
-    assert found == dict(enumerate(values, 1))
+    rows = by_id(results[query, odd_dir].result())
+    assert {doc_id: row[column] for doc_id, row in rows.items()} == dict(enumerate(values, 1))
 
 
 @pytest.mark.parametrize("query", ALL_QUERIES)
-def test_empty_tables_give_no_rows(spark, empty_dir, query):
-    assert query(spark, empty_dir).collect() == []
+def test_empty_tables_give_no_rows(results, empty_dir, query):
+    assert results[query, empty_dir].result().collect() == []
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1])
