@@ -25,7 +25,7 @@ from telemill.plans.settings import Schedule, with_section
 from telemill.runtime.files import SharedPath
 from telemill.runtime.scratch import materialize
 from telemill.sinks import Target
-from telemill.sources.landing import FEEDS, FILE, FILE_IDENTITY, FileFeed, Landing
+from telemill.sources.landing import FEEDS, FILE, WITH_FILE, FileFeed, Landing
 from telemill.sources.payloads import unpack_documents
 from telemill.sources.schemas import TABLE_SCHEMAS
 from telemill.sources.service_files import read_app_listing, read_baseline_defs, with_saved_searches
@@ -71,7 +71,7 @@ def answer_landing(settings: DataFrame, folder: str) -> Landing:
 def _call_feed(spark: SparkSession, location: str, family: str) -> FileFeed:
     def parsed(paths: Sequence[str]) -> DataFrame:
         calls = spark.read.schema(f"{ASKED[family]}, payload string").json(paths, mode="FAILFAST")
-        extra = [f"{FILE_IDENTITY} AS {FILE}", f"'{family}' AS kind", "call_id AS response_id"]
+        extra = [WITH_FILE, f"'{family}' AS kind", "call_id AS response_id"]
         return parse_responses(calls.selectExpr("*", *extra), family)
 
     def documents(paths: Sequence[str]) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Iterator, Mapping
 
 from pyspark.errors import AnalysisException
+from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
@@ -19,6 +21,7 @@ _CALL = re.compile(r"\b(\w+)\s*(?=\()")
 _AFTER_GROUPS = r"\b(HAVING|ORDER\s+BY|LIMIT)\b|\Z"
 _WHERE = re.compile(rf"(?is)\bWHERE\b(.*?)(?=\bGROUP\s+BY\b|{_AFTER_GROUPS})")
 _ALL_COLUMNS = re.compile(r"(?i)(\bSELECT|\bDISTINCT|,)\s*\*")
+_UNGROUPED = "MISSING_GROUP_BY"
 
 # Marks one row of each record in each group, where a record has a row for every list item.
 _ONCE = "_once"
@@ -60,13 +63,7 @@ def run_search(spark: SparkSession, text: str, records: Mapping[str, DataFrame])
         raise SettingsError("a search can reach into only one list")
     for name, items in lists:
         records[name], text = _unnested(records[name], items, text)
-    try:
-        result = query_tables(spark, text, records)
-    except AnalysisException as error:
-        if error.getCondition() != "MISSING_GROUP_BY":
-            raise
-        at = re.search(_AFTER_GROUPS, top_level(text), re.IGNORECASE).start()
-        result = query_tables(spark, f"{text[:at]}\nGROUP BY ALL {text[at:]}", records)
+    result = _with_grouping(spark, text, records)
     labels = (name.replace(_ONCE_FILTER, "") for name in result.columns)
     return result.toDF(*(label.replace("count(1)", "count(*)") for label in labels))
 
@@ -96,6 +93,25 @@ def top_level(text: str) -> str:
     return code
 
 
+def _with_grouping(spark: SparkSession, text: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Add `GROUP BY ALL` if Spark misses a grouping. That is expected, so it is not logged."""
+
+    def is_unexpected(record: logging.LogRecord) -> bool:
+        return _UNGROUPED not in record.getMessage()
+
+    spark_log = PySparkLogger.getLogger("SQLQueryContextLogger")
+    spark_log.addFilter(is_unexpected)
+    try:
+        return query_tables(spark, text, tables)
+    except AnalysisException as error:
+        if error.getCondition() != _UNGROUPED:
+            raise
+    finally:
+        spark_log.removeFilter(is_unexpected)
+    at = re.search(_AFTER_GROUPS, top_level(text), re.IGNORECASE).start()
+    return query_tables(spark, f"{text[:at]}\nGROUP BY ALL {text[at:]}", tables)
+
+
 def _without_literals(text: str) -> str:
     return _LITERAL.sub(_struck_out, text)
 

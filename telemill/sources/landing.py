@@ -22,10 +22,9 @@ FEEDS = {
     SEARCH: "search_pages",
 }
 
-# The column that names a row's file. A file that is replaced under its old name is another one.
+# The column that names a row's file, and the SQL that adds it to a scan.
 FILE = "landed_file"
-FILE_IDENTITY = """concat_ws(' ', _metadata.file_path, _metadata.file_size,
-    unix_millis(_metadata.file_modification_time))"""
+WITH_FILE = f"_metadata.file_path AS {FILE}"
 
 
 @dataclass(frozen=True)
@@ -41,10 +40,11 @@ class FileFeed:
     rejected: Callable[[Sequence[str]], DataFrame] | None = None
 
     def listing(self, spark: SparkSession) -> DataFrame:
-        """Each `FILE`, with the `path` that names it alone. No content is read."""
+        """Each `FILE`, its `version` and the `path` that names it alone. No content is read."""
         files = spark.read.format("binaryFile").option("recursiveFileLookup", True)
         path = F.regexp_replace("path", r"[\\*?{}\[\]]", r"\\$0").alias("path")
-        return files.load(self.location).select(F.expr(FILE_IDENTITY).alias(FILE), path)
+        version = F.concat_ws(" ", "length", F.unix_millis("modificationTime")).alias("version")
+        return files.load(self.location).select(F.expr(WITH_FILE), version, path)
 
 
 class Landing:
@@ -137,7 +137,7 @@ def _read_files(spark: SparkSession, name: str, location: str, paths: Sequence[s
     if SharedPath(spark, location).is_folder():
         # The folders above a file may hold some of its columns.
         reader = reader.option("basePath", location)
-    return reader.parquet(*paths).selectExpr("*", f"{FILE_IDENTITY} AS {FILE}")
+    return reader.parquet(*paths).selectExpr("*", WITH_FILE)
 
 
 def read_feed(
