@@ -28,4 +28,8 @@ def build_session(
     builder = SparkSession.builder.appName("telemill")
     if master is not None:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_OPTIONS, **(options or {})}).getOrCreate()
+    spark = builder.config(map={**RECOMMENDED_OPTIONS, **(options or {})}).getOrCreate()
+    if spark.sparkContext.master.startswith("local"):
+        # One machine lists its folders far quicker by itself than with a task for each.
+        spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
+    return spark
