@@ -74,9 +74,9 @@ def log_probabilities(
     def look_up_hot_grams(batches: Batches) -> Batches:
         hot_keys, hot_weights = pd.Index(hot.value[0]), np.append(hot.value[1], 0)
         for batch in text_slices(batches):
-            texts = coder.tokens(batch["text"].to_pylist())
+            coded = coder.tokens(batch["text"].to_pylist())
             salts = batch["salt"].to_pylist()
-            keys = [_all_grams(coder, text) ^ salt for text, salt in zip(texts, salts)]
+            keys = [_all_grams(coder, text) ^ salt for text, salt in zip(coded, salts)]
             bounds, keys = np.cumsum([0, *map(len, keys)]), np.concatenate(keys)
             places = hot_keys.get_indexer(keys)
             others = np.flatnonzero(places < 0)
@@ -85,25 +85,28 @@ def log_probabilities(
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
-                    "lang": batch["lang"],
-                    "n_words": list(map(len, texts)),
+                    "n_words": list(map(len, coded)),
                     "from_hot": np.add.reduceat(hot_weights[places], bounds[:-1]),
                     "others": pa.ListArray.from_arrays(offsets, keys[others]),
                 }
             )
 
-    schema = "doc_id long, lang string, n_words long, from_hot long, others array<long>"
-    salted = texts_by_language(docs).withColumn("salt", F.xxhash64("lang"))
-    requests = store(salted.mapInArrow(look_up_hot_grams, schema))
-    answers = (
-        requests.select("doc_id", F.explode("others").alias("key"))
-        .join(shards, "key")
+    texts = texts_by_language(docs)
+    schema = "doc_id long, n_words long, from_hot long, others array<long>"
+    looked_up = texts.withColumn("salt", F.xxhash64("lang")).mapInArrow(look_up_hot_grams, schema)
+    # A document's own figures pass the join in a row of their own, so no request need be stored.
+    requests = looked_up.selectExpr(
+        "*", "posexplode(array_prepend(others, doc_id)) AS (number, key)"
+    ).selectExpr("doc_id", "key", "if(number = 0, struct(n_words, from_hot), NULL) AS own")
+    totals = (
+        requests.join(shards, "key", "left")
         .groupBy("doc_id")
-        .agg(F.sum("weight").alias("from_shards"))
-    )
-    return requests.join(answers, "doc_id", "left").selectExpr(
-        "doc_id", "lang", "n_words", "from_hot + coalesce(from_shards, 0) AS log_probability"
+        .agg(
+            F.max("own.n_words").alias("n_words"),
+            F.sum(F.coalesce("own.from_hot", "weight")).alias("log_probability"),
+        )
     )
+    return texts.select("doc_id", "lang").join(totals, "doc_id")
 
 
 def _all_grams(coder: NgramCoder, tokens: list[int]) -> np.ndarray:
