@@ -1,6 +1,7 @@
 """One Spark session for all tests, and the landing folders they run on."""
 
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,9 @@ from tests.builders import memory_database_url
 
 # The optimizing compiler never pays off on thousands of tiny jobs.
 SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+if sys.platform == "linux":
+    # Hadoop starts a process to set the mode of every local file; this way is the cheapest.
+    SHORT_RUN_JVM += " -Djdk.lang.Process.launchMechanism=VFORK"
 
 
 @pytest.fixture(scope="session")
