@@ -1,7 +1,7 @@
 """Connected components of a graph that no single machine holds.
 
 The method is the alternation of large and small stars from Kiveris et al., "Connected components
-in MapReduce and beyond" (SoCC 2014). It takes few rounds even for long chains.
+in MapReduce and beyond" (SoCC 2014). It takes few passes even for long chains.
 """
 
 from __future__ import annotations

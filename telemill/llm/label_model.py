@@ -24,7 +24,7 @@ ASSUMED_ON_BAD = 0.6
 ASSUMPTION_SHARE = 0.002
 MIN_ASSUMPTION_DOCS = 4
 
-MAX_ROUNDS = 200
+MAX_ITERATIONS = 200
 TOLERANCE = 1e-9
 
 Votes = tuple[int, ...]
@@ -43,7 +43,7 @@ class LabelModel:
         """The model that best explains how many documents got each pattern of votes."""
         model = cls(ASSUMED_GOOD_SHARE, (ASSUMED_ON_GOOD,) * rules, (ASSUMED_ON_BAD,) * rules)
         counted = sorted(patterns.items())
-        for _ in range(MAX_ROUNDS):
+        for _ in range(MAX_ITERATIONS):
             model, before = model._refitted(counted), model
             if max(abs(new - old) for new, old in zip(model._rates(), before._rates())) < TOLERANCE:
                 break

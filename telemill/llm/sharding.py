@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 TABLE_SIZE = 65_537
-# Bounds the table that the driver fills and broadcasts.
+# Bounds the table, which is filled in one process and broadcast.
 MAX_TABLE_SIZE = 1 << 22
 
 

@@ -43,7 +43,7 @@ def _group_by_lyndon_prefix(group: list[int]) -> list[int]:
         for position in members.pop(slot):
             if group[position] == slot:
                 parent = position - 1
-                # Index -1 wraps round to the empty suffix, which ends the search.
+                # Index -1 is that of the empty suffix, which ends the search.
                 while group[parent] >= slot:
                     parent = previous[parent]
                 previous[position] = parent
