@@ -1,4 +1,4 @@
-"""Link 64-bit fingerprints that differ in up to four bits, by Golay-code fuzzy hashing.
+"""Group 64-bit fingerprints that differ in up to four bits, by Golay-code fuzzy hashing.
 
 A fingerprint has three segments of 21 or 22 bits, and each segment two halves. A key consists of a
 Golay codeword near one segment, which forgives two errors there, and two of the other four halves
@@ -16,42 +16,37 @@ from __future__ import annotations
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemill.llm.batches import Batches, gathered, whole_groups
+from telemill.llm.components import connected_components
 from telemill.llm.golay import INDEX_BITS, GolayDecoder
 from telemill.llm.storing import store
+from telemill.operators.relational import join_lookup
 from telemill.runtime.sizing import broadcast_if_small
 
 MAX_DISTANCE = 4
-TILE_ROWS = 4_096
+TILE_ROWS = 1_024
 # A full tile shows about this many rows in the sample by which bucket sizes are estimated.
-SAMPLED_PER_TILE = 64
+SAMPLED_PER_TILE = 32
 COMPARED_ROWS = 10_000
 
 # The lowest bit of each segment, of its upper half, and of the next segment.
 _SEGMENTS = [(0, 11, 22), (22, 33, 43), (43, 54, 64)]
 
 
-def spanning_links(
+def linked_groups(
     fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
-    """Pairs (`left`, `right`) that connect the distinct `fingerprint`s as all close pairs would.
+    """The `connected_components` of the distinct `fingerprint`s under all their close pairs.
 
     Each bucket gives a spanning forest of its verified pairs, never the pairs themselves. A bucket
-    of over `tile_rows` is cut into tiles, and every two tiles meet in a cell of their own, so no
-    task holds the bucket and no pair goes unchecked.
+    of over `tile_rows` is cut into tiles, so that no task holds it. The tiles are first searched
+    one by one, and then against each other as far as that can still join two components.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be between 0 and {MAX_DISTANCE}")
-
-    def verify_cells(batches: Batches) -> Batches:
-        return gathered(
-            _forest(cells["cell"].to_numpy(), cells["fingerprint"].to_numpy(), max_distance)
-            for cells in whole_groups(batches, "cell", COMPARED_ROWS)
-        )
-
     share = min(1.0, SAMPLED_PER_TILE / tile_rows)
     crowded = store(
         _keyed(fingerprints.sample(share, seed=0))
@@ -59,14 +54,59 @@ def spanning_links(
         .agg(F.ceil(F.count("*") / share / tile_rows).alias("tiles"))
         .where("tiles > 1")
     )
-    tiles = F.coalesce("tiles", F.lit(1))
-    own = F.pmod(F.xxhash64("fingerprint"), tiles)
-    cell = F.xxhash64("key", F.least(own, "partner"), F.greatest(own, "partner"))
+    keyed = _keyed(fingerprints).join(broadcast_if_small(crowded), "key", "left")
+    cells = keyed.withColumn("cell", F.xxhash64("key", _tile(F.col("tiles"))))
+    roots = connected_components(_verified(cells, max_distance))
+    if crowded.isEmpty():
+        return roots
+    crowd = keyed.where("tiles IS NOT NULL")
+    crowd = crowd.join(roots, F.col("fingerprint") == F.col("node"), "left")
+    crowd = store(crowd.selectExpr("key", "fingerprint", "coalesce(root, fingerprint) AS root"))
+    further = _verified(_tile_pairs(crowd, tile_rows), max_distance)
+    return connected_components(roots.union(further))
+
+
+def _tile(tiles: Column) -> Column:
+    return F.pmod(F.xxhash64("key", "fingerprint"), tiles)
+
+
+def _tile_pairs(crowd: DataFrame, tile_rows: int) -> DataFrame:
+    """A `cell` for every two tiles of a bucket of which one holds strays.
+
+    Strays are the members outside their bucket's largest component. Nearly all of a big group of
+    near copies are inside it, and those need not meet each other again.
+    """
+    census = (
+        crowd.groupBy("key", "root")
+        .count()
+        .groupBy("key")
+        .agg(
+            F.max_by("root", F.struct("count", "root")).alias("largest"),
+            F.ceil(F.max("count") / tile_rows).alias("inner_tiles"),
+            F.ceil((F.sum("count") - F.max("count")) / tile_rows).alias("stray_tiles"),
+        )
+        .where("stray_tiles > 0")
+    )
+    inner, strays = F.col("inner_tiles"), F.col("stray_tiles")
+    is_stray = F.col("root") != F.col("largest")
+    own = F.when(is_stray, _tile(strays)).otherwise(strays + _tile(inner))
+    partners = F.when(is_stray, strays + inner).otherwise(strays)
+    return (
+        join_lookup(crowd, census, ["key"], spread_by="fingerprint")
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .withColumn("cell", F.xxhash64("key", F.least(own, "partner"), F.greatest(own, "partner")))
+    )
+
+
+def _verified(cells: DataFrame, max_distance: int) -> DataFrame:
+    def verify_cells(batches: Batches) -> Batches:
+        return gathered(
+            _forest(group["cell"].to_numpy(), group["fingerprint"].to_numpy(), max_distance)
+            for group in whole_groups(batches, "cell", COMPARED_ROWS)
+        )
+
     return (
-        _keyed(fingerprints)
-        .join(broadcast_if_small(crowded), "key", "left")
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), tiles - 1)))
-        .select(cell.alias("cell"), "fingerprint")
+        cells.select("cell", "fingerprint")
         .repartition("cell")
         .sortWithinPartitions("cell")
         .mapInArrow(verify_cells, "left long, right long")

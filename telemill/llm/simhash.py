@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from telemill.llm.batches import Batches, text_slices
-from telemill.llm.components import connected_components
 from telemill.llm.corpus import utf8_texts, without
-from telemill.llm.hamming_join import MAX_DISTANCE, spanning_links
+from telemill.llm.hamming_join import MAX_DISTANCE, linked_groups
 from telemill.llm.storing import store, stored_step
 from telemill.operators.relational import join_lookup
 
@@ -62,16 +61,12 @@ def near_duplicate_groups(
             yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": prints})
 
     printed = store(utf8_texts(docs).mapInArrow(fingerprint_texts, "doc_id long, fingerprint long"))
+    distinct = store(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     # Each row will become about a hundred, so these partitions must not be merged for their size.
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    distinct = store(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    links = spanning_links(distinct.repartition(partitions, "fingerprint"), max_distance)
-    roots = connected_components(links).withColumnRenamed("node", "fingerprint")
-    rooted = store(
-        distinct.join(roots, "fingerprint", "left").withColumn(
-            "root", F.coalesce("root", "fingerprint")
-        )
-    )
+    roots = linked_groups(distinct.repartition(partitions, "fingerprint"), max_distance)
+    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    rooted = store(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
     least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     components = join_lookup(rooted, least, ["root"], spread_by="fingerprint")
     return join_lookup(

@@ -9,7 +9,7 @@ from xxhash import xxh64_intdigest
 
 from telemill.llm.components import connected_components
 from telemill.llm.golay import GolayDecoder
-from telemill.llm.hamming_join import fuzzy_keys, spanning_links
+from telemill.llm.hamming_join import fuzzy_keys, linked_groups
 from telemill.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
 from tests.llm.corpora import by_id, corpus, prose
 
@@ -69,7 +69,7 @@ def test_tiles_of_a_crowded_bucket_lose_no_link(spark):
     centre = pick.getrandbits(63)
     prints = sorted({centre ^ pick.getrandbits(21) for _ in range(400)})
     rows = spark.createDataFrame([(bits,) for bits in prints], "fingerprint long")
-    roots = dict(connected_components(spanning_links(rows, tile_rows=4)).collect())
+    roots = dict(linked_groups(rows, tile_rows=4).collect())
     expected = [prints[at] for at in smallest_reachable(prints)]
     assert [roots.get(bits, bits) for bits in prints] == expected
     assert 20 < len(set(expected)) < 300
