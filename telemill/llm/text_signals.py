@@ -12,15 +12,20 @@ from telemill.llm.words import SPACED_WORD, spaced_words
 
 REPEAT_WINDOW = 5
 
-# Each signal is the number of matches of its pattern. Java's \s is ASCII white space.
-_PATTERNS = {
+# Each signal is the number of matches of its pattern, in the text with a space before it. Java's
+# \s is ASCII white space. A pattern that opens with one plain class is the quickest to scan for.
+_WORD_PATTERNS = {
+    "n_echo_words": r"\s(\S++)(?=\s++\1(?!\S))",
+    "n_short_words": r"\s\p{L}{1,3}+(?!\S)",
+    "n_odd_words": r"\p{Punct}(?:(?<=\s.)\p{Punct}*+(?!\S)|\p{Punct}(?<=\p{L}[^.,\"')]{2}))",
+}
+# These are counted in the little that is left of a text without its spaces and letters a to z.
+_CHARACTER_PATTERNS = {
     "n_symbols": r"[#*$%&|<>]",
-    "n_marks": r"[\p{Punct}]",
+    "n_marks": r"\p{Punct}",
     "n_exclamations": r"[!?]",
     "n_digits": r"[0-9]",
     "n_capitals": r"\p{Lu}",
-    "n_short_words": r"(?:^|\s)\p{L}{1,3}(?!\S)",
-    "n_odd_words": r"(?:^|\s)[^\s\p{L}\p{N}]++(?!\S)|(?<=\p{L})[\p{Punct}&&[^.,\"')]]{2}",
 }
 
 
@@ -29,28 +34,34 @@ def text_signals(docs: DataFrame) -> DataFrame:
 
     - `n_words`, `n_distinct_words` and `word_chars`, the code points in words.
     - `n_repeat_words`: words in five-word windows that occur twice or more, the first included.
-    - `n_echo_words`: words equal to the one before.
+    - `n_echo_words`: words equal to the next one.
     - `n_lines` that hold a word, and `n_dup_lines` of them that equal an earlier one.
     - `n_symbols`, `n_marks`, `n_exclamations`, `n_digits` and `n_capitals`: such characters.
     - `n_short_words` of up to three letters, as most function words are.
     - `n_odd_words`: words of marks alone, or with several unusual marks after a letter.
     """
     text, words = F.col("text"), F.col("words")
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(SPACED_WORD))
+    parts = {
+        "words": spaced_words(text),
+        "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(SPACED_WORD)),
+        "padded": F.concat(F.lit(" "), text),
+        "unusual": F.regexp_replace(text, "[a-z ]+", ""),
+    }
     counts = {
         "n_words": F.size(words),
         "n_distinct_words": F.size(F.array_distinct(words)),
         "word_chars": F.length(F.array_join(words, "")),
-        "n_repeat_words": _repeat_words(words),
-        "n_echo_words": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
+        "n_repeat_words": _repeat_words(words, F.col("codes")),
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        **{name: F.regexp_count(text, F.lit(pattern)) for name, pattern in _PATTERNS.items()},
     }
+    for part, patterns in (("padded", _WORD_PATTERNS), ("unusual", _CHARACTER_PATTERNS)):
+        counts |= {name: F.regexp_count(part, F.lit(pattern)) for name, pattern in patterns.items()}
     return (
         one_row_per_id(docs)
         .select("doc_id", whole_text().alias("text"))
-        .withColumns({"words": spaced_words(text), "lines": lines})
+        .withColumns(parts)
+        .withColumn("codes", _window_codes(words))
         .select("doc_id", *(count.cast("long").alias(name) for name, count in counts.items()))
     )
 
@@ -60,18 +71,31 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _repeat_words(words: Column) -> Column:
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW)))
+def _window_codes(words: Column) -> Column:
+    """For each window a number that has a hash of some of its words above its start, sorted."""
+
+    def code(first: Column, start: Column) -> Column:
+        middle, last = words[start + REPEAT_WINDOW // 2], words[start + (REPEAT_WINDOW - 1)]
+        return F.shiftleft(F.hash(first, middle, last).cast("long"), 32).bitwiseOR(start)
+
+    firsts = F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
+    return F.sort_array(F.transform(firsts, code))
+
+
+def _repeat_words(words: Column, codes: Column) -> Column:
+    """Only the few windows that share their hash are spelled out and compared as text."""
+
+    def shares_hash(code: Column, rank: Column) -> Column:
+        differences = (code.bitwiseXOR(F.get(codes, rank + step)) for step in (-1, 1))
+        return F.least(*(F.shiftrightunsigned(bits, 32) for bits in differences)) == 0
 
-    def covered(windows: Column) -> Column:
-        placed = F.transform(windows, lambda text, at: F.struct(text.alias("text"), at.alias("at")))
-        starts = _let(F.sort_array(placed), _starts_with_an_equal_neighbour)
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(_let(starts, _words_under))
+    def spelled(code: Column) -> Column:
+        start = code.bitwiseAND(2**31 - 1).cast("int")
+        text = F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW)))
+        return F.struct(text.alias("text"), start.alias("at"))
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window)
-    return F.when(F.size(words) <= REPEAT_WINDOW, 0).otherwise(_let(windows, covered))
+    suspects = F.sort_array(F.transform(F.filter(codes, shares_hash), spelled))
+    return _let(_let(suspects, _starts_with_an_equal_neighbour), _words_under)
 
 
 def _starts_with_an_equal_neighbour(ordered: Column) -> Column:
