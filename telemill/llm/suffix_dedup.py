@@ -76,7 +76,8 @@ def _places_of_shared_anchors(texts: DataFrame, length: int) -> DataFrame:
     schema = f"doc_id long, place int, size int, anchor int, key long, {_DIGEST_SCHEMA}"
     places = store(texts.mapInArrow(cut_into_pieces, schema))
     shared = store(places.groupBy("key").count().where("count > 1").select("key"))
-    return places.join(broadcast_if_small(shared), "key", "left_semi")
+    # Both sides are plain scans, so adaptive execution splits the anchors that very many hold.
+    return places.join(shared, "key", "left_semi")
 
 
 def _anchor_bytes(length: int) -> int:
