@@ -9,15 +9,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telemill.llm.batches import Batches, text_slices
 from telemill.llm.corpus import utf8_texts
-from telemill.llm.ngrams import NgramCoder
+from telemill.llm.gram_counts import count_grams
 from telemill.llm.storing import store, stored_step
-from telemill.llm.words import spaced_words
 from telemill.operators.relational import join_lookup, union_all
 
 # Weights are whole millionths of a nat, so their sums do not depend on the order of the rows.
@@ -28,106 +25,75 @@ FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`weights` has a row for each `lang` and `gram`: its `weight`, and how often it was `seen`."""
+    """`weights` has the key of each `gram`, its `weight`, and how often it was `seen`.
 
-    coder: NgramCoder
+    `tokens` counts the words and the ends of all trusted texts.
+    """
+
+    order: int
+    tokens: int
     weights: DataFrame
 
 
 def texts_by_language(docs: DataFrame) -> DataFrame:
-    """`utf8_texts` with `lang`, which is the empty name where it was null."""
-    return utf8_texts(docs, F.coalesce("lang", F.lit("")).alias("lang"))
+    """`utf8_texts` with `lang`, the empty name where it was null, and its hash `language`."""
+    lang = F.coalesce("lang", F.lit(""))
+    return utf8_texts(docs, lang.alias("lang"), F.xxhash64(lang).alias("language"))
 
 
 def train_language_model(
-    trusted: DataFrame, order: int = 3, vocabulary_size: int = 2_048, min_count: int = 3
+    trusted: DataFrame, order: int = 3, min_count: int = 3, passes: int = 6
 ) -> LanguageModel:
     """Count every n-gram of all `trusted` documents and smooth the counts.
 
-    The `vocabulary_size` most frequent words are tokens of their own, and the others go by shape.
-    Full-length grams seen under `min_count` times count towards all statistics, but are then left
-    to the shorter grams, which receive their whole mass. A null text is an empty one.
+    Every word is a token of its own, so the model grows with the text. Grams seen under
+    `min_count` times count towards all statistics, but are then left to the shorter grams, which
+    receive their whole mass; a trusted text thus gains nothing from grams that it alone has once.
+    More `passes` need less disk space at a time and give the same model. A null text is empty.
     """
-    texts = texts_by_language(trusted)
-    coder = NgramCoder(_frequent_words(texts, vocabulary_size), order)
-    return LanguageModel(coder, _weights(texts, coder, min_count))
-
-
-def _frequent_words(texts: DataFrame, size: int) -> list[bytes]:
-    words = texts.select(F.explode(spaced_words(F.col("text").cast("string"))).alias("word"))
-    counts = words.groupBy("word").count().where("count > 1")
-    top = store(counts.orderBy(F.desc("count"), "word").limit(size))
-    return sorted(row.word.encode() for row in top.collect())
+    if min(order, min_count, passes) < 1:
+        raise ValueError("order, min_count and passes must be positive")
+    weights = _weights(texts_by_language(trusted), order, min_count, passes)
+    tokens = weights.where("is_empty").agg(F.sum("seen")).first()[0] or 0
+    return LanguageModel(order, tokens, weights.drop("is_empty"))
 
 
 @stored_step
-def _weights(texts: DataFrame, coder: NgramCoder, min_count: int) -> DataFrame:
+def _weights(texts: DataFrame, order: int, min_count: int, passes: int) -> DataFrame:
     """A gram weighs what it gains over backing off, plus its own back-off weight as a context."""
-    counts = _adjusted_counts(texts, coder)
-    terms, shorter = [], None
-    for length in range(1, coder.order + 1):
-        discounted = _discounted(counts[length], min_count if length == coder.order else 1)
-        discounted = discounted.withColumn("context", F.shiftright("gram", coder.bits))
-        contexts = store(_contexts(discounted))
-        grams = join_lookup(
-            discounted.where("kept > 0"), contexts.drop("seen"), ["lang", "context"], "gram"
+    tally = _discounted(count_grams(texts, order, min_count, passes))
+    contexts = store(_contexts(tally))
+    totals = contexts.select("context", "total", "backoff")
+    frequent = tally.where("gram IS NOT NULL").drop("total")
+    frequent = store(
+        join_lookup(frequent, totals, ["context"], spread_by="gram").selectExpr(
+            "length", "gram", "suffix", "seen", "float(kept / total) AS own", "float(backoff)"
         )
-        backoff = F.col("backoff")
-        if shorter is None:
-            grams = grams.withColumn("shorter", F.lit(1 / coder.outcomes))
-            backoff /= coder.outcomes
-        else:
-            grams = grams.withColumn("suffix", F.col("gram").bitwiseAND(coder.mask(length - 1)))
-            grams = join_lookup(grams, shorter, ["lang", "suffix"], spread_by="gram")
+    )
+    shorter = contexts.where("is_empty").selectExpr("context AS suffix", "uniform AS shorter")
+    backing_off = "ln(if(is_empty, backoff * uniform, backoff)) AS nats"
+    terms = [contexts.selectExpr("context AS gram", "seen", "is_empty", backing_off)]
+    for length in range(1, order + 1):
+        grams = join_lookup(frequent.where(F.col("length") == length), shorter, ["suffix"], "gram")
         grams = store(
             grams.selectExpr(
-                "lang",
                 "gram",
                 "seen",
-                "float(kept / total + backoff * shorter) AS probability",
-                "float(log1p(kept / total / backoff / shorter)) AS nats",
+                "float(own + backoff * shorter) AS probability",
+                "float(log1p(own / backoff / shorter)) AS nats",
             )
         )
-        shorter = grams.selectExpr("lang", "gram AS suffix", "probability AS shorter")
-        as_context = [F.col("context").alias("gram"), "seen", F.log(backoff).alias("nats")]
-        terms += [grams.drop("probability"), contexts.select("lang", *as_context)]
-    weight = F.round(F.sum("nats") * UNITS_PER_NAT).cast("long")
-    return (
-        union_all(terms)
-        .groupBy("lang", "gram")
-        .agg(weight.alias("weight"), F.max("seen").alias("seen"))
-    )
-
-
-def _adjusted_counts(texts: DataFrame, coder: NgramCoder) -> dict[int, DataFrame]:
-    """By length: for full grams how often they occur, for shorter ones after how many tokens."""
-
-    def list_grams(batches: Batches) -> Batches:
-        for batch in text_slices(batches):
-            grams = [coder.grams(tokens) for tokens in coder.tokens(batch["text"].to_pylist())]
-            yield pa.record_batch({"lang": batch["lang"], "grams": grams})
-
-    counts = {
-        coder.order: store(
-            texts.mapInArrow(list_grams, "lang string, grams array<long>")
-            .select("lang", F.explode("grams").alias("gram"))
-            .groupBy("lang", "gram")
-            .count()
-        ).withColumn("seen", F.col("count"))
-    }
-    for length in range(coder.order - 1, 0, -1):
-        suffix = F.col("gram").bitwiseAND(coder.mask(length)).alias("gram")
-        counts[length] = store(
-            counts[length + 1]
-            .groupBy("lang", suffix)
-            .agg(F.count("*").alias("count"), F.sum("seen").alias("seen"))
-        )
-    return counts
+        shorter = grams.selectExpr("gram AS suffix", "probability AS shorter")
+        terms.append(grams.selectExpr("gram", "seen", "false AS is_empty", "nats"))
+    weight = F.round(F.sum("nats") * UNITS_PER_NAT).cast("long").alias("weight")
+    greatest = (F.max(name).alias(name) for name in ("seen", "is_empty"))
+    return union_all(terms).groupBy("gram").agg(weight, *greatest)
 
 
-def _discounted(counts: DataFrame, min_count: int) -> DataFrame:
-    """Add what each gram has `kept` of its count after its language's discount for that count."""
-    of_counts = [F.count_if(F.col("count") == times).alias(f"n{times}") for times in range(1, 5)]
+def _discounted(tally: DataFrame) -> DataFrame:
+    """Add what each gram has `kept` of its count, after the discount for its kind."""
+    kind = ["language", "length"]
+    of_counts = [F.expr(f"sum(if(count = {times}, grams, 0)) AS n{times}") for times in range(1, 5)]
     estimates = ", ".join(
         f"{times} - {times + 1} * try_divide(n1, n1 + 2 * n2) * try_divide(n{times + 1}, n{times})"
         for times in range(1, 4)
@@ -135,20 +101,25 @@ def _discounted(counts: DataFrame, min_count: int) -> DataFrame:
     usable = "size(filter(discounts, (discount, at) -> discount > 0 AND discount < at + 1)) = 3"
     fallback = F.lit(FALLBACK_DISCOUNTS)
     discounts = (
-        counts.groupBy("lang")
+        tally.groupBy(kind)
         .agg(*of_counts)
-        .selectExpr("lang", f"array({estimates}) AS discounts")
+        .selectExpr(*kind, f"array({estimates}) AS discounts")
         .withColumn("discounts", F.when(F.expr(usable), F.col("discounts")).otherwise(fallback))
     )
-    kept = f"if(count < {min_count}, 0, count - discounts[int(least(count, 3)) - 1])"
-    return join_lookup(counts, store(discounts), ["lang"], "gram").withColumn("kept", F.expr(kept))
+    kept = F.expr("if(gram IS NULL, 0, count - discounts[int(least(count, 3)) - 1])")
+    return join_lookup(tally, store(discounts), kind, "context").withColumn("kept", kept)
+
 
+def _contexts(tally: DataFrame) -> DataFrame:
+    """Each context's `total` count and the share of it, `backoff`, that goes to shorter grams.
 
-def _contexts(discounted: DataFrame) -> DataFrame:
-    """Each context's `total` count and the share of it, `backoff`, that goes to shorter grams."""
+    The empty context backs off to a `uniform` choice among the words seen and one unknown word.
+    """
+    sums = (F.sum(name).alias(name) for name in ("total", "kept", "seen", "grams"))
     return (
-        discounted.groupBy("lang", "context")
-        .agg(F.sum("count").alias("total"), *(F.sum(name).alias(name) for name in ("kept", "seen")))
-        .where("kept > 0 OR context = 0")
-        .selectExpr("lang", "context", "total", "seen", "1 - kept / total AS backoff")
+        tally.groupBy("context")
+        .agg(F.bool_or(F.col("length") == 1).alias("is_empty"), *sums)
+        .where("kept > 0 OR is_empty")
+        .withColumns({"backoff": F.expr("1 - kept / total"), "uniform": F.expr("1 / (grams + 1)")})
+        .drop("kept", "grams")
     )

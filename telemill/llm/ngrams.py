@@ -1,68 +1,41 @@
-"""Texts as word n-grams, each packed into one 64-bit number.
+"""Texts as word n-grams. Words and grams go by 64-bit hashes, so the vocabulary has no limit.
 
-Frequent words stand for themselves. Any other word stands for its *shape*, such as `Aa,` or
-`a###`, so a model learns where rare words go and which kinds of them trusted text has at all.
+A set of grams is a matrix with a row for each: its language's hash, then those of its words.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
-from itertools import chain
-from zlib import crc32
-
 import numpy as np
+import pyarrow as pa
+from xxhash import xxh3_64_digest
 
 START, END = 1, 2
 
-_LETTER_RUN = re.compile(rb"([Aa0])\1+")
-_SHAPE_BYTES = bytes.maketrans(
-    bytes([*range(65, 91), *range(97, 123), *range(128, 256), *range(48, 58)]),
-    b"A" * 26 + b"a" * (26 + 128) + b"0" * 10,
-)
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
-class NgramCoder:
-    """Gives every token a positive id of `bits` bits, and an n-gram those ids side by side.
+def full_grams(batch: pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The grams of all texts in a batch of `text` and `language`, and how many each text has.
 
-    Shifting a gram right by one id leaves its context, and masking it leaves a suffix. Grams of
-    different lengths never coincide, and zero is the empty gram.
+    One gram ends at each word, as split at ASCII white space, and one at the end of the text.
     """
-
-    def __init__(self, vocabulary: Sequence[bytes], order: int):
-        if not 1 <= order <= 5:
-            raise ValueError("order must be between 1 and 5")
-        self.order = order
-        self.bits = min(21, 63 // order)
-        if 2 * len(vocabulary) > 1 << self.bits:
-            raise ValueError(f"order {order} allows a vocabulary of {1 << self.bits - 1} words")
-        self._words = {word: END + 1 + rank for rank, word in enumerate(vocabulary)}
-
-    @property
-    def outcomes(self) -> int:
-        """How many different tokens can follow a context."""
-        return (1 << self.bits) - END
-
-    def mask(self, length: int) -> int:
-        return (1 << self.bits * length) - 1
-
-    def tokens(self, texts: Sequence[bytes]) -> list[list[int]]:
-        """The ids of each text's words, which are split at ASCII white space."""
-        spelled = [text.translate(_SHAPE_BYTES).split() for text in texts]
-        shape_id = {shape: self._shape_id(shape) for shape in set(chain.from_iterable(spelled))}
-        return [
-            list(map(self._words.get, text.split(), map(shape_id.get, shapes)))
-            for text, shapes in zip(texts, spelled)
-        ]
-
-    def grams(self, tokens: list[int]) -> np.ndarray:
-        """The full-length gram that ends at each token, and one for the end of the text."""
-        padded = np.array([START] * (self.order - 1) + tokens + [END], np.int64)
-        grams = padded[: len(tokens) + 1]
-        for step in range(1, self.order):
-            grams = grams << self.bits | padded[step : step + len(grams)]
-        return grams
-
-    def _shape_id(self, spelled: bytes) -> int:
-        first = END + 1 + len(self._words)
-        return first + crc32(_LETTER_RUN.sub(rb"\1", spelled)) % ((1 << self.bits) - first)
+    opening, closing = np.full(order - 1, START, np.int64).tobytes(), np.int64(END).tobytes()
+    hashed = [b"".join(map(xxh3_64_digest, text.split())) for text in batch["text"].to_pylist()]
+    sizes = np.array([len(words) // 8 + 1 for words in hashed])
+    tokens = np.frombuffer(b"".join(opening + words + closing for words in hashed), np.int64)
+    windows = np.lib.stride_tricks.sliding_window_view(tokens, order)
+    languages = np.repeat(batch["language"].to_numpy(), sizes)
+    return np.column_stack((languages, windows.compress(windows[:, -1] != START, axis=0))), sizes
+
+
+def suffix_keys(grams: np.ndarray) -> list[np.ndarray]:
+    """The keys of the grams' last 0, 1, 2, ... words. That of no words is the language's hash."""
+    columns = grams.view(np.uint64).T
+    keys = [columns[0]]
+    for words in columns[:0:-1]:
+        keys.append((keys[-1] ^ keys[-1] >> 32) * _MIXER ^ words)
+    return [key.view(np.int64) for key in keys]
+
+
+def gram_keys(grams: np.ndarray) -> np.ndarray:
+    return suffix_keys(grams)[-1]

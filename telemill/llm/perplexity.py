@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from telemill.llm.batches import Batches, text_slices
 from telemill.llm.kneser_ney import UNITS_PER_NAT, LanguageModel, texts_by_language
-from telemill.llm.ngrams import NgramCoder
+from telemill.llm.ngrams import full_grams, suffix_keys
 from telemill.llm.presence import may_hold, presence_filter
 from telemill.llm.storing import store, stored_step
 from telemill.operators.quantiles import exact_percentile
-from telemill.operators.relational import join_lookup
+from telemill.operators.relational import join_lookup, union_all
 
 # A gram is hot if it makes up this share of the trusted text, so each length has at most a million.
 HOT_SHARE = 1e-6
@@ -55,29 +55,28 @@ def classify_by_perplexity(
 
 @stored_step
 def log_probabilities(
-    docs: DataFrame, model: LanguageModel, hot_share: float = HOT_SHARE
+    docs: DataFrame, model: LanguageModel, hot_share: float = HOT_SHARE, passes: int = 4
 ) -> DataFrame:
     """Each document's `doc_id`, `lang`, `n_words` and `log_probability` in the model's units.
 
     Hot grams would crowd their shards, so their weights are broadcast and added on the spot. All
-    other grams that the model may hold are sent to its shards and joined there.
+    other grams that the model may hold are sent to its shards and joined there. Each of the
+    `passes` scores a share of the documents, and needs that share of the disk space.
     """
-    coder = model.coder
-    tokens = model.weights.where("gram = 0").agg(F.sum("seen")).first()[0] or 0
-    is_hot = F.col("seen") >= tokens * hot_share
-    keyed = model.weights.withColumn("key", F.xxhash64("lang").bitwiseXOR(F.col("gram")))
-    hot = keyed.where(is_hot).select("key", "weight").toArrow()
+    if hot_share <= 0 or passes < 1:
+        raise ValueError("hot_share and passes must be positive")
+    order = model.order
+    is_hot = F.col("seen") >= model.tokens * hot_share
+    hot = model.weights.where(is_hot).select("gram", "weight").toArrow()
     hot = docs.sparkSession.sparkContext.broadcast([column.to_numpy() for column in hot.columns])
-    shards = keyed.where(~is_hot).select("key", "weight")
-    in_shards = presence_filter(shards.select("key"))
+    shards = model.weights.where(~is_hot).select("gram", "weight")
+    in_shards = presence_filter(shards.select("gram"))
 
     def look_up_hot_grams(batches: Batches) -> Batches:
         hot_keys, hot_weights = pd.Index(hot.value[0]), np.append(hot.value[1], 0)
         for batch in text_slices(batches):
-            coded = coder.tokens(batch["text"].to_pylist())
-            salts = batch["salt"].to_pylist()
-            keys = [_all_grams(coder, text) ^ salt for text, salt in zip(coded, salts)]
-            bounds, keys = np.cumsum([0, *map(len, keys)]), np.concatenate(keys)
+            grams, sizes = full_grams(batch, order)
+            keys, bounds = _all_keys(grams, sizes)
             places = hot_keys.get_indexer(keys)
             others = np.flatnonzero(places < 0)
             others = others[may_hold(in_shards.value, keys[others])]
@@ -85,7 +84,7 @@ def log_probabilities(
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
-                    "n_words": list(map(len, coded)),
+                    "n_words": sizes - 1,
                     "from_hot": np.add.reduceat(hot_weights[places], bounds[:-1]),
                     "others": pa.ListArray.from_arrays(offsets, keys[others]),
                 }
@@ -93,25 +92,37 @@ def log_probabilities(
 
     texts = texts_by_language(docs)
     schema = "doc_id long, n_words long, from_hot long, others array<long>"
-    looked_up = texts.withColumn("salt", F.xxhash64("lang")).mapInArrow(look_up_hot_grams, schema)
-    # A document's own figures pass the join in a row of their own, so no request need be stored.
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(passes))
+    totals = []
+    for number in range(passes):
+        looked_up = texts.where(share == number).mapInArrow(look_up_hot_grams, schema)
+        totals.append(store(_joined_totals(looked_up, shards)))
+    return texts.select("doc_id", "lang").join(union_all(totals), "doc_id")
+
+
+def _joined_totals(looked_up: DataFrame, shards: DataFrame) -> DataFrame:
+    """A document's own figures pass the join in a row of their own, so no request is stored."""
     requests = looked_up.selectExpr(
-        "*", "posexplode(array_prepend(others, doc_id)) AS (number, key)"
-    ).selectExpr("doc_id", "key", "if(number = 0, struct(n_words, from_hot), NULL) AS own")
-    totals = (
-        requests.join(shards, "key", "left")
+        "*", "posexplode(array_prepend(others, doc_id)) AS (number, gram)"
+    ).selectExpr("doc_id", "gram", "if(number = 0, struct(n_words, from_hot), NULL) AS own")
+    return (
+        requests.join(shards, "gram", "left")
         .groupBy("doc_id")
         .agg(
             F.max("own.n_words").alias("n_words"),
             F.sum(F.coalesce("own.from_hot", "weight")).alias("log_probability"),
         )
     )
-    return texts.select("doc_id", "lang").join(totals, "doc_id")
 
 
-def _all_grams(coder: NgramCoder, tokens: list[int]) -> np.ndarray:
-    """The grams of every length that end at each token, and the contexts of the first one."""
-    full = coder.grams(tokens)
-    suffixes = [full & coder.mask(length) for length in range(coder.order + 1)]
-    opening = [full[:1] >> coder.bits & coder.mask(length) for length in range(1, coder.order)]
-    return np.concatenate(suffixes + opening)
+def _all_keys(grams: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys whose weights add up to the texts' scores, and the bounds of each text among them.
+
+    These are the contexts of a text's first word, and the grams of every length at each token.
+    """
+    order = grams.shape[1] - 1
+    firsts = np.cumsum(sizes) - sizes
+    openings = np.column_stack(suffix_keys(grams[firsts, :-1]))[:, 1:]
+    keys = np.column_stack(suffix_keys(grams)).ravel()
+    keys = np.insert(keys, np.repeat(firsts * (order + 1), order - 1), openings.ravel())
+    return keys, np.append(0, np.cumsum(sizes * (order + 1) + order - 1))

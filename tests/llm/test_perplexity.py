@@ -6,19 +6,22 @@ from math import ceil, log
 
 import pytest
 
-from telemill.llm.kneser_ney import UNITS_PER_NAT, train_language_model
-from telemill.llm.ngrams import END, START, NgramCoder
+from telemill.llm.gram_counts import count_grams
+from telemill.llm.kneser_ney import UNITS_PER_NAT, texts_by_language, train_language_model
 from telemill.llm.perplexity import classify_by_perplexity, log_probabilities
 from telemill.llm.queries import read_table
-from tests.llm.corpora import DOCUMENTS, by_id
+from tests.llm.corpora import DOCUMENTS, by_id, corpus, prose, spaced
+
+START, END = object(), object()
 
 
 class TextbookModel:
-    def __init__(self, texts, coder, min_count):
-        self.coder, self.min_count = coder, min_count
+    def __init__(self, texts, order, min_count):
+        self.order, self.min_count = order, min_count
         self.followers, self.discounts = defaultdict(dict), {}
         counts = Counter(gram for text in texts for gram in self.grams(text))
-        for length in range(coder.order, 0, -1):
+        self.seen = Counter(gram[at:] for gram in counts.elements() for at in range(order))
+        for length in range(order, 0, -1):
             for gram, count in counts.items():
                 self.followers[gram[:-1]][gram[-1]] = count
             self.discounts[length] = self.estimated(Counter(counts.values()))
@@ -34,25 +37,26 @@ class TextbookModel:
         return [0.5, 1.0, 1.5]
 
     def grams(self, text):
-        order = self.coder.order
-        tokens = [START] * (order - 1) + self.coder.tokens([(text or "").encode()])[0] + [END]
+        order = self.order
+        tokens = [START] * (order - 1) + spaced(text) + [END]
         return [tuple(tokens[at : at + order]) for at in range(len(tokens) - order + 1)]
 
     def probability(self, gram):
         if not gram:
-            return 1 / self.coder.outcomes
+            return 1 / (len(self.followers[()]) + 1)
         shorter = self.probability(gram[1:])
         followers = self.followers.get(gram[:-1])
         if not followers:
             return shorter
-        least = self.min_count if len(gram) == self.coder.order else 1
+        seen = {w: self.seen[(*gram[:-1], w)] for w in followers}
+        frequent = {w: c for w, c in followers.items() if seen[w] >= self.min_count}
         discounts = self.discounts[len(gram)]
-        kept = {w: c - discounts[min(c, 3) - 1] for w, c in followers.items() if c >= least}
+        kept = {w: c - discounts[min(c, 3) - 1] for w, c in frequent.items()}
         total = sum(followers.values())
         return (kept.get(gram[-1], 0) + (total - sum(kept.values())) * shorter) / total
 
 
-@pytest.mark.parametrize(("order", "min_count"), [(3, 2), (4, 1)])
+@pytest.mark.parametrize(("order", "min_count"), [(3, 2), (4, 1), (1, 3)])
 def test_joined_weights_add_up_to_the_textbook_probability(spark, order, min_count):
     pick = random.Random(order)
     words = [f"{'wW'[at % 2]}{at}{'.,;:!?'[at % 7 : at % 9]}" for at in range(150)]
@@ -64,22 +68,34 @@ def test_joined_weights_add_up_to_the_textbook_probability(spark, order, min_cou
     rows = [(at, babble(), ["en", "en", None][at % 3], "web") for at in range(90)]
     rows += [(90, "never seen ###", "en", "web"), (91, None, "en", "web"), (92, "w0", "xx", "web")]
     docs = spark.createDataFrame(rows, DOCUMENTS)
-    model = train_language_model(docs.where("doc_id < 60"), order, 60, min_count)
-    found = by_id(log_probabilities(docs, model, hot_share=0.01))
+    model = train_language_model(docs.where("doc_id < 60"), order, min_count, passes=2)
+    found = by_id(log_probabilities(docs, model, hot_share=0.01, passes=2))
 
     assert found[92].log_probability == 0
     for lang in ("en", None):
         own = [row for row in rows if row[2] == lang]
-        textbook = TextbookModel([row[1] for row in own if row[0] < 60], model.coder, min_count)
+        textbook = TextbookModel([row[1] for row in own if row[0] < 60], order, min_count)
         for doc_id, text, *_ in own:
             expected = sum(log(textbook.probability(gram)) for gram in textbook.grams(text))
             nats = found[doc_id].log_probability / UNITS_PER_NAT
             assert nats == pytest.approx(expected, abs=1e-3)
 
 
-def test_rare_words_go_by_their_shape():
-    (tokens,) = NgramCoder([b"the"], 3).tokens(["the fox hérisson Fox fox### 12 2024".encode()])
-    assert [tokens.index(token) for token in tokens] == [0, 1, 1, 3, 4, 5, 5]
+def test_every_repeated_word_enters_the_model(spark):
+    text = " ".join(f"word{at}" for at in range(50_000))
+    model = train_language_model(corpus(spark, [text] * 3), order=1, passes=1)
+    assert model.tokens == 3 * 50_001
+    assert model.weights.where("seen = 3").count() == 50_001
+
+
+def test_counts_over_many_shards_are_exact_with_a_hot_word_and_copies(spark):
+    texts = [prose(at, 60).replace(" ", " the ") for at in range(30)] + [prose(0, 40)] * 30 + [None]
+    tally = count_grams(texts_by_language(corpus(spark, texts)), 3, 3, passes=2, shard_bytes=1_000)
+    found = tally.where("grams > 0").groupBy("length", "count").sum("grams").collect()
+
+    followers = TextbookModel(texts, 3, 3).followers
+    expected = Counter((len(at) + 1, count) for at in followers for count in followers[at].values())
+    assert {(length, count): grams for length, count, grams in found} == expected
 
 
 def test_thresholds_are_exact_and_reject_held_out_junk(spark, sample_dir):
