@@ -57,8 +57,7 @@ def count_grams(
 def _full_blocks(texts: DataFrame, order: int, shards: int, share: int, passes: int) -> DataFrame:
     def count_full_grams(batches: Batches) -> Batches:
         for batch in text_slices(batches):
-            grams, _ = full_grams(batch, order)
-            grams = grams.compress((grams[:, -1] >> 32) % passes == share, axis=0)
+            grams, _ = full_grams(batch, order, share, passes)
             yield _packed(np.pad(grams, ((0, 0), (0, 2)), constant_values=1), shards)
 
     return texts.mapInArrow(count_full_grams, _BLOCKS)

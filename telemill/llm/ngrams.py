@@ -7,25 +7,52 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from xxhash import xxh3_64_digest
+from xxhash import xxh3_64_intdigest
 
 START, END = 1, 2
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
+_IN_WORD = bytes(not bytes([byte]).isspace() for byte in range(256))
+_FIRST_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
+# A word of up to this many bytes is hashed as two numbers, which needs no loop over the words.
+_SHORT_WORD = 16
 
 
-def full_grams(batch: pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The grams of all texts in a batch of `text` and `language`, and how many each text has.
+def full_grams(
+    batch: pa.RecordBatch, order: int, share: int = 0, shares: int = 1
+) -> tuple[np.ndarray, np.ndarray]:
+    """The grams of a batch of `text` and `language`, and how many each text has in all.
 
     One gram ends at each word, as split at ASCII white space, and one at the end of the text.
+    Their last words divide the grams into `shares`, of which one is returned.
     """
-    opening, closing = np.full(order - 1, START, np.int64).tobytes(), np.int64(END).tobytes()
-    hashed = [b"".join(map(xxh3_64_digest, text.split())) for text in batch["text"].to_pylist()]
-    sizes = np.array([len(words) // 8 + 1 for words in hashed])
-    tokens = np.frombuffer(b"".join(opening + words + closing for words in hashed), np.int64)
-    windows = np.lib.stride_tricks.sliding_window_view(tokens, order)
-    languages = np.repeat(batch["language"].to_numpy(), sizes)
-    return np.column_stack((languages, windows.compress(windows[:, -1] != START, axis=0))), sizes
+    texts = batch["text"].to_pylist()
+    offsets, hashes = hashed_words(b" ".join(texts))
+    words_so_far = np.searchsorted(offsets, np.cumsum([len(text) + 1 for text in texts]))
+    sizes = np.diff(words_so_far, prepend=0) + 1
+    breaks = np.repeat(np.append(0, words_so_far), order)
+    marks = np.tile([END] + [START] * (order - 1), len(texts) + 1)
+    tokens = np.insert(hashes, breaks[1:], marks[1:])
+    ends = np.flatnonzero((tokens != START) & ((tokens & 0xFFFF) * shares >> 16 == share))
+    languages = np.repeat(batch["language"].to_numpy(), sizes + order - 1)
+    words = [tokens.take(ends - back) for back in reversed(range(order))]
+    return np.stack([languages.take(ends), *words]).T, sizes
+
+
+def hashed_words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The offset and the hash of each word."""
+    padded = b" " + text + b" " * _SHORT_WORD
+    in_word = np.frombuffer(padded.translate(_IN_WORD), bool)
+    starts, ends = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2).T
+    sizes = ends - starts
+    eight_bytes = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+    head = eight_bytes[starts] & _FIRST_BYTES.take(sizes, mode="clip")
+    tail = eight_bytes[starts + 8] & _FIRST_BYTES.take(sizes - 8, mode="clip")
+    hashes = _mixed(_mixed(_mixed(_mixed(head) + sizes.view(np.uint64)) ^ tail))
+    long = np.flatnonzero(sizes > _SHORT_WORD)
+    long_words = (padded[start:end] for start, end in zip(starts[long], ends[long]))
+    hashes[long] = np.fromiter(map(xxh3_64_intdigest, long_words), np.uint64)
+    return starts - 1, hashes.view(np.int64)
 
 
 def suffix_keys(grams: np.ndarray) -> list[np.ndarray]:
@@ -33,9 +60,13 @@ def suffix_keys(grams: np.ndarray) -> list[np.ndarray]:
     columns = grams.view(np.uint64).T
     keys = [columns[0]]
     for words in columns[:0:-1]:
-        keys.append((keys[-1] ^ keys[-1] >> 32) * _MIXER ^ words)
+        keys.append(_mixed(keys[-1]) ^ words)
     return [key.view(np.int64) for key in keys]
 
 
 def gram_keys(grams: np.ndarray) -> np.ndarray:
     return suffix_keys(grams)[-1]
+
+
+def _mixed(bits: np.ndarray) -> np.ndarray:
+    return (bits ^ bits >> 32) * _MIXER

@@ -2,12 +2,14 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import product
 from math import ceil, log
 
 import pytest
 
 from telemill.llm.gram_counts import count_grams
 from telemill.llm.kneser_ney import UNITS_PER_NAT, texts_by_language, train_language_model
+from telemill.llm.ngrams import hashed_words
 from telemill.llm.perplexity import classify_by_perplexity, log_probabilities
 from telemill.llm.queries import read_table
 from tests.llm.corpora import DOCUMENTS, by_id, corpus, prose, spaced
@@ -81,6 +83,20 @@ def test_joined_weights_add_up_to_the_textbook_probability(spark, order, min_cou
             assert nats == pytest.approx(expected, abs=1e-3)
 
 
+def test_words_of_any_length_share_a_hash_only_if_they_are_equal():
+    spellings = product(range(20), "abé\0", range(20))
+    words = [f"{'a' * before}{middle}{'a' * after}" for before, middle, after in spellings] * 2
+    _, hashes = hashed_words(" \t\n".join(words).encode())
+    assert len(hashes) == len(words)
+    assert len(set(words)) == len(set(hashes)) == len(set(zip(words, hashes)))
+
+
+def test_without_trusted_text_every_document_with_a_word_is_kept(spark):
+    model = train_language_model(corpus(spark, []), passes=1)
+    found = by_id(classify_by_perplexity(corpus(spark, ["some words", " ", None]), model))
+    assert {doc_id: row.kept for doc_id, row in found.items()} == {0: True, 1: False, 2: False}
+
+
 def test_every_repeated_word_enters_the_model(spark):
     text = " ".join(f"word{at}" for at in range(50_000))
     model = train_language_model(corpus(spark, [text] * 3), order=1, passes=1)
