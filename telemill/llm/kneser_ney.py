@@ -74,7 +74,8 @@ def _weights(texts: DataFrame, order: int, min_count: int, passes: int) -> DataF
     backing_off = "ln(if(is_empty, backoff * uniform, backoff)) AS nats"
     terms = [contexts.selectExpr("context AS gram", "seen", "is_empty", backing_off)]
     for length in range(1, order + 1):
-        grams = join_lookup(frequent.where(F.col("length") == length), shorter, ["suffix"], "gram")
+        # Both sides are plain scans, so adaptive execution splits the suffixes that many share.
+        grams = frequent.where(F.col("length") == length).join(shorter, "suffix")
         grams = store(
             grams.selectExpr(
                 "gram",
