@@ -9,7 +9,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_digest
+from xxhash import xxh3_64_intdigest
 
 from telemill.llm.batches import Batches, documents, gathered
 from telemill.llm.corpus import utf8_texts
@@ -32,7 +32,8 @@ def remove_repeated_chunks(docs: DataFrame, reach: int = 16, min_bytes: int = 14
     average about twice `reach` bytes. Runs under `min_bytes` stay, which spares stock phrases and
     single lines; the defaults catch passages from about 50 words on. Chunks are compared by a
     64-bit digest, and as a removal takes several in a row, a chance match removes nothing by
-    itself. Returns `spans.cut_out`'s columns.
+    itself. A loop repeats its own chunks, so even its first copy shrinks to its ends. Returns
+    `spans.cut_out`'s columns.
 
     A null text is empty, and a text of any length is chunked whole. Ids follow `one_row_per_id`,
     other columns are ignored, and an empty table gives no rows.
@@ -53,8 +54,9 @@ def chunk_edges(text: bytes, reach: int) -> list[int]:
     """The offsets at which chunks begin and end, from zero to the text's length.
 
     A cut falls where the gear hash is the highest within `reach` bytes either way. Unlike a test
-    against a bit mask, this needs no minimum size and rarely leaves a long stretch uncut. Cuts
-    prefer white space and never split a character.
+    against a bit mask, this needs no minimum size and rarely leaves a long stretch uncut. Ties all
+    count as highest, so a loop, spaced or not, is cut in every turn and needs no maximum size.
+    Cuts prefer white space and never split a character.
     """
     data = np.frombuffer(text, np.uint8)
     edges = [0]
@@ -72,22 +74,27 @@ def _peaks(data: np.ndarray, reach: int) -> np.ndarray:
     np.add(_RANK.take(data), gear_hashes(data), out=height)
     height[:-1] *= data[1:] & 0xC0 != 0x80
     nearby = window_extremes(padded, reach, np.maximum)
-    return np.flatnonzero((height > nearby[: len(data)]) & (height >= nearby[reach + 1 :]))
+    highest = np.maximum(nearby[: len(data)], nearby[reach + 1 :])
+    return np.flatnonzero((height >= highest) & (height > 0))
 
 
 def _chunks(doc_id: int, text: bytes, reach: int) -> dict[str, np.ndarray]:
-    edges = chunk_edges(text, reach)
-    hashed = b"".join([xxh3_64_digest(text[start:end]) for start, end in zip(edges, edges[1:])])
-    digests = np.frombuffer(hashed, "<i8")
+    edges = np.array(chunk_edges(text, reach), np.int32)
+    starts, ends = edges[:-1], edges[1:]
+    hashed = (xxh3_64_intdigest(text[start:end]) for start, end in zip(starts.data, ends.data))
+    digests = np.fromiter(hashed, np.uint64, len(starts)).view(np.int64)
     seen_in_text = np.ones(len(digests), bool)
     seen_in_text[np.unique(digests, return_index=True)[1]] = False
-    offsets = np.array(edges, np.int32)
+    # A loop gives a chunk per turn, so neighbours that the text already had become one row.
+    apart = np.ones(len(digests) + 1, bool)
+    apart[1:-1] = ~(seen_in_text[:-1] & seen_in_text[1:])
+    opening = np.flatnonzero(apart[:-1])
     return {
-        "doc_id": np.full(len(digests), doc_id),
-        "start": offsets[:-1],
-        "size": np.diff(offsets),
-        "digest": digests,
-        "seen_in_text": seen_in_text,
+        "doc_id": np.full(len(opening), doc_id),
+        "start": starts[opening],
+        "size": ends[apart[1:]] - starts[opening],
+        "digest": digests[opening],
+        "seen_in_text": seen_in_text[opening],
     }
 
 

@@ -3,11 +3,15 @@
 from itertools import groupby
 
 import numpy as np
+import pytest
 
 from telemill.llm import chunk_dedup
 from telemill.llm.chunk_dedup import GEAR, chunk_edges, gear_hashes, remove_repeated_chunks
 from tests.llm.corpora import by_id, corpus, prose
 
+# Looping text, made up for the tests.
+TURNS = ["and ", "to be or not ", "x", "-=", " ", "哈", "0123456789abcdef"]
+
 
 def chunks(text):
     data = text.encode()
@@ -65,3 +69,25 @@ def test_later_copies_of_a_passage_go_and_short_lines_stay(spark):
     assert [found[at].text for at in range(len(texts))] == one_by_one(texts)
     assert sorted(at for at, row in found.items() if row.n_removed) == [*range(1, 20), 25, 26]
     assert found[26].text == ""
+
+
+@pytest.mark.parametrize("turn", TURNS)
+def test_a_loop_falls_into_the_same_chunks_at_any_length(turn, monkeypatch):
+    whole = chunks(turn * 300)
+    assert set(whole) == set(chunks(turn * 477))
+    monkeypatch.setattr(chunk_dedup, "STRETCH_BYTES", 101)
+    assert chunks(turn * 300) == whole
+
+
+def test_a_tie_splits_no_character():
+    assert chunk_edges("𝄞".encode() * 5, 1) == [0, 4, 8, 12, 16, 20]
+
+
+def test_loops_of_different_lengths_go(spark):
+    loops = [turn * times for turn in TURNS for times in (400, 250, 700)]
+    ends = [(prose(f"before {at}", 30), prose(f"after {at}", 30)) for at in range(len(loops))]
+    texts = [f"{before} {loop} {after}" for loop, (before, after) in zip(loops, ends)]
+    found = by_id(remove_repeated_chunks(corpus(spark, texts)))
+    for at, (before, after) in enumerate(ends):
+        assert found[at].n_removed > len(loops[at].encode()) - 80
+        assert found[at].text.startswith(before) and found[at].text.endswith(after)
