@@ -6,6 +6,8 @@ wherever it stands, and an insertion disturbs only the chunks around it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,27 +23,33 @@ GEAR = BYTE_CODES.astype(np.uint16)
 # Each step shifts the hash by one bit, so it forgets a byte after as many steps as it has bits.
 GEAR_BITS = 16
 
+_IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 # White space outranks every other byte as a place to cut after.
-_RANK = np.array([1 + bytes([byte]).isspace() for byte in range(256)], np.uint32) << GEAR_BITS
+_RANK = (1 + _IS_SPACE.astype(np.uint32)) << GEAR_BITS
 
 
-def remove_repeated_chunks(docs: DataFrame, reach: int = 16, min_bytes: int = 140) -> DataFrame:
-    """Remove runs of chunks that occurred before; the first copy of every chunk stays.
+def remove_repeated_chunks(
+    docs: DataFrame, reach: int = 16, min_bytes: int = 140, min_words: int = 50
+) -> DataFrame:
+    """Remove runs of chunks that occurred before; the first copy of a passage stays.
 
     First means in the document with the smallest id, and there at the smallest offset. Chunks
-    average about twice `reach` bytes. Runs under `min_bytes` stay, which spares stock phrases and
-    single lines; the defaults catch passages from about 50 words on. Chunks are compared by a
-    64-bit digest, and as a removal takes several in a row, a chance match removes nothing by
-    itself. A loop repeats its own chunks, so even its first copy shrinks to its ends. Returns
-    `spans.cut_out`'s columns.
+    average about twice `reach` bytes. Runs under both `min_bytes` and `min_words` stay, which
+    spares stock phrases and single lines. A loop repeats its own chunks, so even its first copy
+    shrinks to its ends. Returns `spans.cut_out`'s columns.
+
+    Every later copy of `min_words` words between white space is caught: where their whole chunks
+    may come to less than `min_bytes`, the words are also compared as one piece. Otherwise a
+    passage's ends stay, as far as they share a chunk with new text. All comparisons are by a
+    64-bit digest.
 
     A null text is empty, and a text of any length is chunked whole. Ids follow `one_row_per_id`,
     other columns are ignored, and an empty table gives no rows.
     """
-    if reach < 1:
-        raise ValueError("reach must be positive")
+    if reach < 1 or min_words < 1:
+        raise ValueError("reach and min_words must be positive")
     texts = utf8_texts(docs)
-    return cut_out(texts, _later_copies(texts, reach), min_bytes)
+    return cut_out(texts, _later_copies(texts, reach, min_bytes, min_words), min_bytes, min_words)
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -78,16 +86,44 @@ def _peaks(data: np.ndarray, reach: int) -> np.ndarray:
     return np.flatnonzero((height >= highest) & (height > 0))
 
 
-def _chunks(doc_id: int, text: bytes, reach: int) -> dict[str, np.ndarray]:
+def _thin_windows(
+    text: bytes, edges: np.ndarray, reach: int, min_bytes: int, min_words: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of each `min_words` words whose copies may share under `min_bytes`.
+
+    Only cuts that the window's own bytes decide are counted, so all its copies are judged alike.
+    """
+    spaces = _IS_SPACE.take(np.frombuffer(b" " + text + b" ", np.uint8))
+    bounds = np.flatnonzero(spaces[:-1] != spaces[1:]).astype(np.int32)
+    ends = bounds[1::2][min_words - 1 :]
+    starts = bounds[::2][: len(ends)]
+    first_cuts = edges.take(edges.searchsorted(starts + reach + GEAR_BITS), mode="clip")
+    last_cuts = edges.take(edges.searchsorted(ends - reach) - 1, mode="clip")
+    thin = last_cuts - first_cuts < min_bytes
+    return starts[thin], ends[thin]
+
+
+def _pieces(
+    doc_id: int, text: bytes, reach: int, min_bytes: int, min_words: int
+) -> Iterator[dict[str, np.ndarray]]:
+    """A text's chunks and its thin windows, seeded apart so that each meets only its own kind."""
     edges = np.array(chunk_edges(text, reach), np.int32)
-    starts, ends = edges[:-1], edges[1:]
-    hashed = (xxh3_64_intdigest(text[start:end]) for start, end in zip(starts.data, ends.data))
+    yield _digested(doc_id, text, edges[:-1], edges[1:], seed=0)
+    starts, ends = _thin_windows(text, edges, reach, min_bytes, min_words)
+    if len(starts):
+        yield _digested(doc_id, text, starts, ends, seed=1)
+
+
+def _digested(
+    doc_id: int, text: bytes, starts: np.ndarray, ends: np.ndarray, seed: int
+) -> dict[str, np.ndarray]:
+    hashed = (xxh3_64_intdigest(text[at:end], seed) for at, end in zip(starts.data, ends.data))
     digests = np.fromiter(hashed, np.uint64, len(starts)).view(np.int64)
     seen_in_text = np.ones(len(digests), bool)
     seen_in_text[np.unique(digests, return_index=True)[1]] = False
-    # A loop gives a chunk per turn, so neighbours that the text already had become one row.
+    # A loop gives a piece per turn, so neighbours that the text already had become one row.
     apart = np.ones(len(digests) + 1, bool)
-    apart[1:-1] = ~(seen_in_text[:-1] & seen_in_text[1:])
+    apart[1:-1] = ~(seen_in_text[:-1] & seen_in_text[1:]) | (ends[:-1] < starts[1:])
     opening = np.flatnonzero(apart[:-1])
     return {
         "doc_id": np.full(len(opening), doc_id),
@@ -99,11 +135,12 @@ def _chunks(doc_id: int, text: bytes, reach: int) -> dict[str, np.ndarray]:
 
 
 @stored_step
-def _later_copies(texts: DataFrame, reach: int) -> DataFrame:
-    """The byte ranges of all chunks but the first of each digest."""
+def _later_copies(texts: DataFrame, reach: int, min_bytes: int, min_words: int) -> DataFrame:
+    """The byte ranges of all chunks and thin windows but the first of each digest."""
 
     def cut_into_chunks(batches: Batches) -> Batches:
-        return gathered(_chunks(*doc, reach) for doc in documents(batches))
+        by_text = (_pieces(*doc, reach, min_bytes, min_words) for doc in documents(batches))
+        return gathered(part for parts in by_text for part in parts)
 
     schema = "doc_id long, start int, size int, digest long, seen_in_text boolean"
     chunks = store(texts.mapInArrow(cut_into_chunks, schema))

@@ -22,17 +22,23 @@ _CUT = pa.schema(
 )
 
 
-def cut_out(texts: DataFrame, ranges: DataFrame, min_bytes: int = 1) -> DataFrame:
+def cut_out(
+    texts: DataFrame, ranges: DataFrame, min_bytes: int = 1, min_words: int | None = None
+) -> DataFrame:
     """Remove `ranges` (`doc_id`, `start`, `end`; half-open) from the binary `texts`.
 
-    Ranges that touch or overlap form one span, and spans under `min_bytes` are left in. Every
-    document gives `doc_id`, `n_bytes`, `n_removed`, the removed `spans`, the `kept` bytes, and
-    those as `text`, in which U+FFFD stands for a character that was cut in two.
+    Ranges that touch or overlap form one span, and spans under `min_bytes` are left in, unless
+    they hold `min_words` words between white space. Every document gives `doc_id`, `n_bytes`,
+    `n_removed`, the removed `spans`, the `kept` bytes, and those as `text`, in which U+FFFD stands
+    for a character that was cut in two.
     """
 
     def cut(batches: Batches) -> Batches:
         for batch in text_slices(batches):
-            rows = [_cut_text(**row, min_bytes=min_bytes) for row in batch.to_pylist()]
+            rows = [
+                _cut_text(**row, min_bytes=min_bytes, min_words=min_words)
+                for row in batch.to_pylist()
+            ]
             yield pa.RecordBatch.from_pylist(rows, _CUT)
 
     by_document = ranges.groupBy("doc_id").agg(
@@ -45,8 +51,14 @@ def cut_out(texts: DataFrame, ranges: DataFrame, min_bytes: int = 1) -> DataFram
     )
 
 
-def _cut_text(doc_id: int, text: bytes, ranges: list[list[int]] | None, min_bytes: int) -> dict:
-    spans = [span for span in _merged(ranges or []) if span[1] - span[0] >= min_bytes]
+def _cut_text(
+    doc_id: int, text: bytes, ranges: list[list[int]] | None, min_bytes: int, min_words: int | None
+) -> dict:
+    spans = [
+        [start, end]
+        for start, end in _merged(ranges or [])
+        if end - start >= min_bytes or (min_words and len(text[start:end].split()) >= min_words)
+    ]
     edges = [0, *(edge for span in spans for edge in span), len(text)]
     kept = b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
     return {

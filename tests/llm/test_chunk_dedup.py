@@ -1,6 +1,8 @@
 """Content-defined chunks, and the removal of their later copies."""
 
+import random
 from itertools import groupby
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -19,6 +21,13 @@ def chunks(text):
     return [data[start:end] for start, end in zip(edges, edges[1:])]
 
 
+def short_words(seed, words, letters):
+    """Words of up to `letters` random letters, made up for the tests."""
+    pick = random.Random(seed)
+    sizes = [pick.randint(1, letters) for _ in range(words)]
+    return " ".join("".join(pick.choices(ascii_lowercase, k=size)) for size in sizes)
+
+
 def one_by_one(texts, min_bytes=140):
     """What a single reader keeps who remembers every chunk."""
     seen, results = set(), []
@@ -91,3 +100,22 @@ def test_loops_of_different_lengths_go(spark):
     for at, (before, after) in enumerate(ends):
         assert found[at].n_removed > len(loops[at].encode()) - 80
         assert found[at].text.startswith(before) and found[at].text.endswith(after)
+
+
+def test_fifty_words_are_caught_however_short_they_are(spark):
+    passages = [short_words(at, 50, letters=1 + at % 8) for at in range(200)]
+    lines = [short_words(f"line {at}", 25, letters=3) for at in range(20)]
+    repeats = passages + lines
+    texts = [
+        f"{prose(f'before {at}', 30)} {repeat} {prose(f'after {at}', 30)}"
+        for at, repeat in enumerate(repeats * 2)
+    ]
+    own = short_words("own", 50, letters=1)
+    texts.append(f"{own} {prose('between', 30)} {own}")
+    found = by_id(remove_repeated_chunks(corpus(spark, texts)))
+    later = range(len(repeats), len(repeats) + len(passages))
+    assert sorted(at for at, row in found.items() if row.n_removed) == [*later, len(texts) - 1]
+    for first, at in enumerate(later):
+        for start, end in found[at].spans:
+            assert texts[at].encode()[start:end] in texts[first].encode()
+    assert found[len(texts) - 1].text == f"{own} {prose('between', 30)} "
