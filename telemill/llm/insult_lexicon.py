@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemill.llm.corpus import one_row_per_id, whole_text
-from telemill.llm.storing import store
+from telemill.llm.storing import store, stored_step
 from telemill.runtime.scratch import scratch_scope
 from telemill.runtime.sizing import broadcast_if_small
 
@@ -22,6 +22,10 @@ INSULT_PRECISION = 0.95
 DOCS_PER_FORM = 3
 MIN_WEIGHT = 0.3
 
+SHINGLE_WORDS = 5
+SKETCH_SHINGLES = 16
+COPY_SIMILARITY = 0.5
+
 
 @dataclass(frozen=True)
 class InsultLexicon:
@@ -39,9 +43,12 @@ class InsultLexicon:
 def learn_insults(docs: DataFrame, labels: DataFrame, max_entries: int = 50_000) -> InsultLexicon:
     """The words and stems that occur in toxic documents far beyond chance, and hardly elsewhere.
 
-    All documents with a label (`doc_id`, `toxic` 0 or 1) are counted, near copies as one. Null
-    labels are ignored, and of conflicting ones toxic stands. Without examples of both kinds the
-    lexicon is empty. It keeps the `max_entries` most frequent words, and as many stems.
+    All documents with a label (`doc_id`, `toxic` 0 or 1) are counted, near copies as one: a
+    document is left out only if it and an earlier one with its label share at least half of all
+    their five-word shingles.
+
+    Null labels are ignored, and of conflicting ones toxic stands. Without examples of both kinds
+    the lexicon is empty. It keeps the `max_entries` most frequent words, and as many stems.
     """
     with scratch_scope():
         counts = store(_word_counts(one_row_per_id(docs), labels))
@@ -82,27 +89,77 @@ def learn_insults(docs: DataFrame, labels: DataFrame, max_entries: int = 50_000)
 
 def _word_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """For each `word`, the labelled `docs` that hold it and how many of them are `toxic`."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0))
     texts = docs.select("doc_id", whole_text().alias("text"))
     verdicts = labels.where("toxic IS NOT NULL").groupBy("doc_id")
     verdicts = store(verdicts.agg(F.max(F.col("toxic").cast("int")).alias("toxic")))
 
     # Copies would make every rare word of one toxic text look like an insult.
-    sketch = F.slice(F.sort_array(F.transform(words, lambda word: F.xxhash64(word))), 1, 4)
-    examples = store(
-        texts.join(broadcast_if_small(verdicts), "doc_id")
-        .groupBy("toxic", F.xxhash64(sketch).alias("sketch"))
-        .agg(F.min("doc_id").alias("doc_id"))
-        .drop("sketch")
-    )
+    copies = _near_copies(texts, verdicts)
+    examples = store(verdicts.join(broadcast_if_small(copies), "doc_id", "left_anti"))
     return (
         texts.join(broadcast_if_small(examples), "doc_id")
-        .select(F.explode(words).alias("word"), "toxic")
+        .select(F.explode(F.array_distinct(_words("text"))).alias("word"), "toxic")
         .groupBy("word")
         .agg(F.count("*").alias("docs"), F.sum("toxic").alias("toxic"))
     )
 
 
+@stored_step
+def _near_copies(texts: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The `doc_id` of documents found to resemble an earlier one with the same label.
+
+    Each two neighbours among a text's smallest shingle hashes are a key. A key only proposes its
+    first holder as the original; the Jaccard similarity of all their shingles decides.
+    """
+    sketch = F.slice(F.sort_array(_shingles("text")), 1, SKETCH_SHINGLES)
+    labelled = texts.join(broadcast_if_small(verdicts), "doc_id")
+    keys = store(labelled.select("doc_id", "toxic", F.explode(_run_hashes(sketch, 2)).alias("key")))
+    firsts = store(
+        keys.groupBy("toxic", "key")
+        .agg(F.min("doc_id").alias("original"), F.count("*").alias("holders"))
+        .where("holders > 1")
+    )
+    pairs = store(
+        keys.join(broadcast_if_small(firsts), ["toxic", "key"])
+        .where("doc_id <> original")
+        .select("doc_id", "original")
+        .distinct()
+    )
+
+    paired = pairs.select(F.explode(F.array("doc_id", "original")).alias("doc_id")).distinct()
+    compared = store(texts.join(broadcast_if_small(paired), "doc_id"))
+    originals = compared.toDF("original", "original_text")
+    shared = F.size(F.array_intersect("own", "other"))
+    return (
+        pairs.join(compared, "doc_id")
+        .join(originals, "original")
+        .select("doc_id", _shingles("text").alias("own"), _shingles("original_text").alias("other"))
+        .groupBy("doc_id")
+        .agg(F.max(shared / F.size(F.array_union("own", "other"))).alias("similarity"))
+        .where(F.col("similarity") >= COPY_SIMILARITY)
+        .select("doc_id")
+    )
+
+
+def _words(text: str) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
+
+
+def _shingles(text: str) -> Column:
+    return F.array_distinct(_run_hashes(_words(text), SHINGLE_WORDS))
+
+
+def _run_hashes(items: Column, width: int) -> Column:
+    """A hash of each `width` consecutive items, or one of them all if there are fewer."""
+
+    def hashes(bound: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(bound) - width + 1, F.lit(1)))
+        return F.transform(starts, lambda start: F.xxhash64(F.slice(bound, start, width)))
+
+    # As a lambda's argument, the items are computed once instead of once per start.
+    return F.transform(F.array(items), hashes)[0]
+
+
 def _weight_of_evidence(chance: float) -> Column:
     """The probability that an entry is an insult rather than luck, times its smoothed precision."""
     toxic, clean = F.col("toxic"), F.col("docs") - F.col("toxic")

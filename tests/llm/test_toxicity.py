@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from telemill.llm.abuse_grammar import CLASS_WORDS, INSULTING, WORD, abuse_grammar, layers
-from telemill.llm.insult_lexicon import InsultLexicon, learn_insults
+from telemill.llm.insult_lexicon import InsultLexicon, _word_counts, learn_insults
 from telemill.llm.queries import read_table, toxicity_scores
 from telemill.llm.toxicity import ClauseMatcher
 from telemill.llm.transducers import transduce
@@ -63,6 +63,17 @@ def test_stems_are_learned_and_copies_teach_nothing(spark):
     assert lexicon.weight("innocent") == lexicon.weight("the") == 0
 
 
+def test_only_near_copies_are_counted_as_one(spark):
+    words = f"{prose('vocabulary', 60)} shuffled".split()
+    texts = [" ".join(random.Random(at).sample(words, len(words))) for at in range(30)]
+    texts += [f"{prose('footer', 100)} framed {prose(at, 70)}" for at in range(30)]
+    texts += [f"{prose('copied', 100)} edited {prose(at, 5)}" for at in range(30)]
+    texts += ["tiny text", "tiny text", "tiny note", "", None]
+    labels = spark.createDataFrame([(at, 1) for at in range(len(texts))], "doc_id long, toxic int")
+    counts = {row.word: row.docs for row in _word_counts(corpus(spark, texts), labels).collect()}
+    assert [counts[word] for word in ("shuffled", "framed", "edited", "tiny")] == [30, 30, 1, 2]
+
+
 def test_held_out_documents_are_classified_well(spark, data_root):
     folder = str(data_root / "sf0.1")
     scored = toxicity_scores(spark, folder).where("held_out")
