@@ -13,6 +13,7 @@ from telemill.functions.times import MINUTE_MS, instant, period_start
 from telemill.operators import APPLICATION, SERIES, SERIES_BY_ID
 from telemill.operators.relational import keep_last
 from telemill.operators.series import OBSERVATIONS, TIME, VERSION, has_observations
+from telemill.runtime.sizing import tasks_to_sort
 
 ROLLED_UP_MEASURES = ["occurrences", "current", "min", "max", *OBSERVATIONS, "standard_deviation"]
 
@@ -23,7 +24,7 @@ def roll_up(versions: DataFrame, granularities: Sequence[int] = (60, 1440)) -> D
     The deviation pools each point's own spread with its distance from the bucket's mean. The
     mean is found first, because the one-pass formula loses all precision on large values. One
     shuffle, by the shortest period that each granularity divides, serves all of them and also
-    finds the current one of each point's `versions`.
+    finds the current one of each point's `versions`. More input makes more tasks, not larger ones.
     """
     period = period_start(TIME, math.lcm(*granularities) * MINUTE_MS)
     width = F.col("granularity_minutes").cast("bigint") * MINUTE_MS
@@ -35,7 +36,8 @@ def roll_up(versions: DataFrame, granularities: Sequence[int] = (60, 1440)) -> D
     own_spread = F.coalesce("standard_deviation", F.lit(0.0))
     distance = ratio(total, count) - F.col("mean")
     variance = ratio(F.sum(count * (own_spread * own_spread + distance * distance)), F.sum(count))
-    by_period = versions.withColumn("period", period).repartition(*SERIES, "period")
+    tasks = tasks_to_sort(versions)
+    by_period = versions.withColumn("period", period).repartition(tasks, *SERIES, "period")
     return (
         keep_last(by_period, [*SERIES_BY_ID, "period", TIME], VERSION)
         .withColumn("granularity_minutes", F.explode(F.lit(sorted(set(granularities)))))

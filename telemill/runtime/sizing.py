@@ -1,4 +1,4 @@
-"""Broadcasting and collecting, each behind a size check."""
+"""Broadcasting, partitioning and collecting, each behind a size check."""
 
 from __future__ import annotations
 
@@ -9,6 +9,11 @@ from telemill.errors import LoadError
 
 BROADCAST_BYTES = 4 * 1024 * 1024
 COLLECT_ROWS = 200_000
+# Compressed lists take some hundred times their stored size once they are unnested and sorted.
+NESTED_BYTES_PER_TASK = 2 * 1024 * 1024
+MAX_TASKS = 20_000
+
+_UNKNOWN_BYTES = 2**63 - 1
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -31,6 +36,19 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Dat
     return F.broadcast(rows) if input_bytes(rows) <= max_bytes else rows
 
 
+def tasks_to_sort(unnested: DataFrame) -> int:
+    """How many tasks should share rows unnested from stored lists, so that none grows with them.
+
+    Adaptive execution goes by compressed shuffle bytes, which say little about the memory that
+    several sorts in a row take. A source of unknown size gets the session's number of partitions.
+    """
+    spark, size = unnested.sparkSession, input_bytes(unnested)
+    if size >= _UNKNOWN_BYTES:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    needed = min(-(-size // NESTED_BYTES_PER_TASK), MAX_TASKS)
+    return max(needed, spark.sparkContext.defaultParallelism)
+
+
 def collect_bounded(rows: DataFrame, what: str, max_rows: int = COLLECT_ROWS) -> list[Row]:
     """Fetch metadata that a plan is built from, such as column names.
 

@@ -13,6 +13,7 @@ from telemill.operators.responses import first_answers
 from telemill.operators.series import metric_points
 from telemill.plans.routes import Routes
 from telemill.queries import analysis, metric_names, planning, searches
+from telemill.runtime import sizing
 from telemill.runtime.scratch import materialize, scratch_folder, scratch_scope, shared_folder
 from telemill.runtime.sizing import broadcast_if_small, collect_bounded
 from telemill.sources.landing import Landing
@@ -141,3 +142,15 @@ def test_scratch_lives_in_the_shared_folder_until_its_scope_ends(spark):
         assert all(shared in file for file in materialize(spark.range(3)).inputFiles())
         assert folder.exists()
     assert not folder.exists() and Path(shared).exists()
+
+
+def test_a_rollup_takes_more_tasks_as_its_input_outgrows_one(spark, sample_dir, monkeypatch):
+    stored = sizing.input_bytes(Landing(spark, sample_dir).metric_docs)
+    for tasks in (factor * spark.sparkContext.defaultParallelism for factor in (2, 3)):
+        monkeypatch.setattr(sizing, "NESTED_BYTES_PER_TASK", -(-stored // tasks))
+        assert analysis.metric_rollup(spark, sample_dir).rdd.getNumPartitions() == tasks
+
+
+def test_a_source_of_unknown_size_is_sorted_in_the_sessions_partitions(spark):
+    rows = spark.sparkContext.emptyRDD().toDF("id bigint")
+    assert sizing.tasks_to_sort(rows) == int(spark.conf.get("spark.sql.shuffle.partitions"))
