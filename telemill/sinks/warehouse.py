@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import astuple, dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemill.errors import CommandError, LoadError
@@ -23,7 +23,11 @@ FILE_BYTES = 128 * 1024 * 1024
 # `tidy` leaves a day alone until its small files are this many.
 TIDY_FILES = 8
 
-_BUCKETS = 1024
+# Up to 200 partitions, Spark streams rows into a shuffle. Beyond, it first gathers them in memory.
+_BUCKETS = 200
+# Unless it may keep a file open for each day, a task sorts all of its rows before it writes one.
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = 40
 
 
 @dataclass(frozen=True)
@@ -51,6 +55,8 @@ class Warehouse(FolderTarget):
 
     One Spark write serves all tables of a load, however many the rows are routed to. A frame from
     `read` goes on showing the table as it was until `vacuum` is called.
+
+    Writing sets `spark.sql.maxConcurrentOutputFileWriters` in a session that has no value for it.
     """
 
     def read_together(self, tables: Sequence[str], shared: Layout) -> DataFrame:
@@ -116,6 +122,7 @@ class Warehouse(FolderTarget):
         wanted = {name: f"count_if(_table = '{name}')" for name in folders.values()}
         rows, figures = observed(_placed(load, folders), rows_in="count(*)", **wanted)
         write = f"data/_write={uuid.uuid4().hex}"
+        _allow_open_files(rows.sparkSession)
         rows.write.partitionBy("_table", "_day").parquet(str(self._root / write))
         if strays := figures["rows_in"] - sum(figures[name] for name in folders.values()):
             raise LoadError(f"{strays} rows are bound for none of {list(folders)}")
@@ -154,6 +161,12 @@ class Warehouse(FolderTarget):
         return [f"{folder}/{name}" for name in names if name.startswith(prefix)]
 
 
+def _allow_open_files(spark: SparkSession) -> None:
+    """Never undone: a write that another thread has planned without a sort would then fail."""
+    if spark.conf.get(_OPEN_FILES_SETTING, None) is None:
+        spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+
+
 def _placed(load: Load, folders: Mapping[str, str]) -> DataFrame:
     """The rows as they are stored, with the `_table` and `_day` that they belong to."""
     layout = load.joint_layout

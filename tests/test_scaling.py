@@ -5,9 +5,11 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from telemill.errors import LoadError
+from telemill.jobs.backfill import backfill_metrics
 from telemill.operators import relational
 from telemill.operators.responses import first_answers
 from telemill.operators.series import metric_points
@@ -18,7 +20,7 @@ from telemill.runtime.scratch import materialize, scratch_folder, scratch_scope,
 from telemill.runtime.sizing import broadcast_if_small, collect_bounded
 from telemill.sources.landing import Landing
 from telemill.sources.payloads import unpack_documents, with_documents
-from tests.builders import values_of
+from tests.builders import at, frame, metric_doc, values_of
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -43,6 +45,19 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def written_plans(monkeypatch, plan_of):
+    """The plans of the frames that are written as Parquet from now on."""
+    plans, parquet = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        plans.append(plan_of(writer._df))
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -154,3 +169,19 @@ def test_a_rollup_takes_more_tasks_as_its_input_outgrows_one(spark, sample_dir,
 def test_a_source_of_unknown_size_is_sorted_in_the_sessions_partitions(spark):
     rows = spark.sparkContext.emptyRDD().toDF("id bigint")
     assert sizing.tasks_to_sort(rows) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@pytest.mark.parametrize("chosen", [None, "2"])
+def test_a_load_holds_its_rows_neither_to_shuffle_nor_to_write_them(
+    spark, warehouse, written_plans, chosen
+):
+    open_files = "spark.sql.maxConcurrentOutputFileWriters"
+    values = {at(day, hour): day for hour in (0, 1) for day in range(1, 6)}
+    with configured(spark, {open_files: chosen or "0"}):
+        if chosen is None:
+            spark.conf.unset(open_files)
+        backfill_metrics(warehouse, frame(spark, "metric_docs", [metric_doc(values)]), "metrics")
+        assert spark.conf.get(open_files) == (chosen or "40")
+    [partitions] = re.findall(r"hashpartitioning\(.*, (\d+)\)", written_plans[-1])
+    assert int(partitions) <= 200
+    assert values_of(warehouse.read("metrics"), "value") == sorted(values.values())
