@@ -29,16 +29,25 @@ PART = "_part"
 
 @dataclass(frozen=True)
 class Rewrite(Load):
-    """A load whose rows take the place of some parts of its table."""
+    """A load whose rows take the place of some parts of its table.
+
+    `grouped` says that the rows already lie together by day, so they are written where they are.
+    """
 
     retires: frozenset[str] = frozenset()
+    grouped: bool = False
 
     @classmethod
     def of_parts(
-        cls, table: str, layout: Layout, rows: DataFrame, parts: Collection[str]
+        cls,
+        table: str,
+        layout: Layout,
+        rows: DataFrame,
+        parts: Collection[str],
+        grouped: bool = False,
     ) -> Rewrite:
         routed = rows.withColumn(TARGET_TABLE, F.lit(table))
-        return cls(routed, {table: layout}, retires=frozenset(parts))
+        return cls(routed, {table: layout}, retires=frozenset(parts), grouped=grouped)
 
 
 @dataclass(frozen=True)
@@ -146,7 +155,7 @@ class FolderTarget(Target):
     def delete(self, table: str, selection: Selection) -> int:
         selected, kept, parts = self._divide(table, selection)
         if selected:
-            self.commit(Rewrite.of_parts(table, self.layout(table), kept, parts))
+            self.commit(Rewrite.of_parts(table, self.layout(table), kept, parts, grouped=True))
         return selected
 
     def update(self, table: str, selection: Selection, assignments: Mapping[str, str]) -> int:
@@ -161,7 +170,8 @@ class FolderTarget(Target):
         }
         rows = self.read_parts(table, parts).withColumns(values)
         if selected:
-            self.commit(Rewrite.of_parts(table, layout, rows, parts))
+            days_stay = layout.band is None and layout.time not in assignments
+            self.commit(Rewrite.of_parts(table, layout, rows, parts, grouped=days_stay))
         return selected
 
     def drop(self, table: str) -> None:

@@ -175,6 +175,8 @@ def _placed(load: Load, folders: Mapping[str, str]) -> DataFrame:
     if isinstance(load, _Merge):
         file = F.pmod(F.xxhash64(*map(quoted, layout.names)), F.expr(looked_up(load.files, "_day")))
         return rows.repartition(sum(load.files.values()), "_day", file)
+    if isinstance(load, Rewrite) and load.grouped:
+        return rows
     if layout.time is None and layout.band is None:
         return rows.hint("rebalance")
     # Spark merges the small buckets and splits those of a hot table or day into even tasks.

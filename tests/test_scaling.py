@@ -9,6 +9,8 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from telemill.errors import LoadError
+from telemill.functions.times import DAY_MS
+from telemill.jobs import commands
 from telemill.jobs.backfill import backfill_metrics
 from telemill.operators import relational
 from telemill.operators.responses import first_answers
@@ -185,3 +187,21 @@ def test_a_load_holds_its_rows_neither_to_shuffle_nor_to_write_them(
     [partitions] = re.findall(r"hashpartitioning\(.*, (\d+)\)", written_plans[-1])
     assert int(partitions) <= 200
     assert values_of(warehouse.read("metrics"), "value") == sorted(values.values())
+
+
+@pytest.mark.parametrize(
+    ("text", "shuffled", "first_day"),
+    [
+        ("delete from metrics where value = 2", False, [1]),
+        ("update metrics set value = -value where value > 1", False, [-2, 1]),
+        (f"update metrics set starttimeinmillis = {at(1)} where value = 3", True, [1, 2, 3]),
+    ],
+)
+def test_a_statement_shuffles_only_rows_that_may_change_their_day(
+    spark, warehouse, written_plans, text, shuffled, first_day
+):
+    docs = frame(spark, "metric_docs", [metric_doc({at(1): 1, at(1, 1): 2, at(2): 3})])
+    backfill_metrics(warehouse, docs, "metrics")
+    commands.execute(warehouse, text)
+    assert ("Exchange" in written_plans[-1]) == shuffled
+    assert values_of(warehouse.locate("metrics", {at(1) // DAY_MS}), "value") == first_day
