@@ -2,29 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from telemill.functions.times import period_start
 from telemill.layouts import Layout
 from telemill.operators import SERIES
 from telemill.operators.events import DELIVERY_ORDER, EVENT, first_deliveries
-from telemill.operators.relational import keep_last
+from telemill.operators.relational import union_all
 from telemill.operators.rollup import summarize_values
-from telemill.operators.series import (
-    POINT,
-    TIME,
-    VERSION,
-    current_versions,
-    metric_points,
-    point_versions,
-)
-from telemill.runtime.scratch import scratch_scope
+from telemill.operators.series import POINT, TIME, VERSION, current_versions, point_versions
+from telemill.runtime.scratch import materialize, scratch_scope
 from telemill.runtime.sizing import broadcast_if_small
 from telemill.sinks import Load, Marks, Warehouse
+from telemill.sinks.lots import LOT, in_lots, rows_per_day
 from telemill.sinks.merge import days_of, merging, stage_with_days
 
 POINT_MEASURES = ["min", "max", "count", "sum", "value", "standard_deviation"]
 EVENT_DETAILS = ["application", "event_time", "event_type", "severity", "summary"]
+# The buckets of so many late values can be broadcast.
+PATCHED_VALUES = 100_000
 
 
 def upsert_points(
@@ -73,26 +73,46 @@ def refresh_rollup(
     """Bring a roll-up (see `summarize_values`) up to date with more documents.
 
     A maximum cannot be taken back when its value is revised, so the points are kept too, narrow
-    and append-only, in `<table>_points`. Only the buckets that the documents touch are recomputed,
-    from only the days they fall on.
+    and append-only, in `<table>_points`. Only the days that the documents touch are read. On those
+    that get just a few late values, only their buckets are recomputed. Busier days are recomputed
+    whole, which costs less than joining to find their untouched buckets.
     """
     history_table = f"{table}_points"
     bucket = [*SERIES, "bucket_ms"]
-    arrived = metric_points(metric_docs).select(
+    arrived = point_versions(metric_docs, ["value"]).select(
         *POINT, *VERSION, "value", period_start(TIME, width_ms).alias("bucket_ms")
     )
+    like_buckets = summarize_values(arrived)
     history_layout = Layout.like(arrived, time="bucket_ms")
+    layout = Layout.like(like_buckets, time="bucket_ms", key=bucket)
+    counts = rows_per_day(arrived, history_layout)
+    patched = _days_to_patch(warehouse, table, counts)
     with scratch_scope():
-        arrived, days = stage_with_days(arrived, history_layout)
-        earlier = warehouse.read_days(history_table, days, like=arrived).join(
-            broadcast_if_small(arrived.select(bucket)), bucket, "left_semi"
-        )
-        # Each load brings a point once, so one shuffle can serve both versions and totals.
-        versions = earlier.unionByName(arrived).repartition(*bucket)
-        buckets = summarize_values(keep_last(versions, [TIME, *bucket], VERSION))
-        layout = Layout.like(buckets, time="bucket_ms", key=bucket)
+        earlier = [warehouse.read_days(history_table, counts.keys() - patched, like=arrived)]
+        untouched = []
+        if patched:
+            key = F.struct(bucket)
+            late = arrived.where(F.expr(layout.epoch_day).isin(patched)).select(key.alias("_late"))
+            late, is_late = F.broadcast(materialize(late)), key == F.col("_late")
+            history = warehouse.read_days(history_table, patched, like=arrived)
+            earlier.append(history.join(late, is_late, "left_semi"))
+            stored = warehouse.read_days(table, patched, like=like_buckets)
+            untouched.append(stored.join(late, is_late, "left_anti"))
+        # One shuffle serves the versions, the totals and the files.
+        versions = in_lots(union_all([*earlier, arrived]), history_layout, SERIES)
+        buckets = summarize_values(current_versions(versions, within=[LOT]), within=[LOT])
+        merged = union_all([buckets, *untouched])
         warehouse.commit(
             Load.into(history_table, history_layout, arrived),
-            merging(warehouse, table, layout, buckets),
+            warehouse.replacing_days(table, layout, merged, set(counts), grouped=True),
             marks=marks,
         )
+
+
+def _days_to_patch(warehouse: Warehouse, table: str, counts: Mapping[int, int]) -> set[int]:
+    """The stored days that get the fewest values, at most `PATCHED_VALUES` in all."""
+    if not warehouse.exists(table):
+        return set()
+    stored = sorted(counts.keys() & warehouse.days(table), key=counts.get)
+    totals = accumulate(counts[day] for day in stored)
+    return {day for day, total in zip(stored, totals) if total <= PATCHED_VALUES}

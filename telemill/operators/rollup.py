@@ -60,14 +60,18 @@ def roll_up(versions: DataFrame, granularities: Sequence[int] = (60, 1440)) -> D
     )
 
 
-def summarize_values(points: DataFrame) -> DataFrame:
-    """Count, least, greatest and sum of `value` per series and `bucket_ms`."""
-    return points.groupBy(*SERIES, "bucket_ms").agg(
+def summarize_values(points: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Count, least, greatest and sum of `value` per series and `bucket_ms`.
+
+    If the points are partitioned by columns that never divide a bucket, name them as `within`.
+    """
+    totals = points.groupBy(*SERIES, "bucket_ms", *within).agg(
         F.count("*").alias("points"),
         F.min("value").alias("value_min"),
         F.max("value").alias("value_max"),
         F.sum("value").alias("value_sum"),
     )
+    return totals.drop(*within)
 
 
 def roll_up_folders(points: DataFrame) -> DataFrame:

@@ -40,9 +40,12 @@ def point_versions(metric_docs: DataFrame, measures: Sequence[str]) -> DataFrame
     )
 
 
-def current_versions(versions: DataFrame) -> DataFrame:
-    """Resolve repeated, half-filled and revised values to the last one delivered."""
-    return keep_last(versions, ["metric_id", TIME, *APPLICATION], VERSION)
+def current_versions(versions: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Resolve repeated, half-filled and revised values to the last one delivered.
+
+    If the versions are partitioned by columns that never divide a point, name them as `within`.
+    """
+    return keep_last(versions, ["metric_id", TIME, *APPLICATION, *within], VERSION)
 
 
 def metric_points(metric_docs: DataFrame, measures: Sequence[str] = ("value",)) -> DataFrame:

@@ -67,16 +67,22 @@ class Warehouse(FolderTarget):
         table = looked_up({_folder_name(table): table for table in tables}, "_table")
         return self._scan_with_folders(shared, parts, f"{table} AS {TARGET_TABLE}")
 
+    def days(self, table: str) -> set[int]:
+        """The days, or bands, on which the table has rows."""
+        return set(self._stored(table).parts_by_day())
+
     def read_days(self, table: str, days: Days | None, like: DataFrame) -> DataFrame:
         """The rows of those days; a missing table reads as `like` without rows."""
         if not self.exists(table):
             return like.limit(0)
         return self.read_parts(table, self.parts(table, days))
 
-    def replacing_days(self, table: str, layout: Layout, rows: DataFrame, days: Days) -> Load:
-        """The load that puts `rows` in the place of those that `read_days` gives for `days`."""
+    def replacing_days(
+        self, table: str, layout: Layout, rows: DataFrame, days: Days, grouped: bool = False
+    ) -> Load:
+        """The `Rewrite` that puts `rows` in the place of those that `read_days` gives."""
         parts = self.parts(table, days) if self.exists(table) else ()
-        return Rewrite.of_parts(table, layout, rows, parts)
+        return Rewrite.of_parts(table, layout, rows, parts, grouped)
 
     def file_sizes(self, table: str) -> list[int]:
         """The length in bytes of each of the table's data files."""

@@ -3,14 +3,15 @@
 import re
 from contextlib import contextmanager
 from pathlib import Path
+from threading import Lock
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from telemill.errors import LoadError
-from telemill.functions.times import DAY_MS
-from telemill.jobs import commands
+from telemill.functions.times import DAY_MS, HOUR_MS
+from telemill.jobs import commands, incremental
 from telemill.jobs.backfill import backfill_metrics
 from telemill.operators import relational
 from telemill.operators.responses import first_answers
@@ -20,6 +21,7 @@ from telemill.queries import analysis, metric_names, planning, searches
 from telemill.runtime import sizing
 from telemill.runtime.scratch import materialize, scratch_folder, scratch_scope, shared_folder
 from telemill.runtime.sizing import broadcast_if_small, collect_bounded
+from telemill.sinks import lots
 from telemill.sources.landing import Landing
 from telemill.sources.payloads import unpack_documents, with_documents
 from tests.builders import at, frame, metric_doc, values_of
@@ -50,10 +52,11 @@ def plan_of(capsys):
 @pytest.fixture
 def written_plans(monkeypatch, plan_of):
     """The plans of the frames that are written as Parquet from now on."""
-    plans, parquet = [], DataFrameWriter.parquet
+    plans, parquet, one_at_a_time = [], DataFrameWriter.parquet, Lock()
 
     def recording(writer, path):
-        plans.append(plan_of(writer._df))
+        with one_at_a_time:
+            plans.append(plan_of(writer._df))
         parquet(writer, path)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", recording)
@@ -205,3 +208,32 @@ def test_a_statement_shuffles_only_rows_that_may_change_their_day(
     commands.execute(warehouse, text)
     assert ("Exchange" in written_plans[-1]) == shuffled
     assert values_of(warehouse.locate("metrics", {at(1) // DAY_MS}), "value") == first_day
+
+
+def shuffles_in(plans):
+    return sum(len(re.findall(r"\(\d+\) Exchange", plan)) for plan in plans)
+
+
+@pytest.mark.parametrize("patched_values", [0, 1, 100])
+def test_a_rollup_refresh_shuffles_once_per_table_whichever_days_it_patches(
+    spark, warehouse, written_plans, monkeypatch, patched_values
+):
+    monkeypatch.setattr(incremental, "PATCHED_VALUES", patched_values)
+    monkeypatch.setattr(lots, "ROWS_PER_LOT", 3)
+    values = {at(1): 9, at(1, 0.5): 2, at(1, 1): 3, at(2): 4}
+    first = [metric_doc(values, metric_id=number) for number in (1, 2)]
+    late = [metric_doc({at(1): 1, at(2, 0.5): 5, at(2, 1): 6, at(3): 7})]
+    for docs in (first, late):
+        written_plans.clear()
+        incremental.refresh_rollup(warehouse, "hours", frame(spark, "metric_docs", docs), HOUR_MS)
+        assert shuffles_in(written_plans) == 2
+    assert values_of(warehouse.read("hours"), "metric_id", "bucket_ms", "points", "value_max") == [
+        (1, at(1), 2, 2),
+        (1, at(1, 1), 1, 3),
+        (1, at(2), 2, 5),
+        (1, at(2, 1), 1, 6),
+        (1, at(3), 1, 7),
+        (2, at(1), 2, 9),
+        (2, at(1, 1), 1, 3),
+        (2, at(2), 1, 4),
+    ]
