@@ -33,14 +33,16 @@ def upsert_points(
     """Merge documents into a table that has the current version of each series and time.
 
     Rows keep their version columns, so an older poll that is merged later changes nothing. Only
-    the days that the documents touch are read and written again.
+    the days that the documents touch are read and written again, with one shuffle in between.
     """
     columns = [*POINT, *VERSION, "metric_path", *POINT_MEASURES]
     versions = point_versions(metric_docs, POINT_MEASURES).select(columns)
     layout = Layout.like(versions, time=TIME, key=POINT)
     days = days_of(point_versions(metric_docs, ()), layout) if warehouse.exists(table) else set()
-    points = current_versions(warehouse.read_days(table, days, like=versions).unionByName(versions))
-    warehouse.commit(warehouse.replacing_days(table, layout, points, days), marks=marks)
+    rivals = warehouse.read_days(table, days, like=versions).unionByName(versions)
+    points = current_versions(in_lots(rivals, layout, SERIES), within=[LOT])
+    load = warehouse.replacing_days(table, layout, points, days, grouped=True)
+    warehouse.commit(load, marks=marks)
 
 
 def upsert_events(

@@ -237,3 +237,17 @@ def test_a_rollup_refresh_shuffles_once_per_table_whichever_days_it_patches(
         (2, at(1, 1), 1, 3),
         (2, at(2), 1, 4),
     ]
+
+
+def test_an_upsert_shuffles_once_and_splits_only_busy_days(
+    spark, warehouse, written_plans, monkeypatch
+):
+    monkeypatch.setattr(lots, "ROWS_PER_LOT", 40)
+    for value in (1, 2):
+        docs = [metric_doc({at(1): value}, metric_id=number) for number in range(60)]
+        docs.append(metric_doc({at(2): value}))
+        written_plans.clear()
+        incremental.upsert_points(warehouse, "points", frame(spark, "metric_docs", docs))
+        assert shuffles_in(written_plans) == 1
+    assert values_of(warehouse.read("points"), "value") == [2] * 61
+    assert len(warehouse.file_sizes("points")) == 3 + 1
