@@ -5,7 +5,8 @@ The folder of answers holds:
 - `applications/`, `baselines/` and `searches/`, and optionally `tiers/` and `nodes/`, each with a
   folder per controller as `service_files` describes.
 - `lists/<name>/`: a text file for each word list.
-- `calls/<family>/`: JSON lines, each with one answer as `payload` beside what `ASKED` lists.
+- `calls/<family>/`: JSON lines, each with one answer as `payload` beside what `ASKED` lists. The
+  files may be compressed in any way that Spark knows by their suffix.
 """
 
 from __future__ import annotations
