@@ -17,6 +17,7 @@ from telemill.layouts import TARGET_TABLE, Layout
 from telemill.runtime.counters import observed
 from telemill.runtime.files import SharedPath
 from telemill.sinks.folder_target import PART, FolderTarget, Rewrite, Written
+from telemill.sinks.lots import LOT, deal_out
 from telemill.sinks.target import Days, Load
 
 FILE_BYTES = 128 * 1024 * 1024
@@ -45,7 +46,7 @@ class Compaction:
 
 @dataclass(frozen=True)
 class _Merge(Rewrite):
-    """A rewrite that gives each day at most so many files."""
+    """A rewrite that gives each day at most so many files, and each file a task of its own."""
 
     files: Mapping[int, int] = field(default_factory=dict)
 
@@ -179,8 +180,7 @@ def _placed(load: Load, folders: Mapping[str, str]) -> DataFrame:
     folder = looked_up(folders, TARGET_TABLE)
     rows = layout.fit(load.rows, f"{folder} AS _table", f"{layout.epoch_day} AS _day")
     if isinstance(load, _Merge):
-        file = F.pmod(F.xxhash64(*map(quoted, layout.names)), F.expr(looked_up(load.files, "_day")))
-        return rows.repartition(sum(load.files.values()), "_day", file)
+        return deal_out(rows, layout, layout.names, load.files).drop(LOT)
     if isinstance(load, Rewrite) and load.grouped:
         return rows
     if layout.time is None and layout.band is None:

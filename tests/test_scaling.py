@@ -251,3 +251,14 @@ def test_an_upsert_shuffles_once_and_splits_only_busy_days(
         assert shuffles_in(written_plans) == 1
     assert values_of(warehouse.read("points"), "value") == [2] * 61
     assert len(warehouse.file_sizes("points")) == 3 + 1
+
+
+def test_compaction_gives_each_file_a_task_of_its_own(spark, warehouse):
+    docs = frame(spark, "metric_docs", [metric_doc({at(day): day for day in range(1, 13)})])
+    for _ in range(2):
+        backfill_metrics(warehouse, docs, "metrics")
+    before = values_of(warehouse.read("metrics"))
+    warehouse.compact("metrics")
+    tasks = [re.search(r"/part-(\d+)-", file)[1] for file in warehouse.read("metrics").inputFiles()]
+    assert len(tasks) == len(set(tasks)) == 12
+    assert values_of(warehouse.read("metrics")) == before
