@@ -14,12 +14,12 @@ SLICE_BYTES = 1 << 20
 OUTPUT_ROWS = 50_000
 
 
-def text_slices(batches: Batches) -> Batches:
-    """The same rows in batches with about a megabyte of `text`, or one long text."""
+def text_slices(batches: Batches, size: int = SLICE_BYTES) -> Batches:
+    """The same rows in batches with about `size` bytes of `text`, or one long text."""
     for batch in batches:
         if batch.num_rows:
             ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
-            cuts = [0, *(np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1), batch.num_rows]
+            cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1), batch.num_rows]
             for start, end in zip(cuts, cuts[1:]):
                 yield batch.slice(start, end - start)
 

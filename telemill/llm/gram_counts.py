@@ -3,6 +3,9 @@
 A full-length gram's `count` is how often it was `seen`; a shorter one's is after how many different
 words. Tasks sum their own grams first and send them to shards in packed blocks. A gram's shard
 follows from all of its words, so a frequent word or context is spread over all shards.
+
+A shard tallies its grams of one length, and sends on their suffixes and what they add to their
+contexts. Most contexts turn out to have no frequent gram, and those never become rows.
 """
 
 from __future__ import annotations
@@ -14,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telemill.llm.batches import Batches, gathered, text_slices
-from telemill.llm.ngrams import START, full_grams, gram_keys, suffix_keys
-from telemill.llm.storing import store
+from telemill.llm.batches import Batches, text_slices
+from telemill.llm.blocks import BLOCKS, Block, dealt, heaped, packed, summed_runs, unpacked
+from telemill.llm.ngrams import CACHED_BYTES, START, full_grams, gram_keys, suffix_keys
+from telemill.llm.storing import store, stored_step
 from telemill.operators.relational import union_all
 
 # A shard takes the grams of about this much text.
@@ -24,11 +28,13 @@ SHARD_BYTES = 2 << 20
 # A shard is summed anew whenever this many more bytes of blocks have arrived.
 UNSUMMED_BYTES = 32 << 20
 
-_BLOCKS = "shard long, block binary"
-_TALLY = """length long, language long, gram long, suffix long, context long,
-    count long, grams long, seen long, total long"""
+# Blocks of grams hold the language, the words, count and seen. Those of contexts hold the key, the
+# total and seen that no frequent gram's row brings, and the number of frequent grams.
+_GRAMS, _CONTEXTS, _TALLIED = range(3)
+_TALLY = ["length", "language", "gram", "suffix", "context", "count", "grams", "seen", "total"]
 
 
+@stored_step
 def count_grams(
     texts: DataFrame, order: int, min_count: int, passes: int, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
@@ -37,115 +43,148 @@ def count_grams(
     A gram seen `min_count` times has a row with the keys of the `gram`, its `suffix` and its
     `context`. Rarer ones have a null `gram` and share rows, each of which stands for so many
     `grams` of one `count`. Summed by context, `total` gives the counts of all that follow it;
-    that holds for every context with a frequent gram.
+    that holds for the empty context and for every context with a frequent gram.
 
     Each of the `passes` takes a share of the grams, by their last word, and so of the disk space.
     """
     texts = store(texts.select("text", "language"))
     size = texts.agg(F.sum(F.length("text") + 1)).first()[0] or 1
     shards = ceil(size / passes / shard_bytes)
-    tallies = []
+    shares = []
     for share in range(passes):
-        blocks = {order: _full_blocks(texts, order, shards, share, passes)}
-        for length in range(order, 1, -1):
-            blocks[length - 1] = _suffix_blocks(blocks[length], length, shards)
-        by_length = (_tally(blocks[length], length, order, min_count) for length in blocks)
-        tallies.append(store(union_all(by_length)))
-    return union_all(tallies)
+        blocks = _full_blocks(texts, order, shards, share, passes)
+        for length in range(order, 0, -1):
+            blocks = _tally(blocks, length, order, min_count, shards)
+        shares.append(store(blocks))
+    schema = ", ".join(f"{name} long" for name in _TALLY)
+    tally = union_all(shares).groupBy("shard").applyInArrow(_unpack_tally, schema)
+    return tally.withColumn("gram", F.nullifzero("gram"))
 
 
-def _full_blocks(texts: DataFrame, order: int, shards: int, share: int, passes: int) -> DataFrame:
-    def count_full_grams(batches: Batches) -> Batches:
-        for batch in text_slices(batches):
-            grams, _ = full_grams(batch, order, share, passes)
-            yield _packed(np.pad(grams, ((0, 0), (0, 2)), constant_values=1), shards)
+class _Sums:
+    """Adds up blocks whose last `measures` columns belong to the key in the other columns."""
+
+    def __init__(self, width: int, measures: int):
+        self._measures = measures
+        self._held, self._unsummed = [np.empty((width, 0), np.int64)], 0
 
-    return texts.mapInArrow(count_full_grams, _BLOCKS)
+    def add(self, columns: np.ndarray) -> None:
+        if self._unsummed > UNSUMMED_BYTES:
+            self._held, self._unsummed = [self.result()], 0
+        self._held.append(columns)
+        self._unsummed += columns.nbytes
 
+    def result(self) -> np.ndarray:
+        return _summed(np.hstack(self._held), self._measures)
 
-def _suffix_blocks(blocks: DataFrame, length: int, shards: int) -> DataFrame:
-    def count_suffixes(batches: Batches) -> Batches:
-        suffixes = np.delete(_unpacked(batches, length), 1, axis=1)
-        suffixes[:, -2] = 1
-        yield _packed(suffixes, shards)
 
-    return blocks.groupBy("shard").applyInArrow(count_suffixes, _BLOCKS)
+def _full_blocks(texts: DataFrame, order: int, shards: int, share: int, passes: int) -> DataFrame:
+    def count_full_grams(batches: Batches) -> Batches:
+        slices = text_slices(batches, CACHED_BYTES)
+        for grams in heaped(full_grams(batch, order, share, passes)[0].T for batch in slices):
+            yield from _sent(np.vstack([grams, np.ones_like(grams[:2])]), shards)
+
+    return texts.mapInArrow(count_full_grams, BLOCKS)
 
 
-def _tally(blocks: DataFrame, length: int, order: int, min_count: int) -> DataFrame:
-    """Full grams have nearly as many contexts as there are grams, so they add to no total.
+def _tally(blocks: DataFrame, length: int, order: int, min_count: int, shards: int) -> DataFrame:
+    """Replace the grams of one `length` by their tally, their contexts and their suffixes.
 
-    Such a context's total is how often it was seen as a gram itself. The one exception is the
-    start of a text, which is no gram.
+    Full grams have nearly as many contexts as there are grams, so they add to no total. Such a
+    context's total is how often it was seen as a gram itself. The one exception is the start of a
+    text, which is no gram.
     """
 
     def tally_shard(batches: Batches) -> Batches:
-        counted = _unpacked(batches, length)
-        grams, count, seen = counted[:, :-2], counted[:, -2], counted[:, -1]
-        *_, suffix, gram = suffix_keys(grams)
+        grams, contexts = _Sums(length + 3, measures=2), _Sums(4, measures=3)
+        for block in unpacked(batches):
+            if block.kind == _TALLIED:
+                yield packed([block])
+            else:
+                (grams if block.kind == _GRAMS else contexts).add(block.columns)
+        counted = grams.result()
+        count, seen = counted[-2:]
         frequent = seen >= min_count
-        adds = (grams[:, 1:-1] == START).all(axis=1) | (length < order)
-        rows = {
-            "length": np.full_like(count, length),
-            "language": grams[:, 0],
-            "gram": gram * frequent,
-            "suffix": suffix * frequent,
-            "context": gram_keys(grams[:, :-1]) * (frequent | adds),
-            "count": count,
-            "grams": np.ones_like(count),
-            "seen": seen,
-            "total": count * adds,
-        }
-        parts = [_lumped(rows)]
+        adds = (counted[1:-3] == START).all(axis=0) | (length < order)
+
+        own = _own_rows(counted.compress(frequent, axis=1), adds[frequent])
+        shared = _shared_rows(counted.compress(~frequent, axis=1))
+        rows = np.hstack([_tally_columns(length=length, **part) for part in (own, shared)])
+        if rows.size:
+            yield packed([Block(block.shard, _TALLIED, rows)])
+
         if length == order - 1:
-            blank = dict.fromkeys(rows, np.zeros(frequent.sum(), np.int64))
-            parts.append(blank | {"context": gram[frequent], "total": seen[frequent]})
-        return gathered(parts)
+            contexts.add(np.pad([own["gram"], own["seen"]], ((0, 2), (0, 0))))
+        if length > 1:
+            added = [gram_keys(counted[:-3].T), count * ~frequent, seen * ~frequent, frequent]
+            contexts.add(np.compress(frequent | adds, added, axis=1))
+            suffixes = np.delete(counted, 1, axis=0)
+            suffixes[-2] = 1
+            yield from _sent(suffixes, shards)
+        totals = contexts.result()
+        yield from dealt(_CONTEXTS, totals, totals[0], shards)
+
+    return blocks.groupBy("shard").applyInArrow(tally_shard, BLOCKS)
+
+
+def _own_rows(frequent: np.ndarray, adds: np.ndarray) -> dict[str, np.ndarray]:
+    grams, (count, seen) = frequent[:-2].T, frequent[-2:]
+    *_, suffix, gram = suffix_keys(grams)
+    return {
+        "language": frequent[0],
+        "gram": gram,
+        "suffix": suffix,
+        "context": gram_keys(grams[:, :-1]),
+        "count": count,
+        "grams": np.ones_like(count),
+        "seen": seen,
+        "total": count * adds,
+    }
+
+
+def _shared_rows(rare: np.ndarray) -> dict[str, np.ndarray]:
+    """One row per language and count. Single words also share their context, the empty one."""
+    # The count leads: after the language, it would hash like START or END and cancel a key out.
+    alike = np.stack([rare[-2], rare[0], np.ones_like(rare[0]), rare[-1]])
+    count, language, grams, seen = _summed(alike, measures=2)
+    rows = {"language": language, "count": count, "grams": grams, "seen": seen}
+    return rows | {"context": language, "total": count * grams} if len(rare[1:-2]) == 1 else rows
 
-    tally = blocks.groupBy("shard").applyInArrow(tally_shard, _TALLY)
-    return tally.withColumn("gram", F.nullifzero("gram"))
 
+def _tally_columns(**given: np.ndarray | int) -> np.ndarray:
+    """All columns of the tally; those not given are zero."""
+    return np.stack(np.broadcast_arrays(*(given.get(name, 0) for name in _TALLY)))
 
-def _lumped(rows: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    # The count leads: after the language, it would hash like START or END and cancel a key out.
-    alike = np.column_stack([rows[name] for name in ("count", "language", "context", "gram")])
-    order, starts = _runs(gram_keys(alike))
-    sums = {name: np.add.reduceat(rows[name][order], starts) for name in ("grams", "seen", "total")}
-    return {name: column[order[starts]] for name, column in rows.items()} | sums
-
-
-def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts the keys, and where in it each different key starts."""
-    order = np.argsort(keys)
-    ordered = keys[order]
-    return order, np.flatnonzero(np.diff(ordered, prepend=~ordered[:1]))
-
-
-def _summed(counted: np.ndarray) -> np.ndarray:
-    """One row for each different gram of a matrix whose last two columns are count and seen."""
-    order, starts = _runs(gram_keys(counted[:, :-2]))
-    distinct = counted.take(order[starts], axis=0)
-    for measure in (-2, -1):
-        distinct[:, measure] = np.add.reduceat(counted[:, measure].take(order), starts)
-    return distinct
-
-
-def _packed(counted: np.ndarray, shards: int) -> pa.RecordBatch:
-    counted = _summed(counted)
-    shard = gram_keys(counted[:, :-2]) % shards
-    order, starts = _runs(shard)
-    blocks = [block.tobytes() for block in np.split(counted.take(order, axis=0), starts)[1:]]
-    return pa.record_batch({"shard": shard[order[starts]], "block": pa.array(blocks, pa.binary())})
-
-
-def _unpacked(batches: Batches, length: int) -> np.ndarray:
-    def sum_up(blocks: list[bytes]) -> np.ndarray:
-        return _summed(np.frombuffer(b"".join(blocks), np.int64).reshape(-1, length + 3))
-
-    held, unsummed = [], 0
-    for batch in batches:
-        if unsummed > UNSUMMED_BYTES:
-            held, unsummed = [sum_up(held).tobytes()], 0
-        held += batch["block"].to_pylist()
-        unsummed += batch.nbytes
-    return sum_up(held)
+
+def _unpack_tally(batches: Batches) -> Batches:
+    contexts = _Sums(4, measures=3)
+    for block in unpacked(batches):
+        if block.kind == _TALLIED:
+            yield pa.record_batch(list(block.columns), _TALLY)
+        else:
+            contexts.add(block.columns)
+    totals = contexts.result()
+    context, total, seen = totals[:-1].compress(totals[-1] > 0, axis=1)
+    yield pa.record_batch(list(_tally_columns(context=context, total=total, seen=seen)), _TALLY)
+
+
+def _sorting_order(keys: np.ndarray) -> np.ndarray:
+    # A plain sort of the keys, with their places in the low bits, is several times quicker than
+    # `argsort`. It leaves the exact sort only the keys that differ in nothing but those bits.
+    low_bits = (1 << len(keys).bit_length()) - 1
+    order = np.sort(keys & ~low_bits | np.arange(len(keys))) & low_bits
+    return order.take(np.argsort(keys.take(order), kind="stable"))
+
+
+def _summed(counted: np.ndarray, measures: int) -> np.ndarray:
+    """One entry for each different gram, with the sums of the last `measures` columns."""
+    grams = counted[:-measures]
+    keys = gram_keys(grams.T)
+    order = _sorting_order(keys)
+    lasts, sums = summed_runs(keys.take(order), counted[-measures:].take(order, axis=1))
+    return np.vstack([grams.take(order.take(lasts), axis=1), sums])
+
+
+def _sent(counted: np.ndarray, shards: int) -> Batches:
+    counted = _summed(counted, measures=2)
+    return dealt(_GRAMS, counted, gram_keys(counted[:-2].T), shards)

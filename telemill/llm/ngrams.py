@@ -10,6 +10,8 @@ import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
 START, END = 1, 2
+# The arrays for this much text are small enough to stay in the processor's cache.
+CACHED_BYTES = 1 << 18
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _IN_WORD = bytes(not bytes([byte]).isspace() for byte in range(256))

@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telemill.llm.batches import Batches, text_slices
+from telemill.llm.gram_weights import WeightTable, answered_totals, request_blocks, weight_blocks
 from telemill.llm.kneser_ney import UNITS_PER_NAT, LanguageModel, texts_by_language
-from telemill.llm.ngrams import full_grams, suffix_keys
-from telemill.llm.presence import may_hold, presence_filter
+from telemill.llm.presence import presence_filter
 from telemill.llm.storing import store, stored_step
 from telemill.operators.quantiles import exact_percentile
 from telemill.operators.relational import join_lookup, union_all
 
 # A gram is hot if it makes up this share of the trusted text, so each length has at most a million.
 HOT_SHARE = 1e-6
+# A shard holds the weights of up to about this many other grams. Even a small model has enough
+# shards to spread the requests evenly over the tasks.
+SHARD_GRAMS = 1 << 18
+MIN_SHARDS = 64
 
 
 def classify_by_perplexity(
@@ -65,64 +67,20 @@ def log_probabilities(
     """
     if hot_share <= 0 or passes < 1:
         raise ValueError("hot_share and passes must be positive")
-    order = model.order
+    spark = docs.sparkSession
     is_hot = F.col("seen") >= model.tokens * hot_share
     hot = model.weights.where(is_hot).select("gram", "weight").toArrow()
-    hot = docs.sparkSession.sparkContext.broadcast([column.to_numpy() for column in hot.columns])
-    shards = model.weights.where(~is_hot).select("gram", "weight")
-    in_shards = presence_filter(shards.select("gram"))
-
-    def look_up_hot_grams(batches: Batches) -> Batches:
-        hot_keys, hot_weights = pd.Index(hot.value[0]), np.append(hot.value[1], 0)
-        for batch in text_slices(batches):
-            grams, sizes = full_grams(batch, order)
-            keys, bounds = _all_keys(grams, sizes)
-            places = hot_keys.get_indexer(keys)
-            others = np.flatnonzero(places < 0)
-            others = others[may_hold(in_shards.value, keys[others])]
-            offsets = np.searchsorted(others, bounds).astype(np.int32)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "n_words": sizes - 1,
-                    "from_hot": np.add.reduceat(hot_weights[places], bounds[:-1]),
-                    "others": pa.ListArray.from_arrays(offsets, keys[others]),
-                }
-            )
+    hot = spark.sparkContext.broadcast(WeightTable(*(column.to_numpy() for column in hot.columns)))
+    others = model.weights.where(~is_hot).select("gram", "weight")
+    in_shards = presence_filter(others.select("gram"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards = max(MIN_SHARDS, partitions, ceil(others.count() / SHARD_GRAMS))
+    weights = store(weight_blocks(others, shards))
 
     texts = texts_by_language(docs)
-    schema = "doc_id long, n_words long, from_hot long, others array<long>"
     share = F.pmod(F.xxhash64("doc_id"), F.lit(passes))
     totals = []
     for number in range(passes):
-        looked_up = texts.where(share == number).mapInArrow(look_up_hot_grams, schema)
-        totals.append(store(_joined_totals(looked_up, shards)))
+        requests = request_blocks(texts.where(share == number), model.order, hot, in_shards, shards)
+        totals.append(store(answered_totals(requests, weights)))
     return texts.select("doc_id", "lang").join(union_all(totals), "doc_id")
-
-
-def _joined_totals(looked_up: DataFrame, shards: DataFrame) -> DataFrame:
-    """A document's own figures pass the join in a row of their own, so no request is stored."""
-    requests = looked_up.selectExpr(
-        "*", "posexplode(array_prepend(others, doc_id)) AS (number, gram)"
-    ).selectExpr("doc_id", "gram", "if(number = 0, struct(n_words, from_hot), NULL) AS own")
-    return (
-        requests.join(shards, "gram", "left")
-        .groupBy("doc_id")
-        .agg(
-            F.max("own.n_words").alias("n_words"),
-            F.sum(F.coalesce("own.from_hot", "weight")).alias("log_probability"),
-        )
-    )
-
-
-def _all_keys(grams: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The keys whose weights add up to the texts' scores, and the bounds of each text among them.
-
-    These are the contexts of a text's first word, and the grams of every length at each token.
-    """
-    order = grams.shape[1] - 1
-    firsts = np.cumsum(sizes) - sizes
-    openings = np.column_stack(suffix_keys(grams[firsts, :-1]))[:, 1:]
-    keys = np.column_stack(suffix_keys(grams)).ravel()
-    keys = np.insert(keys, np.repeat(firsts * (order + 1), order - 1), openings.ravel())
-    return keys, np.append(0, np.cumsum(sizes * (order + 1) + order - 1))

@@ -5,9 +5,12 @@ from collections import Counter, defaultdict
 from itertools import product
 from math import ceil, log
 
+import numpy as np
 import pytest
 
+from telemill.llm import perplexity
 from telemill.llm.gram_counts import count_grams
+from telemill.llm.gram_weights import WeightTable, answered_totals
 from telemill.llm.kneser_ney import UNITS_PER_NAT, texts_by_language, train_language_model
 from telemill.llm.ngrams import hashed_words
 from telemill.llm.perplexity import classify_by_perplexity, log_probabilities
@@ -114,6 +117,38 @@ def test_counts_over_many_shards_are_exact_with_a_hot_word_and_copies(spark):
     assert {(length, count): grams for length, count, grams in found} == expected
 
 
+def test_contexts_without_a_frequent_gram_take_no_rows(spark):
+    texts = [" ".join(f"word{at}" for at in range(5_000)), *["word7 again"] * 3]
+    tally = count_grams(texts_by_language(corpus(spark, texts)), 3, 3, passes=1).collect()
+    followers = TextbookModel(texts, 3, 3).followers
+    assert sum(row.grams for row in tally) == sum(map(len, followers.values()))
+    assert len(tally) < 30
+
+
+def test_grams_travel_in_blocks_and_weigh_the_same_as_when_broadcast(spark, monkeypatch):
+    docs = corpus(spark, [prose(at, 1_000) for at in range(10)]).coalesce(1)
+    model = train_language_model(docs.where("doc_id < 8"), order=2, min_count=1, passes=1)
+    broadcast = by_id(log_probabilities(docs, model, hot_share=1e-9, passes=1))
+    shuffled = []
+
+    def counting(requests, weights):
+        shuffled.append(requests.count())
+        return answered_totals(requests, weights)
+
+    monkeypatch.setattr(perplexity, "answered_totals", counting)
+    assert by_id(log_probabilities(docs, model, hot_share=2, passes=1)) == broadcast
+    assert 0 < sum(shuffled) < 100
+
+
+@pytest.mark.parametrize("held", [[], [-1], [0, 1, 2, -2, 2**63 - 1, -(2**63)]])
+def test_a_weight_table_finds_exactly_its_keys(held):
+    weights = {key: at - 1 for at, key in enumerate(held)}
+    table = WeightTable(*np.array([held, list(weights.values())], np.int64))
+    asked = [*range(-3, 4), 2**63 - 1, -(2**63), 2**40]
+    expected = [(key in weights, weights.get(key, 0)) for key in asked]
+    assert list(zip(*table.look_up(np.array(asked)))) == expected
+
+
 def test_thresholds_are_exact_and_reject_held_out_junk(spark, sample_dir):
     labels = read_table(spark, sample_dir, "labels")
     strangers = spark.createDataFrame([(-1, "no model", "xx", ""), (-2, "", "en", "")], DOCUMENTS)
