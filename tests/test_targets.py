@@ -1,6 +1,7 @@
 """What every kind of target promises, and what is particular to each."""
 
 import csv
+import gzip
 from pathlib import Path
 
 import pytest
@@ -14,6 +15,7 @@ from telemill.jobs.backfill import backfill_events, backfill_metrics
 from telemill.jobs.inspection import column_catalogue, read_family
 from telemill.layouts import EVENT, EVENT_LAYOUT, METRIC_LAYOUT, TARGET_TABLE, Field, Layout
 from telemill.operators.catalogue import plan_changes
+from telemill.queries import targets
 from telemill.queries.sql import equivalent_sql
 from telemill.queries.targets import OLD_EVENT_LAYOUT, table_compact
 from telemill.sinks import (
@@ -232,6 +234,30 @@ class TestCsvDirectory:
             records += rest
         assert sorted(records) == [[ms, note] for ms, note in enumerate(TEXTS, start=1)]
 
+    def test_gzipped_files_hold_the_same_text_and_mix_with_plain_ones(self, spark, tmp_path):
+        plain, packed = (CsvDirectory(spark, tmp_path, compressed=on) for on in (False, True))
+        rows = notes(spark, *enumerate(TEXTS)).coalesce(1)
+        for directory in (plain, packed):
+            directory.commit(Load.into("notes", NOTES, rows))
+            directory.commit(Load.into("notes", NOTES, notes(spark)))
+        [text], [gzipped] = (tmp_path.glob(f"notes/*.{end}") for end in ("csv", "csv.gz"))
+        assert gzip.decompress(gzipped.read_bytes()) == text.read_bytes()
+        assert values_of(packed.read("notes")) == values_of(rows.union(rows))
+        assert packed.delete("notes", Selection("ms > 0")) == 2 * (len(TEXTS) - 1)
+        assert values_of(CsvDirectory(spark, tmp_path).read("notes")) == [(0, None)] * 2
+        assert not text.exists() and not gzipped.exists()
+
+    def test_a_backfill_takes_far_less_space_than_its_text(
+        self, spark, sample_dir, tmp_path, monkeypatch
+    ):
+        monkeypatch.setattr(targets, "scratch_folder", lambda *_: str(tmp_path))
+        targets.csv_export(spark, sample_dir)
+        files = list(tmp_path.glob("default_*/[!.]*"))
+        assert len({file.parent for file in files}) == 3
+        texts = [gzip.decompress(file.read_bytes()) for file in files]
+        assert all(text.lower().startswith(b'"controller","application",') for text in texts)
+        assert sum(file.stat().st_size for file in files) < sum(map(len, texts)) / 4
+
     def test_a_tables_folder_holds_exactly_its_committed_rows(self, spark, tmp_path, monkeypatch):
         def reopen():
             return CsvDirectory(spark, tmp_path)
