@@ -16,7 +16,7 @@ from telemill.llm.perplexity import classify_by_perplexity
 from telemill.llm.quality_rules import judge_quality
 from telemill.llm.sharding import write_shards
 from telemill.llm.simhash import near_duplicate_groups
-from telemill.llm.suffix_dedup import remove_repeats
+from telemill.llm.suffix_dedup import find_repeated_passages, remove_repeats
 from telemill.llm.toxicity import score_toxicity
 from telemill.runtime.scratch import scratch_folder
 from telemill.runtime.sizing import broadcast_if_small
@@ -95,14 +95,25 @@ def sharded_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated 400-byte strings, and a digest of the rest."""
-    return remove_repeats(read_table(spark, data_dir, "documents"), min_bytes=400).select(
+    """How much of each document lies in repeated 400-byte strings, and a digest of the rest.
+
+    `n_repeated_words` counts the words in repeated passages of 50 words or more. It also shows
+    those that stay in the text because they come to less than 400 bytes.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    removed = remove_repeats(docs, min_bytes=400).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         _length("spans").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    repeated = (
+        find_repeated_passages(docs, min_words=50)
+        .groupBy("doc_id")
+        .agg(F.sum(F.col("end") - F.col("start")).alias("n_repeated_words"))
+    )
+    return removed.join(repeated, "doc_id", "left").fillna(0, "n_repeated_words")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

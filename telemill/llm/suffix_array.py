@@ -86,7 +86,7 @@ def _order_within_groups(group: list[int], previous: list[int]) -> list[int]:
 
 
 def repeated_windows(data: np.ndarray, weights: np.ndarray, length: int, block: int) -> np.ndarray:
-    """Mark the starts of the `length`-byte windows of `data` whose equals weigh two or more.
+    """Mark the starts of the `length`-symbol windows of `data` whose equals weigh two or more.
 
     `weights[start]` says how often that window counts; zero leaves it out, as it must for windows
     that run past the end. Equal windows must start a multiple of `block` apart, and `length` must
@@ -101,7 +101,7 @@ def repeated_windows(data: np.ndarray, weights: np.ndarray, length: int, block:
     core = (length - block + 1) // block
     ragged = length - core * block
 
-    symbols = np.unique(data.view(f"V{block}"), return_inverse=True)[1]
+    symbols = np.unique(data.view(f"V{block * data.itemsize}"), return_inverse=True)[1]
     suffixes = suffix_array(symbols)
     suffixes = suffixes[(suffixes > 0) & (suffixes * block + length <= len(data))]
     interval = _intervals(symbols, suffixes, core)

@@ -4,15 +4,19 @@ No machine holds a suffix array of the corpus, so the windows are dealt out by c
 *anchor* is its quarter-length substring with the smallest hash, and equal windows have the same
 anchor at the same offset. Neighbouring windows that share an anchor form a *piece*. All pieces of
 one anchor meet in one suffix array, which therefore sees every copy of each of their windows.
+
+The symbols of a window are bytes or words. Lengths, places and offsets count symbols.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest, xxh3_128_digest
 
@@ -25,7 +29,7 @@ from telemill.llm.suffix_array import repeated_windows
 from telemill.operators.relational import join_lookup
 from telemill.runtime.sizing import broadcast_if_small
 
-BLOCK_BYTES = 20
+BLOCK_SYMBOLS = 20
 PIECES_PER_ARRAY = 2_000
 SPLIT_WAYS = 8
 
@@ -35,6 +39,23 @@ _DIGEST_SCHEMA = "digest_high long, digest_low long"
 _HASH_BASE = 0x9E3779B1
 
 
+@dataclass(frozen=True)
+class _Windows:
+    """The strings that are compared: `length` bytes, or as many words."""
+
+    length: int
+    of_words: bool = False
+
+    @property
+    def symbol_bytes(self) -> int:
+        return 8 if self.of_words else 1
+
+    def symbols(self, text: bytes) -> bytes | memoryview:
+        if not self.of_words:
+            return text
+        return memoryview(b"".join(map(xxh3_64_digest, text.split()))).cast("Q")
+
+
 def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_pieces: int = 1_000) -> DataFrame:
     """Remove each byte that is covered by a `min_bytes`-long string that also starts elsewhere.
 
@@ -48,30 +69,56 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_pieces: int = 1_00
     if min_bytes < 2:
         raise ValueError("min_bytes must be at least 2")
     texts = utf8_texts(docs)
-    return cut_out(texts, _repeated_ranges(texts, min_bytes, max_pieces))
+    return cut_out(texts, _repeated_ranges(texts, _Windows(min_bytes), max_pieces))
+
+
+def find_repeated_passages(
+    docs: DataFrame, min_words: int = 50, max_pieces: int = 1_000
+) -> DataFrame:
+    """Find the words that are covered by a sequence of `min_words` that also starts elsewhere.
+
+    A passage of short words can be too few bytes for `remove_repeats`; this finds it however short
+    they are. Words lie between ASCII white space, whose kind and amount do not matter, and go by
+    64-bit hashes. All other rules are those of `remove_repeats`.
+
+    Each maximal run of such words gives `doc_id`, `start` and `end`: half-open, in words from 0.
+    """
+    if min_words < 2:
+        raise ValueError("min_words must be at least 2")
+    ranges = _repeated_ranges(utf8_texts(docs), _Windows(min_words, of_words=True), max_pieces)
+    in_order = Window.partitionBy("doc_id").orderBy("start")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        ranges.withColumn("after_gap", F.col("start") > reached)
+        .withColumn("passage", F.count_if("after_gap").over(in_order))
+        .groupBy("doc_id", "passage")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .drop("passage")
+    )
 
 
 @stored_step
-def _repeated_ranges(texts: DataFrame, length: int, max_pieces: int) -> DataFrame:
-    places = _places_of_shared_anchors(texts, length)
-    found = _search(_distinct_pieces(places, texts), length, _anchor_offsets(length), max_pieces)
+def _repeated_ranges(texts: DataFrame, windows: _Windows, max_pieces: int) -> DataFrame:
+    places = _places_of_shared_anchors(texts, windows)
+    pieces = _distinct_pieces(places, texts, windows)
+    found = _search(pieces, windows, _anchor_offsets(windows.length), max_pieces)
     # A periodic text has a piece per period. Ranges that start within one length overlap, so they
     # can be merged before a document's ranges are brought together.
     return (
         join_lookup(places, found, _DIGEST, spread_by="doc_id")
         .select("doc_id", *_moved())
-        .groupBy("doc_id", F.floor(F.col("start") / length))
+        .groupBy("doc_id", F.floor(F.col("start") / windows.length))
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
         .select("doc_id", "start", "end")
     )
 
 
 @stored_step
-def _places_of_shared_anchors(texts: DataFrame, length: int) -> DataFrame:
+def _places_of_shared_anchors(texts: DataFrame, windows: _Windows) -> DataFrame:
     """Where the pieces lie whose anchor occurs twice or more. No other piece holds a repeat."""
 
     def cut_into_pieces(batches: Batches) -> Batches:
-        return gathered(part for doc in documents(batches) for part in _pieces(*doc, length))
+        return gathered(part for doc in documents(batches) for part in _pieces(*doc, windows))
 
     schema = f"doc_id long, place int, size int, anchor int, key long, {_DIGEST_SCHEMA}"
     places = store(texts.mapInArrow(cut_into_pieces, schema))
@@ -80,19 +127,21 @@ def _places_of_shared_anchors(texts: DataFrame, length: int) -> DataFrame:
     return places.join(shared, "key", "left_semi")
 
 
-def _anchor_bytes(length: int) -> int:
+def _anchor_length(length: int) -> int:
     return max(1, length // 4)
 
 
 def _anchor_offsets(length: int) -> int:
-    return length - _anchor_bytes(length) + 1
+    return length - _anchor_length(length) + 1
 
 
-def _pieces(doc_id: int, text: bytes, length: int) -> Iterator[dict[str, np.ndarray]]:
-    width = _anchor_bytes(length)
-    for base in range(0, len(text) - length + 1, STRETCH_BYTES):
-        stretch = text[base : base + STRETCH_BYTES + length - 1]
-        hashes = window_hashes(BYTE_CODES.take(np.frombuffer(stretch, np.uint8)), width, _HASH_BASE)
+def _pieces(doc_id: int, text: bytes, windows: _Windows) -> Iterator[dict[str, np.ndarray]]:
+    symbols, length = windows.symbols(text), windows.length
+    width = _anchor_length(length)
+    for base in range(0, len(symbols) - length + 1, STRETCH_BYTES):
+        stretch = symbols[base : base + STRETCH_BYTES + length - 1]
+        first_bytes = np.frombuffer(stretch, np.uint8)[:: windows.symbol_bytes]
+        hashes = window_hashes(BYTE_CODES.take(first_bytes), width, _HASH_BASE)
         # With its position in the low half, the least value is the leftmost least hash.
         ranked = hashes.astype(np.uint64) << 32 | np.arange(len(hashes), dtype=np.uint64)
         anchors = window_extremes(ranked, _anchor_offsets(length), np.minimum).astype(np.int32)
@@ -113,7 +162,7 @@ def _pieces(doc_id: int, text: bytes, length: int) -> Iterator[dict[str, np.ndar
         }
 
 
-def _distinct_pieces(places: DataFrame, texts: DataFrame) -> DataFrame:
+def _distinct_pieces(places: DataFrame, texts: DataFrame, windows: _Windows) -> DataFrame:
     """Each different piece once, with its `content` and its number of `copies`."""
     wanted = (
         places.groupBy(*_DIGEST, "key", "anchor", "size")
@@ -126,22 +175,22 @@ def _distinct_pieces(places: DataFrame, texts: DataFrame) -> DataFrame:
         )
     )
     schema = f"{_DIGEST_SCHEMA}, key long, anchor int, copies long, content binary"
-    return store(texts.join(wanted, "doc_id").mapInArrow(_fetch_pieces, schema))
+    return store(texts.join(wanted, "doc_id").mapInArrow(partial(_fetch_pieces, windows), schema))
 
 
-def _fetch_pieces(batches: Batches) -> Batches:
+def _fetch_pieces(windows: _Windows, batches: Batches) -> Batches:
     for batch in text_slices(batches):
-        texts = batch["text"].to_pylist()
+        texts = [windows.symbols(text) for text in batch["text"].to_pylist()]
         owners = np.repeat(np.arange(len(texts)), batch["pieces"].value_lengths().to_numpy())
         wanted = pa.RecordBatch.from_struct_array(batch["pieces"].flatten())
         for first in range(0, wanted.num_rows, PIECES_PER_ARRAY):
             pieces = wanted.slice(first, PIECES_PER_ARRAY)
             bounds = zip(owners[first:], pieces["place"].to_pylist(), pieces["size"].to_pylist())
-            content = pa.array(texts[owner][place : place + size] for owner, place, size in bounds)
+            content = pa.array(bytes(texts[owner][at : at + size]) for owner, at, size in bounds)
             yield pieces.drop_columns(["place", "size"]).append_column("content", content)
 
 
-def _search(pieces: DataFrame, length: int, offsets: int, max_pieces: int) -> DataFrame:
+def _search(pieces: DataFrame, windows: _Windows, offsets: int, max_pieces: int) -> DataFrame:
     """The repeated ranges within pieces that each span up to `offsets` offsets of their anchor.
 
     Boilerplate gives one anchor a great many different pieces. Those are cut into narrower parts,
@@ -150,27 +199,29 @@ def _search(pieces: DataFrame, length: int, offsets: int, max_pieces: int) -> Da
     """
     crowded = store(pieces.groupBy("key").count().where(F.col("count") > max_pieces).select("key"))
     if offsets == 1 or crowded.isEmpty():
-        return store(_sort_and_compare(pieces, length))
+        return store(_sort_and_compare(pieces, windows))
     crowded = broadcast_if_small(crowded)
     narrower = -(-offsets // SPLIT_WAYS)
-    parts = store(_split(pieces.join(crowded, "key", "left_semi"), length, narrower))
+    parts = store(_split(pieces.join(crowded, "key", "left_semi"), windows, narrower))
     distinct = parts.groupBy(*_DIGEST, "key", "anchor", "content").agg(
         F.sum("copies").alias("copies")
     )
-    in_parts = _search(store(distinct), length, narrower, max_pieces)
+    in_parts = _search(store(distinct), windows, narrower, max_pieces)
     in_crowded = join_lookup(parts.select("whole", "place", *_DIGEST), in_parts, _DIGEST, "whole")
-    in_others = _sort_and_compare(pieces.join(crowded, "key", "left_anti"), length)
+    in_others = _sort_and_compare(pieces.join(crowded, "key", "left_anti"), windows)
     return store(in_others.unionByName(in_crowded.select("whole.*", *_moved())))
 
 
-def _split(pieces: DataFrame, length: int, offsets: int) -> DataFrame:
+def _split(pieces: DataFrame, windows: _Windows, offsets: int) -> DataFrame:
     """Cut pieces into bands of `offsets` anchor offsets, keyed by the text a band has in common."""
-    anchor, last_start = F.col("anchor"), F.length("content") - length
+    length, unit = windows.length, windows.symbol_bytes
+    anchor, last_start = F.col("anchor"), (F.length("content") / unit).cast("int") - length
     bands = F.sequence(F.floor((anchor - last_start) / offsets), F.floor(anchor / offsets))
     latest = (anchor - F.col("band") * offsets).cast("int")
     place = F.greatest(latest - offsets + 1, F.lit(0))
-    content = F.substring("content", place + 1, F.least(latest, last_start) - place + length)
-    common = F.substring("content", latest + 1, length - offsets + 1)
+    size = F.least(latest, last_start) - place + length
+    content = F.substring("content", place * unit + 1, size * unit)
+    common = F.substring("content", latest * unit + 1, (length - offsets + 1) * unit)
     return pieces.withColumn("band", F.explode(bands)).select(
         F.struct(*_DIGEST).alias("whole"),
         place.alias("place"),
@@ -188,10 +239,10 @@ def _moved() -> list[Column]:
     return [(F.col("place") + F.col(edge)).alias(edge) for edge in ("start", "end")]
 
 
-def _sort_and_compare(pieces: DataFrame, length: int) -> DataFrame:
+def _sort_and_compare(pieces: DataFrame, windows: _Windows) -> DataFrame:
     def search_suffix_arrays(batches: Batches) -> Batches:
         groups = whole_groups(batches, "key", PIECES_PER_ARRAY)
-        return gathered(_ranges_within(group, length) for group in groups)
+        return gathered(_ranges_within(group, windows) for group in groups)
 
     return (
         pieces.repartition("key")
@@ -200,18 +251,19 @@ def _sort_and_compare(pieces: DataFrame, length: int) -> DataFrame:
     )
 
 
-def _ranges_within(pieces: pa.Table, length: int) -> dict[str, np.ndarray]:
+def _ranges_within(pieces: pa.Table, windows: _Windows) -> dict[str, np.ndarray]:
     """Lay pieces end to end, each with its anchor on a block boundary, and find their repeats."""
-    block = min(BLOCK_BYTES, length // 2)
+    length, unit = windows.length, windows.symbol_bytes
+    block = min(BLOCK_SYMBOLS, length // 2)
     data, weights, origins = bytearray(), bytearray(), []
     columns = (pieces[name].to_pylist() for name in ("content", "anchor", "copies"))
     for content, anchor, copies in zip(*columns):
-        padding = bytes(-(len(data) + anchor) % block)
-        origins.append(len(data) + len(padding))
-        data += padding + content
-        windows = len(content) - length + 1
-        weights += padding + bytes([min(copies, 2)]) * windows + bytes(length - 1)
-    repeated = repeated_windows(np.asarray(data), np.asarray(weights), length, block)
+        padding = bytes(-(len(weights) + anchor) % block)
+        origins.append(len(weights) + len(padding))
+        data += padding * unit + content
+        starts = len(content) // unit - length + 1
+        weights += padding + bytes([min(copies, 2)]) * starts + bytes(length - 1)
+    repeated = repeated_windows(np.frombuffer(data, f"u{unit}"), np.asarray(weights), length, block)
     edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False))
     piece = np.searchsorted(origins, edges[::2], "right") - 1
     origin = np.array(origins)[piece]

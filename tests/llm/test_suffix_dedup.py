@@ -9,10 +9,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from telemill.llm.queries import suffix_array_dedup
 from telemill.llm.rolling import STRETCH_BYTES
 from telemill.llm.suffix_array import suffix_array
-from telemill.llm.suffix_dedup import remove_repeats
-from tests.llm.corpora import by_id, corpus, prose
+from telemill.llm.suffix_dedup import find_repeated_passages, remove_repeats
+from tests.llm.corpora import by_id, corpus, prose, spaced
 
 
 def brute_force(texts, length):
@@ -37,6 +38,22 @@ def assert_exact(spark, texts, length, **options):
     return found
 
 
+def assert_exact_passages(spark, texts, length, **options):
+    split = [tuple(spaced(text)) for text in texts]
+    seen = Counter(w[at : at + length] for w in split for at in range(len(w) - length + 1))
+    expected = []
+    for doc_id, words in enumerate(split):
+        repeated = np.zeros(len(words), bool)
+        for at in range(len(words) - length + 1):
+            if seen[words[at : at + length]] > 1:
+                repeated[at : at + length] = True
+        edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).tolist()
+        expected += [(doc_id, *run) for run in zip(edges[::2], edges[1::2])]
+    found = find_repeated_passages(corpus(spark, texts), length, **options)
+    assert expected
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.integers(0, 2), max_size=60) | st.lists(st.integers(-99, 99), max_size=60))
 def test_suffixes_come_out_sorted(symbols):
@@ -76,3 +93,36 @@ def test_a_text_longer_than_a_stretch(spark):
     text = "".join(random.Random(2).choices("abcdefgh", k=STRETCH_BYTES + 5_000))
     found = assert_exact(spark, [text, text[STRETCH_BYTES - 70 : STRETCH_BYTES + 130]], 100)
     assert [tuple(span) for span in found[0].spans] == [(STRETCH_BYTES - 70, STRETCH_BYTES + 130)]
+
+
+def test_a_passage_of_short_words_is_reported_although_it_stays(spark, tmp_path):
+    passage = " ".join(f"a{at}" for at in range(51))
+    too_few = " ".join(f"b{at}" for at in range(49))
+    long = prose(1, 200)
+    texts = [f"one {passage} two", f"three {passage}", too_few, too_few, long, long, None]
+    corpus(spark, [*texts, prose(2, 200)]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(suffix_array_dedup(spark, str(tmp_path)))
+    size = len(long.encode())
+    assert [found[at].n_removed for at in range(8)] == [0, 0, 0, 0, size, size, 0, 0]
+    assert [found[at].n_repeated_words for at in range(8)] == [51, 51, 0, 0, 200, 200, 0, 0]
+
+
+@pytest.mark.parametrize("length", [2, 50])
+def test_passages_match_whatever_white_space_parts_their_words(spark, length):
+    pick = random.Random(length)
+    phrases = [spaced(prose(at, pick.randint(1, length))) for at in range(6)]
+    texts = [
+        "".join(word + pick.choice([" ", "\n", "\t "]) for phrase in chosen for word in phrase)
+        for chosen in (pick.choices(phrases, k=pick.randint(0, 12)) for _ in range(25))
+    ]
+    assert_exact_passages(spark, [*texts, "x " * length, "y " * 170, " ", "", None], length)
+
+
+def test_splitting_crowded_anchors_loses_no_passage(spark):
+    pick = random.Random(5)
+
+    def margin():
+        return " ".join(pick.choices("xy", k=pick.randint(0, 25)))
+
+    texts = [f"{margin()} {prose(0, 40)} {margin()}" for _ in range(150)]
+    assert_exact_passages(spark, texts, 50, max_pieces=3)
