service_answers_export: parse each new answer file once

Symptom: An export from JSON answers spent most of its CPU time parsing the same payloads again, for the file index, the series names, the quarantine and the load.
Evidence: 796,179 answers (0.07 GB of tables) took 13 JSON scans and 2,688,785 parses, at 2,991 JVM CPU seconds a GB.
Fix: New files are parsed once into a Parquet copy in scratch space, which all steps of that cycle read. Older files, and files that change meanwhile, are still read directly.
Effect: at 1 GB of input CPU 2828 -> 1565 s, shuffle 0.82 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 9.76 -> 4.41 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 11032 -> 5708 s, shuffle 5.55 -> 5.53 GB, spill 0.00 -> 0.00 GB, read 58.32 -> 26.18 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 247 -> 247 MB; with hot keys, at 1 GB of input CPU 2435 -> 1553 s, shuffle 0.82 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 9.78 -> 4.41 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -23,6 +23,7 @@ from telemill.jobs.ingest import parse_responses
 from telemill.layouts import BASELINE, EVENT, METRIC, SEARCH
 from telemill.operators.responses import QUARANTINE_COLUMNS
 from telemill.plans.settings import Schedule, with_section
+from telemill.runtime.counters import observed
 from telemill.runtime.files import SharedPath
 from telemill.runtime.scratch import materialize
 from telemill.sinks import Target
@@ -75,16 +76,24 @@ def _call_feed(spark: SparkSession, location: str, family: str) -> FileFeed:
         extra = [WITH_FILE, f"'{family}' AS kind", "call_id AS response_id"]
         return parse_responses(calls.selectExpr("*", *extra), family)
 
+    sources = {"doc_id": "call_id", "page_id": "call_id", "account": "application"}
+    sources["more_data"] = "coalesce(more_data, false)"
+    columns = [
+        F.expr(sources.get(column.name, column.name)).cast(column.dataType).alias(column.name)
+        for column in StructType.fromDDL(TABLE_SCHEMAS[FEEDS[family]])
+    ]
+
     def documents(paths: Sequence[str]) -> DataFrame:
-        sources = {"doc_id": "call_id", "page_id": "call_id", "account": "application"}
-        sources["more_data"] = "coalesce(more_data, false)"
-        columns = [
-            F.expr(sources.get(column.name, column.name)).cast(column.dataType).alias(column.name)
-            for column in StructType.fromDDL(TABLE_SCHEMAS[FEEDS[family]])
-        ]
         return unpack_documents(parsed(paths)).select(*columns, FILE)
 
-    def rejected(paths: Sequence[str]) -> DataFrame:
-        return parsed(paths).where("documents IS NULL").select(QUARANTINE_COLUMNS)
-
-    return FileFeed(location, documents, rejected)
+    def stage(paths: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        bad_answer = F.when(F.col("documents").isNull(), F.struct(*QUARANTINE_COLUMNS))
+        rows = unpack_documents(parsed(paths).withColumn("bad_answer", bad_answer), outer=True)
+        rows = rows.select(*columns, FILE, "doc_no", "bad_answer")
+        rows, seen = observed(rows, bad_answers="count(bad_answer)")
+        stored = materialize(rows)
+        docs = stored.where("doc_no IS NOT NULL").drop("doc_no", "bad_answer")
+        rejected = stored.where("bad_answer IS NOT NULL").select("bad_answer.*")
+        return docs, rejected if seen["bad_answers"] else rejected.limit(0)
+
+    return FileFeed(location, documents, stage)

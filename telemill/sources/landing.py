@@ -31,13 +31,14 @@ WITH_FILE = f"_metadata.file_path AS {FILE}"
 class FileFeed:
     """A feed whose files, those at `location`, can be read selectively.
 
-    `read` gives the documents of some files or folders, each with its `FILE`. `rejected` gives the
-    answers in them that belong in the quarantine.
+    `read` gives the documents of some files or folders, each with its `FILE`. A feed of answers
+    also has `stage`, which parses the files once into scratch space. It gives the same documents
+    from there, and the answers that belong in the quarantine.
     """
 
     location: str
     read: Callable[[Sequence[str]], DataFrame]
-    rejected: Callable[[Sequence[str]], DataFrame] | None = None
+    stage: Callable[[Sequence[str]], tuple[DataFrame, DataFrame]] | None = None
 
     def listing(self, spark: SparkSession) -> DataFrame:
         """Each `FILE`, its `version` and the `path` that names it alone. No content is read."""

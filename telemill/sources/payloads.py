@@ -109,10 +109,14 @@ def with_documents(responses: DataFrame, kind: str, column: str = "documents") -
     )
 
 
-def unpack_documents(parsed: DataFrame) -> DataFrame:
-    """One row per document of a good payload, shaped like a landed one; `doc_no` is from 1."""
+def unpack_documents(parsed: DataFrame, outer: bool = False) -> DataFrame:
+    """One row per document of a good payload, shaped like a landed one; `doc_no` is from 1.
+
+    With `outer`, an empty or rejected payload keeps a row too, whose `doc_no` is null.
+    """
+    explode = F.posexplode_outer if outer else F.posexplode
     return (
-        parsed.select("*", F.posexplode("documents").alias("doc_no", "document"))
+        parsed.select("*", explode("documents").alias("doc_no", "document"))
         .select("*", "document.*")
         .drop("payload", "documents", "document")
         .withColumn("doc_no", F.col("doc_no") + 1)

@@ -1,5 +1,6 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
+import json
 import re
 from contextlib import contextmanager
 from pathlib import Path
@@ -12,19 +13,22 @@ from pyspark.sql import functions as F
 from telemill.errors import LoadError
 from telemill.functions.times import DAY_MS, HOUR_MS
 from telemill.jobs import commands, incremental
+from telemill.jobs.answers import export_answers
 from telemill.jobs.backfill import backfill_metrics
 from telemill.operators import relational
 from telemill.operators.responses import first_answers
 from telemill.operators.series import metric_points
 from telemill.plans.routes import Routes
 from telemill.queries import analysis, metric_names, planning, searches
+from telemill.queries.sample import march
 from telemill.runtime import sizing
 from telemill.runtime.scratch import materialize, scratch_folder, scratch_scope, shared_folder
 from telemill.runtime.sizing import broadcast_if_small, collect_bounded
 from telemill.sinks import lots
 from telemill.sources.landing import Landing
 from telemill.sources.payloads import unpack_documents, with_documents
-from tests.builders import at, frame, metric_doc, values_of
+from telemill.table_names import LANDED_FILES, LANDED_SERIES, QUARANTINE
+from tests.builders import OWNER, at, frame, metric_doc, settings, values_of
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -136,6 +140,23 @@ def test_a_payload_is_parsed_once(spark, sample_dir, plan_of):
     assert plan_of(docs.where("metric_id > 0")).count("from_json(") == 1
 
 
+def test_a_cycle_parses_new_answers_once(spark, warehouse, tmp_path, written_plans):
+    # Both payloads, the broken one too, are made up for the test.
+    metric = {"metricId": 1, "metricValues": [{"startTimeInMillis": at(9), "value": 7}]}
+    payloads = {1: json.dumps([metric]), 2: "["}
+    calls = [{"call_id": number, **OWNER, "payload": text} for number, text in payloads.items()]
+    (tmp_path / "calls/metric").mkdir(parents=True)
+    (tmp_path / "calls/metric/1.jsonl").write_text("\n".join(map(json.dumps, calls)))
+    config = frame(spark, "export_config", settings()["export_config"])
+    export_answers(config, str(tmp_path), warehouse, march(10))
+
+    assert len(re.findall(r"\(\d+\) Scan json", "".join(written_plans))) == 1
+    assert values_of(warehouse.read("default_metrics"), "value") == [7]
+    assert values_of(warehouse.read(QUARANTINE), "call_id") == [2]
+    assert values_of(warehouse.read(LANDED_FILES), "first_ms", "last_ms") == [(at(9), at(9))]
+    assert values_of(warehouse.read(LANDED_SERIES), "metric_id") == [1]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_hot_key_is_salted_when_the_lookup_is_too_large_to_broadcast(spark, monkeypatch, how):
     monkeypatch.setattr(relational, "BROADCAST_BYTES", 0)

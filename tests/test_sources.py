@@ -4,7 +4,8 @@ import json
 
 import pytest
 
-from telemill.jobs.answers import export_answers
+from telemill.jobs.answers import answer_landing, export_answers
+from telemill.jobs.file_index import FileIndex
 from telemill.jobs.ingest import account_for_calls, ingest_responses
 from telemill.layouts import EVENT, METRIC, SEARCH
 from telemill.operators.topology import application_model
@@ -138,6 +139,45 @@ def test_a_whole_export_runs_from_a_folder_of_answers(spark, warehouse, tmp_path
     assert "'Draft': no_text" in caplog.text
 
 
+def put_event_calls(folder, name, *calls):
+    """A file of calls, each an id and either the ids of its events or a broken payload."""
+    lines = []
+    for call_id, payload in calls:
+        if isinstance(payload, list):
+            payload = json.dumps([{"id": number, "eventTime": at(9)} for number in payload])
+        lines.append(json.dumps({"call_id": call_id, "payload": payload}))
+    put(folder, f"calls/event/{name}.jsonl", "\n".join(lines))
+
+
+def test_odd_answers_are_loaded_or_quarantined_as_often_as_they_came(spark, warehouse, tmp_path):
+    good = [(1, [1, 2]), (1, [1, 2]), (None, [None]), (2, [])]
+    bad = [(3, "["), (3, "["), (4, ""), (None, None)]
+    put_event_calls(tmp_path, "odd", *good, *bad)
+    put_event_calls(tmp_path, "empty")
+    landing = answer_landing(frame(spark, "export_config", []), str(tmp_path))
+    index = FileIndex(landing, warehouse)
+    index.refresh([EVENT])
+
+    docs = index.documents(EVENT, [(at(9), at(10))])
+    assert docs.dtypes == landing.event_docs.dtypes
+    assert values_of(docs) == values_of(landing.event_docs)
+    assert values_of(docs, "event_id") == [None, 1, 1, 2, 2]
+    quarantined = values_of(warehouse.read(QUARANTINE), "call_id", "payload")
+    assert quarantined == [(None, None), (3, "["), (3, "["), (4, "")]
+
+
+def test_a_load_sees_each_file_of_answers_as_it_is_now(spark, warehouse, tmp_path):
+    put_event_calls(tmp_path, "old", (1, [1]))
+    index = FileIndex(answer_landing(frame(spark, "export_config", []), str(tmp_path)), warehouse)
+    index.refresh([EVENT])
+    put_event_calls(tmp_path, "new [2]", (2, [2]))
+    put_event_calls(tmp_path, "growing", (3, [3]))
+    index.refresh([EVENT])
+    put_event_calls(tmp_path, "growing", (3, [3]), (4, [4]))
+    put_event_calls(tmp_path, "late", (5, [5]))
+    assert values_of(index.documents(EVENT, [(at(9), at(10))]), "event_id") == [1, 2, 3, 4, 5]
+
+
 def test_the_path_catalogue_is_read_from_a_file(spark, tmp_path):
     put(tmp_path, "paths.csv", 'group,path\r\nhosts,"A|*,a note, too\r\n\r\nweb,B\r\nweb,\r\n')
     config = read_list_section(spark, PATH_CATALOGUE, f"{tmp_path}/paths.csv")
