@@ -17,6 +17,7 @@ from telemill.operators import APPLICATION, SERIES
 from telemill.operators.control import EVENT_DATA, METRIC_DATA, landed_progress, upsert_control
 from telemill.operators.relational import join_lookup, union_all
 from telemill.plans.routes import Routes
+from telemill.runtime.counters import observed
 from telemill.runtime.parallel import run_concurrently
 from telemill.runtime.scratch import Split
 from telemill.sinks import Load, Marks, Warehouse
@@ -60,9 +61,9 @@ class _Router:
 
     def apply(self, batch: DataFrame, marks: Marks) -> None:
         """Commit each family that hasn't been, then record every source's progress."""
-        split = Split(batch, "family", mixed=False)
-        docs = {family: split[family].select(f"{family}.*") for family in STREAMED}
-        loaders = {METRIC: self._metrics, BASELINE: self._baselines, EVENT: self._events}
+        docs, metric_bands = self._stage(batch)
+        baselines = partial(self._baselines, metric_bands)
+        loaders = {METRIC: self._metrics, BASELINE: baselines, EVENT: self._events}
         steps = [
             partial(load, docs, step_marks(marks, family))
             for family, load in loaders.items()
@@ -73,10 +74,23 @@ class _Router:
         progress = landed_progress(docs[METRIC], METRIC_DATA).union(
             landed_progress(docs[EVENT], EVENT_DATA)
         )
-        exported = progress.join(self._routes.applications, APPLICATION, "left_semi")
-        control = upsert_control(read_control(self._warehouse), exported, only_forward=True)
+        control = upsert_control(read_control(self._warehouse), progress, only_forward=True)
         store_control(self._warehouse, control, marks)
 
+    def _stage(self, batch: DataFrame) -> tuple[dict[str, DataFrame], set[int]]:
+        """Store the exported applications' documents by family, noting the metrics' id bands."""
+        shared = [
+            F.coalesce(*(f"{family}.{name}" for family in STREAMED)).alias(name)
+            for name in (*APPLICATION, "doc_id")
+        ]
+        keyed = batch.select("*", *shared, f"{METRIC}.metric_id")
+        exported = join_lookup(keyed, self._routes.applications, APPLICATION, "doc_id", "left_semi")
+        band = f"if(family = '{METRIC}', {Layout.banded(keyed, 'metric_id').band}, NULL)"
+        exported, seen = observed(exported, bands=f"collect_set({band})")
+        split = Split(exported.select(batch.columns), "family", mixed=False)
+        docs = {family: split[family].select(f"{family}.*") for family in STREAMED}
+        return docs, set(seen["bands"])
+
     def _metrics(self, docs: Mapping[str, DataFrame], marks: Marks) -> None:
         routed = self._routes.metrics(docs[METRIC])
         load_metrics(self._warehouse, routed, self._routes.tables(METRIC), marks=marks)
@@ -85,7 +99,9 @@ class _Router:
         routed = self._routes.events(docs[EVENT])
         load_events(self._warehouse, routed, self._routes.tables(EVENT), marks=marks)
 
-    def _baselines(self, docs: Mapping[str, DataFrame], marks: Marks) -> None:
+    def _baselines(
+        self, metric_bands: set[int], docs: Mapping[str, DataFrame], marks: Marks
+    ) -> None:
         """Load the baselines of exported series, and keep the others until their series appears.
 
         A series is new in exactly one batch, which releases what was kept for it. Both side tables
@@ -95,22 +111,22 @@ class _Router:
         reporting = self._routes.series(docs[METRIC])
         chosen = self._routes.baselines(docs[BASELINE], self._baseline_defs).select(columns)
         of_series, of_docs = (Layout.banded(rows, "metric_id") for rows in (reporting, chosen))
-        ids = docs[METRIC].select(SERIES).union(docs[BASELINE].select(SERIES))
+        old_series = partial(warehouse.read_days, KNOWN_SERIES, like=reporting)
 
-        old_series = warehouse.read_days(KNOWN_SERIES, days_of(ids, of_series), like=reporting)
-        new_series = reporting.join(old_series, SERIES, "left_anti")
+        new_series = reporting.join(old_series(metric_bands), SERIES, "left_anti")
         new_series, new_bands = stage_with_days(new_series, of_series)
-        known = old_series.unionByName(new_series).withColumn("known", F.lit(True))
+        baseline_bands = days_of(docs[BASELINE], of_docs) | new_bands
+        known = old_series(baseline_bands).unionByName(new_series).withColumn("known", F.lit(True))
         waiting = warehouse.read_days(EARLY_BASELINES, new_bands, like=chosen)
         judged = join_lookup(chosen.unionByName(waiting), known, SERIES, "doc_id", "left")
-        early = judged.where("known IS NULL")
+        shares = Split(judged, F.when(F.col("known"), "ready").otherwise("early"), mixed=False)
         load_baselines(
             warehouse,
-            self._routes.baselines(judged.where("known"), self._baseline_defs),
+            self._routes.baselines(shares["ready"], self._baseline_defs),
             self._routes.tables(BASELINE),
             marks=marks,
             also=[
                 Load.into(KNOWN_SERIES, of_series, new_series),
-                warehouse.replacing_days(EARLY_BASELINES, of_docs, early, new_bands),
+                warehouse.replacing_days(EARLY_BASELINES, of_docs, shares["early"], new_bands),
             ],
         )

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from telemill.functions.times import utc_datetime
 from telemill.jobs.control import read_control
@@ -21,7 +22,7 @@ from telemill.streaming.listed_metrics import start_listed_export
 from telemill.streaming.loads import start_event_dedup, start_rollup, start_search_load
 from telemill.streaming.request_counts import start_request_counts
 from telemill.streaming.runner import StreamOptions
-from telemill.table_names import EARLY_BASELINES, PARKED_METRICS
+from telemill.table_names import EARLY_BASELINES, KNOWN_SERIES, PARKED_METRICS
 from tests.builders import (
     OWNER,
     at,
@@ -102,6 +103,49 @@ def test_baselines_wait_for_their_metric_and_progress_never_goes_back(spark, inb
     assert values_of(read_control(warehouse), "lastruntimestamp") == [at(30)]
 
 
+def test_an_export_batch_copies_only_exported_documents_and_judges_baselines_once(
+    spark, inbox, warehouse, monkeypatch
+):
+    landing = landing_of(spark, **settings())
+    start = partial(start_export, landing.export_config, landing, inbox.feed, warehouse)
+    inbox.run(start, baseline_docs=[baseline_doc({at(1): n}, metric_id=n) for n in (1, 2)])
+    waiting = set(warehouse.read(EARLY_BASELINES).inputFiles())
+    inbox.land(metric_docs=[metric_doc({at(1): 1}), metric_doc({at(1): 9}, application="other")])
+    inputs, copied, parquet = [], [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        inputs.append(set(writer._df.inputFiles()))
+        parquet(writer, path)
+        if "metric" in writer._df.columns:
+            copied.extend(values_of(spark.read.parquet(path), "metric.application"))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    inbox.run(start)
+    assert (copied, sum(waiting <= files for files in inputs)) == (["shop"], 1)
+    assert values_of(warehouse.read("default_baselines"), "value") == [1]
+    assert values_of(warehouse.read(EARLY_BASELINES), "metric_id") == [2]
+
+
+def test_the_export_keeps_repeats_and_gets_past_null_and_empty_documents(spark, inbox, warehouse):
+    landing = landing_of(spark, **settings())
+    start = partial(start_export, landing.export_config, landing, inbox.feed, warehouse)
+    inbox.run(start, metric_docs=[metric_doc({at(1): 9}, application=None)])
+    assert read_control(warehouse).isEmpty()
+    nameless = metric_doc({at(1): 1}, metric_name=None)
+    no_id = metric_doc({at(1): 2}, metric_id=None)
+    empty = metric_doc({}, metric_id=IDS_PER_BAND, fetched_at=march(31))
+    inbox.run(start, metric_docs=[nameless, nameless, no_id, empty])
+    first, other = baseline_doc({at(1): 3}), baseline_doc({at(1): 4}, metric_id=IDS_PER_BAND)
+    odd = [baseline_doc({at(1): 5}, metric_id=None), baseline_doc({at(1): 9}, controller=None)]
+    inbox.run(start, baseline_docs=[first, first, other, baseline_doc({}), *odd])
+
+    assert values_of(warehouse.read("default_metrics"), "value") == [1, 1, 2]
+    baselines = values_of(warehouse.read("default_baselines"), "metricname", "value")
+    assert baselines == [(None, 3), (None, 3), ("m", 4)]
+    assert values_of(warehouse.read(EARLY_BASELINES), "metric_id") == [None]
+    assert values_of(read_control(warehouse), "lastruntimestamp") == [at(31)]
+
+
 def test_the_first_delivery_wins_even_if_it_arrives_last(inbox, warehouse):
     start = partial(start_event_dedup, inbox.feed("event_docs"), warehouse, "events")
     for day in (20, 2, 25):
